@@ -1 +1 @@
-"""Column expressions: CSV text, numbers, dates, money and product names."""
+"""Column expressions for CSV text, numbers, dates, money and names."""

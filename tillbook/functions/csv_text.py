@@ -7,8 +7,6 @@ upload has a header of its own. So a file is cut into rows here and each row goe
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
-
 # Possessive quantifiers keep matching free of recursion, however long a row is.
 _QUOTED = r'(?:"[^"]*+")++'
 # A quote opens a quoted field only at the start of a field; anywhere else it is a plain character.
@@ -19,45 +17,33 @@ _FIELD = rf"({_QUOTED}|[^,]*+),"
 _PARSER_MAX_FIELDS = 20480
 
 
-def _without_byte_order_mark(text: Column) -> Column:
-    return F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
-
-
-def rows(text: Column) -> Column:
-    """All rows of a file, header first. Empty lines and quoted line breaks start no row."""
-    return F.regexp_extract_all(_without_byte_order_mark(text), F.lit(_ROW), 0)
-
+def _without_byte_order_mark(text: str) -> str:
+    return f"if(startswith({text}, '\N{BYTE ORDER MARK}'), substr({text}, 2), {text})"
 
-def first_row(text: Column) -> Column:
-    """The header row of a file, null if it has no rows."""
-    return F.nullif(F.regexp_extract(_without_byte_order_mark(text), _ROW, 0), F.lit(""))
 
+def _quoted_fields(row: str) -> str:
+    return f"regexp_extract_all({row} || ',', r'{_FIELD}', 1)"
 
-def _quoted_fields(row: Column) -> Column:
-    return F.regexp_extract_all(F.concat(row, F.lit(",")), F.lit(_FIELD), 1)
 
+def rows(text: str) -> Column:
+    """All rows of the named text column. Empty lines and quoted line breaks start no row."""
+    return F.expr(f"regexp_extract_all({_without_byte_order_mark(text)}, r'{_ROW}', 0)")
 
-def fields(row: Column) -> Column:
-    """The unquoted fields of a row of unknown width, such as a header."""
 
-    def unquote(field: Column) -> Column:
-        inner = F.substr(field, F.lit(2), F.length(field) - 2)
-        return F.when(field.startswith('"'), F.regexp_replace(inner, '""', '"')).otherwise(field)
+def header(text: str) -> Column:
+    """The unquoted fields of the first row, however many there are; null if there is no row."""
+    first_row = f"regexp_substr({_without_byte_order_mark(text)}, r'{_ROW}')"
+    unquoted = """replace(substr(field, 2, length(field) - 2), '""', '"')"""
+    plain = f"""if(startswith(field, '"'), {unquoted}, field)"""
+    return F.expr(f"transform({_quoted_fields(first_row)}, field -> {plain})")
 
-    return F.transform(_quoted_fields(row), unquote)
 
+def parse_record(row: str, width: int) -> Column:
+    """A struct of the named row's fields as text, `field_1` to `field_<width>`, null if empty.
 
-def parse_record(row: Column, width: int) -> Column:
-    """A struct of the row's fields as text, `field_1` to `field_<width>`; empty ones are null.
-
-    Pass the result to `has_wrong_width` to learn whether the fields can be trusted.
+    If the row has more or fewer fields, the struct is null or its field `unparsed` is not.
     """
     schema = ", ".join(f"field_{position} string" for position in range(1, width + 1))
     options = {"escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "unparsed"}
-    parsable = (F.octet_length(row) < _PARSER_MAX_FIELDS) | (F.size(_quoted_fields(row)) == width)
-    return F.from_csv(F.when(parsable, row), f"{schema}, unparsed string", options)
-
-
-def has_wrong_width(record: Column) -> Column:
-    """Whether a result of `parse_record` had too few or too many fields."""
-    return record.isNull() | record["unparsed"].isNotNull()
+    safe = f"octet_length({row}) < {_PARSER_MAX_FIELDS} OR size({_quoted_fields(row)}) = {width}"
+    return F.from_csv(F.expr(f"if({safe}, {row}, NULL)"), f"{schema}, unparsed string", options)

@@ -3,20 +3,20 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_YEAR = r"(?!0000)\d{4}"
-_FILE_NAME = rf"(?s)\A[^_]*_(\d{{1,2}})_(\d{{1,2}})_({_YEAR}).*"
-_DATE_TEXT = rf"\A{_YEAR}[-_]\d{{1,2}}[-_]\d{{1,2}}\z"
+_FILE_NAME = r"(?s)\A[^_]*+_(\d\d?+)_(\d\d?+)_(?!0000)(\d{4}).*+"
+_DATE_TEXT = r"\A(?!0000)\d{4}[-_]\d\d?+[-_]\d\d?+\z"
 
 
-def file_date(file_name: Column) -> Column:
+def file_date(file_name: str = "file_name") -> Column:
     """The date in a name like `<sender>_DD_MM_YYYY<anything>`; null if it names no real day."""
-    iso = F.regexp_replace(file_name, _FILE_NAME, "$3-$2-$1")
-    return F.when(file_name.rlike(_FILE_NAME), iso.try_cast("date"))
+    iso = f"regexp_replace({file_name}, r'{_FILE_NAME}', '$3-$2-$1')"
+    return F.expr(f"if({file_name} RLIKE r'{_FILE_NAME}', try_cast({iso} AS date), NULL)")
 
 
-def readable_date(text: Column) -> Column:
+def readable_date(column: str = "transaction_date") -> Column:
     """The day spelt like `2022-01-05`, `2022_01_05` or `2022-1-5`; null for any other text."""
-    return F.when(text.rlike(_DATE_TEXT), F.translate(text, "_", "-").try_cast("date"))
+    iso = f"replace(string({column}), '_', '-')"
+    return F.expr(f"if(string({column}) RLIKE r'{_DATE_TEXT}', try_cast({iso} AS date), NULL)")
 
 
 def month_start() -> Column:

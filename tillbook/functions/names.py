@@ -5,12 +5,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def sender(file_name: Column) -> Column:
+def sender(file_name: str = "file_name") -> Column:
     """Who sent a file: its name up to the first underscore."""
-    return F.substring_index(file_name, "_", 1)
+    return F.substring_index(file_name, "_", 1).alias("sender")
 
 
-def folded_name(name: Column) -> Column:
+def folded_name(name: str = "name") -> Column:
     """A product name without its differences in Unicode form, case and spacing."""
 
     @F.pandas_udf("string")

@@ -28,52 +28,54 @@ MISSING_MARKERS = (
     "-1.#QNAN",
 )
 
-_NUMERIC = r"\A *+[+-]?(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
+_NUMERIC = r"\A *+[-+]?(?:\d++\.?+\d*+|\.\d++)(?:[eE][-+]?\d++)? *+\z"
 
 # Nearly all values are spelt so plainly that a direct cast is exact.
-_PLAIN_QUANTITY = r"\A-?\d{1,18}\z"
-_PLAIN_AMOUNT = r"\A-?\d{1,16}(?:\.\d\d?)?\z"
+_PLAIN_QUANTITY = r"\A-?+\d{1,18}+\z"
+_PLAIN_AMOUNT = r"\A-?+\d{1,16}+(?:\.\d\d?+)?+\z"
 
 
-def is_missing(text: Column) -> Column:
-    """Whether the text stands for an absent number."""
-    return text.isNull() | F.trim(text).isin(*MISSING_MARKERS)
+def is_missing(text: str) -> Column:
+    """Whether the named text column stands for an absent number."""
+    return F.expr(f"{text} IS NULL OR trim({text}) IN {MISSING_MARKERS}")
 
 
-def _to_decimal(text: Column) -> Column:
+def _decimal_sql(text: str) -> str:
     """Numeric text of any length and exponent as a decimal that truncates and rounds alike.
 
     A plain cast would round the tail first, turning 0.99999... into 1 and 0.12500...01 into a
     tie. Here the digits are lined up at 20 integer places and cut after the third decimal, and the
     first non-zero digit of the tail is kept as a fourth. Larger values stay too large to convert.
+
+    The lambda also keeps this rare path out of the generated code, which would otherwise grow too
+    long for the JVM to compile and halve the speed of the common path.
     """
-    digits = F.regexp_replace(text, r"\A[-+ 0.]+|[. ]|[eE].*", "")
-    decimals = F.length(F.regexp_extract(text, r"\.(\d*)", 1))
-    exponent = F.coalesce(F.regexp_extract(text, r"[eE](.*)", 1).try_cast("double"), F.lit(0))
-    integer_places = F.length(digits) - decimals + exponent
-    padding = F.least(F.greatest(20 - integer_places, F.lit(0)), F.lit(24)).cast("int")
-    lined_up = F.concat(F.repeat(F.lit("0"), padding), digits)
-    kept = F.regexp_replace(lined_up, r"\A(\d{23})0*+(\d?).*", "$1$2")
-    sign = F.regexp_extract(text, r"\A *(-?)", 1)
-    spelling = F.concat(sign, F.lit("0."), kept, F.lit("0E20"))
-    return F.when(text.rlike(_NUMERIC), spelling.try_cast("decimal(24,4)"))
+    digits = rf"regexp_replace({text}, r'\A[-+ 0.]+|[. ]|[eE].*', '')"
+    decimals = rf"length(regexp_extract({text}, r'\.(\d*)'))"
+    exponent = rf"double(regexp_extract({text} || 'e0', r'[eE]([-+]?\d+)'))"
+    padding = f"least(greatest(20 - (length(digits) - {decimals} + {exponent}), 0), 24)"
+    lined_up = f"repeat('0', int({padding})) || digits"
+    kept = rf"regexp_replace({lined_up}, r'\A(\d{{23}})0*+(\d?).*', '$1$2')"
+    sign = rf"regexp_extract({text}, r'\A *(-?)')"
+    value = f"cast({sign} || '0.' || {kept} || '0E20' AS decimal(24,4))"
+    return f"if({text} RLIKE r'{_NUMERIC}', transform(array({digits}), digits -> {value})[0], NULL)"
 
 
-def to_quantity(text: Column) -> Column:
-    """The number truncated toward zero; null if the text isn't numeric or exceeds bigint."""
-    plain = text.rlike(_PLAIN_QUANTITY)
-    return F.when(plain, text.try_cast("bigint")).otherwise(_to_decimal(text).try_cast("bigint"))
+def to_quantity(text: str) -> Column:
+    """The named text column truncated toward zero; null if it isn't numeric or exceeds bigint."""
+    truncated = f"try_cast({_decimal_sql(text)} AS bigint)"
+    return F.expr(f"if({text} RLIKE r'{_PLAIN_QUANTITY}', cast({text} AS bigint), {truncated})")
 
 
-def to_amount(text: Column) -> Column:
-    """The number rounded half-even to cents; null if the text isn't numeric or is too large."""
-    rounded = F.bround(_to_decimal(text), 2).try_cast(MONEY)
-    return F.when(text.rlike(_PLAIN_AMOUNT), text.try_cast(MONEY)).otherwise(rounded)
+def to_amount(text: str) -> Column:
+    """The named text column rounded half-even to cents; null if not numeric or too large."""
+    rounded = f"try_cast(bround({_decimal_sql(text)}, 2) AS {MONEY})"
+    return F.expr(f"if({text} RLIKE r'{_PLAIN_AMOUNT}', cast({text} AS {MONEY}), {rounded})")
 
 
-def float_to_amount(value: Column) -> Column:
-    """A double rounded half-even to cents as it is spelt, so 2.675 gives 2.68.
+def float_to_amount(value: str) -> Column:
+    """The named double column rounded half-even to cents as it is spelt, so 2.675 gives 2.68.
 
     NaN, infinite and too large values give null.
     """
-    return F.bround(value.try_cast("decimal(38,20)"), 2).try_cast(MONEY)
+    return F.expr(f"try_cast(bround(try_cast({value} AS decimal(38,20)), 2) AS {MONEY})")

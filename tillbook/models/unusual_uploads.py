@@ -35,7 +35,10 @@ MAX_SCORE = 1000
 # The middle 80% of a normal distribution span this many standard deviations.
 _DECILE_SPAN = 2.563
 
-_PRODUCT = ["name", "category"]
+
+def _product(name: str) -> Column:
+    """A product's sales and its purchases count apart. The hash is far shorter than the name."""
+    return F.xxhash64(name, "category").alias("product")
 
 
 def _log_price() -> Column:
@@ -52,20 +55,19 @@ def upload_signals(rows: DataFrame, transactions: DataFrame) -> DataFrame:
     valid, log_amount = F.isnull("reason"), F.log(F.abs("amount_inc_tax"))
     lines = checkpoint(
         validate(rows)
-        .withColumnRenamed("description", "name")
-        .groupBy("upload_id", sender(F.col("file_name")).alias("sender"), *_PRODUCT)
+        .groupBy("upload_id", sender(), _product("description"))
         .agg(
             F.count("*").alias("rows"),
             F.count("reason").alias("rejected"),
+            F.count_if(is_sale()).alias("sales"),
             F.avg(F.when(valid, log_amount)).alias("log_amount"),
             F.avg(F.when(valid, _log_price())).alias("log_price"),
         )
     )
-    history = transactions.groupBy(*_PRODUCT).agg(
-        F.count("*").alias("stored_rows"),
-        F.percentile_approx(_log_price(), 0.5, 1000).alias("usual_log_price"),
+    history = transactions.groupBy(_product("name")).agg(
+        F.count("*").alias("stored_rows"), F.avg(_log_price()).alias("usual_log_price")
     )
-    habits = lines.groupBy("sender", *_PRODUCT).agg(F.sum("rows").alias("sent_rows"))
+    habits = lines.groupBy("sender", "product").agg(F.sum("rows").alias("sent_rows"))
     stored_share = (F.coalesce("stored_rows", F.lit(0)) + 1) / (transactions.count() + 1)
     familiarity = F.col("sent_rows") - F.col("rows") + PRIOR_ROWS * stored_share
 
@@ -74,13 +76,13 @@ def upload_signals(rows: DataFrame, transactions: DataFrame) -> DataFrame:
         return F.sum(value * weight) / F.sum(weight)
 
     uploads = (
-        lookup(lookup(lines, history, _PRODUCT, "left"), habits, ["sender", *_PRODUCT])
+        lookup(lookup(lines, history, ["product"], "left"), habits, ["sender", "product"])
         .groupBy("upload_id", "sender")
         .agg(
             F.sum("rows").alias("row_count"),
             F.log(F.sum("rows")).alias("size"),
             (F.sum("rejected") / F.sum("rows")).alias("rejected_share"),
-            mean(is_sale().cast("double")).alias("sell_share"),
+            (F.sum("sales") / F.sum("rows")).alias("sell_share"),
             mean(F.log(familiarity)).alias("log_familiarity"),
             mean(F.col("log_amount")).alias("amount_level"),
             mean(F.abs(F.col("log_price") - F.col("usual_log_price"))).alias("price_deviation"),

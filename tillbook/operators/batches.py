@@ -19,8 +19,7 @@ from tillbook.scratch import checkpoint
 
 def with_typed_dates(rows: DataFrame) -> DataFrame:
     """Turn `transaction_date` into a date, null where it isn't readable."""
-    text = F.col("transaction_date").cast("string")
-    return rows.withColumn("transaction_date", readable_date(text))
+    return rows.withColumn("transaction_date", readable_date())
 
 
 def refused_batches(unseen_rows: DataFrame) -> DataFrame:

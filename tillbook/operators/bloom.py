@@ -5,8 +5,6 @@ a block, which is two bytes a key, about 0.15% of absent keys are taken for pres
 """
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +12,10 @@ from pyspark.sql import functions as F
 KEYS_PER_BLOCK = 16
 WORDS = ("word_0", "word_1", "word_2", "word_3")
 
+# Each of a key's eight bits is picked by six bits of its hash.
+_BITS = [f"shiftleft(1L, int(shiftright(_bits, {6 * index}) & 63))" for index in range(8)]
+_MASKS = {word: f"({_BITS[2 * n]} | {_BITS[2 * n + 1]})" for n, word in enumerate(WORDS)}
+
 
 def blocks_for(key_count: int) -> int:
     """How many blocks a filter for that many keys needs."""
@@ -21,25 +23,17 @@ def blocks_for(key_count: int) -> int:
 
 
 def locate(rows: DataFrame, keys: Sequence[str], blocks: int) -> DataFrame:
-    """Add the `block` of each row's key and `bits`, the hash that picks its bits there."""
+    """Add the `block` of each row's key, and the hash that picks its bits there."""
     key_hash = F.xxhash64(*keys)
-    return rows.withColumns({"block": F.pmod(key_hash, blocks), "bits": F.xxhash64(key_hash)})
-
-
-def _masks() -> dict[str, Column]:
-    def bit(index: int) -> str:
-        return f"shiftleft(1L, int(shiftright(bits, {6 * index}) & 63))"
-
-    return {word: F.expr(f"{bit(2 * n)} | {bit(2 * n + 1)}") for n, word in enumerate(WORDS)}
+    return rows.withColumns({"block": F.pmod(key_hash, blocks), "_bits": F.xxhash64(key_hash)})
 
 
 def build(rows: DataFrame, keys: Sequence[str], blocks: int) -> DataFrame:
     """The filter of the rows' keys: `block` and its words, for each block in use."""
-    words = [F.bit_or(mask).alias(word) for word, mask in _masks().items()]
+    words = [F.expr(f"bit_or({mask}) AS {word}") for word, mask in _MASKS.items()]
     return locate(rows, keys, blocks).groupBy("block").agg(*words)
 
 
 def might_contain() -> Column:
     """For a located row joined to its block: false only if the key is certainly absent."""
-    checks = [F.col(word).bitwiseAND(mask).eqNullSafe(mask) for word, mask in _masks().items()]
-    return reduce(and_, checks)
+    return F.expr(" AND ".join(f"(~{word} & {mask}) <=> 0" for word, mask in _MASKS.items()))

@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.operators.joins import lookup, match_keys
 from tillbook.schema import ARRIVAL_ORDER
 
 
@@ -44,3 +45,23 @@ def drop_repeated_ids(rows: DataFrame) -> DataFrame:
     values = F.struct(*(column for column in rows.columns if column not in keys))
     grouped = rows.groupBy(*keys).agg(F.count("*").alias("_copies"), F.first(values).alias("_row"))
     return grouped.where(F.col("_copies") == 1).select(*keys, "_row.*").select(*rows.columns)
+
+
+def mark_contested_ids(rows: DataFrame, history: DataFrame) -> DataFrame:
+    """Add `stored`: true if the history has the id, false if only other rows do, else null.
+
+    Most ids are new and sent once. Their rows need no further comparison, and so no shuffle.
+    """
+    contested = match_keys(rows, history, ["id"]).where("stored OR copies > 1").drop("copies")
+    return lookup(rows, contested, ["id"], "left")
+
+
+def new_transactions(uploaded: DataFrame, history: DataFrame) -> DataFrame:
+    """Of the uploaded rows, those to store.
+
+    An id is skipped if the history has it, on any date. An upload that repeats an id loses all its
+    copies of it. Among the remaining uploads with that id, the first to arrive wins.
+    """
+    marked = mark_contested_ids(uploaded, history)
+    winners = earliest(drop_repeated_ids(marked.where("NOT stored")), ["id"])
+    return marked.where("stored IS NULL").unionByName(winners).drop("stored")

@@ -38,7 +38,7 @@ def is_small(rows: DataFrame) -> bool:
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join `rows`, whose keys may be skewed, to `table`, which has one row per key.
+    """Join `rows`, whose keys may be skewed, to a flat `table` that has one row per key.
 
     `how` is `inner`, `left`, `left_semi` or `left_anti`. The table is computed and measured at
     once: if it is small, `rows` are never shuffled.
@@ -85,11 +85,12 @@ def _salt_hot_keys(
     )
 
 
-def shared_keys(rows: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The distinct keys of `rows` that also occur in `history`, which may be far larger.
+def match_keys(rows: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each distinct key of `rows`, its number of `copies` there, and whether `history` has it.
 
-    Only the key columns of the history are read. While a Bloom filter of `rows` is small enough to
-    broadcast, it discards nearly all of the history in the scan, before the shuffle.
+    The last is the column `stored`. The history may be far larger, and only its key columns are
+    read. While a Bloom filter of `rows` is small enough to broadcast, it discards nearly all of the
+    history in the scan, before the shuffle.
     """
     rows, history = rows.select(*keys), history.select(*keys)
     blocks = bloom.blocks_for(rows.count())
@@ -98,11 +99,19 @@ def shared_keys(rows: DataFrame, history: DataFrame, keys: Sequence[str]) -> Dat
             bloom.locate(history, keys, blocks)
             .join(F.broadcast(bloom.build(rows, keys, blocks)), "block")
             .where(bloom.might_contain())
-            .select(*keys)
         )
-    sides = rows.withColumn("_side", F.lit(0)).unionByName(history.withColumn("_side", F.lit(1)))
-    on_both = F.min("_side") < F.max("_side")
-    return sides.groupBy(*keys).agg(on_both.alias("_shared")).where("_shared").select(*keys)
+    return (
+        rows.selectExpr(*keys, "1 AS copies", "false AS stored")
+        .unionByName(history.selectExpr(*keys, "0 AS copies", "true AS stored"))
+        .groupBy(*keys)
+        .agg(F.sum("copies").alias("copies"), F.bool_or("stored").alias("stored"))
+        .where("copies > 0")
+    )
+
+
+def shared_keys(rows: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The distinct keys of `rows` that also occur in `history`."""
+    return match_keys(rows, history, keys).where("stored").select(*keys)
 
 
 def unseen(rows: DataFrame, history: DataFrame, keys: Sequence[str] = ("id",)) -> DataFrame:

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.scratch import checkpoint
+
 # A band spans about 0.1% of its values, so all of bigint fits into 45,000 bands.
 _BANDS_PER_LOG_UNIT = 1024
 
@@ -18,8 +20,7 @@ def lower_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
     """
     count = F.col("count")
     band = F.floor(F.log1p(value) * _BANDS_PER_LOG_UNIT)
-    # Both branches read every column of the counts, so they share one scan and one shuffle.
-    values = rows.groupBy(*keys, band.alias("band"), value).count()
+    values = checkpoint(rows.groupBy(*keys, value).count().withColumn("band", band))
 
     group = Window.partitionBy(*keys)
     row_count = F.sum(count).over(group)

@@ -21,7 +21,7 @@ def is_csv() -> Column:
 
 def with_file_date(rows: DataFrame) -> DataFrame:
     """Add the `file_date` found in `file_name`, the only place that dates an upload's rows."""
-    return rows.withColumn("file_date", file_date(F.col("file_name")))
+    return rows.withColumn("file_date", file_date())
 
 
 def csv_files(landing: DataFrame) -> DataFrame:
@@ -31,13 +31,12 @@ def csv_files(landing: DataFrame) -> DataFrame:
 
 def with_header(files: DataFrame) -> DataFrame:
     """Add each file's `header` fields and its `problem`, which is null if it can be read."""
-    header = csv_text.fields(csv_text.first_row(F.col("file_text")))
     problem = (
         F.when(~F.is_valid_utf8("file_text"), "not_utf8")
         .when(F.isnull("header"), "empty_file")
         .when(F.sort_array("header") != F.lit(sorted(UPLOAD_COLUMNS)), "wrong_columns")
     )
-    return files.withColumn("header", header).withColumn("problem", problem)
+    return files.withColumn("header", csv_text.header("file_text")).withColumn("problem", problem)
 
 
 def inspect_files(files: DataFrame) -> DataFrame:
@@ -54,37 +53,31 @@ def split_records(files: DataFrame) -> DataFrame:
     numbered 0. Rows with a problem have null fields and keep their `raw_text` instead.
     """
     readable = F.isnull("problem")
-    texts = F.when(readable, csv_text.rows(F.col("file_text"))).otherwise(F.array("file_text"))
-    positions = F.array(*(F.array_position("header", name).cast("int") for name in UPLOAD_COLUMNS))
+    texts = F.when(readable, csv_text.rows("file_text")).otherwise(F.array("file_text"))
+    positions = F.expr(f"transform(array{UPLOAD_COLUMNS}, name -> array_position(header, name))")
     rows = (
-        files.withColumn("positions", positions)
-        .select(
-            *_FILE_COLUMNS, "problem", "positions", F.posexplode(texts).alias("row_no", "raw_text")
-        )
-        .where((F.col("row_no") > 0) | ~readable)
-        .withColumn("run", F.floor(F.col("row_no") / RECORDS_PER_RUN))
+        files.select(*_FILE_COLUMNS, "problem", positions.alias("positions"), "file_text")
+        .select("*", F.posexplode(texts).alias("row_no", "raw_text"))
+        .drop("file_text")
+        .where("row_no > 0 OR problem IS NOT NULL")
+        .withColumn("run", F.expr(f"row_no DIV {RECORDS_PER_RUN}"))
         .hint("rebalance", "upload_id", "run")
     )
 
     width = len(UPLOAD_COLUMNS)
-    record = F.col("record")
-    malformed = F.when(csv_text.has_wrong_width(record), "malformed_record")
-    parsed = (
-        rows.withColumn("record", csv_text.parse_record(F.when(readable, F.col("raw_text")), width))
-        .withColumn("problem", F.coalesce("problem", malformed))
-        .withColumn(
-            "fields", F.when(readable, F.array(*(record[f"field_{n + 1}"] for n in range(width))))
-        )
-    )
-    return parsed.select(
+    malformed = "if(record IS NULL OR record.unparsed IS NOT NULL, 'malformed_record', NULL)"
+    parsed = rows.withColumn("record", F.when(readable, csv_text.parse_record("raw_text", width)))
+    parsed = parsed.withColumn("problem", F.expr(f"coalesce(problem, {malformed})"))
+    fields = ", ".join(f"record.field_{position}" for position in range(1, width + 1))
+    return parsed.selectExpr(
         *_FILE_COLUMNS,
-        F.col("row_no").cast("bigint"),
+        "bigint(row_no) AS row_no",
         *(
-            F.try_element_at("fields", F.col("positions")[index]).alias(name)
+            f"if(problem IS NULL, elt(int(positions[{index}]), {fields}), NULL) AS {name}"
             for index, name in enumerate(UPLOAD_COLUMNS)
         ),
         "problem",
-        F.when(~readable, F.col("raw_text")).alias("raw_text"),
+        "if(problem IS NULL, NULL, raw_text) AS raw_text",
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.numbers import is_missing, to_amount, to_quantity
-from tillbook.schema import UPLOAD_COLUMNS, require_columns
+from tillbook.schema import ARRIVAL_ORDER, TRANSACTION_COLUMNS, UPLOAD_COLUMNS, require_columns
 
 # Columns that say where a row came from. They may accompany the six data columns.
 ORIGIN_COLUMNS = ("upload_id", "row_no", "file_name", "file_date", "uploaded_at")
@@ -27,26 +27,23 @@ def validate(rows: DataFrame, carry: Sequence[str] = ORIGIN_COLUMNS) -> DataFram
     carried = [column for column in rows.columns if column in carry]
     require_columns([column for column in rows.columns if column not in carry], UPLOAD_COLUMNS)
 
-    text = {column: F.col(column).cast("string") for column in UPLOAD_COLUMNS}
-    converted = F.struct(
-        *(F.when(text[column] != "", text[column]).alias(column) for column in _TEXTS),
-        to_quantity(text["quantity"]).alias("quantity"),
-        *(to_amount(text[column]).alias(column) for column in _AMOUNTS),
+    sent = rows.selectExpr(*carried, *(f"string({name}) AS sent_{name}" for name in UPLOAD_COLUMNS))
+    numbers = F.struct(
+        to_quantity("sent_quantity").alias("quantity"),
+        *(to_amount(f"sent_{name}").alias(name) for name in _AMOUNTS),
     )
     # A filter can't be pushed below a generator, so filtering on `reason` converts nothing twice.
-    typed = rows.select(
-        *carried,
-        F.inline(F.array(converted)),
-        F.struct(*(value.alias(column) for column, value in text.items())).alias("sent"),
+    typed = sent.withColumn("numbers", numbers).select(*sent.columns, F.inline(F.array("numbers")))
+
+    texts = {name: F.expr(f"if(sent_{name} = '', NULL, sent_{name})") for name in _TEXTS}
+    reason = F.when(texts["id"].isNull(), "missing_id").when(F.isnull("quantity"), "bad_quantity")
+    for name in _AMOUNTS:
+        reason = reason.when(F.isnull(name) & ~is_missing(f"sent_{name}"), f"bad_{name}")
+    as_sent = ", ".join(f"sent_{name} AS {name}" for name in UPLOAD_COLUMNS)
+    return typed.withColumns(texts | {"reason": reason}).selectExpr(
+        *carried, *UPLOAD_COLUMNS, f"if(reason IS NULL, NULL, struct({as_sent})) AS sent", "reason"
     )
 
-    reason = F.when(F.isnull("id"), "missing_id").when(F.isnull("quantity"), "bad_quantity")
-    for column in _AMOUNTS:
-        unreadable = F.isnull(column) & ~is_missing(F.col("sent")[column])
-        reason = reason.when(unreadable, f"bad_{column}")
-    judged = typed.withColumn("reason", reason)
-    return judged.withColumn("sent", F.when(F.isnotnull("reason"), F.col("sent")))
-
 
 def valid_rows(validated: DataFrame) -> DataFrame:
     """The typed rows that passed `validate`."""
@@ -57,3 +54,10 @@ def rejected_rows(validated: DataFrame) -> DataFrame:
     """The rows that failed `validate`, as they were sent, with their `reason`."""
     carried = validated.drop(*UPLOAD_COLUMNS, "sent", "reason").columns
     return validated.where(F.isnotnull("reason")).select(*carried, "sent.*", "reason")
+
+
+def as_transactions(validated: DataFrame) -> DataFrame:
+    """The valid rows under the table's column names, dated by their file, with their arrival."""
+    names = {"description": "name", "file_date": "transaction_date"}
+    renamed = valid_rows(validated).withColumnsRenamed(names)
+    return renamed.select(*ARRIVAL_ORDER, *TRANSACTION_COLUMNS)

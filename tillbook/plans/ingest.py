@@ -6,18 +6,17 @@ them one by one in the order of their arrival.
 """
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.operators.dedup import drop_repeated_ids, earliest
-from tillbook.operators.joins import unseen
+from tillbook.operators.dedup import drop_repeated_ids, new_transactions
 from tillbook.operators.records import csv_files, inspect_files, is_csv, validate_files
-from tillbook.operators.validation import valid_rows
-from tillbook.schema import ARRIVAL_ORDER, TRANSACTION_COLUMNS
+from tillbook.operators.validation import as_transactions
 from tillbook.scratch import checkpoint
 from tillbook.sources.archive import Archive
 from tillbook.sources.landing import read_landing
@@ -94,22 +93,25 @@ def ingest_each_folder(
 
 def rebuild(spark: SparkSession, archive: str, table: TransactionTable | str) -> DataFrame:
     """Load a table from the raw archive alone, as after losing it, and return the added rows."""
-    kept, table = Archive(spark, archive), as_table(spark, table)
-    added = new_transactions(_validate_and_keep(csv_files(kept.raw.read()), kept), table)
-    table.append(added)
-    return added
+    kept = Archive(spark, archive)
+    return ingest_files(csv_files(kept.raw.read()), kept, as_table(spark, table), archived=True)
 
 
-def ingest_files(files: DataFrame, archive: Archive, table: TransactionTable) -> DataFrame:
+def ingest_files(
+    files: DataFrame, archive: Archive, table: TransactionTable, archived: bool = False
+) -> DataFrame:
     """Archive, validate and load CSV files. Return the added transactions with their upload.
 
-    The table is written last, so whatever it holds can be traced to the archive.
+    The files are parsed once for all outputs. The table is written last, so whatever it holds can
+    be traced to the archive.
     """
-    _, added = _side_by_side(
-        files.sparkSession,
-        lambda: archive.raw.add(files),
-        lambda: new_transactions(_validate_and_keep(files, archive), table),
-    )
+    with _in_background(files.sparkSession) as submit:
+        if not archived:
+            submit(archive.raw.add, files)
+        validated = checkpoint(validate_files(files))
+        submit(archive.snapshots.add, validated)
+        submit(archive.quarantine.add, validated)
+        added = checkpoint(new_transactions(as_transactions(validated), table.read()))
     table.append(added)
     return added
 
@@ -128,39 +130,19 @@ def transform(files: DataFrame, archive: Archive) -> DataFrame:
 
     Valid records go to the snapshots and everything else to the quarantine on the way.
     """
-    return drop_repeated_ids(_validate_and_keep(files, archive))
-
-
-def as_transactions(validated: DataFrame) -> DataFrame:
-    """The valid records under the table's column names, dated by their file, with their arrival."""
-    renamed = valid_rows(validated).withColumnsRenamed(
-        {"description": "name", "file_date": "transaction_date"}
-    )
-    return renamed.select(*ARRIVAL_ORDER, *TRANSACTION_COLUMNS)
-
-
-def new_transactions(uploaded: DataFrame, table: TransactionTable) -> DataFrame:
-    """Of uploaded transactions, those to store.
-
-    An id is skipped if it is stored already, on any date. An upload that repeats an id loses all
-    its copies of it. Among the remaining uploads with that id, the first to arrive wins.
-    """
-    return checkpoint(earliest(drop_repeated_ids(unseen(uploaded, table.read())), ["id"]))
-
-
-def _validate_and_keep(files: DataFrame, archive: Archive) -> DataFrame:
-    """Parse the files once, save the snapshots and the quarantine, and return the valid rows."""
     validated = checkpoint(validate_files(files))
-    _side_by_side(
-        files.sparkSession,
-        lambda: archive.snapshots.add(validated),
-        lambda: archive.quarantine.add(validated),
-    )
-    return as_transactions(validated)
-
-
-def _side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
-    """Submit independent steps to Spark at the same time and wait for all their results."""
-    with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-        return [step.result() for step in running]
+    with _in_background(files.sparkSession) as submit:
+        submit(archive.snapshots.add, validated)
+        submit(archive.quarantine.add, validated)
+    return drop_repeated_ids(as_transactions(validated))
+
+
+@contextmanager
+def _in_background(spark: SparkSession) -> Iterator[Callable]:
+    """Let independent writes share the cluster; leaving the block waits for all of them."""
+    writes = []
+    with ThreadPoolExecutor() as pool:
+        inherit = inheritable_thread_target(spark)
+        yield lambda write, rows: writes.append(pool.submit(inherit(write), rows))
+    for write in writes:
+        write.result()

@@ -69,7 +69,7 @@ def import_legacy(legacy: DataFrame, table: TransactionTable | str, quarantine:
     LegacyQuarantine(legacy.sparkSession, quarantine).append_unseen(set_aside, TRANSACTION_COLUMNS)
 
     texts = {name: F.nullif(name, F.lit(LEGACY_ABSENT_TEXT)) for name in ("category", "name")}
-    amounts = {name: float_to_amount(F.col(name)) for name in ("amount_excl_tax", "amount_inc_tax")}
+    amounts = {name: float_to_amount(name) for name in ("amount_excl_tax", "amount_inc_tax")}
     table.append(new.where(~undated).withColumns(texts | amounts))
 
 

@@ -80,10 +80,11 @@ texts AS (
 ), files AS (
     SELECT *, {fields("lines[1]")} AS header FROM texts
 ), lines AS (
-    SELECT upload_id, file_name, uploaded_at, header, unnest(lines[2:]) AS line
+    SELECT upload_id, file_name, uploaded_at, header, unnest(lines[2:]) AS line,
+        unnest(range(1, len(lines))) AS row_no
     FROM files WHERE list_sort(header) = list_sort({REQUIRED})
 ), records AS (
-    SELECT upload_id, file_name, uploaded_at, {columns}, len(fields) <> 6 AS malformed
+    SELECT upload_id, row_no, file_name, uploaded_at, {columns}, len(fields) <> 6 AS malformed
     FROM (SELECT *, {fields("line")} AS fields FROM lines)
 )"""
 

@@ -3,6 +3,7 @@
 import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillbook.operators.records import csv_files
 from tillbook.plans.ingest import extract, ingest, ingest_each_folder, rebuild, transform
@@ -13,6 +14,7 @@ from tillbook.schema import TRANSACTION_COLUMNS
 from tillbook.scratch import new_folder
 from tillbook.sources.archive import Archive
 from tillbook.sources.datasets import read_dataset
+from tillbook.sources.landing import read_landing
 from tillbook.sources.summaries import BalanceTable
 from tillbook.sources.transactions import TransactionTable
 
@@ -52,6 +54,20 @@ def archive_raw_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive.raw.read().select(*columns)
 
 
+def restore_archived_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the archive out as plain files, and list them with checksums as read from there."""
+    work = Workspace(spark, data_dir)
+    archive = Archive(spark, work.archive)
+    extract(_csv_files(spark, data_dir), archive)
+    archive.raw.restore(work.path("restored"))
+    return read_landing(spark, work.path("restored")).select(
+        F.substring_index("folder", "/", -3).alias("folder"),
+        "file_name",
+        F.octet_length("file_text").cast("bigint").alias("size_bytes"),
+        F.sha2("file_text", 256).alias("sha256"),
+    )
+
+
 def transform_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each upload as typed, dated rows ready to load; snapshots and quarantine are written too."""
     archive = Archive(spark, new_folder(spark, "archive"))

@@ -61,6 +61,13 @@ SELECT file_name, year(day)::INT AS file_year, month(day)::INT AS file_month,
 FROM archived
 """
 
+RESTORE_ARCHIVED_FILES = f"""
+WITH {_ARCHIVED}
+SELECT strftime(day, '%Y/%m/%d') AS folder, file_name, strlen(file_text) AS size_bytes,
+    sha256(file_text) AS sha256
+FROM archived
+"""
+
 TRANSFORM_UPLOADS = f"""
 WITH {parsed("landing_files")}, {validated("records")}, {FIRST_ARRIVALS}
 SELECT upload_id, {TRANSACTION} FROM transformed

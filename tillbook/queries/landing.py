@@ -26,6 +26,11 @@ def check_upload_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.column_check(_csv_files(spark, data_dir))
 
 
+def rejection_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each sender has to fix: per file, the reasons for rejection and where each starts."""
+    return files.rejection_reasons(_csv_files(spark, data_dir))
+
+
 def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files that repeat an earlier upload character for character."""
     return files.resent_files(_csv_files(spark, data_dir))

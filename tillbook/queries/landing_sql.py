@@ -1,6 +1,6 @@
 """The results of `tillbook.queries.landing`, stated in DuckDB SQL."""
 
-from tillbook.queries.common_sql import FILE_DATE, REQUIRED, UPLOADED, parsed
+from tillbook.queries.common_sql import FILE_DATE, REQUIRED, UPLOADED, parsed, validated
 
 LANDING_MANIFEST = f"""
 WITH {parsed("landing_files")}
@@ -35,6 +35,22 @@ SELECT upload_id,
 FROM compared
 """
 
+REJECTION_REASONS = f"""
+WITH {parsed("landing_files")}, {validated("records")}, rejections AS (
+    SELECT upload_id, file_name, row_no, if(malformed, 'malformed_record', reason) AS reason
+    FROM judged WHERE file_date IS NOT NULL
+    UNION ALL
+    SELECT upload_id, file_name, 0, CASE
+        WHEN {FILE_DATE} IS NULL THEN 'no_date'
+        WHEN header IS NULL THEN 'empty_file'
+        WHEN list_sort(header) <> list_sort({REQUIRED}) THEN 'wrong_columns'
+    END
+    FROM files
+)
+SELECT upload_id, file_name, reason, count(*) AS rejections, min(row_no) AS first_record
+FROM rejections WHERE reason IS NOT NULL GROUP BY ALL
+"""
+
 RESENT_FILES = f"""
 SELECT upload_id, first(upload_id) OVER copies AS original_upload_id,
     file_name = first(file_name) OVER copies AS same_name,

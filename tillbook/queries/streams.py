@@ -1,6 +1,6 @@
 """The streaming jobs, run over the data folder's tables.
 
-Each table is handed to its stream whole, in several deliveries. The stream stops after each
+Each table is handed to its stream whole, in `parts` deliveries. The stream stops after each
 delivery and restarts from its saved progress for the next.
 """
 
@@ -16,10 +16,8 @@ from tillbook.streaming.feeds import deliveries, replay, stream_folder
 from tillbook.streaming.ingest import start_ingest
 from tillbook.streaming.summaries import start_daily_totals, start_running_balances
 
-DELIVERIES = 3
 
-
-def ingest_uploads_stream(spark: SparkSession, data_dir: str, parts: int = DELIVERIES) -> DataFrame:
+def ingest_uploads_stream(spark: SparkSession, data_dir: str, parts: int = 3) -> DataFrame:
     """Load the landed files as they arrive; return the rows that were added."""
     work = Workspace(spark, data_dir)
     inbox, progress = work.path("inbox"), work.path("progress")
@@ -32,7 +30,7 @@ def ingest_uploads_stream(spark: SparkSession, data_dir: str, parts: int = DELIV
     return work.added.read()
 
 
-def stream_daily_totals(spark: SparkSession, data_dir: str, parts: int = DELIVERIES) -> DataFrame:
+def stream_daily_totals(spark: SparkSession, data_dir: str, parts: int = 2) -> DataFrame:
     """Live counts and totals per day of the transactions that uploads add."""
     work = Workspace(spark, data_dir)
     inbox, totals = work.path("inbox"), DailyTotalsTable(spark, work.path("totals"))
@@ -48,9 +46,7 @@ def stream_daily_totals(spark: SparkSession, data_dir: str, parts: int = DELIVER
     return totals.read()
 
 
-def stream_running_balance(
-    spark: SparkSession, data_dir: str, parts: int = DELIVERIES
-) -> DataFrame:
+def stream_running_balance(spark: SparkSession, data_dir: str, parts: int = 2) -> DataFrame:
     """Every product's balances, kept current while transactions arrive out of date order."""
     work = Workspace(spark, data_dir)
     inbox, balances = work.path("inbox"), BalanceTable(spark, work.path("balances"))
@@ -76,17 +72,13 @@ def _monitor(spark: SparkSession, data_dir: str, parts: int, table_type, start)
     return table.read()
 
 
-def stream_rejection_monitor(
-    spark: SparkSession, data_dir: str, parts: int = DELIVERIES
-) -> DataFrame:
+def stream_rejection_monitor(spark: SparkSession, data_dir: str, parts: int = 2) -> DataFrame:
     """Live counts of rejected rows per hour of arrival."""
     table_type, start = monitors.HourlyRejections, monitors.start_rejection_monitor
     return _monitor(spark, data_dir, parts, table_type, start)
 
 
-def stream_resent_id_alerts(
-    spark: SparkSession, data_dir: str, parts: int = DELIVERIES
-) -> DataFrame:
+def stream_resent_id_alerts(spark: SparkSession, data_dir: str, parts: int = 2) -> DataFrame:
     """Live alerts for the ids that come in more than one upload."""
     table_type, start = monitors.ResentIdAlerts, monitors.start_resent_id_alerts
     return _monitor(spark, data_dir, parts, table_type, start)

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators import dedup
-from tillbook.operators.records import with_file_date
 from tillbook.operators.validation import valid_rows, validate
 from tillbook.reports import uploads
 from tillbook.schema import UPLOAD_COLUMNS
@@ -42,7 +41,7 @@ def drop_repeated_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_once_daily_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each day's first upload as that day's snapshot, and read them back."""
     snapshots = DailySnapshots(spark, new_folder(spark, "snapshots"))
-    snapshots.add(with_file_date(_upload_rows(spark, data_dir)))
+    snapshots.add(_upload_rows(spark, data_dir))
     return snapshots.read()
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillbook.functions import csv_text
 from tillbook.functions.names import sender
 from tillbook.operators.joins import lookup
-from tillbook.operators.records import with_header
+from tillbook.operators.records import validate_files, with_header
 from tillbook.schema import ARRIVAL_ORDER, UPLOAD_COLUMNS
 from tillbook.scratch import checkpoint
 
@@ -18,7 +18,7 @@ def manifest(files: DataFrame) -> DataFrame:
         .agg(F.min("upload_id").alias("upload_id"), (F.count("*") == 1).alias("alone_in_folder"))
         .drop("folder")
     )
-    records = F.greatest(F.size(csv_text.rows(F.col("file_text"))) - 1, F.lit(0))
+    records = F.greatest(F.size(csv_text.rows("file_text")) - 1, F.lit(0))
     described = files.select(
         "upload_id",
         "folder",
@@ -49,6 +49,19 @@ def column_check(files: DataFrame) -> DataFrame:
     )
 
 
+def rejection_reasons(files: DataFrame) -> DataFrame:
+    """Per file and reason, how often a load would reject something, and the first such record.
+
+    A file that is rejected whole counts once, as record 0.
+    """
+    return (
+        validate_files(files)
+        .where(F.isnotnull("reason"))
+        .groupBy("upload_id", "file_name", "reason")
+        .agg(F.count("*").alias("rejections"), F.min("row_no").alias("first_record"))
+    )
+
+
 def resent_files(files: DataFrame) -> DataFrame:
     """Files whose text was uploaded before, each with the first upload of that text.
 
@@ -65,16 +78,21 @@ def resent_files(files: DataFrame) -> DataFrame:
         digests.groupBy("digest")
         .agg(first.alias("original"), F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
+        .select(
+            "digest",
+            F.col("original.upload_id").alias("original_upload_id"),
+            F.col("original.file_name").alias("original_name"),
+            F.col("original.file_date").alias("original_date"),
+        )
     )
-    original = F.col("original")
     return (
         lookup(digests, originals, ["digest"])
-        .where(F.col("upload_id") != original["upload_id"])
+        .where(F.col("upload_id") != F.col("original_upload_id"))
         .select(
             "upload_id",
-            original["upload_id"].alias("original_upload_id"),
-            (F.col("file_name") == original["file_name"]).alias("same_name"),
-            F.col("file_date").eqNullSafe(original["file_date"]).alias("same_file_date"),
+            "original_upload_id",
+            (F.col("file_name") == F.col("original_name")).alias("same_name"),
+            F.col("file_date").eqNullSafe(F.col("original_date")).alias("same_file_date"),
         )
     )
 
@@ -83,7 +101,7 @@ def missing_days(files: DataFrame) -> DataFrame:
     """The runs of days without a file from a sender, up to the latest date of any sender's files."""
     covered = (
         files.where(F.isnotnull("file_date"))
-        .select(sender(F.col("file_name")).alias("sender"), "file_date")
+        .select(sender(), "file_date")
         .distinct()
     )
     last_day = covered.agg(F.max("file_date")).scalar()

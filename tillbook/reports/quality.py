@@ -68,7 +68,7 @@ def name_variants(transactions: DataFrame) -> DataFrame:
         transactions.where(F.isnotnull("name"))
         .groupBy("name")
         .agg(F.count("*").alias("row_count"))
-        .withColumn("folded", folded_name(F.col("name")))
+        .withColumn("folded", folded_name())
     )
     most_used = F.min_by("name", F.struct(-F.col("row_count"), "name"))
     usual = (

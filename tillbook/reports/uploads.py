@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import file_date
 from tillbook.operators.components import connected_components
-from tillbook.operators.dedup import earliest
-from tillbook.operators.joins import lookup, unseen
+from tillbook.operators.dedup import earliest, mark_contested_ids
+from tillbook.operators.joins import lookup
 from tillbook.operators.validation import validate
 from tillbook.schema import ARRIVAL_ORDER
 from tillbook.scratch import checkpoint
 
+_FATES = ("undated", "invalid", "repeated", "already_stored", "sent_earlier", "loaded")
+
 
 def rejection_report(rows: DataFrame) -> DataFrame:
     """For each upload with rejected rows: rows read, rows rejected, and their ids in row order.
@@ -38,7 +40,7 @@ def arrival_delays(rows: DataFrame) -> DataFrame:
     delays = (
         rows.groupBy("upload_id", "file_name", F.to_date("uploaded_at").alias("arrived_on"))
         .count()
-        .withColumn("file_date", file_date(F.col("file_name")))
+        .withColumn("file_date", file_date())
         .groupBy("file_date", delay.alias("delay_days"))
         .agg(
             F.count_distinct("upload_id").alias("upload_count"),
@@ -58,41 +60,29 @@ def load_audit(rows: DataFrame, transactions: DataFrame) -> DataFrame:
     A row is undated, invalid, repeated within its upload, already stored, sent earlier in another
     upload, or else loaded. The six counts add up to `rows_read`.
     """
-    dated, valid = F.isnotnull(file_date(F.col("file_name"))), F.isnull("reason")
+    fate = F.when(file_date().isNull(), "undated").when(F.isnotnull("reason"), "invalid")
+    judged = checkpoint(validate(rows).select(*ARRIVAL_ORDER, "id", fate.alias("fate")))
+    open_id = F.expr("if(fate IS NULL AND stored IS NOT NULL, id, NULL) AS id")
     groups = checkpoint(
-        validate(rows)
-        .withColumn("dated", dated)
-        .groupBy("upload_id", "dated", F.when(F.col("dated") & valid, F.col("id")).alias("id"))
-        .agg(F.count("*").alias("copies"), F.min("uploaded_at").alias("uploaded_at"))
+        mark_contested_ids(judged, transactions)
+        .groupBy("upload_id", "fate", "stored", open_id)
+        .agg(F.count("*").alias("rows"), F.min("uploaded_at").alias("uploaded_at"))
     )
-    single = F.isnotnull("id") & (F.col("copies") == 1)
-    unstored = unseen(groups.where(single).select("id", *ARRIVAL_ORDER), transactions)
-
-    # Count the rows still in play after each rule; what a rule stopped is the difference.
-    stages = {
-        "read": F.lit(True),
-        "dated": F.col("dated"),
-        "valid": F.isnotnull("id"),
-        "single": single,
-    }
-    passed = groups.select(
-        "upload_id", *(F.when(test, F.col("copies")).alias(name) for name, test in stages.items())
+    rivals = groups.where("id IS NOT NULL AND rows = 1 AND NOT stored").select("id", *ARRIVAL_ORDER)
+    winners = earliest(rivals, ["id"]).selectExpr("upload_id", "id", "true AS won")
+    fate = F.coalesce(
+        "fate",
+        F.when(F.isnull("stored") | F.col("won"), "loaded")
+        .when(F.col("rows") > 1, "repeated")
+        .when(F.col("stored"), "already_stored")
+        .otherwise("sent_earlier"),
     )
-    for name, survivors in (("unstored", unstored), ("loaded", earliest(unstored, ["id"]))):
-        counted = survivors.select("upload_id", F.lit(1).alias(name))
-        passed = passed.unionByName(counted, allowMissingColumns=True)
-
-    def left_after(stage: str):
-        return F.coalesce(F.sum(stage), F.lit(0))
-
-    return passed.groupBy("upload_id").agg(
-        left_after("read").alias("rows_read"),
-        (left_after("read") - left_after("dated")).alias("rows_undated"),
-        (left_after("dated") - left_after("valid")).alias("rows_invalid"),
-        (left_after("valid") - left_after("single")).alias("rows_repeated"),
-        (left_after("single") - left_after("unstored")).alias("rows_already_stored"),
-        (left_after("unstored") - left_after("loaded")).alias("rows_sent_earlier"),
-        left_after("loaded").alias("rows_loaded"),
+    counts = [F.expr(f"sum(if(fate = '{name}', rows, 0)) AS rows_{name}") for name in _FATES]
+    return (
+        groups.join(winners, ["upload_id", "id"], "left")
+        .withColumn("fate", fate)
+        .groupBy("upload_id")
+        .agg(F.sum("rows").alias("rows_read"), *counts)
     )
 
 

@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.dedup import earliest, latest
 from tillbook.operators.joins import lookup
+from tillbook.operators.records import with_file_date
 from tillbook.operators.validation import rejected_rows, valid_rows, validate
 from tillbook.schema import ARRIVAL_ORDER, CLEAN_SCHEMA, LANDING_SCHEMA, SENT_SCHEMA
 from tillbook.scratch import checkpoint
+from tillbook.sources.landing import write_files
 from tillbook.sources.tables import Table
 
 
@@ -36,6 +38,11 @@ class RawFiles(Table):
         """Every archived upload, including those that were replaced."""
         return super().read()
 
+    def restore(self, folder: str) -> None:
+        """Write the archive out as plain files, `<folder>/YYYY/MM/DD/<name>`, for other tools."""
+        day = F.format_string("%04d/%02d/%02d", *self.partition_by)
+        write_files(self.read().withColumn("subfolder", day), folder)
+
 
 class Quarantine(Table):
     """Rejected records as they were sent, with the reason. Row 0 stands for a whole file."""
@@ -73,14 +80,17 @@ class DailySnapshots(Table):
     partition_by = UploadSnapshots.partition_by
 
     def add(self, rows: DataFrame) -> None:
-        """From untyped upload rows with a `file_date`, save the days that have no snapshot yet."""
+        """From untyped upload rows, save the days that have no snapshot yet."""
         closed = super().read().select(F.col("snapshot_date").alias("file_date")).distinct()
-        arrivals = rows.where(F.isnotnull("file_date")).select("file_date", *ARRIVAL_ORDER)
-        owners = earliest(arrivals, ["file_date"]).join(closed, "file_date", "left_anti")
-        owners = checkpoint(owners.select("file_date", "upload_id"))
-
-        saved = valid_rows(validate(lookup(rows, owners, owners.columns, "left_semi")))
-        with_markers = saved.unionByName(owners, allowMissingColumns=True)
+        uploads = with_file_date(rows.select("file_name", *ARRIVAL_ORDER).distinct())
+        owners = (
+            checkpoint(earliest(uploads, ["file_date"]))
+            .where(F.isnotnull("file_date"))
+            .join(closed, "file_date", "left_anti")
+            .select("file_date", "upload_id")
+        )
+        owned = lookup(with_file_date(rows), owners, owners.columns, "left_semi")
+        with_markers = valid_rows(validate(owned)).unionByName(owners, allowMissingColumns=True)
         self.append(with_markers.withColumnRenamed("file_date", "snapshot_date"))
 
     def read(self) -> DataFrame:

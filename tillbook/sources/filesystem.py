@@ -1,4 +1,4 @@
-"""Read-only questions about files, asked through Hadoop so that any store Spark can use works."""
+"""Listing files and making folders through Hadoop, so that any store Spark can use works."""
 
 from pyspark.sql import SparkSession
 
@@ -14,6 +14,13 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in filesystem.globStatus(path) or ()]
 
 
+def make_folder(spark: SparkSession, location: str) -> str:
+    """Make the folder unless it exists, and return its full URI."""
+    filesystem, path = _resolve(spark, location)
+    filesystem.mkdirs(path)
+    return filesystem.makeQualified(path).toUri().toASCIIString()
+
+
 def modified_at_millis(spark: SparkSession, location: str) -> int:
     """When the file was last written, in milliseconds since 1970."""
     filesystem, path = _resolve(spark, location)

@@ -4,9 +4,11 @@ It is either a folder tree of the uploaded files themselves or, if `packed`, a P
 holds each file in a row. Packing spares the store from listing millions of small files.
 """
 
+from collections.abc import Iterator
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyarrow.fs import FileSystem
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.schema import LANDING_SCHEMA
@@ -20,6 +22,8 @@ STREAM_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "365000d"}
 
 def read_landing(spark: SparkSession, location: str, packed: bool = False) -> DataFrame:
     """All files that have landed. In a folder, names starting with `.` or `_` are hidden."""
+    if not filesystem.glob(spark, str(location)):
+        raise FileNotFoundError(f"there is no landing area at {location}")
     if packed:
         return spark.read.schema(LANDING_SCHEMA).parquet(str(location))
     files = spark.read.load(str(location), "binaryFile", recursiveFileLookup=True)
@@ -42,6 +46,28 @@ def stream_landing(
     return _as_uploads(reader.load(str(location), "binaryFile", _BINARY_FILE_SCHEMA))
 
 
+def write_files(files: DataFrame, folder: str) -> None:
+    """Let the tasks write each `file_text` as the file `<folder>/<subfolder>/<file_name>`.
+
+    The folder must be new or empty. A task that runs again writes the same bytes again.
+    """
+    spark = files.sparkSession
+    if filesystem.glob(spark, f"{folder}/*"):
+        raise FileExistsError(f"{folder} is not empty")
+    uri = filesystem.make_folder(spark, str(folder)).replace("s3a://", "s3://", 1)
+
+    def write(rows: Iterator[Row]) -> None:
+        store, root = FileSystem.from_uri(uri)
+        for subfolder, file_name, content in rows:
+            store.create_dir(f"{root}/{subfolder}")
+            with store.open_output_stream(f"{root}/{subfolder}/{file_name}") as file:
+                file.write(content)
+
+    # A name comes from the sender, so it must not be able to lead out of the folder.
+    safe_name = F.replace("file_name", F.lit("/"), F.lit("%2F"))
+    files.select("subfolder", safe_name, F.col("file_text").cast("binary")).foreachPartition(write)
+
+
 def _as_uploads(files: DataFrame) -> DataFrame:
     """An upload is a path written at a certain time, so its id is the same in every run."""
     since_1970 = F.unix_micros("modificationTime")

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillbook.operators.dedup import new_transactions
 from tillbook.operators.records import with_file_date
-from tillbook.operators.validation import validate
-from tillbook.plans.ingest import as_transactions, new_transactions
+from tillbook.operators.validation import as_transactions, validate
 from tillbook.scratch import checkpoint
 from tillbook.sources.summaries import BalanceTable, DailyTotalsTable
 from tillbook.sources.transactions import TransactionTable
@@ -29,9 +29,9 @@ def start_daily_totals(
     appended = TransactionTable(table.spark, table.location)
 
     def count_batch(rows: DataFrame, _number: int) -> None:
-        dated = with_file_date(rows).where(F.isnotnull("file_date"))
-        uploaded = checkpoint(as_transactions(validate(dated)))
-        table.append(new_transactions(uploaded, table))
+        uploaded = checkpoint(as_transactions(validate(with_file_date(rows))))
+        dated = uploaded.where(F.isnotnull("transaction_date"))
+        table.append(checkpoint(new_transactions(dated, table.read())))
         totals.refresh(appended)
 
     return start(upload_rows, count_batch, progress, every)
