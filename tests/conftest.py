@@ -3,8 +3,10 @@ from pathlib import Path
 
 import pytest
 
+from tests.awkward_data import awkward_tables, write_tables
 from tillbook.operators.joins import BROADCAST_SETTING
 from tillbook.session import get_session
+from tillbook.sources.transactions import TransactionTable
 
 
 @pytest.fixture(scope="session")
@@ -56,3 +58,29 @@ def any_size(request):
     """Run a test on the paths for small data and on those for large data."""
     if request.param == "large":
         request.getfixturevalue("as_if_large")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory) -> Path:
+    """A data folder full of nulls, repeats, ties and broken files."""
+    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=1))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> Path:
+    """A data folder whose tables have no rows."""
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture
+def table(spark, tmp_path) -> TransactionTable:
+    """A transaction table that doesn't exist yet."""
+    return TransactionTable(spark, tmp_path / "table")
+
+
+@pytest.fixture(params=["sf0.01", "sf0.1", "awkward", "empty"])
+def any_data_dir(request, data_root) -> str:
+    """Run a test on sample data of two sizes, on awkward rows and on empty tables."""
+    if request.param.startswith("sf"):
+        return str(data_root / request.param)
+    return str(request.getfixturevalue(f"{request.param}_dir"))
