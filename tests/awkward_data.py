@@ -43,6 +43,10 @@ AMOUNTS = [
     "",
     None,
 ]
+FILE_DATES = [
+    *"14_01_2022 5_1_2022 20_01_2022 22_1_20229 31_12_2021".split() * 3,
+    *"30_02_2022 1_1_22 x".split(),
+]
 DATE_TEXTS = [*["2022-01-05", "2022_01_14", "2022-1-5", "2021_12-31"] * 5, "2022-02-30", "", None]
 
 
@@ -72,13 +76,14 @@ def awkward_tables(seed: int) -> dict[str, list]:
         return (*texts, pick(QUANTITIES), pick(AMOUNTS), pick(AMOUNTS))
 
     def file_name():
-        date = pick(["14_01_2022", "5_1_2022", "20_01_2022", "22_1_20229", "31_12_2021"] * 3 + ["30_02_2022", "1_1_22", "x"])
-        return f"{pick(['north', 'North', 'web shop'])}_{date}{pick(['', '_b'])}.{pick(['csv'] * 9 + ['CSV'])}"
+        sender, ending = pick(["north", "North", "web shop"]), pick(["csv"] * 9 + ["CSV"])
+        return f"{sender}_{pick(FILE_DATES)}{pick(['', '_b'])}.{ending}"
 
     def file_text():
         order = chance.sample(range(6), 6)
         header = [UPLOAD_COLUMNS[index] for index in order]
-        header = pick([header] * 12 + [header[1:], [*header, ""], [*header, "id"], ["ID", *header[1:]]])
+        wrong_headers = [header[1:], [*header, ""], [*header, "id"], ["ID", *header[1:]]]
+        header = pick([header] * 12 + wrong_headers)
         rows = [header]
         for _ in range(pick([0, 2, 8, 20])):
             fields = untyped()
@@ -99,11 +104,13 @@ def awkward_tables(seed: int) -> dict[str, list]:
     stored = [(*typed(0, 300), a_day()) for _ in range(500)]
     stored += chance.sample(stored, 40)
     texts = [file_text() for _ in range(60)]
-    uploads = [(upload_id, file_name(), arrival()) for upload_id in chance.sample(range(-20, 200), 70)]
+    uploads = [(number, file_name(), arrival()) for number in chance.sample(range(-20, 200), 70)]
     resent = [(*row[:6], row[6] and str(row[6])) for row in chance.sample(stored, 20)]
     incoming = resent + [(*typed(270, 360), pick(DATE_TEXTS)) for _ in range(300)]
     floats = [None, 2.675, 0.125, -1.005, 0.1 + 0.2, 12.0, 1e-30, 1e16, float("inf"), float("nan")]
-    exported = [(*typed(250, 350)[:4], pick(floats), pick(floats), pick(DATE_TEXTS)) for _ in range(150)]
+    exported = [
+        (*typed(250, 350)[:4], pick(floats), pick(floats), pick(DATE_TEXTS)) for _ in range(150)
+    ]
     return {
         "stored_transactions": stored,
         "landing_files": [

@@ -41,7 +41,8 @@ def frame(rows, schema: str) -> DataFrame:
 def transaction(id="a", category="SELL", name="Tea", quantity=1, amount=12, on=1, net=None):
     """A stored row. `amount` includes tax; `net` is the same unless given; `on` is a `day`."""
     date = day(on) if isinstance(on, int) else on
-    return (id, category, name, quantity, money(amount if net is None else net), money(amount), date)
+    net = amount if net is None else net
+    return (id, category, name, quantity, money(net), money(amount), date)
 
 
 def transactions(*rows) -> DataFrame:

@@ -16,7 +16,8 @@ def connect(data_dir: Path | str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for name in SCHEMAS:
         path = Path(dataset_path(data_dir, name))
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(files)).create_view(name)
     return connection
 
 

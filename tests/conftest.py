@@ -1,6 +1,7 @@
 import os
 from pathlib import Path
 
+import hypothesis
 import pytest
 
 from tests.awkward_data import awkward_tables, write_tables
@@ -8,6 +9,12 @@ from tillbook.operators.joins import BROADCAST_SETTING
 from tillbook.session import get_session
 from tillbook.sources.transactions import TransactionTable
 
+# Every example is a Spark job, so shrinking a failure would take minutes.
+hypothesis.settings.register_profile(
+    "spark", deadline=None, derandomize=True, phases=[hypothesis.Phase.generate]
+)
+hypothesis.settings.load_profile("spark")
+
 
 @pytest.fixture(scope="session")
 def spark():

@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from tests.builders import rows_of
 from tillbook.queries import loading, quality
 from tillbook.sources.datasets import read_dataset, read_stored
 
@@ -48,13 +49,14 @@ def test_frequent_products(spark, any_data_dir, stored):
     counts = Counter(row.name for row in stored if row.name is not None)
     named = counts.total()
     expected = [(name, count, named) for name, count in counts.items() if count * 200 >= named]
-    assert sorted(quality.approx_frequent_products(spark, any_data_dir).collect()) == sorted(expected)
+    assert rows_of(quality.approx_frequent_products(spark, any_data_dir)) == sorted(expected)
 
 
 def test_the_id_screen(spark, any_data_dir, stored):
     incoming = read_dataset(spark, any_data_dir, "load_batches").collect()
     screened = loading.approx_known_id_screen(spark, any_data_dir).collect()
-    assert sorted(row[:3] for row in screened) == sorted(r[:3] for r in incoming if r.id is not None)
+    with_ids = [row[:3] for row in incoming if row.id is not None]
+    assert sorted(row[:3] for row in screened) == sorted(with_ids)
 
     known = {row.id for row in stored}
     answers = {(row.id, row.maybe_stored) for row in screened}
@@ -67,9 +69,11 @@ def test_the_id_screen(spark, any_data_dir, stored):
 def test_the_audit_sample(spark, any_data_dir, stored):
     sample = quality.audit_sample(spark, any_data_dir).collect()
     per_day = Counter(row.transaction_date for row in stored)
-    assert Counter(row[-2:] for row in sample) == {pair: min(pair[1], 5) for pair in per_day.items()}
+    sizes = {(date, count): min(count, 5) for date, count in per_day.items()}
+    assert Counter(row[-2:] for row in sample) == sizes
     assert Counter(row[:-1] for row in sample) <= Counter(map(tuple, stored))
 
-    chances = [min(5 / per_day[row.transaction_date], 1) for row in stored if row.category == "SELL"]
+    sale_dates = [row.transaction_date for row in stored if row.category == "SELL"]
+    chances = [min(5 / per_day[date], 1) for date in sale_dates]
     sales = sum(row.category == "SELL" for row in sample)
     assert abs(sales - sum(chances)) <= 4 * sum(chances) ** 0.5

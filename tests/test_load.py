@@ -1,7 +1,17 @@
 import pytest
 
 from tests import by_hand
-from tests.builders import batches, day, files_under, frame, money, rows_of, transaction, transactions, values_of
+from tests.builders import (
+    batches,
+    day,
+    files_under,
+    frame,
+    money,
+    rows_of,
+    transaction,
+    transactions,
+    values_of,
+)
 from tests.comparing import assert_same_rows
 from tillbook.plans.load import LegacyQuarantine, compact, import_legacy, load, load_batches
 from tillbook.queries.loading import load_new_transactions
@@ -73,7 +83,7 @@ def test_the_legacy_import_converts_skips_and_sets_aside_once(spark, table, tmp_
     converted = ("nan", "nan", "nan", 2, 2.675, float("inf"), "2022-1-5")
     undated = ("b", "BUY", None, None, float("nan"), -0.0, "soon")
     skipped = ("stored", "BUY", "Tea", 1, 1.0, 1.2, None)
-    export = frame([converted, converted, undated, undated, skipped], SCHEMAS["legacy_transactions"])
+    export = frame([converted, undated] * 2 + [skipped], SCHEMAS["legacy_transactions"])
 
     import_legacy(export, table, tmp_path / "quarantine")
     written = files_under(tmp_path)

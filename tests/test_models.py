@@ -82,7 +82,8 @@ def test_every_incoming_trade_gets_an_estimate(spark, any_data_dir):
 
 @on_sample_data
 def test_estimated_amounts_beat_the_all_time_median(spark, data_root, scale):
-    priced = "category IN ('SELL', 'BUY') AND quantity > 0 AND amount_inc_tax > 0 AND name IS NOT NULL"
+    priced = "category IN ('SELL', 'BUY') AND quantity > 0 AND amount_inc_tax > 0"
+    priced += " AND name IS NOT NULL"
     history = defaultdict(list)
     for row in read_stored(spark, data_root / scale).where(priced).collect():
         history[row.name, row.category].append(float(row.amount_inc_tax) / row.quantity)
@@ -99,12 +100,14 @@ def test_estimated_amounts_beat_the_all_time_median(spark, data_root, scale):
 
 
 def test_an_estimate_uses_the_price_of_its_time_and_ignores_a_keying_error():
-    history = transactions(*(transaction(on=n, amount=a) for n, a in ((1, 10), (70, 12), (100, 1200))))
+    amounts = {1: 10, 70: 12, 100: 1200}
+    history = transactions(*(transaction(on=on, amount=amount) for on, amount in amounts.items()))
     dates = ["2021-06-01", "2022-02-20", "2022-03-01", "2022-04-20", None]
     incoming = batches(*((1, "a", date) for date in dates))
     prices = line_amounts.fit(history)
     estimates = line_amounts.estimate(incoming, prices)
-    assert rows_of(estimates, "row_no", "estimated_inc_tax") == list(enumerate([10, 10, 12, 12, 12]))
+    expected = [10, 10, 12, 12, 12]
+    assert rows_of(estimates, "row_no", "estimated_inc_tax") == list(enumerate(expected))
     unknown = line_amounts.estimate(incoming.withColumn("name", F.lit("New")), prices)
     assert 10 < unknown.first().estimated_inc_tax < 12
 
@@ -121,7 +124,7 @@ def test_products_lie_nearest_to_the_mean_of_their_own_segment(spark, any_data_d
     profiles = np.array([weekdays[row.name] / row.sell_rows for row in rows])
     segments = np.array([row.segment for row in rows])
     assert set(segments) == set(range(min(4, len(set(map(tuple, profiles))))))
-    means = np.array([profiles[segments == segment].mean(axis=0) for segment in sorted(set(segments))])
+    means = np.array([profiles[segments == n].mean(axis=0) for n in sorted(set(segments))])
     misplaced = 0
     for row, profile in zip(rows, profiles):
         distances = np.linalg.norm(means - profile, axis=1)
@@ -169,7 +172,7 @@ def test_planted_oddities_are_ranked_first_for_the_right_reason():
         *(an_upload(n, chance.choice(list(ranges))) for n in range(105, 125)),
         an_upload(125, "newcomer", size=100, products=list(prices)),
     ]
-    history = transactions(*(transaction(name=name, amount=price) for name, price in prices.items()))
+    history = transactions(*(transaction(name=name, amount=prices[name]) for name in prices))
     signals = unusual_uploads.upload_signals(upload_rows(*usual, *new), history)
     profiles = unusual_uploads.sender_profiles(signals.where("upload_id < 100"))
     ranked = unusual_uploads.rank_uploads(signals.where("upload_id > 100"), profiles)

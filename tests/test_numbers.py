@@ -10,10 +10,14 @@ from tillbook.functions.numbers import float_to_amount, is_missing, to_amount, t
 
 pytestmark = pytest.mark.usefixtures("spark")
 
-NOT_NUMERIC = ["inf", "12,50", "3 pcs", ".", "-", "1e", "e1", "1.2.3", "5\n", "\t5", "0x1", "1d", "٣"]
+NOT_NUMERIC = [
+    *("inf", "12,50", "3 pcs", ".", "-", "1e", "e1", "1.2.3", "5\n", "\t5", "0x1", "1d"),
+    "\N{ARABIC-INDIC DIGIT THREE}",
+]
 
 # Runs of zeros and nines are where rounding twice goes wrong.
-DIGITS = st.lists(st.sampled_from(["0", "5", "9", "1", "4", "0" * 17, "9" * 17]), max_size=4).map("".join)
+PIECES = st.sampled_from(["0", "5", "9", "1", "4", "0" * 17, "9" * 17])
+DIGITS = st.lists(PIECES, max_size=4).map("".join)
 NUMBER_TEXTS = st.tuples(
     st.sampled_from(["", "-", "+", " "]),
     DIGITS,
@@ -65,7 +69,12 @@ def test_amounts_are_rounded_half_even_on_their_exact_value():
 
 @pytest.mark.parametrize("function", [to_quantity, to_amount])
 def test_enormous_exponents_neither_fail_nor_hang(function):
-    expected = {"1e-999999999999": 0, "0e999999999999": 0, "1e999999999999": None, "1e" + "9" * 400: None}
+    expected = {
+        "1e-999999999999": 0,
+        "0e999999999999": 0,
+        "1e999999999999": None,
+        "1e" + "9" * 400: None,
+    }
     assert convert(function, expected) == expected
 
 
@@ -75,11 +84,11 @@ def test_other_text_is_no_number(function):
 
 
 def test_missing_markers_are_exact_but_may_be_padded():
-    expected = {None: True, "": True, "  ": True, " NA ": True, "#N/A N/A": True, "na": False, "0": False}
+    expected = dict.fromkeys([None, "", "  ", " NA ", "#N/A N/A"], True) | {"na": False, "0": False}
     assert convert(is_missing, expected) == expected
 
 
-@settings(max_examples=15, deadline=None, database=None, derandomize=True)
+@settings(max_examples=15)
 @given(st.lists(NUMBER_TEXTS, min_size=60, max_size=80))
 def test_conversion_agrees_with_exact_fractions(texts):
     assert convert(to_quantity, texts) == {text: by_hand.quantity(text) for text in texts}
@@ -87,7 +96,8 @@ def test_conversion_agrees_with_exact_fractions(texts):
 
 
 def test_floats_are_rounded_as_they_are_spelt():
-    values = [thousandths / 1000 for thousandths in range(-3005, 200_000, 10)] + [0.1 + 0.2, 1e-300, 9e15]
+    half_cents = [thousandths / 1000 for thousandths in range(-3005, 200_000, 10)]
+    values = [*half_cents, 0.1 + 0.2, 1e-300, 9e15]
     expected = {v: Decimal(repr(v)).quantize(Decimal("0.01"), ROUND_HALF_EVEN) for v in values}
     assert convert(float_to_amount, values, "double") == expected
 

@@ -53,8 +53,10 @@ def test_the_size_check_counts_the_length_of_text(configure):
 
 @pytest.mark.usefixtures("any_size")
 def test_keys_are_matched_exactly_and_repeats_multiply_nothing():
-    rows, history = ids("a", "a", "A", "07", "", None, "new", "new"), ids("a", "a", "7", None, "old")
-    assert rows_of(match_keys(rows, history, ["id"]).where("stored")) == [(None, 1, True), ("a", 2, True)]
+    rows = ids("a", "a", "A", "07", "", None, "new", "new")
+    history = ids("a", "a", "7", None, "old")
+    stored = match_keys(rows, history, ["id"]).where("stored")
+    assert rows_of(stored) == [(None, 1, True), ("a", 2, True)]
     assert values_of(unseen(rows, history), "id") == ["", "07", "A", "new", "new"]
 
 
@@ -81,7 +83,7 @@ def test_medians_are_exact_and_take_the_lower_middle():
         "one band": [10**17 + chance.randrange(1000) for _ in range(400)],
         "wide": [chance.randrange(10 ** chance.randrange(1, 18)) for _ in range(1001)],
     }
-    rows = frame([(key, v) for key, values in groups.items() for v in values], "key string, v bigint")
+    rows = frame([(key, v) for key in groups for v in groups[key]], "key string, v bigint")
     expected = [(key, len(values), statistics.median_low(values)) for key, values in groups.items()]
     assert rows_of(lower_medians(rows, ["key"], "v")) == sorted(expected)
 
@@ -92,7 +94,7 @@ def test_each_copy_of_a_row_has_its_own_chance_in_a_sample(spark):
     rows = spark.range(groups * size).selectExpr(f"id DIV {size} AS key", f"{value} AS value")
     sample = rows_of(sample_per_group(rows, "key", 5))
 
-    assert Counter((key, total) for key, _, total in sample) == {(k, size): 5 for k in range(groups)}
+    assert Counter(row[::2] for row in sample) == {(key, size): 5 for key in range(groups)}
     drawn = Counter((key, value) for key, value, _ in sample)
     assert all(count <= {None: 10, -1: 2}.get(value, 1) for (_, value), count in drawn.items())
     copies = [drawn[key, None] for key in range(groups)]

@@ -7,7 +7,7 @@ import pytest
 from tests.comparing import assert_matches_sql
 from tillbook.queries import ingestion
 
-TOPICS = ("history", "inventory", "quality", "landing", "uploads", "ingestion", "loading", "streams")
+TOPICS = "history inventory quality landing uploads ingestion loading streams".split()
 
 NEED_A_LANDED_FILE = (
     ingestion.ingest_uploads,

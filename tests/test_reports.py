@@ -61,9 +61,15 @@ def test_totals(rows, category, expected):
         ([], []),
         ([sell(1, name="tea")], []),
         ([sell(1, amount=120), buy(1, amount=60)], [(1, 60, 60)]),
-        ([buy(32, amount=60), sell(1, amount=120), sell(1, amount=36)], [(1, 156, 156), (32, -60, 96)]),
+        (
+            [buy(32, amount=60), sell(1, amount=120), sell(1, amount=36)],
+            [(1, 156, 156), (32, -60, 96)],
+        ),
         ([sell(1, amount=120), buy(32, name="Coffee")], [(1, 120, 120)]),
-        ([sell(1, amount=10), sell(2, amount=None), sell(3, amount=5)], [(1, 10, 10), (2, None, None), (3, 5, 15)]),
+        (
+            [sell(1, amount=10), sell(2, amount=None), sell(3, amount=5)],
+            [(1, 10, 10), (2, None, None), (3, 5, 15)],
+        ),
         ([transaction(category=None, amount=None), sell(None)], [(None, 12, 12), (1, 0, 12)]),
     ],
 )
@@ -78,7 +84,12 @@ def test_a_request_needs_no_transaction_on_its_date():
     table = transactions(sell(None, amount=1), sell(2), buy(5), sell(3, name=None))
     asked = [(1, None, day(3)), (2, "Tea", day(5)), (3, "T%", day(2)), (4, "Tea", None)]
     answers = answer_requests(frame(asked, SCHEMAS["report_requests"]), table, "Tea")
-    assert rows_of(answers) == [(1, 1, None, 13), (2, 1, -12, 1), (3, 1, None, None), (4, 0, None, None)]
+    assert rows_of(answers) == [
+        (1, 1, None, 13),
+        (2, 1, -12, 1),
+        (3, 1, None, None),
+        (4, 0, None, None),
+    ]
 
 
 def test_a_spell_of_negative_stock_lasts_across_idle_days():
@@ -90,7 +101,7 @@ def test_a_spell_of_negative_stock_lasts_across_idle_days():
 
 
 def test_units_are_costed_first_in_first_out_even_if_bought_later():
-    table = transactions(sell(1, 1), buy(2, 4, amount=8), sell(2, 3), buy(3, 2, amount=10), sell(4, 5))
+    table = transactions(sell(1, 1), buy(2, 4, 8), sell(2, 3), buy(3, 2, 10), sell(4, 5))
     costs = stock.fifo_cost_of_sales(table)
     assert rows_of(costs, "transaction_date", "cost_of_sales", "uncovered_units") == [
         (day(1), 2.0, 0),
@@ -102,7 +113,7 @@ def test_units_are_costed_first_in_first_out_even_if_bought_later():
 def test_the_average_cost_carries_across_arrow_batches_but_not_across_products(configure):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "2"})
     table = transactions(
-        buy(1, name="Coffee"), sell(1, 3), buy(2, 4, amount=8), sell(3, 2), buy(4, 2, amount=8), sell(5, 9)
+        buy(1, name="Coffee"), sell(1, 3), buy(2, 4, 8), sell(3, 2), buy(4, 2, 8), sell(5, 9)
     )
     assert rows_of(stock.moving_average_cost(table)) == [
         ("Coffee", day(1), 1, 12.0, 12.0),
@@ -116,7 +127,12 @@ def test_the_average_cost_carries_across_arrow_batches_but_not_across_products(c
 
 def test_a_days_price_is_its_most_frequent_and_half_cents_go_to_even():
     table = transactions(
-        sell(1, 2, "0.05"), sell(3, 2, "0.03"), sell(3, 1, "0.02"), sell(3, 1, 9), sell(4, 1, 1), sell(4, 1, 2)
+        sell(1, 2, "0.05"),
+        sell(3, 2, "0.03"),
+        sell(3, 1, "0.02"),
+        sell(3, 1, 9),
+        sell(4, 1, 1),
+        sell(4, 1, 2),
     )
     assert rows_of(prices.price_history(table)) == [
         ("Tea", day(1), day(4), money("0.02"), 2),
@@ -131,8 +147,11 @@ def test_exactly_ten_times_the_median_is_no_outlier():
 
 def test_a_resend_can_conflict_without_any_one_column_differing():
     table = transactions(sell(2, id="a"), buy(1, id="a"), sell(1, id="b"), sell(1, id="b"))
-    incoming = batches((1, "a", "2022-01-01"), (1, "b", "2022_1_1"), (1, "b", "soon"), (1, "c", None))
-    assert rows_of(conflicting_resends(incoming, table), "id", "stored_copies", "differing_columns") == [
+    incoming = batches(
+        (1, "a", "2022-01-01"), (1, "b", "2022_1_1"), (1, "b", "soon"), (1, "c", None)
+    )
+    conflicts = conflicting_resends(incoming, table)
+    assert rows_of(conflicts, "id", "stored_copies", "differing_columns") == [
         ("a", 2, []),
         ("b", 2, ["transaction_date"]),
     ]

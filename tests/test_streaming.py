@@ -127,7 +127,9 @@ def test_the_rejection_monitor_takes_rows_however_late(spark, tmp_path):
     assert rows_of(hours.read()) == [(day(20), 0, 4, 1, 0.25), (day(51), 1, 1, 0, 0.0)]
 
 
-def test_alerts_remember_ids_and_allow_an_upload_to_be_split(spark, tmp_path):
+@pytest.mark.parametrize("rows_per_run", [monitors.ROWS_PER_RUN, 1])
+def test_alerts_remember_ids_across_split_uploads(spark, tmp_path, monkeypatch, rows_per_run):
+    monkeypatch.setattr(monitors, "ROWS_PER_RUN", rows_per_run)
     alerts = monitors.ResentIdAlerts(spark, tmp_path / "alerts")
     parts = [
         upload_rows(upload(1, sent("resent"), sent("split"), sent(""), minute=9)),
@@ -136,5 +138,6 @@ def test_alerts_remember_ids_and_allow_an_upload_to_be_split(spark, tmp_path):
             upload(2, sent("resent", quantity="x"), sent(""), minute=0),
         ),
     ]
-    feed(tmp_path, parts, lambda rows, at: monitors.start_resent_id_alerts(rows, alerts, at), alerts)
+    start = monitors.start_resent_id_alerts
+    feed(tmp_path, parts, lambda rows, at: start(rows, alerts, at), alerts)
     assert rows_of(alerts.read()) == [("resent", 2, 3, 2, 1)]

@@ -75,7 +75,8 @@ def test_a_dataframe_does_not_see_later_appends(table):
 
 def test_a_keyed_table_keeps_the_last_row_of_each_key_in_few_commits(spark, tmp_path):
     counters = Counters(spark, tmp_path)
-    for version, rows in enumerate([[("a", 9), (None, 1)], [("a", None)], [("b", 3)], [(None, 0)]], 9):
+    upserts = [[("a", 9), (None, 1)], [("a", None)], [("b", 3)], [(None, 0)]]
+    for version, rows in enumerate(upserts, start=9):
         counters.upsert(frame(rows, Counters.schema), version)
         assert counters.version() == version and len(counters.commits()) <= 2
     assert rows_of(counters.read()) == [(None, 0), ("a", None), ("b", 3)]
@@ -96,7 +97,8 @@ def test_a_later_upload_replaces_only_the_archived_file_of_its_name(spark, tmp_p
     written = files_under(tmp_path)
     raw.add(files)
 
-    assert rows_of(raw.read(), "upload_id", "file_text") == [(2, "\N{BYTE ORDER MARK}b\r\na\n"), (3, "")]
+    kept = rows_of(raw.read(), "upload_id", "file_text")
+    assert kept == [(2, "\N{BYTE ORDER MARK}b\r\na\n"), (3, "")]
     assert values_of(raw.read_all_uploads(), "upload_id") == [1, 2, 3]
     assert list(tmp_path.glob("*/file_year=2022/file_month=1/file_day=5/*.parquet"))
     assert files_under(tmp_path) == written
@@ -118,7 +120,8 @@ def test_a_daily_snapshot_is_never_replaced_even_if_it_is_empty(spark, tmp_path)
             upload(6, sent(quantity="x"), name="x_2_1_2022.csv"),
         )
     )
-    more = upload_rows(*(upload(n, sent("b"), name=f"z_{n}_1_2022.csv", minute=0) for n in (1, 2, 3)))
+    earlier = [upload(n, sent("b"), name=f"z_{n}_1_2022.csv", minute=0) for n in (1, 2, 3)]
+    more = upload_rows(*earlier)
     snapshots.add(more)
     written = files_under(tmp_path)
     snapshots.add(more)
@@ -144,6 +147,15 @@ def test_a_refresh_restates_later_days_and_is_not_applied_twice(spark, table, tm
     assert rows_of(balances.read()) == rows_of(running_balances(table.read()))
 
 
+@pytest.mark.parametrize("kind", [BalanceTable, IdScreen])
+def test_a_summary_refuses_a_table_that_is_behind_it(spark, table, tmp_path, kind):
+    summary = kind(spark, tmp_path / "summary")
+    table.append(transactions(transaction()))
+    summary.refresh(table)
+    with pytest.raises(ValueError, match="is at version 2"):
+        summary.refresh(TransactionTable(spark, tmp_path / "another"))
+
+
 @pytest.mark.usefixtures("any_size")
 def test_the_id_screen_misses_no_stored_id_as_the_table_grows(spark, table, tmp_path):
     screen = IdScreen(spark, tmp_path / "screen")

@@ -34,6 +34,8 @@ _ARGUMENTS = {
     "--packed": {"action": "store_true", "help": "the landing area is a Parquet table of files"},
     "--strict": {"action": "store_true", "help": "fail unless there is exactly one usable file"},
     "--every": {"help": "keep running and look for files at this interval, such as '1 minute'"},
+    "--batch-bytes": {"type": int, "help": "work off a backlog in batches of about this size"},
+    "--all-uploads": {"action": "store_true", "help": "also read uploads that were replaced"},
     "--on": {"type": datetime.date.fromisoformat, "help": "only this day, as YYYY-MM-DD"},
     "--category": {"help": "only this category, such as SELL"},
     "--output": {"help": "write the whole result as Parquet to this new folder"},
@@ -72,12 +74,14 @@ def _ingest_folders(spark, args):
 def _stream(spark, args):
     """load the files that have landed since the last run"""
     locations = (args.landing, args.archive, _table(spark, args), args.progress)
-    start_ingest(spark, *locations, packed=args.packed, every=args.every).awaitTermination()
+    options = {"packed": args.packed, "every": args.every, "bytes_per_batch": args.batch_bytes}
+    start_ingest(spark, *locations, **options).awaitTermination()
 
 
 def _rebuild(spark, args):
     """load a table from the raw archive alone"""
-    return _rows_added(rebuild(spark, args.archive, _table(spark, args)))
+    table = _table(spark, args)
+    return _rows_added(rebuild(spark, args.archive, table, all_uploads=args.all_uploads))
 
 
 def _restore(spark, args):
@@ -145,8 +149,8 @@ def _query(spark, args):
 _COMMANDS = {
     "ingest": (_ingest, "landing archive table --history --packed --strict"),
     "ingest-folders": (_ingest_folders, "landing archive table --history --packed"),
-    "stream": (_stream, "landing archive table progress --history --packed --every"),
-    "rebuild": (_rebuild, "archive table --history"),
+    "stream": (_stream, "landing archive table progress --history --packed --every --batch-bytes"),
+    "rebuild": (_rebuild, "archive table --history --all-uploads"),
     "restore": (_restore, "archive target"),
     "rejected": (_rejected, "archive"),
     "load": (_load, "source table --history"),

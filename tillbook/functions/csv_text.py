@@ -1,7 +1,8 @@
-"""Cut the text of a CSV file into rows and fields.
+"""Cut the text of a CSV file into rows and fields with built-in string functions.
 
 Spark's CSV source binds columns by position and takes one header for a whole folder, while every
-upload has a header of its own. So a file is cut into rows here and each row goes to `from_csv`.
+upload has a header of its own. `from_csv` doesn't fit either: it needs to know a row's width, fails
+the task on a very wide row, and after a U+FFFF in one row it misreads the next row too.
 """
 
 from pyspark.sql import Column
@@ -10,19 +11,19 @@ from pyspark.sql import functions as F
 # Possessive quantifiers keep matching free of recursion, however long a row is.
 _QUOTED = r'(?:"[^"]*+")++'
 # A quote opens a quoted field only at the start of a field; anywhere else it is a plain character.
-_ROW = rf'(?:[^"\r\n]++|(?<![^,\r\n]){_QUOTED}|")++'
-_FIELD = rf"({_QUOTED}|[^,]*+),"
-
-# `from_csv` fails the task on a row with more fields than this.
-_PARSER_MAX_FIELDS = 20480
+_ROW = rf'(?:[^"\r\n]+|(?<![^,\r\n]){_QUOTED}|")++'
+_FIELD = rf"({_QUOTED}|[^,]*),"
 
 
 def _without_byte_order_mark(text: str) -> str:
     return f"if(startswith({text}, '\N{BYTE ORDER MARK}'), substr({text}, 2), {text})"
 
 
-def _quoted_fields(row: str) -> str:
-    return f"regexp_extract_all({row} || ',', r'{_FIELD}', 1)"
+def _unquoted_fields(row: str) -> str:
+    quoted = """length(field) > 1 AND startswith(field, '"') AND endswith(field, '"')"""
+    content = """replace(substr(field, 2, length(field) - 2), '""', '"')"""
+    as_written = f"regexp_extract_all({row} || ',', r'{_FIELD}', 1)"
+    return f"transform({as_written}, field -> if({quoted}, {content}, field))"
 
 
 def rows(text: str) -> Column:
@@ -31,19 +32,10 @@ def rows(text: str) -> Column:
 
 
 def header(text: str) -> Column:
-    """The unquoted fields of the first row, however many there are; null if there is no row."""
-    first_row = f"regexp_substr({_without_byte_order_mark(text)}, r'{_ROW}')"
-    unquoted = """replace(substr(field, 2, length(field) - 2), '""', '"')"""
-    plain = f"""if(startswith(field, '"'), {unquoted}, field)"""
-    return F.expr(f"transform({_quoted_fields(first_row)}, field -> {plain})")
-
-
-def parse_record(row: str, width: int) -> Column:
-    """A struct of the named row's fields as text, `field_1` to `field_<width>`, null if empty.
-
-    If the row has more or fewer fields, the struct is null or its field `unparsed` is not.
-    """
-    schema = ", ".join(f"field_{position} string" for position in range(1, width + 1))
-    options = {"escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "unparsed"}
-    safe = f"octet_length({row}) < {_PARSER_MAX_FIELDS} OR size({_quoted_fields(row)}) = {width}"
-    return F.from_csv(F.expr(f"if({safe}, {row}, NULL)"), f"{schema}, unparsed string", options)
+    """The fields of the first row of the named text column; null if there is no row."""
+    return F.expr(_unquoted_fields(f"regexp_substr({_without_byte_order_mark(text)}, r'{_ROW}')"))
+
+
+def fields(row: str) -> Column:
+    """The unquoted fields of the named row. Most rows have no quotes and are simply split."""
+    return F.expr(f"""if(contains({row}, '"'), {_unquoted_fields(row)}, split({row}, ','))""")

@@ -12,8 +12,10 @@ from tillbook.operators.joins import lookup
 from tillbook.operators.medians import lower_medians
 from tillbook.scratch import checkpoint
 
-# A month's price this many times above or below the product's usual one is a keying error.
+# A month's price this many times above or below the product's usual one is taken for a keying
+# error, unless enough rows stand behind it.
 MAX_PRICE_SWING = 3
+MIN_ROWS_TO_TRUST = 3
 
 _PRODUCT = ["name", "category"]
 _PRODUCT_MONTH = [*_PRODUCT, "month_start"]
@@ -32,11 +34,12 @@ def fit(transactions: DataFrame) -> DataFrame:
         .select(*_PRODUCT, month_start(), "price")
     )
     usual = F.percentile_approx("price", 0.5).over(Window.partitionBy(*_PRODUCT))
+    plausible = F.col("swing").between(1 / MAX_PRICE_SWING, MAX_PRICE_SWING)
     return checkpoint(
         lower_medians(priced, _PRODUCT_MONTH, "price")
         .withColumnRenamed("median", "price")
         .withColumn("swing", F.col("price") / usual)
-        .where(F.col("swing").between(1 / MAX_PRICE_SWING, MAX_PRICE_SWING) | (F.col("row_count") > 2))
+        .where(plausible | (F.col("row_count") >= MIN_ROWS_TO_TRUST))
         .drop("swing")
     )
 

@@ -92,7 +92,9 @@ def match_keys(rows: DataFrame, history: DataFrame, keys: Sequence[str]) -> Data
     read. While a Bloom filter of `rows` is small enough to broadcast, it discards nearly all of the
     history in the scan, before the shuffle.
     """
-    rows, history = rows.select(*keys), history.select(*keys)
+    history = history.select(*keys)
+    # Equal keys hash alike only if they are of the same type.
+    rows = rows.select(*(F.col(key).cast(kind) for key, kind in history.dtypes))
     blocks = bloom.blocks_for(rows.count())
     if blocks * _BLOOM_BLOCK_BYTES < broadcast_limit(rows.sparkSession):
         history = (

@@ -64,16 +64,13 @@ def split_records(files: DataFrame) -> DataFrame:
         .hint("rebalance", "upload_id", "run")
     )
 
-    width = len(UPLOAD_COLUMNS)
-    malformed = "if(record IS NULL OR record.unparsed IS NOT NULL, 'malformed_record', NULL)"
-    parsed = rows.withColumn("record", F.when(readable, csv_text.parse_record("raw_text", width)))
-    parsed = parsed.withColumn("problem", F.expr(f"coalesce(problem, {malformed})"))
-    fields = ", ".join(f"record.field_{position}" for position in range(1, width + 1))
-    return parsed.selectExpr(
+    malformed = f"if(size(fields) = {len(UPLOAD_COLUMNS)}, NULL, 'malformed_record')"
+    split = rows.withColumn("fields", F.when(readable, csv_text.fields("raw_text")))
+    return split.withColumn("problem", F.expr(f"coalesce(problem, {malformed})")).selectExpr(
         *_FILE_COLUMNS,
         "bigint(row_no) AS row_no",
         *(
-            f"if(problem IS NULL, elt(int(positions[{index}]), {fields}), NULL) AS {name}"
+            f"if(problem IS NULL, nullif(fields[positions[{index}] - 1], ''), NULL) AS {name}"
             for index, name in enumerate(UPLOAD_COLUMNS)
         ),
         "problem",

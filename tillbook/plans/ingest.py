@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.operators.dedup import drop_repeated_ids, new_transactions
+from tillbook.operators.joins import lookup
 from tillbook.operators.records import csv_files, inspect_files, is_csv, validate_files
 from tillbook.operators.validation import as_transactions
 from tillbook.scratch import checkpoint
@@ -64,26 +65,23 @@ def ingest_each_folder(
     `outcome` is `no_file`, `several_files`, the problem of the folder's only file, or `loaded`.
     A failed run adds no rows and doesn't stop the others.
     """
-    landed = read_landing(spark, landing, packed)
+    landed, kept = read_landing(spark, landing, packed), Archive(spark, archive)
     folders = checkpoint(
         landed.groupBy("folder").agg(
             F.count_if(is_csv()).alias("csv_files"),
-            F.min(F.when(is_csv(), F.col("upload_id"))).alias("upload_id"),
+            F.max_by("upload_id", is_csv()).alias("upload_id"),
         )
     )
-    runs = folders.where(F.col("csv_files") == 1)
-    files = csv_files(landed).join(runs, "upload_id", "left_semi")
-    added = ingest_files(files, Archive(spark, archive), as_table(spark, table))
-
-    ended = (
-        runs.join(inspect_files(csv_files(landed)).select("upload_id", "problem"), "upload_id")
-        .join(added.groupBy("upload_id").count(), "upload_id", "left")
-        .unionByName(folders.where(F.col("csv_files") != 1), allowMissingColumns=True)
-    )
+    crowded = folders.where(F.col("csv_files") > 1).select("folder")
+    files = lookup(csv_files(landed), crowded, ["folder"], "left_anti")
+    added = ingest_files(files, kept, as_table(spark, table)).groupBy("upload_id").count()
+
+    unusable = kept.quarantine.read().where(F.col("row_no") == 0).select("upload_id", "reason")
+    ended = folders.join(unusable, "upload_id", "left").join(added, "upload_id", "left")
     outcome = (
         F.when(F.col("csv_files") == 0, "no_file")
         .when(F.col("csv_files") > 1, "several_files")
-        .otherwise(F.coalesce("problem", F.lit("loaded")))
+        .otherwise(F.coalesce("reason", F.lit("loaded")))
     )
     rows_added = F.coalesce("count", F.lit(0))
     return ended.select(
@@ -91,10 +89,17 @@ def ingest_each_folder(
     )
 
 
-def rebuild(spark: SparkSession, archive: str, table: TransactionTable | str) -> DataFrame:
-    """Load a table from the raw archive alone, as after losing it, and return the added rows."""
+def rebuild(
+    spark: SparkSession, archive: str, table: TransactionTable | str, *, all_uploads: bool = False
+) -> DataFrame:
+    """Load a table from the raw archive alone, as after losing it, and return the added rows.
+
+    Only the last upload of each file name is read. With `all_uploads` the replaced ones are too,
+    which gives back every row that the ingest had added.
+    """
     kept = Archive(spark, archive)
-    return ingest_files(csv_files(kept.raw.read()), kept, as_table(spark, table), archived=True)
+    files = kept.raw.read_all_uploads() if all_uploads else kept.raw.read()
+    return ingest_files(csv_files(files), kept, as_table(spark, table), archived=True)
 
 
 def ingest_files(
@@ -117,12 +122,14 @@ def ingest_files(
 
 
 def extract(files: DataFrame, archive: Archive) -> DataFrame:
-    """Only archive the raw CSV files. Return those left out because their name has no date."""
-    archive.raw.add(files)
-    undated = files.where(F.isnull("file_date")).select("upload_id", "folder", "file_name")
-    if count := undated.count():
-        log.warning("%d CSV files have no date in their name and were not archived", count)
-    return undated
+    """Only archive the raw CSV files. Those without a date are quarantined and returned instead."""
+    undated = files.where(F.isnull("file_date"))
+    with _in_background(files.sparkSession) as submit:
+        submit(archive.raw.add, files)
+        if count := undated.count():
+            log.warning("%d CSV files have no date in their name and go to the quarantine", count)
+            archive.quarantine.add_files(undated, "no_date")
+    return undated.select("upload_id", "folder", "file_name")
 
 
 def transform(files: DataFrame, archive: Archive) -> DataFrame:

@@ -62,7 +62,8 @@ WITH active AS (
     SELECT name, transaction_date AS calendar_date, count(*) AS n, sum({SIGNED}) AS amount
     FROM stored_transactions WHERE name IS NOT NULL AND transaction_date IS NOT NULL GROUP BY ALL
 ), calendar AS (
-    SELECT name, unnest(generate_series(min(calendar_date), max(calendar_date), INTERVAL 1 DAY))::DATE
+    SELECT name,
+        unnest(generate_series(min(calendar_date), max(calendar_date), INTERVAL 1 DAY))::DATE
         AS calendar_date
     FROM active GROUP BY name
 ), days AS (

@@ -27,7 +27,8 @@ _UNIT_PRICES = """
 
 STOCK_POSITION = f"""
 SELECT name, transaction_date, units_bought, units_sold,
-    sum(units_bought - units_sold) OVER (PARTITION BY name ORDER BY transaction_date)::BIGINT AS stock
+    sum(units_bought - units_sold) OVER (PARTITION BY name ORDER BY transaction_date)::BIGINT
+        AS stock
 FROM ({_MOVEMENTS.format(condition="quantity IS NOT NULL")})
 """
 

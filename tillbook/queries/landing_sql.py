@@ -67,7 +67,8 @@ WITH covered AS (
     FROM landing_files WHERE ends_with(file_name, '.csv') AND day IS NOT NULL
 ), expected AS (
     SELECT sender,
-        unnest(generate_series(min(day), (SELECT max(day) FROM covered), INTERVAL 1 DAY))::DATE AS day
+        unnest(generate_series(min(day), (SELECT max(day) FROM covered), INTERVAL 1 DAY))::DATE
+        AS day
     FROM covered GROUP BY sender
 ), missing AS (
     SELECT *, day - row_number() OVER (PARTITION BY sender ORDER BY day)::INT AS gap

@@ -31,7 +31,8 @@ SELECT name,
     row_count
 FROM (
     SELECT name, count(*) AS row_count,
-        trim(regexp_replace(lower(nfc_normalize(name)), '[ \t\r\n\x{A0}]+', ' ', 'g'), ' ') AS folded
+        trim(regexp_replace(lower(nfc_normalize(name)), '[ \t\r\n\x{A0}]+', ' ', 'g'), ' ')
+            AS folded
     FROM stored_transactions WHERE name IS NOT NULL GROUP BY name
 )
 QUALIFY count(*) OVER (PARTITION BY folded) > 1

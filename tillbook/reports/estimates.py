@@ -9,8 +9,10 @@ from tillbook.functions.money import from_cents, is_trade, to_cents
 # 2**14 registers give a standard error of 0.8%.
 HLL_LOG_REGISTERS = 14
 
-# Ranks are off by under 0.1% of a group, with 99% confidence.
-KLL_SIZE = 4096
+# Ranks are off by under 0.15% of a group, with 99% confidence.
+KLL_SIZE = 2048
+
+COUNTERS = 8192
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
@@ -72,17 +74,24 @@ def amount_quantiles(transactions: DataFrame) -> DataFrame:
 def frequent_products(transactions: DataFrame, one_in: int = 200) -> DataFrame:
     """The products that hold at least one in `one_in` of the named transactions.
 
-    A frequent-items sketch proposes a bounded number of candidates and misses none of them. A
-    second scan counts only those, so the long tail of names is never shuffled.
+    A count-min sketch of one row comes first: a frequent name must fall into a counter that is at
+    least as frequent, and there are at most `one_in` of those. A second scan counts only the names
+    in them, so the long tail is hardly shuffled and the counts come out exact.
     """
-    names = transactions.select("name").dropna()
-    name_hash = F.xxhash64("name")
-    proposed = names.select(name_hash.alias("hash")).freqItems(["hash"], 1 / (2 * one_in))
-    candidates = proposed.select(F.explode("hash_freqItems").alias("candidate"))
+    counter = F.pmod(F.xxhash64("name"), COUNTERS).alias("counter")
+    names = transactions.where(F.isnotnull("name")).select("name", counter)
+    frequent = F.col("count") * one_in >= F.col("named_rows")
+    full_counters = (
+        names.groupBy("counter")
+        .count()
+        .withColumn("named_rows", F.sum("count").over(Window.partitionBy()))
+        .where(frequent)
+        .drop("count")
+    )
     return (
-        names.join(F.broadcast(candidates), name_hash == F.col("candidate"), "left")
-        .groupBy(F.when(F.isnotnull("candidate"), F.col("name")).alias("name"))
-        .agg(F.count("*").alias("approx_rows"))
-        .withColumn("named_rows", F.sum("approx_rows").over(Window.partitionBy()))
-        .where(F.isnotnull("name") & (F.col("approx_rows") * one_in >= F.col("named_rows")))
+        names.join(F.broadcast(full_counters), "counter")
+        .groupBy("name", "named_rows")
+        .count()
+        .where(frequent)
+        .select("name", F.col("count").alias("approx_rows"), "named_rows")
     )

@@ -31,7 +31,7 @@ def manifest(files: DataFrame) -> DataFrame:
 
 
 def column_check(files: DataFrame) -> DataFrame:
-    """Each file's `status`, the required columns its header lacks, and its extra or doubled ones."""
+    """Each file's `status`, the required columns its header lacks, and extra or doubled ones."""
     required, found = F.lit(list(UPLOAD_COLUMNS)), F.col("found")
 
     def is_extra(field, index):
@@ -98,7 +98,7 @@ def resent_files(files: DataFrame) -> DataFrame:
 
 
 def missing_days(files: DataFrame) -> DataFrame:
-    """The runs of days without a file from a sender, up to the latest date of any sender's files."""
+    """The runs of days without a file from a sender, up to the latest date of any file."""
     covered = (
         files.where(F.isnotnull("file_date"))
         .select(sender(), "file_date")

@@ -31,10 +31,11 @@ def price_history(transactions: DataFrame) -> DataFrame:
         .groupBy("name", "period", "cents")
         .agg(F.min("transaction_date").alias("valid_from"), F.count("*").alias("selling_days"))
     )
+    next_period = F.lead("valid_from").over(Window.partitionBy("name").orderBy("period"))
     return periods.select(
         "name",
         "valid_from",
-        F.lead("valid_from").over(Window.partitionBy("name").orderBy("period")).alias("valid_until"),
+        next_period.alias("valid_until"),
         from_cents(F.col("cents")).alias("unit_price"),
         "selling_days",
     )

@@ -13,6 +13,7 @@ def get_session(master: str | None = None, settings: dict[str, str] | None = Non
     """
     conf = SparkConf().setAppName("tillbook")
     conf.set("spark.ui.enabled", "false")
+    conf.set("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     conf.setAll(list((settings or {}).items()))
     if master:
         conf.setMaster(master)

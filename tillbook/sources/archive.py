@@ -56,6 +56,11 @@ class Quarantine(Table):
         """Keep those rejected rows among the validated ones that aren't here yet."""
         self.append_unseen(rejected_rows(validated), ["upload_id", "row_no"])
 
+    def add_files(self, files: DataFrame, reason: str) -> None:
+        """Keep whole files, unless they are here already."""
+        whole = {"row_no": F.lit(0), "reason": F.lit(reason), "raw_text": F.col("file_text")}
+        self.append_unseen(files.withColumns(whole), ["upload_id", "row_no"])
+
 
 class UploadSnapshots(Table):
     """Each upload's valid records, repeated ids included, divided by day and never rewritten."""

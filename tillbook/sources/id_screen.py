@@ -21,9 +21,9 @@ class IdScreen(Table):
     schema = ", ".join(f"{column} bigint" for column in ("blocks", "block", *bloom.WORDS))
 
     def refresh(self, table: TransactionTable) -> None:
-        """Take in the ids stored since the last refresh; start anew once they outgrow the filter."""
+        """Take in the ids stored since the last refresh; start anew if they outgrow the filter."""
         covered, current = self.version(), table.version()
-        if covered >= current:
+        if self.is_at(current):
             return
         blocks, stored_rows = self._blocks(), table.added_between(0, current).count()
         outgrown = bloom.blocks_for(stored_rows) > blocks
@@ -33,7 +33,7 @@ class IdScreen(Table):
         self._commit(words.withColumn("blocks", F.lit(blocks)), current, whole=outgrown)
 
     def screen(self, rows: DataFrame) -> DataFrame:
-        """Add `maybe_stored`: true for every stored id, and for about one other id in a thousand."""
+        """Add `maybe_stored`: true for every stored id, and for about one other id in 1,000."""
         words = self.read().groupBy("block").agg(*(F.bit_or(w).alias(w) for w in bloom.WORDS))
         located = bloom.locate(rows, ["id"], self._blocks())
         probed = lookup(located, words, ["block"], "left")

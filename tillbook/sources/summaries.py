@@ -25,8 +25,8 @@ class Summary(KeyedTable, ABC):
         """The rows to insert or replace when these transactions are added."""
 
     def add(self, added: DataFrame, version: int) -> DataFrame:
-        """Take in transactions as that version, unless it is reached already. Return the changes."""
-        if version <= self.version():
+        """Take in transactions as that version, unless it has been reached. Return the changes."""
+        if self.is_at(version):
             return self.changes(added.where("false"))
         changes = checkpoint(self.changes(added))
         self.upsert(changes, version)

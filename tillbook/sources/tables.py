@@ -56,6 +56,16 @@ class Table:
         """The version of the last commit, 0 for a table that doesn't exist yet."""
         return max((commit.version for commit in self.commits()), default=0)
 
+    def is_at(self, version: int) -> bool:
+        """For a table that follows a source: whether it has taken in that version already.
+
+        Raises `ValueError` if it is further on, because then the source is not the one it follows.
+        """
+        reached = self.version()
+        if reached > version:
+            raise ValueError(f"{self.location} is at version {reached}, its source at {version}")
+        return reached == version
+
     def read(self) -> DataFrame:
         """All rows. A table that doesn't exist yet is empty."""
         return self._scan(self.commits()).drop("commit")
@@ -67,7 +77,7 @@ class Table:
 
     def append_unseen(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add the rows whose key isn't in the table yet, so that a repeat changes nothing."""
-        commits = self.commits()
+        rows, commits = rows.to(StructType.fromDDL(self.schema)), self.commits()
         self.append(unseen(rows, self._scan(commits), keys) if commits else rows)
 
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:

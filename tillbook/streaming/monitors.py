@@ -13,6 +13,8 @@ from tillbook.schema import ARRIVAL_ORDER
 from tillbook.sources.tables import KeyedTable
 from tillbook.streaming.feeds import start
 
+ROWS_PER_RUN = 65_536
+
 
 class HourlyRejections(KeyedTable):
     """Rows read and rejected per hour of arrival."""
@@ -61,6 +63,17 @@ def start_rejection_monitor(
     return _start_upserts(hours, table, progress, every)
 
 
+def _new_pairs(rows: DataFrame) -> DataFrame:
+    """Each pair of `id` and `upload_id`, the first time that it is seen.
+
+    A stream de-duplicates only after the shuffle. So that a huge upload of a single id doesn't end
+    up in one task, all but the first run of an upload's rows are thinned out run by run first.
+    """
+    runs = rows.selectExpr("id", "upload_id", f"row_no DIV {ROWS_PER_RUN} AS run")
+    thinned = runs.where("run = 0").unionByName(runs.where("run != 0").dropDuplicates())
+    return thinned.drop("run").dropDuplicates()
+
+
 def start_resent_id_alerts(
     upload_rows: DataFrame, table: ResentIdAlerts, progress: str, every: str | None = None
 ) -> StreamingQuery:
@@ -71,9 +84,8 @@ def start_resent_id_alerts(
     """
     rows = upload_rows.where(F.col("id") != "")
     sightings = rows.select("id", F.struct(*ARRIVAL_ORDER).alias("arrival"))
-    new_pairs = rows.select("id", "upload_id").dropDuplicates()
     alerts = (
-        sightings.unionByName(new_pairs, allowMissingColumns=True)
+        sightings.unionByName(_new_pairs(rows), allowMissingColumns=True)
         .groupBy("id")
         .agg(
             F.count("upload_id").alias("upload_count"),
