@@ -41,7 +41,7 @@ def ingest(
     (`FileExistsError`) and it must be usable (`ValueError`); nothing is written otherwise.
     """
     files = csv_files(read_landing(spark, landing, packed))
-    if files.isEmpty():
+    if not files.select("file_name").take(1):
         raise FileNotFoundError(f"no CSV file has landed in {landing}")
     if strict:
         first, *others = inspect_files(files).select("file_name", "problem").take(2)

@@ -49,7 +49,7 @@ def load_batches(batches: DataFrame, table: TransactionTable | str) -> DataFrame
     incoming = with_typed_dates(batches.select("batch_id", *TRANSACTION_COLUMNS))
     new = checkpoint(unseen(incoming, table.read()))
     refused = refused_batches(new)
-    table.append(rows_to_store(new, refused))
+    table.append(checkpoint(rows_to_store(new, refused)))
     if count := refused.count():
         log.warning("%d batches were refused because a new row has no readable date", count)
     return refused

@@ -3,27 +3,40 @@
 from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# These take effect only if given when Spark starts.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # A stream checkpoints in every batch, and Spark should clear those files once they are unused.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One ingest batch generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of each column expression doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# These yield to whatever `spark-submit` or `spark-defaults.conf` say.
+DEFAULT_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # The streams never forget an id, so their state must be able to outgrow the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def get_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
-    """Start or return the session. SQL settings given by `spark-submit` or `settings` win.
+    """Start or return the session. `settings` override those above.
 
-    The library works with any session; it depends on no time zone and no ANSI setting.
+    The library works with any other session too; it depends on no time zone and no ANSI setting.
     """
     conf = SparkConf().setAppName("tillbook")
-    conf.set("spark.ui.enabled", "false")
-    conf.set("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-    conf.setAll(list((settings or {}).items()))
+    conf.setAll(list((STARTUP_SETTINGS | (settings or {})).items()))
     if master:
         conf.setMaster(master)
     context = SparkContext.getOrCreate(conf)
 
-    defaults = {
-        "spark.sql.session.timeZone": "UTC",
-        "spark.sql.streaming.stateStore.providerClass": ROCKSDB,
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    }
+    defaults = dict(DEFAULT_SETTINGS)
     if context.master.startswith("local"):
         defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
     given = context.getConf()

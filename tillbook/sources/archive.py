@@ -95,7 +95,7 @@ class DailySnapshots(Table):
             .select("file_date", "upload_id")
         )
         owned = lookup(with_file_date(rows), owners, owners.columns, "left_semi")
-        with_markers = valid_rows(validate(owned)).unionByName(owners, allowMissingColumns=True)
+        with_markers = owners.unionByName(valid_rows(validate(owned)), allowMissingColumns=True)
         self.append(with_markers.withColumnRenamed("file_date", "snapshot_date"))
 
     def read(self) -> DataFrame:

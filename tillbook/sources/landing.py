@@ -7,6 +7,7 @@ holds each file in a row. Packing spares the store from listing millions of smal
 from collections.abc import Iterator
 from urllib.parse import unquote
 
+import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -84,12 +85,13 @@ def _as_uploads(files: DataFrame) -> DataFrame:
 def _zero_length_files(files: DataFrame) -> DataFrame:
     """Spark lists files of zero length but gives no row for them, and they must be reported too."""
     spark = files.sparkSession
-    listed = [(unquote(uri).replace(":///", ":/", 1),) for uri in files.inputFiles()]
-    skipped = spark.createDataFrame(listed, "path string").subtract(files.select("path"))
-    times = [(path, filesystem.modified_at_millis(spark, path)) for (path,) in skipped.collect()]
-    return spark.createDataFrame(times, "path string, millis bigint").select(
-        "path",
-        F.timestamp_millis("millis").alias("modificationTime"),
-        F.lit(0).cast("bigint").alias("length"),
-        F.lit(b"").alias("content"),
-    )
+    listed = [unquote(uri).replace(":///", ":/", 1) for uri in files.inputFiles()]
+    paths = spark.createDataFrame(pa.table({"path": pa.array(listed, pa.string())}))
+    skipped = [row.path for row in paths.subtract(files.select("path")).collect()]
+    times = [filesystem.modified_at_millis(spark, path) for path in skipped]
+    columns = {
+        "path": pa.array(skipped, pa.string()),
+        "modificationTime": pa.array(times, pa.timestamp("ms", "UTC")),
+    }
+    empty = {"length": F.lit(0), "content": F.lit(b"")}
+    return spark.createDataFrame(pa.table(columns)).withColumns(empty)

@@ -71,8 +71,11 @@ class Table:
         return self._scan(self.commits()).drop("commit")
 
     def append(self, rows: DataFrame) -> None:
-        """Add the rows, binding columns by name. Without rows, nothing is written."""
-        if not rows.isEmpty():
+        """Add the rows, binding columns by name. Without rows, nothing is written.
+
+        The first row is fetched before the write, so checkpoint rows that come out of a shuffle.
+        """
+        if rows.select().take(1):
             self._commit(rows, self.version() + 1)
 
     def append_unseen(self, rows: DataFrame, keys: Sequence[str]) -> None:
@@ -83,7 +86,7 @@ class Table:
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
         schema = StructType.fromDDL(f"{self.schema}, commit string")
         if not commits:
-            return self.spark.createDataFrame([], schema).where("false")
+            return self.spark.range(0).select().to(schema).where("false")
         reader = self.spark.read.schema(schema).option("basePath", self.location)
         return reader.parquet(*(commit.path for commit in commits)).select(*schema.names)
 
