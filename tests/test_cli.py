@@ -1,7 +1,8 @@
 import pytest
 
-from tests.builders import batches, csv_text, day, drop_file, money, rows_of, sent
+from tests.builders import batches, csv_text, day, drop_file, frame, money, rows_of, sent
 from tillbook.cli import main
+from tillbook.sources.datasets import SCHEMAS
 
 
 @pytest.fixture
@@ -31,6 +32,26 @@ def test_from_an_upload_to_the_answers(run, tmp_path):
     assert run("sql", table, "SELECT max(id) FROM transactions") == [("d",)]
 
 
+def test_the_maintenance_commands(run, tmp_path):
+    def command(line: str) -> list[str]:
+        return line.replace("@", f"{tmp_path}/").split()
+
+    drop_file(tmp_path / "landing" / "shop_15_01_2022.csv", csv_text(sent("a")))
+    export = frame([("b", "BUY", "Tea", 1, 5.0, 6.0, "2022_1_2")], SCHEMAS["legacy_transactions"])
+    export.write.parquet(str(tmp_path / "export"))
+
+    main(command("pack @landing @packed"))
+    main(command("stream @packed @archive @table @progress --packed"))
+    main(command("import-legacy @export @table @quarantine"))
+    main(command("restore @archive @restored"))
+
+    assert (tmp_path / "restored/2022/01/15/shop_15_01_2022.csv").read_text() == csv_text(sent("a"))
+    assert run(*command("ingest-folders @landing @archive @table"))[0][1:] == (1, "loaded", 0)
+    assert run(*command("rebuild @archive @rebuilt")) == [(1,)]
+    assert run(*command("compact @table @compacted")) == [(day(1), 2, 2, day(2), day(15), 15, 18)]
+    assert [row[3] for row in run(*command("refresh-balances @table @balances"))] == [-6, 6]
+
+
 def test_a_ready_made_query_is_shown(spark, empty_dir, capsys):
     main(["query", "history.count_transactions", str(empty_dir)])
     assert "row_count" in capsys.readouterr().out

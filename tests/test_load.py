@@ -1,3 +1,4 @@
+import pyarrow.parquet as pq
 import pytest
 
 from tests import by_hand
@@ -96,9 +97,12 @@ def test_the_legacy_import_converts_skips_and_sets_aside_once(spark, table, tmp_
     assert files_under(tmp_path) == written
 
 
-def test_compaction_keeps_every_row_in_one_file_per_month(spark, awkward_dir, tmp_path):
+def test_compaction_keeps_every_row_in_one_sorted_file_per_month(spark, awkward_dir, tmp_path):
     stored = read_stored(spark, awkward_dir).repartition(8)
     for _ in range(2):
         assert_same_rows(compact(stored, tmp_path).read().collect(), stored.collect())
     months = [path.parent for path in tmp_path.rglob("*.parquet")]
     assert len(months) == len(set(months)) == 5
+    (january,) = tmp_path.glob("*/month_start=2022-01-01/*.parquet")
+    dates = pq.ParquetFile(january).read()["transaction_date"].to_pylist()
+    assert dates == sorted(dates)

@@ -141,3 +141,5 @@ def test_alerts_remember_ids_across_split_uploads(spark, tmp_path, monkeypatch,
     start = monitors.start_resent_id_alerts
     feed(tmp_path, parts, lambda rows, at: start(rows, alerts, at), alerts)
     assert rows_of(alerts.read()) == [("resent", 2, 3, 2, 1)]
+    assert list((tmp_path / "progress" / "state").rglob("*.changelog")), "state is not in RocksDB"
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None

@@ -14,6 +14,7 @@ from tillbook.reports.balances import product_running_balance
 from tillbook.reports.totals import count_transactions, monthly_control_totals, total_amount
 from tillbook.session import get_session
 from tillbook.sources.archive import Archive
+from tillbook.sources.landing import read_landing
 from tillbook.sources.summaries import BalanceTable
 from tillbook.sources.transactions import TransactionTable
 from tillbook.streaming.ingest import start_ingest
@@ -78,6 +79,11 @@ def _stream(spark, args):
     start_ingest(spark, *locations, **options).awaitTermination()
 
 
+def _pack(spark, args):
+    """copy a landing folder into one Parquet table of files, for use with --packed"""
+    read_landing(spark, args.landing).hint("rebalance").write.parquet(args.target)
+
+
 def _rebuild(spark, args):
     """load a table from the raw archive alone"""
     table = _table(spark, args)
@@ -150,6 +156,7 @@ _COMMANDS = {
     "ingest": (_ingest, "landing archive table --history --packed --strict"),
     "ingest-folders": (_ingest_folders, "landing archive table --history --packed"),
     "stream": (_stream, "landing archive table progress --history --packed --every --batch-bytes"),
+    "pack": (_pack, "landing target"),
     "rebuild": (_rebuild, "archive table --history --all-uploads"),
     "restore": (_restore, "archive target"),
     "rejected": (_rejected, "archive"),

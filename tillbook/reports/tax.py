@@ -9,6 +9,7 @@ from tillbook.functions.dates import month_start
 from tillbook.functions.money import is_purchase, is_sale, is_trade, total
 from tillbook.schema import TOTAL
 
+# The flat rate on all products.
 TAX_RATE = Decimal("0.20")
 
 

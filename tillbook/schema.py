@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable
 
+# The two categories that count toward a balance. Any other text is stored as it is.
 SELL = "SELL"
 BUY = "BUY"
 
@@ -9,6 +10,7 @@ BUY = "BUY"
 MONEY = "decimal(18,2)"
 TOTAL = "decimal(38,2)"
 
+# The names that the header of an upload must have.
 UPLOAD_COLUMNS = ("id", "category", "description", "quantity", "amount_excl_tax", "amount_inc_tax")
 
 TRANSACTION_TYPES = {

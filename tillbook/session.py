@@ -14,16 +14,6 @@ STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# These yield to whatever `spark-submit` or `spark-defaults.conf` say.
-DEFAULT_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    # The streams never forget an id, so their state must be able to outgrow the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def get_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start or return the session. `settings` override those above.
@@ -36,7 +26,8 @@ def get_session(master: str | None = None, settings: dict[str, str] | None = Non
         conf.setMaster(master)
     context = SparkContext.getOrCreate(conf)
 
-    defaults = dict(DEFAULT_SETTINGS)
+    # These yield to whatever `spark-submit` or `spark-defaults.conf` say.
+    defaults = {"spark.sql.session.timeZone": "UTC"}
     if context.master.startswith("local"):
         defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
     given = context.getConf()

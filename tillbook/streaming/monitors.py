@@ -4,7 +4,10 @@ Both monitors are streaming aggregations without a watermark, so no row is too l
 store holds the counts, and each micro-batch saves only the figures that it changed.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,6 +18,13 @@ from tillbook.streaming.feeds import start
 
 ROWS_PER_RUN = 65_536
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class HourlyRejections(KeyedTable):
     """Rows read and rejected per hour of arrival."""
@@ -63,6 +73,22 @@ def start_rejection_monitor(
     return _start_upserts(hours, table, progress, every)
 
 
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Let the state of a stream started here outgrow the heap, unless the session has its own say.
+
+    A stream copies the session's settings when it starts, so they can be taken back afterwards.
+    """
+    unset = [key for key in _STATE_ON_DISK if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, _STATE_ON_DISK[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def _new_pairs(rows: DataFrame) -> DataFrame:
     """Each pair of `id` and `upload_id`, the first time that it is seen.
 
@@ -95,4 +121,5 @@ def start_resent_id_alerts(
         )
         .where(F.col("upload_count") > 1)
     )
-    return _start_upserts(alerts, table, progress, every)
+    with _state_on_disk(upload_rows.sparkSession):
+        return _start_upserts(alerts, table, progress, every)
