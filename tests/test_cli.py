@@ -40,8 +40,8 @@ def test_the_maintenance_commands(run, tmp_path):
     export = frame([("b", "BUY", "Tea", 1, 5.0, 6.0, "2022_1_2")], SCHEMAS["legacy_transactions"])
     export.write.parquet(str(tmp_path / "export"))
 
-    main(command("pack @landing @packed"))
-    main(command("stream @packed @archive @table @progress --packed"))
+    main(command("pack @landing @packed.parquet"))
+    main(command("stream @packed.parquet @archive @table @progress"))
     main(command("import-legacy @export @table @quarantine"))
     main(command("restore @archive @restored"))
 

@@ -14,13 +14,13 @@ from tillbook.reports.balances import product_running_balance
 from tillbook.reports.totals import count_transactions, monthly_control_totals, total_amount
 from tillbook.session import get_session
 from tillbook.sources.archive import Archive
-from tillbook.sources.landing import read_landing
+from tillbook.sources.landing import pack
 from tillbook.sources.summaries import BalanceTable
 from tillbook.sources.transactions import TransactionTable
 from tillbook.streaming.ingest import start_ingest
 
 _ARGUMENTS = {
-    "landing": {"help": "folder in which the CSV uploads land"},
+    "landing": {"help": "folder in which the CSV uploads land, or a .parquet table of them"},
     "archive": {"help": "location of the raw files, snapshots and quarantine"},
     "table": {"help": "location of the transaction table"},
     "progress": {"help": "folder in which the stream saves its progress"},
@@ -32,7 +32,6 @@ _ARGUMENTS = {
     "name": {"help": "a function of tillbook.queries, such as history.daily_totals"},
     "data_dir": {"help": "folder with the input tables"},
     "--history": {"help": "Parquet dataset of older transactions that the table starts from"},
-    "--packed": {"action": "store_true", "help": "the landing area is a Parquet table of files"},
     "--strict": {"action": "store_true", "help": "fail unless there is exactly one usable file"},
     "--every": {"help": "keep running and look for files at this interval, such as '1 minute'"},
     "--batch-bytes": {"type": int, "help": "work off a backlog in batches of about this size"},
@@ -63,25 +62,24 @@ def _rows_added(added: DataFrame) -> DataFrame:
 def _ingest(spark, args):
     """archive, validate and load the landed CSV files"""
     locations = (args.landing, args.archive, _table(spark, args))
-    return _rows_added(ingest(spark, *locations, packed=args.packed, strict=args.strict))
+    return _rows_added(ingest(spark, *locations, strict=args.strict))
 
 
 def _ingest_folders(spark, args):
     """load each folder that holds exactly one CSV file, and report on all"""
-    locations = (args.landing, args.archive, _table(spark, args))
-    return ingest_each_folder(spark, *locations, packed=args.packed)
+    return ingest_each_folder(spark, args.landing, args.archive, _table(spark, args))
 
 
 def _stream(spark, args):
     """load the files that have landed since the last run"""
     locations = (args.landing, args.archive, _table(spark, args), args.progress)
-    options = {"packed": args.packed, "every": args.every, "bytes_per_batch": args.batch_bytes}
+    options = {"every": args.every, "bytes_per_batch": args.batch_bytes}
     start_ingest(spark, *locations, **options).awaitTermination()
 
 
 def _pack(spark, args):
-    """copy a landing folder into one Parquet table of files, for use with --packed"""
-    read_landing(spark, args.landing).hint("rebalance").write.parquet(args.target)
+    """copy a landing folder into a .parquet table of files"""
+    pack(spark, args.landing, args.target)
 
 
 def _rebuild(spark, args):
@@ -153,9 +151,9 @@ def _query(spark, args):
 
 
 _COMMANDS = {
-    "ingest": (_ingest, "landing archive table --history --packed --strict"),
-    "ingest-folders": (_ingest_folders, "landing archive table --history --packed"),
-    "stream": (_stream, "landing archive table progress --history --packed --every --batch-bytes"),
+    "ingest": (_ingest, "landing archive table --history --strict"),
+    "ingest-folders": (_ingest_folders, "landing archive table --history"),
+    "stream": (_stream, "landing archive table progress --history --every --batch-bytes"),
     "pack": (_pack, "landing target"),
     "rebuild": (_rebuild, "archive table --history --all-uploads"),
     "restore": (_restore, "archive target"),

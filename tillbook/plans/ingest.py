@@ -32,7 +32,6 @@ def ingest(
     archive: str,
     table: TransactionTable | str,
     *,
-    packed: bool = False,
     strict: bool = False,
 ) -> DataFrame:
     """Run the whole job on a landing area and return the transactions that it added.
@@ -40,7 +39,7 @@ def ingest(
     Raises `FileNotFoundError` if no CSV file has landed. With `strict`, there must be exactly one
     (`FileExistsError`) and it must be usable (`ValueError`); nothing is written otherwise.
     """
-    files = csv_files(read_landing(spark, landing, packed))
+    files = csv_files(read_landing(spark, landing))
     if not files.select("file_name").take(1):
         raise FileNotFoundError(f"no CSV file has landed in {landing}")
     if strict:
@@ -53,19 +52,14 @@ def ingest(
 
 
 def ingest_each_folder(
-    spark: SparkSession,
-    landing: str,
-    archive: str,
-    table: TransactionTable | str,
-    *,
-    packed: bool = False,
+    spark: SparkSession, landing: str, archive: str, table: TransactionTable | str
 ) -> DataFrame:
     """Treat every folder as a strict run of its own, all in one job, and report how each ended.
 
     `outcome` is `no_file`, `several_files`, the problem of the folder's only file, or `loaded`.
     A failed run adds no rows and doesn't stop the others.
     """
-    landed, kept = read_landing(spark, landing, packed), Archive(spark, archive)
+    landed, kept = read_landing(spark, landing), Archive(spark, archive)
     folders = checkpoint(
         landed.groupBy("folder").agg(
             F.count_if(is_csv()).alias("csv_files"),

@@ -5,7 +5,6 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.operators.records import csv_files
 from tillbook.plans.ingest import extract, ingest, ingest_each_folder, rebuild, transform
 from tillbook.queries.defaults import DAY, PRODUCT
 from tillbook.queries.workspace import Workspace
@@ -13,27 +12,23 @@ from tillbook.reports.questions import stakeholder_answers
 from tillbook.schema import TRANSACTION_COLUMNS
 from tillbook.scratch import new_folder
 from tillbook.sources.archive import Archive
-from tillbook.sources.datasets import read_dataset
+from tillbook.sources.datasets import read_csv_uploads
 from tillbook.sources.landing import read_landing
 from tillbook.sources.summaries import BalanceTable
 from tillbook.sources.transactions import TransactionTable
 
 
-def _csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return csv_files(read_dataset(spark, data_dir, "landing_files"))
-
-
 def ingest_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive, validate and load the landed files; return the whole table afterwards."""
     work = Workspace(spark, data_dir)
-    ingest(spark, work.landing, work.archive, work.table, packed=True)
+    ingest(spark, work.landing, work.archive, work.table)
     return work.table.read()
 
 
 def ingest_folder_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each landing folder that holds exactly one CSV file; report on every folder."""
     work = Workspace(spark, data_dir)
-    return ingest_each_folder(spark, work.landing, work.archive, work.table, packed=True)
+    return ingest_each_folder(spark, work.landing, work.archive, work.table)
 
 
 def ingest_and_answer_questions(
@@ -41,7 +36,7 @@ def ingest_and_answer_questions(
 ) -> DataFrame:
     """Load the landed files, publish the SQL view `transactions` and answer from it."""
     work = Workspace(spark, data_dir)
-    ingest(spark, work.landing, work.archive, work.table, packed=True)
+    ingest(spark, work.landing, work.archive, work.table)
     work.table.create_view("transactions")
     return stakeholder_answers(spark.table("transactions"), day, product)
 
@@ -49,7 +44,7 @@ def ingest_and_answer_questions(
 def archive_raw_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the landed files unchanged, and read the archive back."""
     archive = Archive(spark, new_folder(spark, "archive"))
-    extract(_csv_files(spark, data_dir), archive)
+    extract(read_csv_uploads(spark, data_dir), archive)
     columns = ("file_name", "file_year", "file_month", "file_day", "upload_id", "file_text")
     return archive.raw.read().select(*columns)
 
@@ -58,7 +53,7 @@ def restore_archived_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the archive out as plain files, and list them with checksums as read from there."""
     work = Workspace(spark, data_dir)
     archive = Archive(spark, work.archive)
-    extract(_csv_files(spark, data_dir), archive)
+    extract(read_csv_uploads(spark, data_dir), archive)
     archive.raw.restore(work.path("restored"))
     return read_landing(spark, work.path("restored")).select(
         F.substring_index("folder", "/", -3).alias("folder"),
@@ -71,7 +66,7 @@ def restore_archived_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def transform_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each upload as typed, dated rows ready to load; snapshots and quarantine are written too."""
     archive = Archive(spark, new_folder(spark, "archive"))
-    rows = transform(_csv_files(spark, data_dir), archive)
+    rows = transform(read_csv_uploads(spark, data_dir), archive)
     return rows.select("upload_id", *TRANSACTION_COLUMNS)
 
 
@@ -79,7 +74,7 @@ def rebuild_from_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the landed files, then build a new table from the archive alone."""
     archive = new_folder(spark, "archive")
     table = TransactionTable(spark, new_folder(spark, "transactions"))
-    extract(_csv_files(spark, data_dir), Archive(spark, archive))
+    extract(read_csv_uploads(spark, data_dir), Archive(spark, archive))
     rebuild(spark, archive, table)
     return table.read()
 
@@ -89,5 +84,5 @@ def refresh_daily_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir)
     balances = BalanceTable(spark, work.path("balances"))
     balances.refresh(work.table)
-    ingest(spark, work.landing, work.archive, work.table, packed=True)
+    ingest(spark, work.landing, work.archive, work.table)
     return balances.refresh(work.table)

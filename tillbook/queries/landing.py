@@ -2,40 +2,36 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.operators.records import csv_files, read_records
+from tillbook.operators.records import read_records
 from tillbook.reports import files
-from tillbook.sources.datasets import read_dataset
-
-
-def _csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return csv_files(read_dataset(spark, data_dir, "landing_files"))
+from tillbook.sources.datasets import read_csv_uploads
 
 
 def landing_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each CSV file's date, size and number of records."""
-    return files.manifest(_csv_files(spark, data_dir))
+    return files.manifest(read_csv_uploads(spark, data_dir))
 
 
 def read_landing_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the CSV files as text, bound by each file's own header."""
-    return read_records(_csv_files(spark, data_dir))
+    return read_records(read_csv_uploads(spark, data_dir))
 
 
 def check_upload_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each file's header lacks or has too much."""
-    return files.column_check(_csv_files(spark, data_dir))
+    return files.column_check(read_csv_uploads(spark, data_dir))
 
 
 def rejection_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each sender has to fix: per file, the reasons for rejection and where each starts."""
-    return files.rejection_reasons(_csv_files(spark, data_dir))
+    return files.rejection_reasons(read_csv_uploads(spark, data_dir))
 
 
 def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files that repeat an earlier upload character for character."""
-    return files.resent_files(_csv_files(spark, data_dir))
+    return files.resent_files(read_csv_uploads(spark, data_dir))
 
 
 def missing_upload_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of days that a sender has sent no file for."""
-    return files.missing_days(_csv_files(spark, data_dir))
+    return files.missing_days(read_csv_uploads(spark, data_dir))

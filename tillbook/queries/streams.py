@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillbook.operators.joins import lookup
 from tillbook.queries.workspace import Workspace
 from tillbook.sources.datasets import read_dataset, read_stored
+from tillbook.sources.landing import read_landing
 from tillbook.sources.summaries import BalanceTable, DailyTotalsTable
 from tillbook.streaming import monitors
 from tillbook.streaming.feeds import deliveries, replay, stream_folder
@@ -20,11 +21,11 @@ from tillbook.streaming.summaries import start_daily_totals, start_running_balan
 def ingest_uploads_stream(spark: SparkSession, data_dir: str, parts: int = 3) -> DataFrame:
     """Load the landed files as they arrive; return the rows that were added."""
     work = Workspace(spark, data_dir)
-    inbox, progress = work.path("inbox"), work.path("progress")
-    landed = read_dataset(spark, data_dir, "landing_files")
+    inbox, progress = work.path("inbox.parquet"), work.path("progress")
+    landed = read_landing(spark, work.landing)
 
     def run():
-        return start_ingest(spark, inbox, work.archive, work.table, progress, packed=True)
+        return start_ingest(spark, inbox, work.archive, work.table, progress)
 
     replay(deliveries(landed, F.col("uploaded_at"), parts), inbox, run)
     return work.added.read()

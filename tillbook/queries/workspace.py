@@ -3,7 +3,7 @@
 from pyspark.sql import SparkSession
 
 from tillbook.scratch import new_folder
-from tillbook.sources.datasets import dataset_path
+from tillbook.sources.datasets import dataset_path, landing_location
 from tillbook.sources.transactions import TransactionTable
 
 
@@ -15,7 +15,7 @@ class Workspace:
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.root = new_folder(spark, "workspace")
-        self.landing = dataset_path(data_dir, "landing_files")
+        self.landing = landing_location(spark, data_dir)
         self.archive = self.path("archive")
         history = dataset_path(data_dir, "stored_transactions")
         self.table = TransactionTable(spark, self.path("transactions"), history)

@@ -12,6 +12,7 @@ HLL_LOG_REGISTERS = 14
 # Ranks are off by under 0.15% of a group, with 99% confidence.
 KLL_SIZE = 2048
 
+# The width of the count-min sketch, and so all the rows that its one global sum has to see.
 COUNTERS = 8192
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}

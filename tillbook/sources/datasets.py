@@ -2,7 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.operators.records import csv_files
 from tillbook.schema import LANDING_SCHEMA, MONEY, SENT_SCHEMA, TRANSACTION_SCHEMA
+from tillbook.sources import filesystem
+from tillbook.sources.landing import read_landing
 
 SCHEMAS = {
     "stored_transactions": TRANSACTION_SCHEMA,
@@ -36,3 +39,14 @@ def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_stored(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored transactions, which most queries read."""
     return read_dataset(spark, data_dir, "stored_transactions")
+
+
+def landing_location(spark: SparkSession, data_dir: str) -> str:
+    """The folder `landing_files` of uploaded files if there is one, else the table of that name."""
+    folder = f"{data_dir}/landing_files"
+    return folder if filesystem.glob(spark, folder) else dataset_path(data_dir, "landing_files")
+
+
+def read_csv_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The CSV files of the landing area, one row each."""
+    return csv_files(read_landing(spark, landing_location(spark, data_dir)))

@@ -1,7 +1,7 @@
 """The landing area, read as one row per file: `LANDING_SCHEMA`.
 
-It is either a folder tree of the uploaded files themselves or, if `packed`, a Parquet table that
-holds each file in a row. Packing spares the store from listing millions of small files.
+It is a folder tree of the uploaded CSV files themselves. A location ending in `.parquet` is instead
+a table that holds each file in a row, which spares the store from listing millions of small files.
 """
 
 from collections.abc import Iterator
@@ -21,18 +21,23 @@ _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, c
 STREAM_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "365000d"}
 
 
-def read_landing(spark: SparkSession, location: str, packed: bool = False) -> DataFrame:
+def is_packed(location: str) -> bool:
+    """Whether the location is a table of files rather than a folder of them."""
+    return str(location).rstrip("/").endswith(".parquet")
+
+
+def read_landing(spark: SparkSession, location: str) -> DataFrame:
     """All files that have landed. In a folder, names starting with `.` or `_` are hidden."""
     if not filesystem.glob(spark, str(location)):
         raise FileNotFoundError(f"there is no landing area at {location}")
-    if packed:
+    if is_packed(location):
         return spark.read.schema(LANDING_SCHEMA).parquet(str(location))
     files = spark.read.load(str(location), "binaryFile", recursiveFileLookup=True)
     return _as_uploads(files.unionByName(_zero_length_files(files)))
 
 
 def stream_landing(
-    spark: SparkSession, location: str, packed: bool = False, bytes_per_batch: int | None = None
+    spark: SparkSession, location: str, bytes_per_batch: int | None = None
 ) -> DataFrame:
     """The files as they land, oldest first, optionally in batches of about `bytes_per_batch`.
 
@@ -42,11 +47,18 @@ def stream_landing(
     reader = spark.readStream.options(**STREAM_OPTIONS)
     if bytes_per_batch:
         reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
-    if packed:
+    if is_packed(location):
         return reader.schema(LANDING_SCHEMA).parquet(str(location))
     return _as_uploads(reader.load(str(location), "binaryFile", _BINARY_FILE_SCHEMA))
 
 
+def pack(spark: SparkSession, folder: str, location: str) -> None:
+    """Copy the files of a landing folder into a new table of files."""
+    if not is_packed(location):
+        raise ValueError(f"{location} must end in .parquet")
+    read_landing(spark, folder).hint("rebalance").write.parquet(str(location))
+
+
 def write_files(files: DataFrame, folder: str) -> None:
     """Let the tasks write each `file_text` as the file `<folder>/<subfolder>/<file_name>`.
 
@@ -83,7 +95,10 @@ def _as_uploads(files: DataFrame) -> DataFrame:
 
 
 def _zero_length_files(files: DataFrame) -> DataFrame:
-    """Spark lists files of zero length but gives no row for them, and they must be reported too."""
+    """Spark lists files of zero length but gives no row for them, and they must be reported too.
+
+    Only paths are handled here, out of the listing that Spark has already made.
+    """
     spark = files.sparkSession
     listed = [unquote(uri).replace(":///", ":/", 1) for uri in files.inputFiles()]
     paths = spark.createDataFrame(pa.table({"path": pa.array(listed, pa.string())}))

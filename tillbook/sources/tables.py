@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillbook.operators.dedup import latest
@@ -79,9 +80,20 @@ class Table:
             self._commit(rows, self.version() + 1)
 
     def append_unseen(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Add the rows whose key isn't in the table yet, so that a repeat changes nothing."""
-        rows, commits = rows.to(StructType.fromDDL(self.schema)), self.commits()
-        self.append(unseen(rows, self._scan(commits), keys) if commits else rows)
+        """Add the rows whose key isn't in the table yet, so that a repeat changes nothing.
+
+        A key must always fall into the same division, and not a null one: only the divisions of
+        the given rows are searched.
+        """
+        rows = rows.to(StructType.fromDDL(self.schema))
+        if commits := self.commits():
+            saved = self._scan(commits)
+            if self.partition_by:
+                divisions = rows.agg(*map(F.collect_set, self.partition_by)).first()
+                for column, values in zip(self.partition_by, divisions):
+                    saved = saved.where(F.col(column).isin(values))
+            rows = unseen(rows, saved, keys)
+        self.append(rows)
 
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
         schema = StructType.fromDDL(f"{self.schema}, commit string")

@@ -18,7 +18,6 @@ def start_ingest(
     table: TransactionTable | str,
     progress: str,
     *,
-    packed: bool = False,
     every: str | None = None,
     bytes_per_batch: int | None = None,
 ) -> StreamingQuery:
@@ -32,5 +31,5 @@ def start_ingest(
     def ingest_batch(landed: DataFrame, _number: int) -> None:
         ingest_files(csv_files(landed), kept, table)
 
-    landed = stream_landing(spark, landing, packed, bytes_per_batch)
+    landed = stream_landing(spark, landing, bytes_per_batch)
     return start(landed, ingest_batch, progress, every)
