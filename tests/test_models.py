@@ -72,6 +72,14 @@ def test_later_sales_never_change_a_forecast():
     assert sum(row.forecast_units for row in alone) == pytest.approx(2 * 28)
 
 
+def test_a_forecast_ignores_a_one_off_spike_but_not_a_busy_weekday():
+    weeks = [transaction(on=-n, quantity=500 if n % 7 == 0 else 10) for n in range(364)]
+    history = transactions(*weeks, transaction(on=-200, quantity=10**9))
+    forecasts = dict(rows_of(demand.forecast(history, day(1)), "forecast_date", "forecast_units"))
+    assert forecasts.pop(day(7)) == forecasts.pop(day(14)) == pytest.approx(500, rel=0.1)
+    assert max(forecasts.values()) < 50
+
+
 def test_every_incoming_trade_gets_an_estimate(spark, any_data_dir):
     incoming = read_dataset(spark, any_data_dir, "load_batches")
     trades = incoming.where("category IN ('SELL', 'BUY') AND quantity > 0")

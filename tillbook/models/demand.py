@@ -1,15 +1,14 @@
 """Forecast each product's daily units sold: a recent weekly level times a weekday profile.
 
-Both parts are weighted sums, so all products are learnt in one aggregation, without gathering any
-product's series in one place.
+Both parts are weighted sums over a product's daily sales, so all products are learnt at once.
 """
 
 import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import is_sale, units
+from tillbook.functions.money import is_sale
 
 # A week counts half as much as the one two weeks after it.
 WEEKLY_DECAY = 0.5 ** (1 / 2)
@@ -21,26 +20,38 @@ PRIOR_UNITS = 100
 MIN_WEEKS = 4
 
 
-def _sales(transactions: DataFrame) -> DataFrame:
-    sold = transactions.where(is_sale() & (F.col("quantity") > 0))
-    return sold.dropna(subset=["name", "transaction_date"])
+def _daily_sales(transactions: DataFrame) -> DataFrame:
+    return (
+        transactions.where(is_sale() & (F.col("quantity") > 0) & F.isnotnull("name"))
+        .groupBy("name", F.col("transaction_date").alias("date"))
+        .agg(F.sum("quantity").alias("units"))
+    )
+
+
+def _without_spikes(days: DataFrame) -> DataFrame:
+    """Trim one-off days, such as a bulk order or a mistyped quantity, to a plausible size.
+
+    The limit leaves room for a weekday that is always busy: it fills over a tenth of the days.
+    """
+    product, units = Window.partitionBy("name"), F.col("units").cast("double")
+    quantiles = F.percentile_approx(units, [0.5, 0.9]).over(product)
+    busy_day = F.when(F.count("*").over(product) > 10, quantiles[1])
+    return days.withColumn("units", F.least(units, F.greatest(10 * quantiles[0], 3 * busy_day)))
 
 
 def fit(transactions: DataFrame, start: datetime.date) -> DataFrame:
     """From sales before `start`: each product's `weekly_units` and its `weekday_shares`."""
-    date = F.col("transaction_date")
-    weeks_ago = F.floor((F.datediff(F.lit(start), date) - 1) / 7)
+    weeks_ago = F.floor((F.datediff(F.lit(start), "date") - 1) / 7)
     weeks = F.greatest(F.max(weeks_ago) + 1, F.lit(MIN_WEEKS))
     all_weights = (1 - F.pow(WEEKLY_DECAY, weeks)) / (1 - WEEKLY_DECAY)
-    weekly_units = F.sum(F.col("quantity") * F.pow(WEEKLY_DECAY, weeks_ago)) / all_weights
+    weekly_units = F.sum(F.col("units") * F.pow(WEEKLY_DECAY, weeks_ago)) / all_weights
     shares = [
-        (units(F.weekday(date) == weekday) + PRIOR_UNITS / 7) / (F.sum("quantity") + PRIOR_UNITS)
+        (F.expr(f"sum(if(weekday(date) = {weekday}, units, 0))") + PRIOR_UNITS / 7)
+        / (F.sum("units") + PRIOR_UNITS)
         for weekday in range(7)
     ]
     return (
-        _sales(transactions)
-        .where(date < start)
-        .withColumn("quantity", F.col("quantity").cast("double"))
+        _without_spikes(_daily_sales(transactions).where(F.col("date") < start))
         .groupBy("name")
         .agg(weekly_units.alias("weekly_units"), F.array(*shares).alias("weekday_shares"))
     )
@@ -59,11 +70,9 @@ def forecast(transactions: DataFrame, start: datetime.date, days: int = 14) -> D
 
 def backtest(transactions: DataFrame, start: datetime.date, days: int = 14) -> DataFrame:
     """The `forecast` beside the `actual_units` of the same, held-back days."""
+    held_back = F.col("date").between(start, start + datetime.timedelta(days - 1))
     actual = (
-        _sales(transactions)
-        .where(F.col("transaction_date").between(start, start + datetime.timedelta(days - 1)))
-        .groupBy("name", F.col("transaction_date").alias("forecast_date"))
-        .agg(F.sum("quantity").alias("actual_units"))
+        _daily_sales(transactions).where(held_back).toDF("name", "forecast_date", "actual_units")
     )
     return (
         forecast(transactions, start, days)
