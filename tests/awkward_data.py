@@ -45,7 +45,7 @@ AMOUNTS = [
 ]
 FILE_DATES = [
     *"14_01_2022 5_1_2022 20_01_2022 22_1_20229 31_12_2021".split() * 3,
-    *"30_02_2022 1_1_22 x".split(),
+    *"3_1_0022 10_10_1582 31_12_9999 30_02_2022 1_1_22 x".split(),
 ]
 DATE_TEXTS = [*["2022-01-05", "2022_01_14", "2022-1-5", "2021_12-31"] * 5, "2022-02-30", "", None]
 

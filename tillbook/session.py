@@ -1,5 +1,8 @@
 """A Spark session with the settings that suit the jobs."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
@@ -27,9 +30,30 @@ def get_session(master: str | None = None, settings: dict[str, str] | None = Non
     context = SparkContext.getOrCreate(conf)
 
     # These yield to whatever `spark-submit` or `spark-defaults.conf` say.
-    defaults = {"spark.sql.session.timeZone": "UTC"}
-    if context.master.startswith("local"):
-        defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+    defaults = {"spark.sql.session.timeZone": "UTC"} | local_defaults(context)
     given = context.getConf()
     unset = {key: value for key, value in defaults.items() if not given.contains(key)}
     return SparkSession.builder.config(map=unset).getOrCreate()
+
+
+def local_defaults(context: SparkContext) -> dict[str, str]:
+    """On a single machine, one shuffle partition per core does better than Spark's 200."""
+    if not context.master.startswith("local"):
+        return {}
+    return {"spark.sql.shuffle.partitions": str(context.defaultParallelism)}
+
+
+@contextmanager
+def unless_set(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Within the block, apply those of the settings that the session leaves open.
+
+    A stream copies the session's settings when it starts, and so keeps them after the block.
+    """
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

@@ -89,9 +89,10 @@ class Table:
         if commits := self.commits():
             saved = self._scan(commits)
             if self.partition_by:
-                divisions = rows.agg(*map(F.collect_set, self.partition_by)).first()
-                for column, values in zip(self.partition_by, divisions):
-                    saved = saved.where(F.col(column).isin(values))
+                # As text, because a mistyped year such as 0022 can't be passed back as a date.
+                columns = [F.col(name).cast("string") for name in self.partition_by]
+                for column, values in zip(columns, rows.agg(*map(F.collect_set, columns)).first()):
+                    saved = saved.where(column.isin(values))
             rows = unseen(rows, saved, keys)
         self.append(rows)
 

@@ -4,20 +4,19 @@ Both monitors are streaming aggregations without a watermark, so no row is too l
 store holds the counts, and each micro-batch saves only the figures that it changed.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.operators.validation import validate
 from tillbook.schema import ARRIVAL_ORDER
+from tillbook.session import local_defaults, unless_set
 from tillbook.sources.tables import KeyedTable
 from tillbook.streaming.feeds import start
 
 ROWS_PER_RUN = 65_536
 
+# Ids are never forgotten, so their state must be able to outgrow the heap.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -54,7 +53,8 @@ def _start_upserts(
     def save(changed: DataFrame, _number: int) -> None:
         table.upsert(changed, table.version() + 1)
 
-    return start(figures, save, progress, every)
+    with unless_set(figures.sparkSession, local_defaults(figures.sparkSession.sparkContext)):
+        return start(figures, save, progress, every)
 
 
 def start_rejection_monitor(
@@ -73,22 +73,6 @@ def start_rejection_monitor(
     return _start_upserts(hours, table, progress, every)
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Let the state of a stream started here outgrow the heap, unless the session has its own say.
-
-    A stream copies the session's settings when it starts, so they can be taken back afterwards.
-    """
-    unset = [key for key in _STATE_ON_DISK if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_ON_DISK[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-
-
 def _new_pairs(rows: DataFrame) -> DataFrame:
     """Each pair of `id` and `upload_id`, the first time that it is seen.
 
@@ -121,5 +105,5 @@ def start_resent_id_alerts(
         )
         .where(F.col("upload_count") > 1)
     )
-    with _state_on_disk(upload_rows.sparkSession):
+    with unless_set(alerts.sparkSession, _STATE_ON_DISK):
         return _start_upserts(alerts, table, progress, every)
