@@ -42,12 +42,12 @@ def _draw(entries: DataFrame, group: Column | str, identity: Column, size: int)
     Only an entry's `size` lowest tickets can win, so only those are made: the gaps between the
     lowest of n exponential variates are themselves exponential, with rates n, n - 1 and so on.
     """
-    ticket, tickets = F.lit(0.0), []
-    for drawn in range(size):
-        uniform = (F.shiftrightunsigned(F.xxhash64("_identity", F.lit(drawn)), 12) + 0.5) / 2**52
-        remaining = F.col("_copies") - drawn
-        ticket = ticket - F.log(uniform) / F.when(remaining > 0, remaining)
-        tickets.append(ticket)
+    gaps = [
+        f"-ln((shiftrightunsigned(xxhash64(_identity, {drawn}), 12) + 0.5D) / {2**52})"
+        f" / if(_copies > {drawn}, _copies - {drawn}, NULL)"
+        for drawn in range(size)
+    ]
+    tickets = [F.expr(" + ".join(gaps[: drawn + 1])) for drawn in range(size)]
     place = F.row_number().over(Window.partitionBy(group).orderBy("_ticket", *entries.columns))
     return (
         entries.withColumn("_identity", identity)

@@ -50,9 +50,10 @@ def price_outliers(transactions: DataFrame, factor: int = 10) -> DataFrame:
     keys = ["name", "category"]
     priced = _with_unit_price(transactions.where(is_trade()))
     medians = lower_medians(priced, keys, "cents").drop("row_count")
-    price, median = F.col("unit_price"), F.col("median_price")
+    far_off = f"cents > try_multiply(median, {factor}) OR try_multiply(cents, {factor}) < median"
     return (
         lookup(priced, medians, keys)
+        .where(far_off)
         .select(
             "id",
             *keys,
@@ -60,5 +61,4 @@ def price_outliers(transactions: DataFrame, factor: int = 10) -> DataFrame:
             from_cents(F.col("cents")).alias("unit_price"),
             from_cents(F.col("median")).alias("median_price"),
         )
-        .where((price > median * factor) | (price * factor < median))
     )
