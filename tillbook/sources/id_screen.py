@@ -33,7 +33,10 @@ class IdScreen(Table):
         self._commit(words.withColumn("blocks", F.lit(blocks)), current, whole=outgrown)
 
     def screen(self, rows: DataFrame) -> DataFrame:
-        """Add `maybe_stored`: true for every stored id, and for about one other id in 1,000."""
+        """Add `maybe_stored` to rows with a text `id`.
+
+        It is true for every id stored up to the last refresh, and for about one other in 1,000.
+        """
         words = self.read().groupBy("block").agg(*(F.bit_or(w).alias(w) for w in bloom.WORDS))
         located = bloom.locate(rows, ["id"], self._blocks())
         probed = lookup(located, words, ["block"], "left")
