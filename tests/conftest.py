@@ -1,11 +1,12 @@
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import hypothesis
 import pytest
 
 from tests.awkward_data import awkward_tables, write_tables
-from tillbook.operators.joins import BROADCAST_SETTING
+from tests.settings import AS_IF_LARGE, configured
 from tillbook.session import get_session
 from tillbook.sources.transactions import TransactionTable
 
@@ -33,31 +34,14 @@ def data_root() -> Path:
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""
-    before = {}
-
-    def apply(settings: dict[str, str]) -> None:
-        for key, value in settings.items():
-            before.setdefault(key, spark.conf.get(key, None))
-            spark.conf.set(key, value)
-
-    yield apply
-    for key, value in before.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(configured(spark, settings))
 
 
 @pytest.fixture
 def as_if_large(configure):
     """Take the paths of data too large to broadcast or to fit into one partition."""
-    configure(
-        {
-            BROADCAST_SETTING: "0",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        }
-    )
+    configure(AS_IF_LARGE)
 
 
 @pytest.fixture(params=["small", "large"])

@@ -1,19 +1,20 @@
-"""Every query that has a statement in SQL gives the same columns, types and rows as DuckDB."""
+"""Every query that has a statement in SQL gives the same columns, types and rows as DuckDB.
+
+On data this small a query mostly waits for its next stage, so the comparisons of one data folder
+run side by side in a fixture, and each test reports how its own one ended.
+"""
 
 import importlib
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
 from tests.comparing import assert_matches_sql
-from tillbook.queries import ingestion
+from tests.settings import AS_IF_LARGE, configured
 
-TOPICS = "history inventory quality landing uploads ingestion loading streams".split()
+TOPICS = "ingestion streams loading uploads landing history inventory quality".split()
 
-NEED_A_LANDED_FILE = (
-    ingestion.ingest_uploads,
-    ingestion.ingest_and_answer_questions,
-    ingestion.refresh_daily_balances,
-)
+NEED_A_LANDED_FILE = ("ingest_uploads", "ingest_and_answer_questions", "refresh_daily_balances")
 
 
 def _queries_with_sql():
@@ -22,25 +23,52 @@ def _queries_with_sql():
         statements = importlib.import_module(f"tillbook.queries.{topic}_sql")
         for name, query in vars(queries).items():
             if callable(query) and hasattr(statements, name.upper()):
-                yield pytest.param(query, getattr(statements, name.upper()), id=name)
+                yield name, (query, getattr(statements, name.upper()))
+
+
+QUERIES = dict(_queries_with_sql())
+
+pytestmark = pytest.mark.parametrize("name", QUERIES)
+
+
+def _compare_selected(request, spark, data_dir) -> dict[str, Future]:
+    def compare(name: str) -> None:
+        query, sql = QUERIES[name]
+        assert_matches_sql(query(spark, str(data_dir)), sql, data_dir)
+
+    selected = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    names = [test.callspec.params["name"] for test in selected]
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(compare, name) for name in names}
+
+
+@pytest.fixture(scope="module")
+def sample_comparisons(request, spark, data_root):
+    return _compare_selected(request, spark, data_root / "sf0.001")
+
+
+@pytest.fixture(scope="module")
+def awkward_comparisons(request, spark, awkward_dir):
+    with configured(spark, AS_IF_LARGE):
+        return _compare_selected(request, spark, awkward_dir)
 
 
-pytestmark = pytest.mark.parametrize(("query", "sql"), list(_queries_with_sql()))
+@pytest.fixture(scope="module")
+def empty_comparisons(request, spark, empty_dir):
+    return _compare_selected(request, spark, empty_dir)
 
 
-def test_on_the_sample_data(spark, data_root, query, sql):
-    data_dir = str(data_root / "sf0.001")
-    assert_matches_sql(query(spark, data_dir), sql, data_dir)
+def test_on_the_sample_data(sample_comparisons, name):
+    sample_comparisons[name].result()
 
 
-@pytest.mark.usefixtures("as_if_large")
-def test_on_awkward_rows_without_broadcasts(spark, awkward_dir, query, sql):
-    assert_matches_sql(query(spark, str(awkward_dir)), sql, awkward_dir)
+def test_on_awkward_rows_without_broadcasts(awkward_comparisons, name):
+    awkward_comparisons[name].result()
 
 
-def test_on_empty_tables(spark, empty_dir, query, sql):
-    if query in NEED_A_LANDED_FILE:
+def test_on_empty_tables(empty_comparisons, name):
+    if name in NEED_A_LANDED_FILE:
         with pytest.raises(FileNotFoundError):
-            query(spark, str(empty_dir))
+            empty_comparisons[name].result()
     else:
-        assert_matches_sql(query(spark, str(empty_dir)), sql, empty_dir)
+        empty_comparisons[name].result()
