@@ -1,3 +1,10 @@
 """Ingest a supermarket's transaction uploads with Spark and report on the stored history."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The code that runs in tasks travels with them, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

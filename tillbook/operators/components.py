@@ -5,16 +5,20 @@ number of passes grows with the logarithm of the longest chain, and no step gath
 neighbours in one task. Between passes, each task also merges what its own edges connect.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import lookup
 from tillbook.scratch import checkpoint
 
+EDGE_SCHEMA = "node bigint, leader bigint"
+
+_EDGES_IN_MEMORY = 2**20
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Map each `node` to the `leader`, or least node, of its component. Leaders get no row.
@@ -55,20 +59,41 @@ def _only_stars(edges: DataFrame) -> bool:
     return ends.groupBy("node").agg(unsettled.alias("unsettled")).where("unsettled").isEmpty()
 
 
+def as_stars(pairs: np.ndarray) -> np.ndarray:
+    """The fewest (node, leader) rows that connect the same nodes as the given rows of two nodes."""
+    nodes, ends = np.unique(pairs, return_inverse=True)
+    ends, root = ends.reshape(-1, 2), np.arange(len(nodes))
+    while len(ends):
+        np.minimum.at(root, np.maximum(*ends.T), np.minimum(*ends.T))
+        while (root != root[root]).any():
+            root = root[root]
+        ends = root[ends]
+        ends = ends[ends[:, 0] != ends[:, 1]]
+    return np.column_stack([nodes, nodes[root]])[nodes != nodes[root]]
+
+
+def merge_links(links: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """Within a task, turn arrays of linked nodes into fewer edges, holding a bounded number."""
+    held, count = [], 0
+    for pairs in links:
+        held.append(pairs)
+        count += len(pairs)
+        if count >= _EDGES_IN_MEMORY:
+            held = [as_stars(np.concatenate(held))]
+            count = len(held[0])
+            if count >= _EDGES_IN_MEMORY // 2:
+                yield _edge_batch(held.pop())
+                count = 0
+    if count:
+        yield _edge_batch(as_stars(np.concatenate(held)))
+
+
+def _edge_batch(stars: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"node": stars[:, 0], "leader": stars[:, 1]})
+
+
 def _merge_within_tasks(edges: DataFrame) -> DataFrame:
-    """Replace the edges of each partition by stars that connect the same nodes."""
-
-    def merge(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pairs = np.concatenate([np.empty((0, 2), np.int64), *(part.to_numpy() for part in parts)])
-        nodes, ends = np.unique(pairs, return_inverse=True)
-        ends, root = ends.reshape(-1, 2), np.arange(len(nodes))
-        while len(ends):
-            np.minimum.at(root, ends.max(axis=1), ends.min(axis=1))
-            while (root != root[root]).any():
-                root = root[root]
-            ends = root[ends]
-            ends = ends[ends[:, 0] != ends[:, 1]]
-        led = nodes != nodes[root]
-        yield pd.DataFrame({"node": nodes[led], "leader": nodes[root][led]})
-
-    return edges.select("node", "leader").mapInPandas(merge, "node bigint, leader bigint")
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return merge_links(np.column_stack(batch.columns) for batch in batches)
+
+    return edges.select("node", "leader").mapInArrow(merge, EDGE_SCHEMA)

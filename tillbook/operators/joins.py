@@ -43,16 +43,31 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     `how` is `inner`, `left`, `left_semi` or `left_anti`. The table is computed and measured at
     once: if it is small, `rows` are never shuffled.
     """
-    table = checkpoint(table)
+    return lookup_saved(rows, checkpoint(table), keys, how)
+
+
+def lookup_saved(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Like `lookup`, for a table that is saved already and so is cheap to read twice."""
     if is_small(table):
-        table = F.broadcast(table)
-    else:
-        rows, table = _salt_hot_keys(rows, table, keys)
-        keys = [*keys, "_salt"]
+        return join(rows, F.broadcast(table), keys, how)
+    return salted_join(rows, table, keys, how)
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Like `lookup`, but always by a shuffle. The keys of `rows` are read twice."""
+    rows, table = _salt_hot_keys(rows, table, keys)
+    return join(rows, table, [*keys, "_salt"], how).drop("_salt")
+
+
+def join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join without any protection from skew, for when `rows` has few rows per key too."""
     renamed = {key: f"_table_{key}" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    joined = rows.join(table.withColumnsRenamed(renamed), same_key, how)
-    return joined.drop("_salt", *renamed.values())
+    return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
 def _salt_hot_keys(

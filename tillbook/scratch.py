@@ -5,8 +5,13 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.session import unless_set
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# A DataFrame that is made under this setting frees its shuffle files as soon as it has run.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`.
@@ -28,6 +33,11 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once and save them in the shared folder, cutting their lineage."""
+    """Compute `rows` once and save them in the shared folder, cutting their lineage.
+
+    Nothing needs the shuffles that led to them any more, so their disk space is given back.
+    """
     shared_folder(rows.sparkSession)
+    with unless_set(rows.sparkSession, _FREE_SHUFFLES):
+        rows = rows.select("*")
     return rows.checkpoint()
