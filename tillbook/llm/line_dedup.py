@@ -27,7 +27,7 @@ from tillbook.llm.words import words_of
 from tillbook.operators.joins import lookup, lookup_saved, salted_join
 from tillbook.scratch import checkpoint
 
-_POSTING = [*LINE, "size", "position", "bitmap_0", "bitmap_1"]
+_POSTING = [*LINE, "size", "position", "bitmap_0", "bitmap_1", "wide_bitmap"]
 
 
 def remove_similar_lines(
@@ -169,7 +169,7 @@ class _LineJoin:
         return map_groups(postings, "group", candidates, CANDIDATE_SCHEMA)
 
     def _verified(self, candidates: DataFrame) -> DataFrame:
-        """The lines that do match a candidate of theirs. Only the texts of these pairs are paired."""
+        """The lines that do match a candidate of theirs. Only their texts are paired up."""
         wanted = candidates.select(*LINE).union(candidates.select(*EARLIER_LINE)).distinct()
         split = F.posexplode(F.split("text", "\n")).alias("line", "text")
         texts = checkpoint(lookup(self.texts.select(*DOCUMENT, split), wanted, LINE, "left_semi"))

@@ -23,6 +23,10 @@ CANDIDATE_SCHEMA = (
 
 Search = Callable[[Columns, Fraction], Iterator[pa.RecordBatch]]
 
+# Some 200 tokens saturate a bitmap of 128 bits, so lines of this size also have one of 512.
+LONG_LINE = 150
+WIDE_BITMAP_WORDS = 8
+
 _FIRST_REACH = 32
 
 
@@ -98,7 +102,13 @@ def _pair_filters(
     is_earlier = np.zeros(len(passing), bool)
     for own, other in map(both, reversed(LINE)):
         is_earlier = (other < own) | ((other == own) & is_earlier)
-    return passing[is_earlier], distance[passing[is_earlier]]
+
+    are_long = is_earlier & (np.minimum(*both("size")) >= LONG_LINE)
+    own, other = (np.frombuffer(b"".join(side[are_long]), "u8") for side in both("wide_bitmap"))
+    distance, sizes = distance[passing].astype(np.int64), sizes[passing]
+    distance[are_long] = np.bitwise_count(own ^ other).reshape(-1, WIDE_BITMAP_WORDS).sum(axis=1)
+    is_candidate = is_earlier & ((sizes - distance) * (top + bottom) >= 2 * sizes * top)
+    return passing[is_candidate], distance[is_candidate]
 
 
 def _as_batch(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import list_array, opens_run, places_in_runs, slabs
 from tillbook.llm.frames import DOCUMENT
-from tillbook.llm.line_filters import LINE
+from tillbook.llm.line_filters import LINE, LONG_LINE, WIDE_BITMAP_WORDS
 from tillbook.llm.words import hash_words, split_words
 from tillbook.operators.dedup import earliest
 from tillbook.scratch import checkpoint
@@ -20,7 +20,7 @@ from tillbook.scratch import checkpoint
 _SET_HASH = ["set_0", "set_1"]
 _SIGNATURE_SCHEMA = (
     "doc bigint, variant bigint, line int, size int, prefix array<bigint>, rare int, "
-    "set_0 bigint, bitmap_0 bigint, set_1 bigint, bitmap_1 bigint"
+    "set_0 bigint, bitmap_0 bigint, set_1 bigint, bitmap_1 bigint, wide_bitmap binary"
 )
 
 
@@ -46,7 +46,7 @@ def distinct_lines(
 
     Beside its place, a line has the `size` of its set, the hashes of its `prefix` with the rarest
     first, the number of those that are `rare` in that they occur `rare_count` times at most, and a
-    bitmap of 128 bits, of which each token has flipped one.
+    bitmap of 128 bits, of which each token has flipped one. A long line has a wide bitmap too.
     """
     shared = texts.sparkSession.sparkContext.broadcast(tuple(count_tokens(texts, ranked_tokens)))
 
@@ -118,4 +118,15 @@ def _signatures(
         flips = (bitmap_half == half).astype(np.uint64) << bit
         columns[f"set_{half}"] = np.add.reduceat(hashes[half][code], firsts).view(np.int64)
         columns[f"bitmap_{half}"] = np.bitwise_xor.reduceat(flips[code], firsts).view(np.int64)
-    return pa.record_batch(columns)
+    return pa.record_batch(columns | {"wide_bitmap": _wide_bitmaps(hashes[1], code, sizes)})
+
+
+def _wide_bitmaps(hashes: np.ndarray, code: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """The bitmaps of the long ones among consecutive lines of these sizes; null for the rest."""
+    is_long = sizes >= LONG_LINE
+    bits = hashes[code[np.repeat(is_long, sizes)]] % np.uint64(64 * WIDE_BITMAP_WORDS)
+    bitmaps = np.zeros((is_long.sum(), WIDE_BITMAP_WORDS), np.uint64)
+    owners = np.repeat(np.arange(len(bitmaps)), sizes[is_long])
+    np.bitwise_xor.at(bitmaps, (owners, bits // 64), np.uint64(1) << bits % 64)
+    packed = pa.array([bitmap.tobytes() for bitmap in bitmaps], pa.binary())
+    return packed.take(pa.array(np.cumsum(is_long) - 1, mask=~is_long))

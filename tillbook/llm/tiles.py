@@ -57,8 +57,8 @@ def map_groups(
 ) -> DataFrame:
     """Hand each task's rows to `work`, many whole groups at a time, sorted by the bigint `key`.
 
-    This suits millions of groups that are too small for a Python call each. All columns must be
-    numeric or boolean and free of nulls, and the caller must bound the size of a group.
+    This suits millions of groups that are too small for a Python call each. Numeric and boolean
+    columns must be free of nulls, and the caller must bound the size of a group.
     """
     grouped = rows.repartition(key).sortWithinPartitions(key)
     return grouped.mapInArrow(lambda batches: work(_whole_groups(batches, key)), schema)
