@@ -1,17 +1,18 @@
 """Joins that stay balanced when one key, such as a placeholder id, holds much of the data.
 
-A side is broadcast only after its size has been checked against `spark.tillbook.broadcastBytes`.
-Beyond that size the same result comes from a shuffle. In all joins here, null equals null.
+Apart from summaries of a fixed largest size, a side is broadcast only after it has been measured
+against `spark.tillbook.broadcastBytes`. Beyond that size the same result comes from a shuffle. In
+all joins here, null equals null.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType
 
 from tillbook.operators import bloom
-from tillbook.scratch import checkpoint
+from tillbook.scratch import checkpoint_with_sum
 
 BROADCAST_SETTING = "spark.tillbook.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
@@ -19,8 +20,10 @@ DEFAULT_BROADCAST_BYTES = 64 * 2**20
 # The most frequent keys are salted. Any other key then holds under 1/4096 of the rows.
 HOT_KEYS = 4096
 
+# A Bloom filter is made for at most this many keys, and then takes 32 MiB.
+FILTER_KEYS = 2**24
+
 _FIELD_BYTES = 16
-_BLOOM_BLOCK_BYTES = 64
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -30,11 +33,15 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 def is_small(rows: DataFrame) -> bool:
     """Measure the rows, the length of their text included, against the broadcast limit."""
+    return (rows.agg(F.sum(_row_bytes(rows))).first()[0] or 0) < broadcast_limit(rows.sparkSession)
+
+
+def _row_bytes(rows: DataFrame) -> Column:
     row_bytes = F.lit(_FIELD_BYTES * (len(rows.columns) + 1)).cast("bigint")
     for field in rows.schema:
         if not isinstance(field.dataType, (BooleanType, DateType, NumericType)):
             row_bytes += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
-    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) < broadcast_limit(rows.sparkSession)
+    return row_bytes
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -43,7 +50,10 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     `how` is `inner`, `left`, `left_semi` or `left_anti`. The table is computed and measured at
     once: if it is small, `rows` are never shuffled.
     """
-    return lookup_saved(rows, checkpoint(table), keys, how)
+    table, size = checkpoint_with_sum(table, _row_bytes(table))
+    if size < broadcast_limit(rows.sparkSession):
+        return join(rows, F.broadcast(table), keys, how)
+    return salted_join(rows, table, keys, how)
 
 
 def lookup_saved(
@@ -100,23 +110,28 @@ def _salt_hot_keys(
     )
 
 
+def probably_among(history: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of `history` whose key `rows` has too, and about one in 700 of the others.
+
+    A Bloom filter of the keys discards the rest in the scan, without a shuffle. Given more than
+    `FILTER_KEYS`, it grows no further but lets more of the others through. Equal keys hash alike
+    only if they are of the same type.
+    """
+    blocks = bloom.blocks_for(min(rows.count(), FILTER_KEYS))
+    located = bloom.locate(history.select(*keys, F.struct("*").alias("_row")), keys, blocks)
+    probed = located.join(F.broadcast(bloom.build(rows, keys, blocks)), "block")
+    return probed.where(bloom.might_contain()).select("_row.*")
+
+
 def match_keys(rows: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each distinct key of `rows`, its number of `copies` there, and whether `history` has it.
 
-    The last is the column `stored`. The history may be far larger, and only its key columns are
-    read. While a Bloom filter of `rows` is small enough to broadcast, it discards nearly all of the
-    history in the scan, before the shuffle.
+    The last is the column `stored`. The history may be far larger. Only its key columns are read,
+    and nearly all of them are discarded before the shuffle.
     """
     history = history.select(*keys)
-    # Equal keys hash alike only if they are of the same type.
     rows = rows.select(*(F.col(key).cast(kind) for key, kind in history.dtypes))
-    blocks = bloom.blocks_for(rows.count())
-    if blocks * _BLOOM_BLOCK_BYTES < broadcast_limit(rows.sparkSession):
-        history = (
-            bloom.locate(history, keys, blocks)
-            .join(F.broadcast(bloom.build(rows, keys, blocks)), "block")
-            .where(bloom.might_contain())
-        )
+    history = probably_among(history, rows, keys)
     return (
         rows.selectExpr(*keys, "1 AS copies", "false AS stored")
         .unionByName(history.selectExpr(*keys, "0 AS copies", "true AS stored"))

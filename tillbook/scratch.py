@@ -1,9 +1,11 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
+import threading
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillbook.session import unless_set
 
@@ -11,6 +13,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # A DataFrame that is made under this setting frees its shuffle files as soon as it has run.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_SETTINGS_LOCK = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,7 +40,20 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
     Nothing needs the shuffles that led to them any more, so their disk space is given back.
     """
-    shared_folder(rows.sparkSession)
-    with unless_set(rows.sparkSession, _FREE_SHUFFLES):
-        rows = rows.select("*")
-    return rows.checkpoint()
+    return _for_one_run(rows).checkpoint()
+
+
+def checkpoint_with_sum(rows: DataFrame, value: Column) -> tuple[DataFrame, int]:
+    """Like `checkpoint`, and add up an integer `value` of the rows on the way."""
+    observed = _for_one_run(rows.observe("totals", F.coalesce(F.sum(value), F.lit(0)).alias("sum")))
+    saved = observed.checkpoint()
+    totals = observed._jdf.queryExecution().observedMetrics().get("totals")
+    # Spark may drop the observation along with a plan that turns out to have no rows.
+    total = totals.get().getLong(0) if totals.isDefined() else saved.agg(F.sum(value)).first()[0]
+    return saved, total or 0
+
+
+def _for_one_run(rows: DataFrame) -> DataFrame:
+    with _SETTINGS_LOCK, unless_set(rows.sparkSession, _FREE_SHUFFLES):
+        shared_folder(rows.sparkSession)
+        return rows.select("*")
