@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from fractions import Fraction
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -13,10 +14,11 @@ from pyspark.sql import functions as F
 from tillbook.llm.arrays import list_array, opens_run, places_in_runs, slabs
 from tillbook.llm.frames import DOCUMENT
 from tillbook.llm.line_filters import LINE, LONG_LINE, WIDE_BITMAP_WORDS
-from tillbook.llm.words import hash_words, split_words
+from tillbook.llm.words import cut_words, hash_words, split_words
 from tillbook.operators.dedup import earliest
 from tillbook.scratch import checkpoint
 
+_SLABS_COUNTED_AT_ONCE = 4
 _SET_HASH = ["set_0", "set_1"]
 _SIGNATURE_SCHEMA = (
     "doc bigint, variant bigint, line int, size int, prefix array<bigint>, rare int, "
@@ -62,10 +64,10 @@ def count_tokens(texts: DataFrame, limit: int) -> Frequencies:
     """Count all tokens of the corpus, and fetch the counts of at most `limit` frequent ones."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for slab in slabs(batches):
-            words = split_words(slab["text"])
-            tokens = hash_words(words.vocabulary)[0].view(np.int64)
-            yield pa.record_batch({"token": tokens, "count": np.bincount(words.code)})
+        hashes = (hash_words(cut_words(slab["text"])[0])[0].copy() for slab in slabs(batches))
+        for some in batched(hashes, _SLABS_COUNTED_AT_ONCE):
+            tokens, counts = np.unique_counts(np.concatenate(some).view(np.int64))
+            yield pa.record_batch({"token": tokens, "count": counts})
 
     counts = checkpoint(
         texts.select("text")
@@ -90,12 +92,11 @@ def _signatures(
 ) -> pa.RecordBatch:
     lines = pc.split_pattern(slab["text"], "\n")
     words = split_words(lines.flatten())
-    hashes = hash_words(words.vocabulary)
-    tokens = hashes[0].view(np.int64)
+    hashes, tokens = words.hashes, words.hashes[0].view(np.int64)
     counts = frequencies.of(tokens)
 
     # One sort puts every line's tokens in order of rarity and its repeats side by side.
-    by_rarity = np.lexsort([tokens, counts])
+    by_rarity = np.argsort(counts, kind="stable")
     entries = np.sort(words.row << 32 | np.argsort(by_rarity)[words.code])
     entries = entries[opens_run(entries)]
     line, code = entries >> 32, by_rarity[entries & 0xFFFFFFFF]

@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 
 from tillbook.llm.arrays import objects, opens_run
 from tillbook.llm.factorisation_machine import SparseRows
-from tillbook.llm.words import Words, hash_words, split_words
+from tillbook.llm.words import Words, split_words
 
 # The shares of a text's bytes that fall into these classes are among its statistics.
 _BYTE_CLASSES = {
@@ -41,10 +41,11 @@ FIRST_WORD_FEATURE = len(STATISTICS) + METADATA_BUCKETS
 def document_features(slab: pa.RecordBatch, word_buckets: int) -> SparseRows:
     """The features of each whole `text` and its `metadata`, which is a list of hashes."""
     count, words = len(slab), split_words(pc.ascii_lower(slab["text"]))
-    n_words, hashes = np.bincount(words.row, minlength=count), hash_words(words.vocabulary)
-    rows, buckets, uses = _tally(words.row, (hashes[0] % word_buckets).astype(np.int32)[words.code])
+    n_words = np.bincount(words.row, minlength=count)
+    word_bucket = (words.hashes[0] % word_buckets).astype(np.int32)
+    rows, buckets, uses = _tally(words.row, word_bucket[words.code])
 
-    statistics = _word_statistics(words, hashes, n_words) | _byte_statistics(slab["text"])
+    statistics = _word_statistics(words, n_words) | _byte_statistics(slab["text"])
     each_row = np.arange(count)
     parts = [(each_row, np.full(count, n), statistics[name]) for n, name in enumerate(STATISTICS)]
     metadata = len(STATISTICS) + slab["metadata"].flatten().to_numpy() % METADATA_BUCKETS
@@ -61,7 +62,7 @@ def _tally(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return pairs[firsts] >> 32, pairs[firsts] & 0xFFFFFFFF, np.diff(firsts, append=len(pairs))
 
 
-def _word_statistics(words: Words, hashes: np.ndarray, n_words: np.ndarray) -> dict:
+def _word_statistics(words: Words, n_words: np.ndarray) -> dict:
     def per_word(rows: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
         return np.bincount(rows, weights, len(n_words)) / np.maximum(n_words, 1)
 
@@ -73,7 +74,7 @@ def _word_statistics(words: Words, hashes: np.ndarray, n_words: np.ndarray) -> d
 
     seconds = np.flatnonzero(~opens_run(words.row))
     first_code, second_code = words.code[seconds - 1], words.code[seconds]
-    as_first, as_second = hashes.astype(np.uint32)
+    as_first, as_second = words.hashes.astype(np.uint32)
     pair_rows = _tally(words.row[seconds], as_first[first_code] ^ as_second[second_code])[0]
     return {
         "words": np.log1p(n_words),

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import arrow_function, list_array, objects, opens_run, slabs
 from tillbook.llm.frames import DOCUMENT, identify, restore, utf8
-from tillbook.llm.words import hash_words, merge_spans, split_words, word_bounds
+from tillbook.llm.words import cut_words, hash_words, merge_spans, word_bounds
 from tillbook.scratch import checkpoint
 
 # The bases of the two polynomial hashes. They are odd, and so have inverses modulo 2^64.
@@ -124,16 +124,15 @@ def _parcels(texts: DataFrame, length: int, buckets: int) -> DataFrame:
 
 def _hash_windows(slab: pa.RecordBatch, length: int) -> tuple[np.ndarray, np.ndarray]:
     """The windows of the slab's documents, and a second hash of each."""
-    words = split_words(slab["text"])
-    last_rows = words.row[length - 1 :]
-    firsts = np.flatnonzero(words.row[: len(last_rows)] == last_rows)
-    rows = words.row[firsts]
+    words, word_rows = cut_words(slab["text"])
+    last_rows = word_rows[length - 1 :]
+    firsts = np.flatnonzero(word_rows[: len(last_rows)] == last_rows)
+    rows = word_rows[firsts]
     windows = np.zeros(len(firsts), _WINDOW)
     windows["hash"], second_hash = (
-        rolling_hashes(half[words.code], length, base)[firsts]
-        for half, base in zip(hash_words(words.vocabulary), _BASES)
+        rolling_hashes(half, length, base)[firsts] for half, base in zip(hash_words(words), _BASES)
     )
-    windows["start"] = firsts - np.searchsorted(words.row, np.arange(len(slab)))[rows]
+    windows["start"] = firsts - np.searchsorted(word_rows, np.arange(len(slab)))[rows]
     for name in DOCUMENT:
         windows[name] = slab[name].to_numpy()[rows]
     return windows, second_hash

@@ -9,11 +9,17 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillbook.llm.arrays import objects
+from tillbook.llm.arrays import objects, opens_run
 
 # What separates words, unless an operator says otherwise.
 WHITESPACE = b"\t\n\v\f\r "
 
+_SHORT_WORD_BYTES = 15
+_WORDS_AT_ONCE = 2**14
+_LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
+# The shifts and multipliers of the SplitMix64 finaliser.
+_MIXING_STEPS = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1))
+
 
 def words_of(text: Column | str) -> Column:
     """The words of a text, as an array."""
@@ -21,28 +27,79 @@ def words_of(text: Column | str) -> Column:
 
 
 class Words(NamedTuple):
-    """The words of several texts, in order: each one's `row`, and its `code` in `vocabulary`."""
+    """The words of several texts, in order: each one's `row`, and its `code` in `vocabulary`.
+
+    The vocabulary is sorted by the first row of its `hashes`, read as signed numbers.
+    """
 
     row: np.ndarray
     code: np.ndarray
     vocabulary: pa.Array
+    hashes: np.ndarray
 
 
-def split_words(texts: pa.Array) -> Words:
-    """Cut texts at whitespace. A null text has no words."""
+def cut_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words between whitespace, and the row that each comes from. A null text has none."""
     pieces = pc.ascii_split_whitespace(texts)
-    flat, rows = pieces.flatten(), pc.list_parent_indices(pieces)
-    is_word = pc.greater(pc.binary_length(flat), 0)
+    words, rows = pieces.flatten(), pc.list_parent_indices(pieces)
+    is_word = pc.greater(pc.binary_length(words), 0)
     if is_word.false_count:
-        flat, rows = flat.filter(is_word), rows.filter(is_word)
-    encoded = flat.dictionary_encode()
-    return Words(rows.to_numpy(), encoded.indices.to_numpy(), encoded.dictionary)
+        words, rows = words.filter(is_word), rows.filter(is_word)
+    return words, rows.to_numpy()
 
 
-def hash_words(vocabulary: pa.Array) -> np.ndarray:
-    """Two rows, which hold the unsigned halves of a 128-bit hash of each word."""
-    digests = b"".join(map(xxhash.xxh3_128_digest, objects(vocabulary.cast(pa.large_binary()))))
-    return np.frombuffer(digests, "<u8").reshape(-1, 2).T.copy()
+def split_words(texts: pa.Array) -> Words:
+    """Cut texts into words, and number the distinct ones."""
+    words, rows = cut_words(texts)
+    hashes = hash_words(words)
+    order = _order_of(hashes[0].view(np.int64))
+    is_new = opens_run(hashes[0][order])
+    codes, distinct = np.empty(len(words), np.int64), order[is_new]
+    codes[order] = np.cumsum(is_new) - 1
+    return Words(rows, codes, words.take(distinct), hashes.take(distinct, axis=1))
+
+
+def hash_words(words: pa.Array) -> np.ndarray:
+    """Two rows, which hold the unsigned halves of a 128-bit hash of each word.
+
+    Nearly all words fit into 128 bits with their length. These are only scrambled, reversibly and
+    many at a time, which is much faster than a call per word. Longer ones get their XXH3 hash.
+    """
+    words = words.cast(pa.large_binary())
+    hashes = np.empty((2, len(words)), np.uint64)
+    _, offset_buffer, byte_buffer = words.buffers()
+    offsets = np.frombuffer(offset_buffer, np.int64)[words.offset : words.offset + len(words) + 1]
+    lengths, padded = np.diff(offsets), bytes(byte_buffer or b"") + bytes(16)
+    eight_bytes_from = np.ndarray(len(padded) - 7, "<u8", padded, strides=(1,))
+    for first in range(0, len(words), _WORDS_AT_ONCE):
+        run = slice(first, min(first + _WORDS_AT_ONCE, len(words)))
+        start, length = offsets[run], lengths[run]
+        low = eight_bytes_from[start] & _LOW_BYTES.take(length, mode="clip")
+        high = eight_bytes_from[start + 8] & _LOW_BYTES.take(length - 8, mode="clip")
+        high |= length.view(np.uint64) << 56
+        hashes[0, run] = _mix(low ^ _mix(high))
+        hashes[1, run] = _mix(high ^ hashes[0, run])
+    long = np.flatnonzero(lengths > _SHORT_WORD_BYTES)
+    digests = b"".join(map(xxhash.xxh3_128_digest, objects(words.take(long))))
+    hashes[:, long] = np.frombuffer(digests, "<u8").reshape(-1, 2).T
+    return hashes
+
+
+def _order_of(hashes: np.ndarray) -> np.ndarray:
+    """The indices that sort the hashes.
+
+    NumPy sorts values ten times as fast as indices, so the indices ride in the low bits. That
+    leaves next to nothing out of order for the second sort.
+    """
+    low_bits = 2 ** len(hashes).bit_length() - 1
+    order = np.sort(hashes & ~low_bits | np.arange(len(hashes))) & low_bits
+    return order[np.argsort(hashes[order], kind="stable")]
+
+
+def _mix(values: np.ndarray) -> np.ndarray:
+    for shift, multiplier in _MIXING_STEPS:
+        values = (values ^ values >> shift) * np.uint64(multiplier)
+    return values
 
 
 def word_bounds(text: bytes, separators: bytes = WHITESPACE) -> tuple[np.ndarray, np.ndarray]:
