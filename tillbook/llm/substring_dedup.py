@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.arrays import arrow_function, list_array, objects, opens_run, slabs
+from tillbook.llm.arrays import arrow_function, objects, opens_run, slabs
 from tillbook.llm.frames import DOCUMENT, identify, restore, utf8
 from tillbook.llm.words import cut_words, hash_words, merge_spans, word_bounds
 from tillbook.scratch import checkpoint
@@ -62,9 +62,9 @@ def remove_repeated_passages(
         _parcels(texts, window_words, buckets)
         .repartitionById(buckets, "bucket")
         .groupBy("bucket")
-        .applyInArrow(_repeated_windows, "doc bigint, variant bigint, starts array<int>")
+        .applyInArrow(_repeated_windows, "doc bigint, variant bigint, start int")
         .groupBy(*DOCUMENT)
-        .agg(F.flatten(F.collect_list("starts")).alias("starts"))
+        .agg(F.collect_list("start").alias("starts"))
         .select(*DOCUMENT, _maximal_spans(F.col("starts"), window_words).alias("spans"))
     )
     cut = (
@@ -164,15 +164,12 @@ def _unpack(count: int, packed: bytes) -> np.ndarray:
 
 
 def _repeated_windows(parcels: pa.Table) -> pa.Table:
-    """For one bucket, the word numbers at which each document's repeated windows start."""
+    """For one bucket, the place of each window that repeats an earlier one."""
     unpacked = map(_unpack, parcels["count"].to_pylist(), parcels["windows"].to_pylist())
     windows = np.concatenate(list(unpacked))
     settled, counted = (windows.compress(windows["settled"] == flag) for flag in (True, False))
     repeats = np.concatenate([settled, counted.compress(_is_later_copy(counted))])
-    repeats = repeats.take(np.lexsort([repeats["variant"], repeats["doc"]]))
-    firsts = np.flatnonzero(opens_run(repeats["doc"], repeats["variant"]))
-    starts = list_array(repeats["start"].copy(), np.diff(firsts, append=len(repeats)))
-    return pa.table({name: repeats[name][firsts] for name in DOCUMENT} | {"starts": starts})
+    return pa.table({name: repeats[name].copy() for name in (*DOCUMENT, "start")})
 
 
 def _maximal_spans(window_starts: Column, length: int) -> Column:
