@@ -6,20 +6,32 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-SLAB_BYTES = 8 * 2**20
+SLAB_BYTES = 4 * 2**20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PAIRS_AT_ONCE = 2**17
 
 
+def use_small_batches(batch_bytes: int = SLAB_BYTES) -> None:
+    """Have the session hand texts to Python a slab at a time, unless it has a setting of its own.
+
+    Words, hashes and token ids take many times the room of the text that they come from.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, batch_bytes)
+
+
 def arrow_function(returns: str) -> Callable[[Callable], Callable[..., Column]]:
     """Make a column function out of one on Arrow arrays, to be evaluated once per row.
 
     Spark copies a deterministic function into every expression that uses its result, so the
     function isn't declared as one.
     """
+    use_small_batches()
     return lambda function: F.arrow_udf(function, returns).asNondeterministic()
 
 

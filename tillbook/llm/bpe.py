@@ -7,8 +7,8 @@ whose neighbours a heap merges in order of rank, so that even a very long one ta
 
 import base64
 import os
-from array import array
-from collections.abc import Iterator, Mapping
+import struct
+from collections.abc import Callable, Iterator, Mapping
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 from pathlib import Path
@@ -17,10 +17,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import arrow_function, list_array, objects
-from tillbook.llm.frames import utf8
+from tillbook.llm.frames import restore, set_aside, utf8
 from tillbook.llm.perfect_hash import PerfectHash, build_perfect_hash
 
 # The pre-tokens that the rank files were made for: contractions, words, numbers, symbols, spaces.
@@ -30,6 +31,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 MAX_VOCABULARY = 2**21
 
 _REMEMBERED_PRE_TOKENS = 2**18
+_ROUND_TRIP = {"token_ids": "array<int>", "packed_ids": "binary", "decoded": "binary"}
 
 
 def read_ranks(file_name: str, folder: str | None = None) -> dict[bytes, int]:
@@ -51,26 +53,12 @@ def encode(
     Each row is encoded on its own, without a shuffle, so repeated rows stay repeated and no rows
     give no rows. Null and empty texts get no ids. Bytes that aren't UTF-8 are encoded as they are.
     """
-    _check_vocabulary(ranks)
-    context = documents.sparkSession.sparkContext
-    shared = context.broadcast((dict(ranks), tuple(build_perfect_hash(ranks))))
+    vocabulary = _Vocabulary(documents.sparkSession, ranks)
 
     @arrow_function("array<int>")
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        rank_of, whole_tokens = shared.value[0], PerfectHash(*shared.value[1])
-        split = regex.compile(pattern).findall
-
-        @lru_cache(_REMEMBERED_PRE_TOKENS)
-        def packed_ids(pre_token: str) -> bytes:
-            piece = pre_token.encode(errors="surrogateescape")
-            rank = whole_tokens.get(piece)
-            return array("i", merge_bytes(piece, rank_of) if rank is None else [rank]).tobytes()
-
-        for texts in batches:
-            decoded = (text.decode(errors="surrogateescape") for text in objects(texts))
-            rows = [b"".join(map(packed_ids, split(text, concurrent=False))) for text in decoded]
-            ids = np.frombuffer(b"".join(rows), np.int32)
-            yield list_array(ids, [len(row) // ids.itemsize for row in rows])
+        packed_ids = vocabulary.encoder(pattern)
+        return (_as_lists(list(map(packed_ids, objects(texts)))) for texts in batches)
 
     return documents.withColumn("token_ids", token_ids(utf8(text_column)))
 
@@ -82,21 +70,83 @@ def decode(
 
     No ids give no bytes. A null array gives null, as does one with a null or unknown id.
     """
-    _check_vocabulary(ranks)
-    token_of = {rank: token for token, rank in ranks.items()}
-    vocabulary = pa.array(map(token_of.get, range(max(token_of) + 1)), pa.binary())
-    shared = rows.sparkSession.sparkContext.broadcast(vocabulary)
+    vocabulary = _Vocabulary(rows.sparkSession, ranks)
 
     @arrow_function("binary")
     def decoded(id_lists: pa.Array) -> pa.Array:
-        ids = id_lists.flatten()
-        known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(shared.value)))
-        tokens = shared.value.take(pc.if_else(known, ids, None))
+        return vocabulary.decode(id_lists)
+
+    return rows.withColumn("decoded", decoded(ids_column))
+
+
+def round_trip(
+    documents: DataFrame,
+    ranks: Mapping[bytes, int],
+    pattern: str = SPLIT_PATTERN,
+    *,
+    text_column: str = "text",
+) -> DataFrame:
+    """`encode` and then `decode` in one Python worker, as when checking a vocabulary on a corpus.
+
+    Beside `token_ids` and `decoded` come the `packed_ids`, as little-endian 32-bit integers.
+    """
+    vocabulary = _Vocabulary(documents.sparkSession, ranks)
+
+    @arrow_function(", ".join(map(" ".join, _ROUND_TRIP.items())))
+    def encode_and_decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        packed_ids = vocabulary.encoder(pattern)
+        for texts in batches:
+            packed = list(map(packed_ids, objects(texts)))
+            id_lists = _as_lists(packed)
+            columns = [id_lists, pa.array(packed, pa.binary()), vocabulary.decode(id_lists)]
+            yield pa.StructArray.from_arrays(columns, list(_ROUND_TRIP))
+
+    rows = set_aside(documents, coded=encode_and_decode(utf8(text_column)))
+    return restore(rows, documents, {name: F.col("coded")[name] for name in _ROUND_TRIP})
+
+
+class _Vocabulary:
+    """The ranks, their perfect hash table and the token of each id, broadcast to the tasks."""
+
+    def __init__(self, spark: SparkSession, ranks: Mapping[bytes, int]):
+        if not all(bytes([byte]) in ranks for byte in range(256)):
+            raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
+        token_of = {rank: token for token, rank in ranks.items()}
+        if len(token_of) < len(ranks) or min(token_of) < 0 or max(token_of) >= MAX_VOCABULARY:
+            raise ValueError(f"ranks must be distinct and from 0 to {MAX_VOCABULARY - 1}")
+        share = spark.sparkContext.broadcast
+        self.tables = share((dict(ranks), tuple(build_perfect_hash(ranks))))
+        self.tokens = share(pa.array(map(token_of.get, range(max(token_of) + 1)), pa.binary()))
+
+    def encoder(self, pattern: str) -> Callable[[bytes], bytes]:
+        """A function from a text to its packed ids, which remembers recent pre-tokens."""
+        ranks, whole_tokens = self.tables.value[0], PerfectHash(*self.tables.value[1])
+        split = regex.compile(pattern).findall
+
+        @lru_cache(_REMEMBERED_PRE_TOKENS)
+        def of_pre_token(pre_token: str) -> bytes:
+            piece = pre_token.encode(errors="surrogateescape")
+            rank = whole_tokens.get(piece)
+            ids = merge_bytes(piece, ranks) if rank is None else [rank]
+            return struct.pack(f"<{len(ids)}i", *ids)
+
+        def of_text(text: bytes) -> bytes:
+            pre_tokens = split(text.decode(errors="surrogateescape"), concurrent=False)
+            return b"".join(map(of_pre_token, pre_tokens))
+
+        return of_text
+
+    def decode(self, id_lists: pa.Array) -> pa.Array:
+        ids, tokens = id_lists.flatten(), self.tokens.value
+        known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(tokens)))
         lengths = pc.list_value_length(id_lists).fill_null(0).to_numpy()
-        joined = pc.binary_join(list_array(tokens, lengths), b"")
+        joined = pc.binary_join(list_array(tokens.take(pc.if_else(known, ids, None)), lengths), b"")
         return pc.if_else(id_lists.is_valid(), joined, None)
 
-    return rows.withColumn("decoded", decoded(ids_column))
+
+def _as_lists(packed: list[bytes]) -> pa.ListArray:
+    ids = np.frombuffer(b"".join(packed), "<i4")
+    return list_array(ids, [len(row) // ids.itemsize for row in packed])
 
 
 def merge_bytes(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
@@ -130,11 +180,3 @@ def merge_bytes(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
         ids.append(ranks[piece[start : following[start]]])
         start = following[start]
     return ids
-
-
-def _check_vocabulary(ranks: Mapping[bytes, int]) -> None:
-    if not all(bytes([byte]) in ranks for byte in range(256)):
-        raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
-    ids = set(ranks.values())
-    if len(ids) < len(ranks) or min(ids) < 0 or max(ids) >= MAX_VOCABULARY:
-        raise ValueError(f"ranks must be distinct and from 0 to {MAX_VOCABULARY - 1}")

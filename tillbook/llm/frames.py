@@ -5,6 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.llm.arrays import use_small_batches
+
 # The two columns that identify a document and put it in order. Neither is ever null.
 DOCUMENT = ["doc", "variant"]
 
@@ -37,6 +39,7 @@ def identify(documents: DataFrame, id_column: str, text_column: str) -> DataFram
     Documents are ordered by their integer id, with null last. Rows that are equal in id and text
     are one document. Different texts under one id are variants, ordered by a hash of the text.
     """
+    use_small_batches()
     rows = set_aside(
         documents,
         doc=F.coalesce(F.col(id_column).cast("bigint"), F.lit(LARGEST_BIGINT)),

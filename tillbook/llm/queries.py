@@ -3,14 +3,10 @@
 Texts and token lists are reported as SHA-256 digests, so that runs can be compared cheaply.
 """
 
-import hashlib
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.llm import bpe
-from tillbook.llm.arrays import arrow_function
 from tillbook.llm.chat import format_conversations
 from tillbook.llm.chat_template import ChatTemplate
 from tillbook.llm.decontamination import find_contamination
@@ -77,17 +73,10 @@ def conversation_digests(turns: DataFrame, turns_per_piece: int = 1024) -> DataF
 
 def tokenize(documents: DataFrame) -> DataFrame:
     """Each document's `token_ids`, their count, and digests of them and of what they decode to."""
-
-    @arrow_function("string")
-    def ids_sha256(id_lists: pa.Array) -> pa.Array:
-        packed = (ids.values.to_numpy().astype("<u4") for ids in id_lists)
-        return pa.array([hashlib.sha256(ids).hexdigest() for ids in packed], pa.string())
-
-    ranks = bpe.read_ranks(VOCABULARY_FILE)
-    return bpe.decode(bpe.encode(documents, ranks), ranks).select(
+    return bpe.round_trip(documents, bpe.read_ranks(VOCABULARY_FILE)).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
-        ids_sha256("token_ids").alias("ids_sha256"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
         "token_ids",
     )
