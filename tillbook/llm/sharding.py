@@ -78,18 +78,16 @@ def assign_shards(
         ranges = splitters.measure(sizes)
 
     # A range belongs to the shard in which its middle lies.
-    shard_of, first_slot, filled, before = {}, {}, [0] * shards, 0
+    layout, filled, before = [], [0] * shards, 0
     for span in ranges:
-        shard = shard_of[span.number] = (2 * before + span.size) * shards // (2 * total)
-        first_slot[span.number] = filled[shard]
+        shard = (2 * before + span.size) * shards // (2 * total)
+        layout.append((span.number, shard, filled[shard]))
         filled[shard] += span.rows
         before += span.size
+    placed = _with_range_values(splitters.locate(rows), layout, "shard", "first_slot")
     within_range = F.row_number().over(Window.partitionBy("number").orderBy("place")) - 1
-    results = {
-        "shard": _by_range(shard_of).cast("int"),
-        "slot": _by_range(first_slot) + within_range,
-    }
-    return restore(splitters.locate(rows), records, results)
+    results = {"shard": F.col("shard").cast("int"), "slot": F.col("first_slot") + within_range}
+    return restore(placed, records, results)
 
 
 def write_shards(sharded: DataFrame, location: str) -> None:
@@ -114,7 +112,9 @@ class _Splitters:
             is_past = F.get(places, passed + step - 1) < F.col("place")
             return F.when(is_past, passed + step).otherwise(passed)
 
-        return rows.withColumn("number", F.aggregate(F.lit(steps), F.lit(0), advance))
+        # As the output of a generator, the search can't be copied into the filters above it.
+        number = F.aggregate(F.lit(steps), F.lit(0), advance)
+        return rows.withColumn("number", F.explode(F.array(number)))
 
     def measure(self, sizes: DataFrame) -> list[Row]:
         """The number, size, rows, and first and last place of each range in use, in order."""
@@ -135,14 +135,16 @@ class _Splitters:
         A quantile's key gets a splitter on either side, or its id does if the range has only that
         key. So a hot key soon has a range to itself, and any quantile cuts its range.
         """
-        part_size = _by_range(
-            {s.number: math.ceil(max(target, s.size / _MOST_PARTS_AT_ONCE)) for s in overfull}
-        )
-        has_one_key = _by_range({s.number: 1 for s in overfull if s.first.key == s.last.key}) == 1
+        plans = [
+            (s.number, max(target, s.size / _MOST_PARTS_AT_ONCE), s.first.key == s.last.key)
+            for s in overfull
+        ]
+        located = _with_range_values(self.locate(sizes), plans, "part_size", "has_one_key")
+        part_size, has_one_key = F.col("part_size"), F.col("has_one_key") == 1
         # A sampled record stands for its own size, or for that of the gap between two samples.
         gap = part_size / _SAMPLES_PER_RANGE
         draw = F.pmod(F.xxhash64("place", F.lit(seed)), 2**53) / 2**53
-        sample = self.locate(sizes).where(draw * gap < F.col("size"))
+        sample = located.where(draw * gap < F.col("size"))
         weight, through = F.greatest("size", gap), F.col("through")
         in_order = Window.partitionBy("number").orderBy("place")
 
@@ -166,7 +168,10 @@ def _place(key: Column, key_side: int, id_: Column, id_side: int) -> Column:
     return F.struct(*(column.alias(name) for name, column in fields.items()))
 
 
-def _by_range(values: dict[int, int]) -> Column:
-    """The value for each row's range `number`, or null if there is none."""
-    listed = [values.get(number) for number in range(max(values, default=0) + 1)]
-    return F.get(F.from_json(F.lit(json.dumps(listed)), "array<bigint>"), "number")
+def _with_range_values(located: DataFrame, values: list[tuple], *names: str) -> DataFrame:
+    """The rows of the listed ranges, with the values that follow each number, rounded up."""
+    listed = json.dumps([list(map(math.ceil, row)) for row in values])
+    row = F.explode(F.from_json(F.lit(listed), "array<array<bigint>>")).alias("row")
+    table = located.sparkSession.range(1, numPartitions=1).select(row)
+    columns = (F.col("row")[index].alias(name) for index, name in enumerate(("number", *names)))
+    return located.join(F.broadcast(table.select(*columns)), "number")
