@@ -142,10 +142,13 @@ def _is_later_copy(windows: np.ndarray) -> np.ndarray:
     """Whether another of these windows has the same hash and starts earlier."""
     _, group, counts = np.unique(windows["hash"], return_inverse=True, return_counts=True)
     repeated = np.flatnonzero(counts[group] > 1)
-    places = [windows[name][repeated] for name in ("start", "variant", "doc")]
-    repeated = repeated[np.lexsort([*places, group[repeated]])]
+    places = [windows[name] for name in ("start", "variant", "doc")]
+    repeated = repeated[np.lexsort([column[repeated] for column in (*places, group)])]
+    is_first = opens_run(group[repeated])
+    first = repeated[is_first][np.cumsum(is_first) - 1]
+    # A repeated row brings the first window twice, and that makes it no later.
     is_later = np.zeros(len(windows), bool)
-    is_later[repeated] = ~opens_run(group[repeated])
+    is_later[repeated] = np.any([column[repeated] != column[first] for column in places], axis=0)
     return is_later
 
 
