@@ -94,8 +94,9 @@ def filter_urls(
         lookup(probes, _in_force(probes, intervals), ["rule", "day"])
         .groupBy(*_CAPTURE)
         .agg(F.max(F.struct(F.length("rule"), "entry", "rule")).alias("decision"))
+        .select(*_CAPTURE, "decision.rule", "decision.entry.*")
     )
-    action = F.col("decision.entry.action")
+    action = F.col("action")
     verdict = (
         F.when(F.isnull("host"), "bad_url")
         .when(F.isnull("day"), "undated")
@@ -106,9 +107,9 @@ def filter_urls(
     results = {
         "verdict": verdict,
         "keep": verdict.isin("allowed", "unlisted"),
-        "list_name": F.col("decision.entry.list_name"),
-        "rule": F.col("decision.rule"),
-        "valid_from": F.col("decision.entry.valid_from"),
+        "list_name": F.col("list_name"),
+        "rule": F.col("rule"),
+        "valid_from": F.col("valid_from"),
     }
     return restore(lookup(rows, decided, _CAPTURE, "left"), captures, results)
 
