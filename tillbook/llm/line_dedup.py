@@ -147,8 +147,7 @@ class _LineJoin:
         in_lead = F.expr(f"(size - position) * {top + bottom}L >= size * {2 * top}L")
         sought = F.when(in_lead, F.lit([True, False])).otherwise(F.lit([True]))
         probes = _postings(undecided)
-        tokens = probes.select("token").distinct()
-        targets = checkpoint(lookup(_postings(self.lines), tokens, ["token"], "left_semi"))
+        targets = checkpoint(self._postings_near(probes))
         tiled = tiles(
             probes.withColumn("lead", F.explode(sought)),
             targets.withColumn("lead", in_lead),
@@ -160,6 +159,22 @@ class _LineJoin:
         found = self._filter(tiled.select(group, "is_left", *_POSTING), line_filters.all_candidates)
         return checkpoint(found.select(*LINE, *EARLIER_LINE).distinct())
 
+    def _postings_near(self, probes: DataFrame) -> DataFrame:
+        """The postings whose bitmap may be close enough to that of some probe of their token.
+
+        A bit that all those probes set, or all leave clear, differs from every one of them or none.
+        """
+        halves = ("bitmap_0", "bitmap_1")
+        bounds = [F.expr(f"bit_{how}({b}) AS {how}_{b}") for how in ("and", "or") for b in halves]
+        tokens = probes.groupBy("token").agg(F.max("size").alias("most"), *bounds)
+        differing = " + ".join(f"bit_count((and_{b} & ~{b}) | ({b} & ~or_{b}))" for b in halves)
+        top, bottom = self.threshold.as_integer_ratio()
+        return (
+            lookup(_postings(self.lines), tokens, ["token"])
+            .where(f"({differing}) * {top + bottom}L <= (size + most) * {bottom - top}L")
+            .select(*probes.columns)
+        )
+
     def _filter(self, postings: DataFrame, search: line_filters.Search) -> DataFrame:
         threshold = self.threshold
 
@@ -172,7 +187,8 @@ class _LineJoin:
         """The lines that do match a candidate of theirs. Only their texts are paired up."""
         wanted = candidates.select(*LINE).union(candidates.select(*EARLIER_LINE)).distinct()
         split = F.posexplode(F.split("text", "\n")).alias("line", "text")
-        texts = checkpoint(lookup(self.texts.select(*DOCUMENT, split), wanted, LINE, "left_semi"))
+        documents = lookup(self.texts, wanted.select(*DOCUMENT).distinct(), DOCUMENT, "left_semi")
+        texts = checkpoint(lookup(documents.select(*DOCUMENT, split), wanted, LINE, "left_semi"))
         earlier_texts = texts.toDF(*EARLIER_LINE, "earlier_text")
         pairs = salted_join(candidates, earlier_texts, EARLIER_LINE).join(texts, LINE)
         tokens = F.struct(words_of("text").alias("own"), words_of("earlier_text").alias("other"))
