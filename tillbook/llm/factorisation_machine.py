@@ -5,6 +5,7 @@ product of their vectors. Per factor, the sum over all pairs is half of the squa
 the sum of the squares, so a row is scored in time linear in its number of features.
 """
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -73,7 +74,7 @@ class FactorisationMachine(NamedTuple):
 
 
 def fit_machine(
-    rows: pa.ListArray,
+    rows_at: Callable[[np.ndarray], SparseRows],
     labels: np.ndarray,
     features: int,
     rank: int = 8,
@@ -83,16 +84,17 @@ def fit_machine(
 ) -> FactorisationMachine:
     """Minimise the log loss with an L2 `penalty`, by Adam on small batches at a falling rate.
 
-    Without rows, all parameters are zero and every probability is a half.
+    `rows_at` gives the rows with some indices, so that only a batch is ever unpacked. Without any
+    labels, all parameters are zero and every probability is a half.
     """
     random = np.random.default_rng(seed)
-    factors = random.normal(0, _INITIAL_SPREAD if len(rows) else 0, (rank, features))
+    factors = random.normal(0, _INITIAL_SPREAD if len(labels) else 0, (rank, features))
     machine = FactorisationMachine(np.zeros(1), np.zeros(features), factors)
-    steps = max(_LEAST_STEPS, epochs * len(rows) // _BATCH_ROWS) if len(rows) else 0
+    steps = max(_LEAST_STEPS, epochs * len(labels) // _BATCH_ROWS) if len(labels) else 0
     moments = [np.zeros((2, *parameters.shape)) for parameters in machine]
     for step in range(1, steps + 1):
-        batch = random.integers(len(rows), size=_BATCH_ROWS)
-        gradients = machine.gradients(sparse_rows(rows.take(batch)), labels[batch])
+        batch = random.integers(len(labels), size=_BATCH_ROWS)
+        gradients = machine.gradients(rows_at(batch), labels[batch])
         rate = _LEARNING_RATE * (1 - (step - 1) / steps) / (1 - _DECAYS[0] ** step)
         for parameters, gradient, (mean, square) in zip(machine, gradients, moments):
             gradient += penalty * parameters

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +17,7 @@ from tillbook.llm.factorisation_machine import (
     sparse_rows,
 )
 from tillbook.llm.quality_features import FIRST_WORD_FEATURE, STATISTICS, document_features
+from tillbook.scratch import checkpoint
 
 # A statistic counts as no more than this many standard deviations from its mean.
 _FURTHEST = 5
@@ -72,19 +74,18 @@ def fit_quality_model(
     bytes for each of the `word_buckets` that a document uses. Each distinct value in
     `metadata_columns` is a feature, so put numbers into classes first.
 
-    Other labels, null ids and ids without a document are ignored. Repeated rows count once, and an
-    id with both labels counts with each. Without any label the model scores everything 0.5.
+    Other labels, null ids and ids without a document are ignored. An id counts once per label that
+    it has, with one of its texts. Without any label the model scores everything 0.5.
     """
     inputs = _inputs(text_column, metadata_columns)
     texts = documents.select(id_column, *inputs).toDF("id", "text", "metadata")
-    order = [F.xxhash64("id", F.lit(seed)), "id", "label"]
     sample = (
         labels.select(id_column, F.col(label_column).try_cast("double"))
         .toDF("id", "label")
         .where("label IN (0, 1)")
         .distinct()
         .join(texts.select("id").distinct(), "id")
-        .orderBy(*order)
+        .orderBy(F.xxhash64("id", F.lit(seed)), "id", "label")
         .limit(max_training_rows)
     )
 
@@ -92,7 +93,7 @@ def fit_quality_model(
     def features(texts: pa.Array, metadata: pa.Array) -> pa.Array:
         return pa.concat_arrays(list(map(_as_lists, _features(texts, metadata, word_buckets))))
 
-    examples = (
+    examples = checkpoint(
         texts.join(F.broadcast(sample), "id")
         .distinct()
         .select(
@@ -101,18 +102,20 @@ def fit_quality_model(
             F.xxhash64("text", "metadata").alias("variant"),
             features("text", "metadata").alias("features"),
         )
-        .orderBy(*order, "variant")
-        .limit(max_training_rows)
-        .toArrow()
     )
-    rows = sparse_rows(examples["features"].combine_chunks())
+    # One example per id and label keeps to the bound even if an id has many texts.
+    firsts = examples.groupBy("id", "label").agg(F.min("variant").alias("variant"))
+    table = examples.join(F.broadcast(firsts), firsts.columns, "left_semi").toArrow()
+    table = table.sort_by([("id", "ascending"), ("label", "ascending")])
+    lists = table["features"].combine_chunks()
     means, deviations = np.zeros(len(STATISTICS)), np.ones(len(STATISTICS))
-    if rows.size:
-        statistics = rows.value[rows.feature < len(STATISTICS)].reshape(rows.size, -1)
+    if len(lists):
+        leading = sparse_rows(pc.list_slice(lists, 0, len(STATISTICS)))
+        statistics = leading.value.reshape(len(lists), -1)
         means, deviations = statistics.mean(axis=0), statistics.std(axis=0).clip(_LEAST_DEVIATION)
     machine = fit_machine(
-        _as_lists(_standardised(rows, means, deviations)),
-        examples["label"].to_numpy(),
+        lambda batch: _standardised(sparse_rows(lists.take(batch)), means, deviations),
+        table["label"].to_numpy(),
         FIRST_WORD_FEATURE + word_buckets,
         rank,
         seed=seed,
