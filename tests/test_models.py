@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tests.awkward_data import write_tables
 from tests.builders import (
     batches,
     day,
@@ -156,7 +157,7 @@ def test_four_profiles_fill_four_segments_however_common_one_is():
     assert values_of(segments.groupBy("segment").count(), "count") == [1, 1, 1, 197]
 
 
-def test_planted_oddities_are_ranked_first_for_the_right_reason():
+def test_planted_oddities_are_ranked_first_for_the_right_reason(spark, tmp_path):
     """The shops, their products and the faults in their uploads are made up for this test."""
     chance = random.Random(0)
     prices = {f"product {n}": 2 + n % 5 for n in range(40)}
@@ -180,17 +181,25 @@ def test_planted_oddities_are_ranked_first_for_the_right_reason():
         *(an_upload(n, chance.choice(list(ranges))) for n in range(105, 125)),
         an_upload(125, "newcomer", size=100, products=list(prices)),
     ]
-    history = transactions(*(transaction(name=name, amount=prices[name]) for name in prices))
-    signals = unusual_uploads.upload_signals(upload_rows(*usual, *new), history)
-    profiles = unusual_uploads.sender_profiles(signals.where("upload_id < 100"))
-    ranked = unusual_uploads.rank_uploads(signals.where("upload_id > 100"), profiles)
+    history = [transaction(name=name, amount=prices[name]) for name in prices]
+    write_tables(tmp_path, {"stored_transactions": history, "upload_rows": sum(usual + new, [])})
+    ranked = predictions.detect_unusual_uploads(spark, tmp_path)
 
-    assert ranked.count() == len(new)
+    assert values_of(ranked, "review_rank") == list(range(1, len(usual + new) + 1))
     first = dict(rows_of(ranked.where("review_rank <= 4"), "upload_id", "main_signal"))
     assert first.pop(103) in ("amount_level", "price_deviation")
     assert first == {101: "size", 102: "product_mix", 104: "rejected_share"}
 
 
+@pytest.mark.usefixtures("spark")
+def test_an_upload_has_no_say_in_what_is_usual_for_it():
+    rows = upload_rows(*(upload(n, sent()) for n in range(9)), upload(9, *[sent()] * 99, name="x"))
+    signals = unusual_uploads.upload_signals(rows, transactions(transaction()))
+    ranked = unusual_uploads.rank_uploads(signals, unusual_uploads.sender_profiles(signals))
+    first = ranked.where("review_rank = 1")
+    assert rows_of(first, "upload_id", "main_signal", "usual") == [(9, "size", 0)]
+
+
 def test_every_upload_is_ranked_by_its_score(spark, any_data_dir):
     ranked = predictions.detect_unusual_uploads(spark, any_data_dir).collect()
     uploads = read_dataset(spark, any_data_dir, "upload_rows").select("upload_id").distinct()

@@ -2,14 +2,16 @@
 
 Each upload is described by a few signals. A sender's profile is the median and spread of each
 signal, which unusual uploads barely move, and a sender with few uploads leans on everyone's.
+Uploads are dealt into folds, and each is judged by profiles learnt from the other folds only.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import is_sale
 from tillbook.functions.names import sender
 from tillbook.operators.joins import lookup
+from tillbook.operators.ranks import with_position
 from tillbook.operators.validation import validate
 from tillbook.scratch import checkpoint
 
@@ -29,8 +31,7 @@ PRIOR_UPLOADS = 2
 # How many rows' worth the history's product mix weighs in a sender's.
 PRIOR_ROWS = 500
 
-# Scores are capped and kept to two decimals, which bounds the number of different ones.
-MAX_SCORE = 1000
+FOLDS = 5
 
 # The middle 80% of a normal distribution span this many standard deviations.
 _DECILE_SPAN = 2.563
@@ -41,6 +42,10 @@ def _product(name: str) -> Column:
     return F.xxhash64(name, "category").alias("product")
 
 
+def _fold() -> Column:
+    return F.pmod(F.hash("upload_id"), FOLDS)
+
+
 def _log_price() -> Column:
     return F.log(F.try_divide(F.col("amount_inc_tax").cast("double"), "quantity"))
 
@@ -99,16 +104,20 @@ def upload_signals(rows: DataFrame, transactions: DataFrame) -> DataFrame:
 
 
 def sender_profiles(signals: DataFrame) -> DataFrame:
-    """The `usual` value and the `spread` of each signal per sender; a null sender is everyone."""
+    """The `usual` value and the `spread` of each signal per sender; a null sender is everyone.
+
+    There is a profile for each `fold`, which leaves out the uploads of that fold.
+    """
+    other_folds = F.array_remove(F.lit(list(range(FOLDS))), _fold())
+    signals = signals.withColumn("fold", F.explode(other_folds))
     low, median, high = (
         F.percentile_approx("value", [0.1, 0.5, 0.9])[index] for index in range(3)
     )
     spread = (high - low) / _DECILE_SPAN
-    # One row per signal.
-    everyone = F.broadcast(
-        signals.groupBy("signal").agg(median.alias("all_usual"), spread.alias("all_spread"))
-    )
-    senders = signals.groupBy("sender", "signal").agg(
+    overall = [median.alias("all_usual"), spread.alias("all_spread")]
+    # One row per signal and fold.
+    everyone = F.broadcast(signals.groupBy("signal", "fold").agg(*overall))
+    senders = signals.groupBy("sender", "signal", "fold").agg(
         median.alias("usual"), spread.alias("spread"), (F.count("*") - 1).alias("evidence")
     )
 
@@ -119,11 +128,12 @@ def sender_profiles(signals: DataFrame) -> DataFrame:
 
     floors = F.create_map(*(F.lit(item) for pair in MIN_SPREAD.items() for item in pair))
     return checkpoint(
-        senders.join(everyone, "signal")
+        senders.join(everyone, ["signal", "fold"])
         .unionByName(everyone, allowMissingColumns=True)
         .select(
             "sender",
             "signal",
+            "fold",
             blended("usual").alias("usual"),
             F.greatest(blended("spread"), floors[F.col("signal")]).alias("spread"),
         )
@@ -135,10 +145,10 @@ def rank_uploads(signals: DataFrame, profiles: DataFrame) -> DataFrame:
 
     The score is the length of the vector of deviations, each in spreads. `main_signal` is the one
     that deviates most, with its `observed` and `usual` value. Unknown senders are compared with
-    everyone.
+    everyone, and an upload with nothing to be compared with scores 0. Equal scores share a rank.
     """
     everyone = profiles.where(F.isnull("sender")).select(
-        "signal", F.col("usual").alias("all_usual"), F.col("spread").alias("all_spread")
+        "signal", "fold", F.col("usual").alias("all_usual"), F.col("spread").alias("all_spread")
     )
     usual, spread = F.coalesce("usual", "all_usual"), F.coalesce("spread", "all_spread")
     # Averages over few rows swing by chance, so they count for less.
@@ -151,17 +161,16 @@ def rank_uploads(signals: DataFrame, profiles: DataFrame) -> DataFrame:
         F.col("value").alias("observed"),
         usual.alias("usual"),
     )
-    score = F.round(F.least(F.sqrt(F.sum(deviation**2)), F.lit(MAX_SCORE)), 2)
-    scored = checkpoint(
-        lookup(signals, profiles, ["sender", "signal"], "left")
-        .join(F.broadcast(everyone), "signal")
+    score = F.coalesce(F.sqrt(F.sum(deviation**2)), F.lit(0.0))
+    scored = (
+        lookup(signals.withColumn("fold", _fold()), profiles, ["sender", "signal", "fold"], "left")
+        .join(F.broadcast(everyone), ["signal", "fold"], "left")
         .groupBy("upload_id", "sender", "row_count")
         .agg(score.alias("score"), F.max(main).alias("main"))
     )
-    # Ranking the different scores, at most 100,001, avoids putting all uploads in one task.
-    ahead = F.sum("count").over(Window.orderBy(F.desc("score"))) - F.col("count")
-    ranks = scored.groupBy("score").count().select("score", (ahead + 1).alias("review_rank"))
-    return scored.join(F.broadcast(ranks), "score").select(
+    ordered = with_position(scored, [F.desc("score"), "upload_id"])
+    ranks = ordered.groupBy("score").agg((F.min("position") + 1).alias("review_rank"))
+    return lookup(ordered, ranks, ["score"]).select(
         "upload_id",
         "sender",
         "row_count",

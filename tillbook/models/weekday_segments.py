@@ -1,7 +1,5 @@
 """Group products by the weekdays on which they sell, with k-means."""
 
-import itertools
-
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -12,6 +10,10 @@ from tillbook.scratch import checkpoint
 
 _WEEKDAYS = range(7)
 
+# The starting points of k-means depend on where each row lies, so the layout is always the same.
+_PARTITIONS = 32
+_SEEDS = range(20)
+
 
 def weekday_profiles(transactions: DataFrame, min_sales: int = 20) -> DataFrame:
     """For each product with enough sales, the share of them on each weekday from Monday on."""
@@ -50,15 +52,16 @@ def _fit(products: DataFrame, segments: int) -> KMeansModel | None:
     segments = products.select("profile").distinct().limit(segments).count()
     if segments < 2:
         return None
-    # The starting points depend on where each row lies, so the rows are put in a fixed order.
-    partitions = products.count() // 500_000 + 1
     points = checkpoint(
         products.groupBy("profile")
         .agg(F.count("*").alias("products"))
-        .repartition(partitions, "profile")
+        .repartition(_PARTITIONS, "profile")
         .sortWithinPartitions("profile")
         .select(array_to_vector("profile").alias("features"), "products")
     )
     kmeans = KMeans(k=segments, weightCol="products", predictionCol="segment", maxIter=100)
-    models = (kmeans.setSeed(seed).fit(points) for seed in itertools.count())
-    return next(model for model in models if all(model.summary.clusterSizes))
+    for seed in _SEEDS:
+        model = kmeans.setSeed(seed).fit(points)
+        if sum(map(bool, model.summary.clusterSizes)) == segments:
+            return model
+    raise RuntimeError(f"k-means left a segment empty from each of {len(_SEEDS)} starts")
