@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import lookup
-from tillbook.reports.balances import daily_balances, product_running_balance, through_date
+from tillbook.reports.balances import balance, product_running_balance, through_date
 from tillbook.reports.totals import count_transactions, total_amount
 from tillbook.schema import SELL, TOTAL
+from tillbook.scratch import checkpoint
 
 
 def stakeholder_answers(transactions: DataFrame, day: datetime.date, product: str) -> DataFrame:
@@ -40,14 +41,17 @@ def answer_requests(
     that date, and `balance_to_date` its sum up to it, undated transactions included. A request
     without a product is about the default one; a request without a date gets 0 and no balances.
 
-    The distinct questions are slotted in among the product's days, so one running sum answers them
-    all and no request is paired with each earlier day.
+    The history is read once, into totals per product and day. The distinct questions are slotted in
+    among the days of the products asked for, so one running sum answers them all and no request is
+    paired with each earlier day.
     """
     keys = ["name", "transaction_date"]
+    days = checkpoint(transactions.groupBy(*keys).agg(balance(), F.count("*").alias("count")))
     asked = requests.withColumn("name", F.coalesce("product_name", F.lit(default_product)))
     questions = asked.select(*keys, F.lit(True).alias("asked")).dropna().distinct()
     answers = (
-        daily_balances(transactions)
+        days.drop("count")
+        .join(asked.select("name").distinct(), "name", "left_semi")
         .unionByName(questions, allowMissingColumns=True)
         .repartition("name")
         .groupBy(*keys)
@@ -56,7 +60,8 @@ def answer_requests(
         .where("asked")
         .drop("asked")
     )
-    counts = transactions.where(F.isnotnull("transaction_date")).groupBy("transaction_date").count()
+    dated = days.where(F.isnotnull("transaction_date"))
+    counts = dated.groupBy("transaction_date").agg(F.sum("count").alias("count"))
     answered = lookup(lookup(asked, answers, keys, "left"), counts, ["transaction_date"], "left")
     date_row_count = F.coalesce("count", F.lit(0)).alias("date_row_count")
     return answered.select("request_id", date_row_count, "balance", "balance_to_date")

@@ -4,10 +4,7 @@ Transactions are summed per product and day first, so the ordered steps that fol
 row per calendar day of a product.
 """
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import is_purchase, is_sale, is_trade, total, units
@@ -127,36 +124,26 @@ def moving_average_cost(transactions: DataFrame) -> DataFrame:
     # All shortfalls forgotten so far add up to the lowest point that the plain sum has reached.
     on_hand = F.col("net") - F.least(F.min("net").over(through_date()), F.lit(0))
     by_date = Window.partitionBy("name").orderBy("transaction_date")
-    days = (
+    day = F.struct("transaction_date", "units_on_hand", "carried", "units_bought", "spent")
+
+    def with_next_average(averages: Column, day: Column) -> Column:
+        """Each average depends on the one before, which no window function can express."""
+        last = F.try_element_at(averages, F.lit(-1))
+        worth = day.carried * F.coalesce(last, F.lit(0.0)) + day.spent.cast("double")
+        average = F.when(day.units_bought > 0, worth / (day.carried + day.units_bought))
+        return F.concat(averages, F.array(average.otherwise(last)))
+
+    averages = F.aggregate("days", F.array().cast("array<double>"), with_next_average)
+    value = F.coalesce(F.col("units_on_hand") * F.col("average_cost"), F.lit(0.0))
+    return (
         _priced_movements(transactions)
         .repartition("name")
         .withColumn("net", net)
         .withColumn("units_on_hand", on_hand)
-        .select(
-            "name",
-            "transaction_date",
-            "units_on_hand",
-            F.lag("units_on_hand").over(by_date).cast("double").alias("carried"),
-            F.col("units_bought").cast("double"),
-            F.col("spent").cast("double"),
-        )
-        .sortWithinPartitions("name", "transaction_date")
+        .withColumn("carried", F.lag("units_on_hand", default=0).over(by_date).cast("double"))
+        .groupBy("name")
+        .agg(F.sort_array(F.collect_list(day)).alias("days"))
+        .select("name", F.inline(F.arrays_zip("days", averages)).alias("day", "average_cost"))
+        .select("name", "day.transaction_date", "day.units_on_hand", "average_cost")
+        .withColumn("stock_value", value)
     )
-
-    def carry_average(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Each average depends on the one before, which no window function can express."""
-        average = None
-        for part in parts:
-            averages = []
-            for carried, bought, spent in zip(part.carried, part.units_bought, part.spent):
-                if pd.isna(carried):
-                    average, carried = None, 0.0
-                if bought:
-                    average = (carried * (average or 0.0) + spent) / (carried + bought)
-                averages.append(average)
-            costs = pd.Series(averages, index=part.index, dtype="float64")
-            yield part[["name", "transaction_date", "units_on_hand"]].assign(average_cost=costs)
-
-    schema = "name string, transaction_date date, units_on_hand bigint, average_cost double"
-    value = F.coalesce(F.col("units_on_hand") * F.col("average_cost"), F.lit(0.0))
-    return days.mapInPandas(carry_average, schema).withColumn("stock_value", value)
