@@ -6,16 +6,20 @@ batch stored its id, but only if that batch was itself accepted.
 """
 
 from collections.abc import Iterator
-from functools import reduce
+from itertools import groupby
+from operator import itemgetter
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import readable_date
-from tillbook.operators.joins import is_small, lookup
+from tillbook.operators.joins import lookup, lookup_saved
 from tillbook.scratch import checkpoint
 
+_OFFER = ["part", "batch_id", "id", "undated", "surely_stored_by", "maybe_stored_by"]
+_VERDICT = pa.schema({"part": pa.int32(), "batch_id": pa.int64(), "accepted": pa.bool_()})
+
 
 def with_typed_dates(rows: DataFrame) -> DataFrame:
     """Turn `transaction_date` into a date, null where it isn't readable."""
@@ -26,72 +30,71 @@ def refused_batches(unseen_rows: DataFrame) -> DataFrame:
     """The `batch_id` of each batch that a load in batch order would refuse.
 
     `unseen_rows` are the incoming rows whose id isn't stored, with typed dates. Only ids that are
-    undated somewhere can tie batches together, so all others are set aside first.
-    """
-    undated = F.isnull("transaction_date")
-    doubtful_ids = unseen_rows.where(undated).select("id").distinct()
-    offers = checkpoint(
-        lookup(unseen_rows, doubtful_ids, ["id"], "left_semi")
-        .groupBy("batch_id", "id")
-        .agg(F.bool_or(undated).alias("undated"))
-    )
-    refused = []
-    while True:
-        newly_refused, offers = _settle(offers)
-        refused.append(newly_refused)
-        if offers.isEmpty():
-            break
-        if is_small(offers):
-            refused.append(_settle_in_order(offers))
-            break
-    return reduce(DataFrame.unionByName, refused)
-
-
-def _settle(offers: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Decide every batch that doesn't hang on an undecided one, which includes the earliest.
-
-    Returns the refused batches and the offers still open. An offer is one id of one batch.
+    undated somewhere can tie batches together. Their offers, one per id and batch, are dealt into
+    parts of consecutive batches. In each pass, every part settles all that doesn't hang on an
+    undecided batch of an earlier part, so even one long chain takes only a pass per part.
     """
-    batch, undated = F.col("batch_id"), F.col("undated")
-    doubtful = offers.where(undated).select("batch_id", F.lit(True).alias("doubtful")).distinct()
-    first_offers = (
-        lookup(offers.where(~undated), doubtful, ["batch_id"], "left")
-        .groupBy("id")
-        .agg(
-            F.min(F.when(F.isnull("doubtful"), batch)).alias("surely_stored_by"),
-            F.min(batch).alias("maybe_stored_by"),
-        )
+    batch, undated = F.col("batch_id"), F.isnull("transaction_date")
+    doubtful_ids = (
+        unseen_rows.groupBy("id")
+        .agg(F.min(F.when(~undated, batch)).alias("maybe_stored_by"), F.max(undated).alias("doubt"))
+        .where("doubt")
     )
-
-    def not_earlier(column: str):
-        return F.isnull(column) | (F.col(column) >= batch)
-
-    unstored = lookup(offers, first_offers, ["id"], "left").where(not_earlier("surely_stored_by"))
-    verdicts = checkpoint(
-        unstored.where(undated)
-        .groupBy("batch_id")
-        .agg(F.bool_or(not_earlier("maybe_stored_by")).alias("refused"))
+    offers = (
+        lookup(unseen_rows, doubtful_ids, ["id"])
+        .groupBy("batch_id", "id", "maybe_stored_by")
+        .agg(F.max(undated).alias("undated"))
     )
-    refused = verdicts.where("refused").select("batch_id")
-    if verdicts.where(~F.col("refused")).isEmpty():
-        return refused, offers.where("false")
-    still_open = lookup(unstored.select(*offers.columns), refused, ["batch_id"], "left_anti")
-    return refused, checkpoint(still_open)
-
-
-def _settle_in_order(offers: DataFrame) -> DataFrame:
-    """Walk a remainder of checked size in one task, rather than one pass per link of a chain."""
-
-    def walk(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        stored, refused = set(), []
-        for batch_id, batch in pd.concat(parts).groupby("batch_id", sort=True):
-            if stored.issuperset(batch["id"][batch["undated"]]):
-                stored.update(batch["id"])
+    first_pass = {"part": F.spark_partition_id(), "surely_stored_by": F.lit(None).cast("bigint")}
+    verdicts = checkpoint(_settle(offers.repartitionByRange("batch_id").withColumns(first_pass)))
+
+    accepted = F.col("accepted")
+    while not verdicts.where(accepted.isNull()).isEmpty():
+        judged = checkpoint(lookup_saved(offers.drop("maybe_stored_by"), verdicts, ["batch_id"]))
+        suppliers = (
+            judged.where("NOT undated AND accepted IS NOT FALSE")
+            .groupBy("id")
+            .agg(
+                F.min(F.when(accepted, batch)).alias("surely_stored_by"),
+                F.min(batch).alias("maybe_stored_by"),
+            )
+        )
+        still_open = lookup(judged.where(accepted.isNull()), suppliers, ["id"], "left")
+        settled = _settle(still_open.repartition("part"))
+        verdicts = checkpoint(verdicts.where(accepted.isNotNull()).union(settled).hint("rebalance"))
+    return verdicts.where(~accepted).select("batch_id")
+
+
+def _settle(offers: DataFrame) -> DataFrame:
+    """Whether each batch is `accepted`, or null if its part can't tell yet."""
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        for part, its_offers in groupby(rows, key=itemgetter(0)):
+            batch_ids, verdicts = zip(*_walk_part(its_offers))
+            yield pa.record_batch([[part] * len(verdicts), batch_ids, verdicts], _VERDICT)
+
+    in_order = offers.select(*_OFFER).sortWithinPartitions("part", "batch_id")
+    return in_order.mapInArrow(walk, "part int, batch_id bigint, accepted boolean")
+
+
+def _walk_part(offers: Iterator[tuple]) -> Iterator[tuple[int, bool | None]]:
+    stored, in_doubt, first_batch = set(), set(), None
+    for batch_id, its_offers in groupby(offers, key=itemgetter(1)):
+        first_batch = batch_id if first_batch is None else first_batch
+        dated_ids, is_waiting, is_refused = [], False, False
+        for _, _, id_, undated, surely_stored_by, maybe_stored_by in its_offers:
+            if not undated:
+                dated_ids.append(id_)
+            elif id_ in stored or (surely_stored_by is not None and surely_stored_by < batch_id):
+                continue
+            elif id_ in in_doubt or (maybe_stored_by is not None and maybe_stored_by < first_batch):
+                is_waiting = True
             else:
-                refused.append(batch_id)
-        yield pd.DataFrame({"batch_id": pd.Series(refused, dtype="int64")})
-
-    return checkpoint(offers.repartition(1).mapInPandas(walk, "batch_id bigint"))
+                is_refused = True
+        if not is_refused:
+            (in_doubt if is_waiting else stored).update(dated_ids)
+        yield batch_id, False if is_refused else None if is_waiting else True
 
 
 def rows_to_store(unseen_rows: DataFrame, refused: DataFrame) -> DataFrame:
