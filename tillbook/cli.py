@@ -8,12 +8,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.plans.corrections import replay_quarantine, withdraw
 from tillbook.plans.ingest import ingest, ingest_each_folder, rebuild
 from tillbook.plans.load import compact, import_legacy, load_batches
 from tillbook.reports.balances import product_running_balance
 from tillbook.reports.totals import count_transactions, monthly_control_totals, total_amount
 from tillbook.session import get_session
 from tillbook.sources.archive import Archive
+from tillbook.sources.id_index import StoredIds
 from tillbook.sources.landing import pack
 from tillbook.sources.summaries import BalanceTable
 from tillbook.sources.transactions import TransactionTable
@@ -31,7 +33,10 @@ _ARGUMENTS = {
     "statement": {"help": "Spark SQL that reads the view `transactions`"},
     "name": {"help": "a function of tillbook.queries, such as history.daily_totals"},
     "data_dir": {"help": "folder with the input tables"},
-    "--history": {"help": "Parquet dataset of older transactions that the table starts from"},
+    "upload_id": {"type": int, "nargs": "+", "help": "an upload's id, as the archive shows it"},
+    "--history": {"help": "Parquet dataset of older transactions that a new table starts from"},
+    "--extra-columns": {"action": "store_true", "help": "read files without their extra columns"},
+    "--decimal-commas": {"action": "store_true", "help": "read commas in amounts as points"},
     "--strict": {"action": "store_true", "help": "fail unless there is exactly one usable file"},
     "--every": {"help": "keep running and look for files at this interval, such as '1 minute'"},
     "--batch-bytes": {"type": int, "help": "work off a backlog in batches of about this size"},
@@ -50,7 +55,7 @@ def _table(spark: SparkSession, args: argparse.Namespace) -> TransactionTable:
 def _existing_table(spark: SparkSession, args: argparse.Namespace) -> TransactionTable:
     """A report on a mistyped location should fail rather than answer 0."""
     table = _table(spark, args)
-    if not (table.history or table.commits()):
+    if not table.exists():
         raise FileNotFoundError(f"there is no transaction table at {args.table}")
     return table
 
@@ -98,6 +103,19 @@ def _rejected(spark, args):
     return Archive(spark, args.archive).quarantine.read()
 
 
+def _replay(spark, args):
+    """repair quarantined records and load those that are then valid"""
+    repairs = {"extra_columns": args.extra_columns, "decimal_commas": args.decimal_commas}
+    table = _existing_table(spark, args)
+    return _rows_added(replay_quarantine(spark, args.archive, table, **repairs))
+
+
+def _withdraw(spark, args):
+    """undo the load of some uploads, and list the changes"""
+    uploads = spark.createDataFrame(zip(args.upload_id), "upload_id bigint")
+    return withdraw(uploads, args.archive, _existing_table(spark, args))
+
+
 def _load(spark, args):
     """load typed batches, and list the refused ones"""
     return load_batches(spark.read.parquet(args.source), _table(spark, args))
@@ -109,10 +127,18 @@ def _import_legacy(spark, args):
 
 
 def _compact(spark, args):
-    """rewrite the table with few files per month"""
+    """copy the table to another location, with few files per month"""
     return monthly_control_totals(compact(_existing_table(spark, args).read(), args.target).read())
 
 
+def _optimize(spark, args):
+    """compact the table in place, and index its ids for later loads"""
+    table = _existing_table(spark, args)
+    table.compact()
+    StoredIds(table).refresh()
+    return monthly_control_totals(table.read())
+
+
 def _refresh_balances(spark, args):
     """bring saved balances up to date, and list the changes"""
     return BalanceTable(spark, args.target).refresh(_existing_table(spark, args))
@@ -158,9 +184,12 @@ _COMMANDS = {
     "rebuild": (_rebuild, "archive table --history --all-uploads"),
     "restore": (_restore, "archive target"),
     "rejected": (_rejected, "archive"),
+    "replay": (_replay, "archive table --history --extra-columns --decimal-commas"),
+    "withdraw": (_withdraw, "archive table upload_id --history"),
     "load": (_load, "source table --history"),
     "import-legacy": (_import_legacy, "source table quarantine --history"),
     "compact": (_compact, "table target --history"),
+    "optimize": (_optimize, "table --history"),
     "refresh-balances": (_refresh_balances, "table target --history"),
     "count": (_count, "table --history --on"),
     "total": (_total, "table --history --category"),

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from tillbook.operators.joins import lookup, match_keys
 from tillbook.schema import ARRIVAL_ORDER
 
+_COPY_KEYS = ("upload_id", "id")
+
 
 def _pick(
     rows: DataFrame,
@@ -39,12 +41,11 @@ def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ARRIVAL_
 def drop_repeated_ids(rows: DataFrame) -> DataFrame:
     """Remove every copy of an id that occurs more than once in the same upload.
 
-    Nothing tells which copy is the right one, so none is kept, not even of identical copies.
+    Nothing tells which copy is the right one, so none is kept, not even of identical copies. Only
+    the keys are shuffled to be counted, and `rows` is read twice.
     """
-    keys = ("upload_id", "id")
-    values = F.struct(*(column for column in rows.columns if column not in keys))
-    grouped = rows.groupBy(*keys).agg(F.count("*").alias("_copies"), F.first(values).alias("_row"))
-    return grouped.where(F.col("_copies") == 1).select(*keys, "_row.*").select(*rows.columns)
+    repeated = rows.groupBy(*_COPY_KEYS).count().where("count > 1").drop("count")
+    return lookup(rows, repeated, _COPY_KEYS, "left_anti")
 
 
 def mark_contested_ids(rows: DataFrame, history: DataFrame) -> DataFrame:
@@ -63,5 +64,24 @@ def new_transactions(uploaded: DataFrame, history: DataFrame) -> DataFrame:
     copies of it. Among the remaining uploads with that id, the first to arrive wins.
     """
     marked = mark_contested_ids(uploaded, history)
-    winners = earliest(drop_repeated_ids(marked.where("NOT stored")), ["id"])
-    return marked.where("stored IS NULL").unionByName(winners).drop("stored")
+    # The contested rows are few, so they are cheaper to sort once than to read twice.
+    sole_copies = (
+        marked.where("NOT stored")
+        .groupBy(*_COPY_KEYS)
+        .agg(F.count("*").alias("copies"), F.first(F.struct(*marked.columns)).alias("row"))
+        .where("copies = 1")
+        .select("row.*")
+    )
+    return marked.where("stored IS NULL").unionByName(earliest(sole_copies, ["id"])).drop("stored")
+
+
+def replaced_uploads(files: DataFrame) -> DataFrame:
+    """The `upload_id` of each upload after which another of the same name arrived."""
+    uploads = files.select("file_name", *ARRIVAL_ORDER)
+    return uploads.select("upload_id").subtract(latest(uploads, ["file_name"]).select("upload_id"))
+
+
+def with_upload_arrival(rows: DataFrame) -> DataFrame:
+    """Give all rows of an upload its least `uploaded_at`, so that it has one place in the order."""
+    arrivals = rows.groupBy("upload_id").agg(F.min("uploaded_at").alias("uploaded_at"))
+    return lookup(rows.drop("uploaded_at"), arrivals, ["upload_id"]).select(*rows.columns)

@@ -1,4 +1,4 @@
-"""From landed files, one row each, to their CSV records."""
+"""From landed files, whole or in pieces, to their CSV records."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillbook.functions import csv_text
 from tillbook.functions.dates import file_date
 from tillbook.operators.validation import ORIGIN_COLUMNS, validate
-from tillbook.schema import UPLOAD_COLUMNS
+from tillbook.schema import PIECE, UPLOAD_COLUMNS
 
 # The records of a large file are parsed by many tasks, in runs of this length.
 RECORDS_PER_RUN = 4096
@@ -25,18 +25,56 @@ def with_file_date(rows: DataFrame) -> DataFrame:
 
 
 def csv_files(landing: DataFrame) -> DataFrame:
-    """The CSV files among the landed ones, with their `file_date`."""
+    """The CSV files among the landed ones, with their `file_date` and a `piece` column."""
+    if "piece" not in landing.columns:
+        landing = landing.withColumn("piece", F.lit(None).cast(PIECE))
     return with_file_date(landing.where(is_csv()))
 
 
-def with_header(files: DataFrame) -> DataFrame:
-    """Add each file's `header` fields and its `problem`, which is null if it can be read."""
-    problem = (
+def piece_number() -> Column:
+    """Which piece of its file a row holds, from 0."""
+    return F.coalesce("piece.number", F.lit(0))
+
+
+def is_first_piece() -> Column:
+    """True for exactly one row of each file."""
+    return piece_number() == 0
+
+
+def rows_of_piece() -> Column:
+    """The CSV rows of a file or piece. Only at the very start is a byte order mark not data."""
+    return csv_text.rows(r"if(piece.number > 0, '\n' || file_text, file_text)")
+
+
+def whole_files(files: DataFrame) -> DataFrame:
+    """Join the pieces of each file, for a result that has to show its text in one cell."""
+    others = files.drop("file_text", "piece").columns
+    texts = F.sort_array(F.collect_list(F.struct("piece.number", "file_text")))["file_text"]
+    joined = files.where(F.isnotnull("piece.number")).groupBy(*others).agg(F.array_join(texts, ""))
+    return files.where(F.isnull("piece")).select(*others, "file_text").union(joined)
+
+
+def arrived_alongside(rows: DataFrame) -> Column:
+    """Whether `uploaded_at` lies within the times of these rows, in a form that scans use."""
+    # The times travel as text, which no time zone can shift.
+    bounds = rows.selectExpr("string(min(uploaded_at))", "string(max(uploaded_at))").first()
+    return F.col("uploaded_at").between(*(F.lit(time).cast("timestamp_ntz") for time in bounds))
+
+
+def with_header(files: DataFrame, extra_columns: bool = False) -> DataFrame:
+    """Add each file's `header` fields and its `problem`, which is null if it can be read.
+
+    The header needs each of the six names once, and no others unless `extra_columns` allows them.
+    """
+    names = F.filter("header", lambda name: name.isin(*UPLOAD_COLUMNS) | F.lit(not extra_columns))
+    problem = F.coalesce(
+        "piece.problem",
         F.when(~F.is_valid_utf8("file_text"), "not_utf8")
         .when(F.isnull("header"), "empty_file")
-        .when(F.sort_array("header") != F.lit(sorted(UPLOAD_COLUMNS)), "wrong_columns")
+        .when(F.sort_array(names) != F.lit(sorted(UPLOAD_COLUMNS)), "wrong_columns"),
     )
-    return files.withColumn("header", csv_text.header("file_text")).withColumn("problem", problem)
+    header = csv_text.header("coalesce(piece.header, file_text)")
+    return files.withColumn("header", header).withColumn("problem", problem)
 
 
 def inspect_files(files: DataFrame) -> DataFrame:
@@ -50,25 +88,31 @@ def split_records(files: DataFrame) -> DataFrame:
 
     The six fields are text, bound by the names in each file's own header. A record with too few or
     too many fields has the problem `malformed_record`. A file with a problem gives a single row,
-    numbered 0. Rows with a problem have null fields and keep their `raw_text` instead.
+    numbered 0, and any further pieces of it count down from there. Rows with a problem have null
+    fields and keep their `raw_text` instead.
     """
     readable = F.isnull("problem")
-    texts = F.when(readable, csv_text.rows("file_text")).otherwise(F.array("file_text"))
-    positions = F.expr(f"transform(array{UPLOAD_COLUMNS}, name -> array_position(header, name))")
+    texts = F.when(readable, rows_of_piece()).otherwise(F.array("file_text"))
+    first_row = F.when(readable, F.col("piece.rows_before")).otherwise(-piece_number())
+    layout = {
+        "positions": F.expr(f"transform(array{UPLOAD_COLUMNS}, c -> array_position(header, c))"),
+        "width": F.size("header"),
+        "first_row": F.coalesce(first_row, F.lit(0)),
+    }
     rows = (
-        files.select(*_FILE_COLUMNS, "problem", positions.alias("positions"), "file_text")
-        .select("*", F.posexplode(texts).alias("row_no", "raw_text"))
-        .drop("file_text")
+        files.withColumns(layout)
+        .select(*_FILE_COLUMNS, "problem", *layout, F.posexplode(texts).alias("index", "raw_text"))
+        .withColumn("row_no", F.col("first_row") + F.col("index"))
         .where("row_no > 0 OR problem IS NOT NULL")
         .withColumn("run", F.expr(f"row_no DIV {RECORDS_PER_RUN}"))
         .hint("rebalance", "upload_id", "run")
     )
 
-    malformed = f"if(size(fields) = {len(UPLOAD_COLUMNS)}, NULL, 'malformed_record')"
+    malformed = "if(size(fields) = width, NULL, 'malformed_record')"
     split = rows.withColumn("fields", F.when(readable, csv_text.fields("raw_text")))
     return split.withColumn("problem", F.expr(f"coalesce(problem, {malformed})")).selectExpr(
         *_FILE_COLUMNS,
-        "bigint(row_no) AS row_no",
+        "row_no",
         *(
             f"if(problem IS NULL, nullif(fields[positions[{index}] - 1], ''), NULL) AS {name}"
             for index, name in enumerate(UPLOAD_COLUMNS)

@@ -11,8 +11,8 @@ from tillbook.schema import ARRIVAL_ORDER, TRANSACTION_COLUMNS, UPLOAD_COLUMNS,
 # Columns that say where a row came from. They may accompany the six data columns.
 ORIGIN_COLUMNS = ("upload_id", "row_no", "file_name", "file_date", "uploaded_at")
 
+AMOUNTS = ("amount_excl_tax", "amount_inc_tax")
 _TEXTS = ("id", "category", "description")
-_AMOUNTS = ("amount_excl_tax", "amount_inc_tax")
 
 
 def validate(rows: DataFrame, carry: Sequence[str] = ORIGIN_COLUMNS) -> DataFrame:
@@ -30,14 +30,14 @@ def validate(rows: DataFrame, carry: Sequence[str] = ORIGIN_COLUMNS) -> DataFram
     sent = rows.selectExpr(*carried, *(f"string({name}) AS sent_{name}" for name in UPLOAD_COLUMNS))
     numbers = F.struct(
         to_quantity("sent_quantity").alias("quantity"),
-        *(to_amount(f"sent_{name}").alias(name) for name in _AMOUNTS),
+        *(to_amount(f"sent_{name}").alias(name) for name in AMOUNTS),
     )
     # A filter can't be pushed below a generator, so filtering on `reason` converts nothing twice.
     typed = sent.withColumn("numbers", numbers).select(*sent.columns, F.inline(F.array("numbers")))
 
     texts = {name: F.expr(f"if(sent_{name} = '', NULL, sent_{name})") for name in _TEXTS}
     reason = F.when(texts["id"].isNull(), "missing_id").when(F.isnull("quantity"), "bad_quantity")
-    for name in _AMOUNTS:
+    for name in AMOUNTS:
         reason = reason.when(F.isnull(name) & ~is_missing(f"sent_{name}"), f"bad_{name}")
     as_sent = ", ".join(f"sent_{name} AS {name}" for name in UPLOAD_COLUMNS)
     return typed.withColumns(texts | {"reason": reason}).selectExpr(

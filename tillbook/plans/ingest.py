@@ -1,7 +1,8 @@
 """The batch ingest: from landed CSV uploads to the archive and the transaction table.
 
-Every output takes only what it doesn't hold yet, so a job can be repeated, or restarted after a
-stop at any point, with the same arguments. Loading files together gives the same table as loading
+An upload is marked as finished once its rows are in the table, and is then never read again. Until
+then every output takes only what it doesn't hold yet, so a job can be repeated, or restarted after
+a stop at any point, with the same arguments. Loading files together gives the same table as loading
 them one by one in the order of their arrival.
 """
 
@@ -18,13 +19,17 @@ from tillbook.operators.dedup import drop_repeated_ids, new_transactions
 from tillbook.operators.joins import lookup
 from tillbook.operators.records import csv_files, inspect_files, is_csv, validate_files
 from tillbook.operators.validation import as_transactions
-from tillbook.scratch import checkpoint
+from tillbook.schema import TRANSACTION_SCHEMA
+from tillbook.scratch import checkpoint, checkpoint_with_sum
 from tillbook.sources.archive import Archive
-from tillbook.sources.landing import read_landing
+from tillbook.sources.id_index import StoredIds
+from tillbook.sources.landing import LandingArea, open_landing
 from tillbook.sources.transactions import TransactionTable, as_table
 
 log = logging.getLogger(__name__)
 
+_ADDED_SCHEMA = f"uploaded_at timestamp_ntz, upload_id bigint, {TRANSACTION_SCHEMA}"
+
 
 def ingest(
     spark: SparkSession,
@@ -39,16 +44,17 @@ def ingest(
     Raises `FileNotFoundError` if no CSV file has landed. With `strict`, there must be exactly one
     (`FileExistsError`) and it must be usable (`ValueError`); nothing is written otherwise.
     """
-    files = csv_files(read_landing(spark, landing))
-    if not files.select("file_name").take(1):
+    area = open_landing(spark, landing)
+    listed = area.listing().where(is_csv())
+    if not (names := listed.select("file_name").take(2)):
         raise FileNotFoundError(f"no CSV file has landed in {landing}")
     if strict:
-        first, *others = inspect_files(files).select("file_name", "problem").take(2)
-        if others:
+        if len(names) > 1:
             raise FileExistsError(f"more than one CSV file has landed in {landing}")
-        if first.problem:
-            raise ValueError(f"{first.file_name} can't be loaded: {first.problem}")
-    return ingest_files(files, Archive(spark, archive), as_table(spark, table))
+        for (problem,) in inspect_files(csv_files(area.read(listed))).select("problem").take(1):
+            if problem:
+                raise ValueError(f"{names[0].file_name} can't be loaded: {problem}")
+    return ingest_listed(area, listed, Archive(spark, archive), as_table(spark, table))
 
 
 def ingest_each_folder(
@@ -59,7 +65,8 @@ def ingest_each_folder(
     `outcome` is `no_file`, `several_files`, the problem of the folder's only file, or `loaded`.
     A failed run adds no rows and doesn't stop the others.
     """
-    landed, kept = read_landing(spark, landing), Archive(spark, archive)
+    area, kept = open_landing(spark, landing), Archive(spark, archive)
+    landed = area.listing()
     folders = checkpoint(
         landed.groupBy("folder").agg(
             F.count_if(is_csv()).alias("csv_files"),
@@ -67,8 +74,8 @@ def ingest_each_folder(
         )
     )
     crowded = folders.where(F.col("csv_files") > 1).select("folder")
-    files = lookup(csv_files(landed), crowded, ["folder"], "left_anti")
-    added = ingest_files(files, kept, as_table(spark, table)).groupBy("upload_id").count()
+    alone = lookup(landed.where(is_csv()), crowded, ["folder"], "left_anti")
+    added = ingest_listed(area, alone, kept, as_table(spark, table)).groupBy("upload_id").count()
 
     unusable = kept.quarantine.read().where(F.col("row_no") == 0).select("upload_id", "reason")
     ended = folders.join(unusable, "upload_id", "left").join(added, "upload_id", "left")
@@ -96,6 +103,19 @@ def rebuild(
     return ingest_files(csv_files(files), kept, as_table(spark, table), archived=True)
 
 
+def ingest_listed(
+    area: LandingArea, listed: DataFrame, archive: Archive, table: TransactionTable
+) -> DataFrame:
+    """Read and ingest those of the listed uploads that aren't finished. Return the added rows."""
+    finished = archive.finished(table)
+    pending, count = checkpoint_with_sum(finished.lacking(listed), F.lit(1))
+    if not count:
+        return table.spark.createDataFrame([], _ADDED_SCHEMA)
+    added = ingest_files(csv_files(area.read(pending)), archive, table)
+    finished.append(pending)
+    return added
+
+
 def ingest_files(
     files: DataFrame, archive: Archive, table: TransactionTable, archived: bool = False
 ) -> DataFrame:
@@ -104,14 +124,16 @@ def ingest_files(
     The files are parsed once for all outputs. The table is written last, so whatever it holds can
     be traced to the archive.
     """
+    stored = StoredIds(table)
     with _in_background(files.sparkSession) as submit:
         if not archived:
             submit(archive.raw.add, files)
         validated = checkpoint(validate_files(files))
         submit(archive.snapshots.add, validated)
         submit(archive.quarantine.add, validated)
-        added = checkpoint(new_transactions(as_transactions(validated), table.read()))
-    table.append(added)
+        uploaded = table.withdrawn.left_out_of(as_transactions(validated))
+        added = checkpoint(new_transactions(uploaded, stored.relevant_to(uploaded)))
+    stored.store(added)
     return added
 
 

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from tillbook.functions.numbers import float_to_amount
 from tillbook.operators.batches import refused_batches, rows_to_store, with_typed_dates
 from tillbook.operators.joins import unseen
-from tillbook.schema import TRANSACTION_COLUMNS
+from tillbook.schema import TRANSACTION_COLUMNS, TRANSACTION_TYPES
 from tillbook.scratch import checkpoint
 from tillbook.sources.datasets import SCHEMAS
+from tillbook.sources.id_index import StoredIds
 from tillbook.sources.tables import Table
 from tillbook.sources.transactions import TransactionTable, as_table
 
@@ -32,11 +33,12 @@ class LegacyQuarantine(Table):
 
 def load(rows: DataFrame, table: TransactionTable | str) -> None:
     """Load one batch. Raises `ValueError`, having written nothing, if a new row lacks a date."""
-    table = as_table(rows.sparkSession, table)
-    new = checkpoint(unseen(with_typed_dates(rows.select(*TRANSACTION_COLUMNS)), table.read()))
+    stored = StoredIds(as_table(rows.sparkSession, table))
+    incoming = with_typed_dates(rows.select(*TRANSACTION_COLUMNS))
+    new = checkpoint(unseen(incoming, stored.relevant_to(incoming)))
     if undated := new.where(F.isnull("transaction_date")).count():
         raise ValueError(f"{undated} new transactions have no readable date")
-    table.append(new)
+    stored.store(new)
 
 
 def load_batches(batches: DataFrame, table: TransactionTable | str) -> DataFrame:
@@ -45,11 +47,11 @@ def load_batches(batches: DataFrame, table: TransactionTable | str) -> DataFrame
     A batch in which a new row lacks a date adds nothing and doesn't stop the later ones. Returns
     the ids of those refused batches.
     """
-    table = as_table(batches.sparkSession, table)
+    stored = StoredIds(as_table(batches.sparkSession, table))
     incoming = with_typed_dates(batches.select("batch_id", *TRANSACTION_COLUMNS))
-    new = checkpoint(unseen(incoming, table.read()))
+    new = checkpoint(unseen(incoming, stored.relevant_to(incoming)))
     refused = refused_batches(new)
-    table.append(checkpoint(rows_to_store(new, refused)))
+    stored.store(checkpoint(rows_to_store(new, refused)))
     if count := refused.count():
         log.warning("%d batches were refused because a new row has no readable date", count)
     return refused
@@ -60,9 +62,9 @@ def import_legacy(legacy: DataFrame, table: TransactionTable | str, quarantine:
 
     New rows without a readable date go to the `quarantine` location instead.
     """
-    table = as_table(legacy.sparkSession, table)
+    stored = StoredIds(as_table(legacy.sparkSession, table))
     exported = legacy.select(*TRANSACTION_COLUMNS, F.col("transaction_date").alias("date_text"))
-    new = checkpoint(with_typed_dates(unseen(exported, table.read())))
+    new = checkpoint(with_typed_dates(unseen(exported, stored.relevant_to(exported))))
 
     undated = F.isnull("transaction_date")
     set_aside = new.where(undated).withColumn("transaction_date", F.col("date_text"))
@@ -70,15 +72,29 @@ def import_legacy(legacy: DataFrame, table: TransactionTable | str, quarantine:
 
     texts = {name: F.nullif(name, F.lit(LEGACY_ABSENT_TEXT)) for name in ("category", "name")}
     amounts = {name: float_to_amount(name) for name in ("amount_excl_tax", "amount_inc_tax")}
-    table.append(new.where(~undated).withColumns(texts | amounts))
+    stored.store(new.where(~undated).withColumns(texts | amounts))
 
 
 def compact(transactions: DataFrame, location: str) -> TransactionTable:
     """Rewrite transactions as a new table with few files per month, and return that table.
 
-    The source is left as it is. If the new table is complete already, nothing is written.
+    The source is left as it is. A copy that has these very rows already isn't written again, and an
+    older copy is replaced. Raises `ValueError` if the location holds rows that came from elsewhere.
+    To compact a table in place, use `TransactionTable.compact`.
     """
-    table = TransactionTable(transactions.sparkSession, location)
-    if not table.commits():
-        table.append(transactions)
+    table, checksum = TransactionTable(transactions.sparkSession, location), _checksum(transactions)
+    if table.commits() or table.history:
+        if (found := _checksum(table.read())) == checksum:
+            return table
+        if found != table.lineage():
+            raise ValueError(f"{location} holds transactions that a new copy would replace")
+    table.replace_all(transactions, lineage=checksum)
     return table
+
+
+def _checksum(transactions: DataFrame) -> str:
+    """The same for the same rows in any order, repeats counting."""
+    typed = (F.col(name).cast(kind).alias(name) for name, kind in TRANSACTION_TYPES.items())
+    row_hash = F.xxhash64(F.to_json(F.struct(*typed)))
+    (total,) = transactions.agg(F.sum(row_hash.cast("decimal(38)"))).first()
+    return f"{int(total or 0) % 2**64:016x}"

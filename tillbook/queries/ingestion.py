@@ -5,6 +5,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.operators.records import whole_files
 from tillbook.plans.ingest import extract, ingest, ingest_each_folder, rebuild, transform
 from tillbook.queries.defaults import DAY, PRODUCT
 from tillbook.queries.workspace import Workspace
@@ -46,7 +47,7 @@ def archive_raw_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = Archive(spark, new_folder(spark, "archive"))
     extract(read_csv_uploads(spark, data_dir), archive)
     columns = ("file_name", "file_year", "file_month", "file_day", "upload_id", "file_text")
-    return archive.raw.read().select(*columns)
+    return whole_files(archive.raw.read()).select(*columns)
 
 
 def restore_archived_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +56,7 @@ def restore_archived_files(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = Archive(spark, work.archive)
     extract(read_csv_uploads(spark, data_dir), archive)
     archive.raw.restore(work.path("restored"))
-    return read_landing(spark, work.path("restored")).select(
+    return whole_files(read_landing(spark, work.path("restored"))).select(
         F.substring_index("folder", "/", -3).alias("folder"),
         "file_name",
         F.octet_length("file_text").cast("bigint").alias("size_bytes"),
@@ -79,6 +80,14 @@ def rebuild_from_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def rebuild_from_all_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the landed files, then load them all from the archive; return the added rows."""
+    work = Workspace(spark, data_dir)
+    extract(read_csv_uploads(spark, data_dir), Archive(spark, work.archive))
+    rebuild(spark, work.archive, work.table, all_uploads=True)
+    return work.added.read()
+
+
 def refresh_daily_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the balances, load the landed files, refresh, and return the rows that changed."""
     work = Workspace(spark, data_dir)

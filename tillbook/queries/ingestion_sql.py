@@ -78,6 +78,8 @@ WITH {_ARCHIVED}, {parsed("archived")}, {validated("records")}, {FIRST_ARRIVALS}
 SELECT {TRANSACTION} FROM first_arrivals
 """
 
+REBUILD_FROM_ALL_UPLOADS = f"WITH {INGESTED} SELECT {TRANSACTION} FROM added"
+
 REFRESH_DAILY_BALANCES = f"""
 WITH {INGESTED}, saved AS ({running_balances("stored_transactions")}), changed AS (
     ({running_balances("loaded")}) EXCEPT SELECT * FROM saved

@@ -7,7 +7,7 @@ delivery and restarts from its saved progress for the next.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import lookup
+from tillbook.operators.dedup import with_upload_arrival
 from tillbook.queries.workspace import Workspace
 from tillbook.sources.datasets import read_dataset, read_stored
 from tillbook.sources.landing import read_landing
@@ -41,9 +41,7 @@ def stream_daily_totals(spark: SparkSession, data_dir: str, parts: int = 2) -> D
         stream = stream_folder(spark, inbox, rows.schema)
         return start_daily_totals(stream, work.table, totals, work.path("progress"))
 
-    arrivals = rows.groupBy("upload_id").agg(F.min("uploaded_at").alias("arrival"))
-    whole_uploads = deliveries(lookup(rows, arrivals, ["upload_id"]), F.col("arrival"), parts)
-    replay(whole_uploads, inbox, run)
+    replay(deliveries(with_upload_arrival(rows), F.col("uploaded_at"), parts), inbox, run)
     return totals.read()
 
 

@@ -25,7 +25,7 @@ def quarantine_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the invalid rows to a quarantine table, and read it back."""
     quarantine = Quarantine(spark, new_folder(spark, "quarantine"))
     quarantine.add(validate(_upload_rows(spark, data_dir)))
-    return quarantine.read().drop("raw_text")
+    return quarantine.read().drop("raw_text", "uploaded_at", "arrived_on")
 
 
 def rejection_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,6 +50,11 @@ def upload_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return uploads.load_audit(_upload_rows(spark, data_dir), read_stored(spark, data_dir))
 
 
+def never_loaded_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The uploaded ids that no upload gets into the table."""
+    return uploads.never_loaded_ids(_upload_rows(spark, data_dir), read_stored(spark, data_dir))
+
+
 def late_upload_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days it takes for a date's rows to arrive."""
     return uploads.arrival_delays(_upload_rows(spark, data_dir))

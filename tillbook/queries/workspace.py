@@ -19,7 +19,7 @@ class Workspace:
         self.archive = self.path("archive")
         history = dataset_path(data_dir, "stored_transactions")
         self.table = TransactionTable(spark, self.path("transactions"), history)
-        self.added = TransactionTable(spark, self.path("transactions"))
+        self.added = self.table.without_history()
 
     def path(self, name: str) -> str:
         """A location within the workspace."""

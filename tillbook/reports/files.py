@@ -3,10 +3,17 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions import csv_text
+from tillbook.functions.money import total
 from tillbook.functions.names import sender
 from tillbook.operators.joins import lookup
-from tillbook.operators.records import validate_files, with_header
+from tillbook.operators.records import (
+    is_first_piece,
+    piece_number,
+    rows_of_piece,
+    validate_files,
+    with_file_date,
+    with_header,
+)
 from tillbook.schema import ARRIVAL_ORDER, UPLOAD_COLUMNS
 from tillbook.scratch import checkpoint
 
@@ -14,18 +21,14 @@ from tillbook.scratch import checkpoint
 def manifest(files: DataFrame) -> DataFrame:
     """Each file's date, size and number of records, and whether it is alone in its folder."""
     sole_files = (
-        files.groupBy("folder")
+        files.where(is_first_piece())
+        .groupBy("folder")
         .agg(F.min("upload_id").alias("upload_id"), (F.count("*") == 1).alias("alone_in_folder"))
         .drop("folder")
     )
-    records = F.greatest(F.size(csv_text.rows("file_text")) - 1, F.lit(0))
-    described = files.select(
-        "upload_id",
-        "folder",
-        "file_name",
-        "file_date",
-        F.octet_length("file_text").cast("bigint").alias("size_bytes"),
-        records.cast("bigint").alias("record_count"),
+    described = files.groupBy("upload_id", "folder", "file_name", "file_date").agg(
+        F.sum(F.octet_length("file_text")).alias("size_bytes"),
+        F.greatest(F.sum(F.size(rows_of_piece())) - 1, F.lit(0)).alias("record_count"),
     )
     return described.join(sole_files, "upload_id", "left").fillna({"alone_in_folder": False})
 
@@ -38,7 +41,7 @@ def column_check(files: DataFrame) -> DataFrame:
         return ~F.array_contains(required, field) | (F.array_position(found, field) <= index)
 
     return (
-        with_header(files)
+        with_header(files.where(is_first_piece()))
         .withColumn("found", F.coalesce("header", F.array()))
         .select(
             "upload_id",
@@ -56,7 +59,7 @@ def rejection_reasons(files: DataFrame) -> DataFrame:
     """
     return (
         validate_files(files)
-        .where(F.isnotnull("reason"))
+        .where("reason IS NOT NULL AND row_no >= 0")
         .groupBy("upload_id", "file_name", "reason")
         .agg(F.count("*").alias("rejections"), F.min("row_no").alias("first_record"))
     )
@@ -66,12 +69,15 @@ def resent_files(files: DataFrame) -> DataFrame:
     """Files whose text was uploaded before, each with the first upload of that text.
 
     A copy under another date would move the transactions to that date if it were loaded first.
-    Texts are compared by SHA-256, so they are read once and never shuffled.
+    Texts are compared by the SHA-256 of their pieces, so they are read once and never shuffled.
     """
+    pieces = F.sort_array(F.collect_list(F.struct("number", "digest")))["digest"]
+    described = [*ARRIVAL_ORDER, "file_name", "file_date"]
     digests = checkpoint(
-        files.where(F.col("file_text") != "").select(
-            *ARRIVAL_ORDER, "file_name", "file_date", F.sha2("file_text", 256).alias("digest")
-        )
+        files.where(F.col("file_text") != "")
+        .withColumns({"number": piece_number(), "digest": F.sha2("file_text", 256)})
+        .groupBy(*described)
+        .agg(F.sha2(F.array_join(pieces, ""), 256).alias("digest"))
     )
     first = F.min(F.struct(*ARRIVAL_ORDER, "file_name", "file_date"))
     originals = (
@@ -97,6 +103,25 @@ def resent_files(files: DataFrame) -> DataFrame:
     )
 
 
+def receipts(uploads: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Per file name, the rows its uploads added, those from all but the first, and their total.
+
+    `uploads` has a row for each, and `loaded` holds the added transactions with their `upload_id`.
+    """
+    amount, rows = F.col("amount_inc_tax"), F.coalesce("rows", F.lit(0))
+    added = loaded.groupBy("upload_id").agg(F.count("*").alias("rows"), total(amount).alias("sum"))
+    return (
+        with_file_date(uploads)
+        .join(added, "upload_id", "left")
+        .groupBy("file_name", "file_date")
+        .agg(
+            F.sum(rows).alias("rows_added"),
+            (F.sum(rows) - F.min_by(rows, F.struct(*ARRIVAL_ORDER))).alias("rows_added_later"),
+            total(F.col("sum")).alias("total_inc_tax"),
+        )
+    )
+
+
 def missing_days(files: DataFrame) -> DataFrame:
     """The runs of days without a file from a sender, up to the latest date of any file."""
     covered = (

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_start
 from tillbook.functions.money import is_sale, total
+from tillbook.operators.joins import join
 
 
 def count_transactions(transactions: DataFrame, on: datetime.date | None = None) -> DataFrame:
@@ -66,3 +67,14 @@ def top_products_by_month(transactions: DataFrame, places: int = 10) -> DataFram
         .join(months, "month_start")
         .select("month_start", "sales_rank", "name", "sell_total", share.alias("month_share"))
     )
+
+
+def totals_beside_balances(transactions: DataFrame, balances: DataFrame) -> DataFrame:
+    """Per date, the table's count and total, and the count and sum of the saved balances."""
+    stored = transactions.groupBy("transaction_date").agg(
+        F.count("*").alias("row_count"), total(F.col("amount_inc_tax")).alias("total_inc_tax")
+    )
+    saved = balances.groupBy("transaction_date").agg(
+        F.count("*").alias("product_count"), F.sum("balance").alias("balance")
+    )
+    return join(stored, saved, ["transaction_date"], "left").fillna({"product_count": 0})

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.dates import file_date
 from tillbook.operators.components import connected_components
 from tillbook.operators.dedup import earliest, mark_contested_ids
-from tillbook.operators.joins import lookup
+from tillbook.operators.joins import lookup, unseen
 from tillbook.operators.validation import validate
 from tillbook.schema import ARRIVAL_ORDER
 from tillbook.scratch import checkpoint
@@ -86,6 +86,43 @@ def load_audit(rows: DataFrame, transactions: DataFrame) -> DataFrame:
     )
 
 
+def never_loaded_ids(rows: DataFrame, transactions: DataFrame) -> DataFrame:
+    """The ids that were uploaded but reach the table by no upload, to be requested again.
+
+    Each has its numbers of rows and uploads, and from its last row the upload, the file name and
+    what kept it out: `undated`, `invalid`, or `repeated` within the upload.
+    """
+    fate = F.when(file_date().isNull(), "undated").when(F.isnotnull("reason"), "invalid")
+    sent = F.struct(*ARRIVAL_ORDER, "row_no", "file_name", fate.alias("fate")).alias("sent")
+    lost = checkpoint(
+        validate(rows)
+        .where(F.isnotnull("id"))
+        .select("id", "upload_id", sent)
+        .groupBy("id", "upload_id")
+        .agg(
+            F.count("*").alias("rows"),
+            (F.count_if(F.isnull("sent.fate")) == 1).alias("loads"),
+            F.max("sent").alias("last"),
+        )
+        .groupBy("id")
+        .agg(
+            F.sum("rows").alias("row_count"),
+            F.count("*").alias("upload_count"),
+            F.bool_or("loads").alias("loads"),
+            F.max("last").alias("last"),
+        )
+        .where("NOT loads")
+    )
+    return unseen(lost, transactions).select(
+        "id",
+        "row_count",
+        "upload_count",
+        F.col("last.upload_id").alias("last_upload_id"),
+        F.col("last.file_name").alias("last_file_name"),
+        F.coalesce("last.fate", F.lit("repeated")).alias("last_reason"),
+    )
+
+
 def overlapping_groups(rows: DataFrame) -> DataFrame:
     """Group the uploads that are linked, however indirectly, by shared transaction ids.
 

@@ -30,6 +30,10 @@ ARRIVAL_ORDER = ("uploaded_at", "upload_id")
 LANDING_SCHEMA = (
     "upload_id bigint, folder string, file_name string, uploaded_at timestamp_ntz, file_text string"
 )
+# A large file takes several rows, each of which says what it needs to know about the rest of it.
+# `piece` is null for a file that is whole.
+PIECE = "struct<number: int, rows_before: bigint, header: string, problem: string>"
+FILE_SCHEMA = f"{LANDING_SCHEMA}, piece {PIECE}"
 SENT_SCHEMA = ", ".join(f"{column} string" for column in UPLOAD_COLUMNS)
 CLEAN_SCHEMA = (
     "id string, category string, description string, quantity bigint, "

@@ -3,20 +3,38 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.operators.dedup import earliest, latest
+from tillbook.operators.dedup import earliest, replaced_uploads
 from tillbook.operators.joins import lookup
-from tillbook.operators.records import with_file_date
+from tillbook.operators.records import (
+    arrived_alongside,
+    is_first_piece,
+    piece_number,
+    with_file_date,
+)
 from tillbook.operators.validation import rejected_rows, valid_rows, validate
-from tillbook.schema import ARRIVAL_ORDER, CLEAN_SCHEMA, LANDING_SCHEMA, SENT_SCHEMA
+from tillbook.schema import ARRIVAL_ORDER, CLEAN_SCHEMA, FILE_SCHEMA, SENT_SCHEMA
 from tillbook.scratch import checkpoint
-from tillbook.sources.landing import write_files
+from tillbook.sources import filesystem
+from tillbook.sources.folder import write_files
 from tillbook.sources.tables import Table
+from tillbook.sources.transactions import TransactionTable
 
 
-class RawFiles(Table):
+class _OfUploads(Table):
+    """A table whose keys belong to one upload, and so to one division and time of arrival."""
+
+    def _near(self, saved: DataFrame, rows: DataFrame) -> DataFrame:
+        # As text, because a mistyped year such as 0022 can't be passed back as a date.
+        columns = [F.col(name).cast("string") for name in self.partition_by]
+        for column, values in zip(columns, rows.agg(*map(F.collect_set, columns)).first()):
+            saved = saved.where(column.isin(values))
+        return saved.where(arrived_alongside(rows))
+
+
+class RawFiles(_OfUploads):
     """Uploaded files, byte for byte, under the year, month and day in their name."""
 
-    schema = f"{LANDING_SCHEMA}, file_year int, file_month int, file_day int"
+    schema = f"{FILE_SCHEMA}, file_year int, file_month int, file_day int"
     partition_by = ("file_year", "file_month", "file_day")
 
     def add(self, files: DataFrame) -> None:
@@ -32,40 +50,51 @@ class RawFiles(Table):
 
     def read(self) -> DataFrame:
         """One file per name: a later upload replaces an earlier one of the same name."""
-        return latest(self.read_all_uploads(), ["file_name", *self.partition_by])
+        uploads = self.read_all_uploads()
+        return lookup(uploads, replaced_uploads(uploads), ["upload_id"], "left_anti")
 
     def read_all_uploads(self) -> DataFrame:
         """Every archived upload, including those that were replaced."""
         return super().read()
 
     def restore(self, folder: str) -> None:
-        """Write the archive out as plain files, `<folder>/YYYY/MM/DD/<name>`, for other tools."""
+        """Write the archive out as `<folder>/YYYY/MM/DD/<name>`, into a new or empty folder."""
+        if filesystem.glob(self.spark, f"{folder}/*"):
+            raise FileExistsError(f"{folder} is not empty")
         day = F.format_string("%04d/%02d/%02d", *self.partition_by)
         write_files(self.read().withColumn("subfolder", day), folder)
 
 
-class Quarantine(Table):
-    """Rejected records as they were sent, with the reason. Row 0 stands for a whole file."""
+class Quarantine(_OfUploads):
+    """Rejected records as they were sent, with the reason, divided by their day of arrival.
+
+    Row 0 stands for a whole file. The text of a large one goes on in rows -1, -2 and so on.
+    """
 
     schema = (
-        "upload_id bigint, row_no bigint, file_name string, "
-        f"{SENT_SCHEMA}, reason string, raw_text string"
+        f"upload_id bigint, row_no bigint, file_name string, {SENT_SCHEMA}, "
+        "reason string, raw_text string, uploaded_at timestamp_ntz, arrived_on date"
     )
+    partition_by = ("arrived_on",)
 
     def add(self, validated: DataFrame) -> None:
         """Keep those rejected rows among the validated ones that aren't here yet."""
-        self.append_unseen(rejected_rows(validated), ["upload_id", "row_no"])
+        self._keep(rejected_rows(validated))
 
     def add_files(self, files: DataFrame, reason: str) -> None:
         """Keep whole files, unless they are here already."""
-        whole = {"row_no": F.lit(0), "reason": F.lit(reason), "raw_text": F.col("file_text")}
-        self.append_unseen(files.withColumns(whole), ["upload_id", "row_no"])
+        whole = {"row_no": -piece_number(), "reason": F.lit(reason), "raw_text": F.col("file_text")}
+        self._keep(files.withColumns(whole))
 
+    def _keep(self, rows: DataFrame) -> None:
+        dated = rows.withColumn("arrived_on", F.to_date("uploaded_at"))
+        self.append_unseen(dated, ["upload_id", "row_no"])
 
-class UploadSnapshots(Table):
-    """Each upload's valid records, repeated ids included, divided by day and never rewritten."""
 
-    schema = f"snapshot_date date, upload_id bigint, {CLEAN_SCHEMA}"
+class UploadSnapshots(_OfUploads):
+    """Each upload's valid records, repeated ids included, divided by day and never changed."""
+
+    schema = f"snapshot_date date, upload_id bigint, {CLEAN_SCHEMA}, uploaded_at timestamp_ntz"
     partition_by = ("snapshot_date",)
 
     def add(self, validated: DataFrame) -> None:
@@ -73,6 +102,24 @@ class UploadSnapshots(Table):
         rows = valid_rows(validated).withColumnRenamed("file_date", "snapshot_date")
         self.append_unseen(rows, ["upload_id"])
 
+    def read_transactions(self) -> DataFrame:
+        """The saved records under the column names of the transaction table."""
+        names = {"description": "name", "snapshot_date": "transaction_date"}
+        return self.read().withColumnsRenamed(names)
+
+
+class FinishedUploads(Table):
+    """The uploads that have gone all the way into one table, and need never be read again."""
+
+    schema = "upload_id bigint, uploaded_at timestamp_ntz"
+    sort_by = ("uploaded_at",)
+
+    def lacking(self, listed: DataFrame) -> DataFrame:
+        """Those of the listed uploads that aren't finished."""
+        if not self.commits():
+            return listed
+        return listed.join(self.read().where(arrived_alongside(listed)), "upload_id", "left_anti")
+
 
 class DailySnapshots(Table):
     """The valid records of each day's first upload. A day is written once and never replaced.
@@ -81,8 +128,8 @@ class DailySnapshots(Table):
     first one had no valid record, and is hidden from readers.
     """
 
-    schema = UploadSnapshots.schema
-    partition_by = UploadSnapshots.partition_by
+    schema = f"snapshot_date date, upload_id bigint, {CLEAN_SCHEMA}"
+    partition_by = ("snapshot_date",)
 
     def add(self, rows: DataFrame) -> None:
         """From untyped upload rows, save the days that have no snapshot yet."""
@@ -104,9 +151,21 @@ class DailySnapshots(Table):
 
 
 class Archive:
-    """The three tables that the ingest keeps under one location."""
+    """The tables that the ingest keeps under one location."""
 
     def __init__(self, spark: SparkSession, location: str):
+        self.location = str(location)
         self.raw = RawFiles(spark, f"{location}/raw")
         self.snapshots = UploadSnapshots(spark, f"{location}/snapshots")
         self.quarantine = Quarantine(spark, f"{location}/quarantine")
+
+    def finished(self, table: TransactionTable) -> FinishedUploads:
+        """The uploads that are both here and in that table. A new table starts with none."""
+        return FinishedUploads(table.spark, f"{self.location}/finished/{table.identity()}")
+
+    def uploads(self) -> DataFrame:
+        """The name and arrival of every upload. Those without a date are only in the quarantine."""
+        dated = self.raw.read_all_uploads().where(is_first_piece())
+        undated = self.quarantine.read().where("row_no = 0 AND reason = 'no_date'")
+        columns = ["file_name", *ARRIVAL_ORDER]
+        return dated.select(*columns).union(undated.select(*columns))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators.records import csv_files
-from tillbook.schema import LANDING_SCHEMA, MONEY, SENT_SCHEMA, TRANSACTION_SCHEMA
+from tillbook.schema import LANDING_SCHEMA, MONEY, SENT_SCHEMA, TRANSACTION_SCHEMA, require_columns
 from tillbook.sources import filesystem
 from tillbook.sources.landing import read_landing
 
@@ -32,8 +32,16 @@ def dataset_path(data_dir: str, name: str) -> str:
 
 
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The named table, read with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(dataset_path(data_dir, name))
+    """The named table, read with its declared schema.
+
+    That would hide a lacking, extra or differently cased column, so the uploaded rows, which come
+    from outside, have their own columns checked first (`ColumnError`).
+    """
+    path = dataset_path(data_dir, name)
+    rows = spark.read.schema(SCHEMAS[name]).parquet(path)
+    if name == "upload_rows":
+        require_columns(spark.read.parquet(path).columns, rows.columns)
+    return rows
 
 
 def read_stored(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,9 +52,9 @@ def read_stored(spark: SparkSession, data_dir: str) -> DataFrame:
 def landing_location(spark: SparkSession, data_dir: str) -> str:
     """The folder `landing_files` of uploaded files if there is one, else the table of that name."""
     folder = f"{data_dir}/landing_files"
-    return folder if filesystem.glob(spark, folder) else dataset_path(data_dir, "landing_files")
+    return folder if filesystem.exists(spark, folder) else dataset_path(data_dir, "landing_files")
 
 
 def read_csv_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The CSV files of the landing area, one row each."""
+    """The CSV files of the landing area, one row for each file or piece of one."""
     return csv_files(read_landing(spark, landing_location(spark, data_dir)))

@@ -1,10 +1,12 @@
-"""Listing files and making folders through Hadoop, so that any store Spark can use works."""
+"""Small things done to files through Hadoop, so that any store Spark can use works."""
+
+import uuid
 
 from pyspark.sql import SparkSession
 
 
 def _resolve(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = spark._jvm.org.apache.hadoop.fs.Path(str(location))
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
@@ -14,14 +16,50 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in filesystem.globStatus(path) or ()]
 
 
-def make_folder(spark: SparkSession, location: str) -> str:
-    """Make the folder unless it exists, and return its full URI."""
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder of exactly that name."""
+    filesystem, path = _resolve(spark, location)
+    return filesystem.exists(path)
+
+
+def full_path(spark: SparkSession, location: str) -> str:
+    """The location with its store, and independent of the working directory."""
+    filesystem, path = _resolve(spark, location)
+    return filesystem.makeQualified(path).toString()
+
+
+def arrow_uri(spark: SparkSession, location: str) -> str:
+    """The URI by which tasks reach the location through Arrow's file systems."""
+    filesystem, path = _resolve(spark, location)
+    return filesystem.makeQualified(path).toUri().toASCIIString().replace("s3a://", "s3://", 1)
+
+
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files under a folder."""
+    filesystem, path = _resolve(spark, folder)
+    return filesystem.getContentSummary(path).getLength()
+
+
+def read_note(spark: SparkSession, location: str) -> str | None:
+    """The text of a small file, or None if there is none."""
     filesystem, path = _resolve(spark, location)
-    filesystem.mkdirs(path)
-    return filesystem.makeQualified(path).toUri().toASCIIString()
+    if not filesystem.exists(path):
+        return None
+    stream = filesystem.open(path)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
 
 
-def modified_at_millis(spark: SparkSession, location: str) -> int:
-    """When the file was last written, in milliseconds since 1970."""
+def write_note(spark: SparkSession, location: str, text: str) -> None:
+    """Make a small file, which appears only when it is complete."""
     filesystem, path = _resolve(spark, location)
-    return filesystem.getFileStatus(path).getModificationTime()
+    draft = path.suffix(f".{uuid.uuid4().hex}")
+    stream = filesystem.create(draft)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    if not filesystem.rename(draft, path):
+        raise OSError(f"{location} could not be written")

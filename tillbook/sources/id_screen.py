@@ -4,44 +4,49 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators import bloom
-from tillbook.operators.joins import lookup
-from tillbook.sources.tables import Table
-from tillbook.sources.transactions import TransactionTable
+from tillbook.operators.joins import lookup, probably_among
+from tillbook.sources.transactions import Follower, TransactionTable
 
 # The filter is sized for this many times the rows it starts with, so that later loads fit in.
 _HEADROOM = 1.25
 
 
-class IdScreen(Table):
-    """A Bloom filter of a transaction table's ids, at the version of that table that it covers.
+class IdScreen(Follower):
+    """A Bloom filter of a transaction table's ids.
 
-    Every row carries the filter's size in `blocks`; a constant column costs nothing in Parquet.
+    Every row carries the filter's size in `blocks` and the number of `ids` that it had taken in by
+    then; a constant column costs nothing in Parquet.
     """
 
-    schema = ", ".join(f"{column} bigint" for column in ("blocks", "block", *bloom.WORDS))
+    schema = ", ".join(f"{column} bigint" for column in ("blocks", "ids", "block", *bloom.WORDS))
 
     def refresh(self, table: TransactionTable) -> None:
-        """Take in the ids stored since the last refresh; start anew if they outgrow the filter."""
-        covered, current = self.version(), table.version()
-        if self.is_at(current):
+        """Take in the ids stored since the last refresh.
+
+        The filter is built anew if they outgrow it, or if the table isn't the one it followed.
+        """
+        lineage, version = self._state_of(table)
+        if (reached := self.reached(lineage, version)) == version:
             return
-        blocks, stored_rows = self._blocks(), table.added_between(0, current).count()
-        outgrown = bloom.blocks_for(stored_rows) > blocks
-        if outgrown:
-            covered, blocks = 0, bloom.blocks_for(int(stored_rows * _HEADROOM))
-        words = bloom.build(table.added_between(covered, current), ["id"], blocks)
-        self._commit(words.withColumn("blocks", F.lit(blocks)), current, whole=outgrown)
+        blocks, ids = self._extent() if reached else (0, 0)
+        ids += table.added_between(reached, version).count()
+        if bloom.blocks_for(ids) > blocks:
+            reached, blocks = 0, bloom.blocks_for(int(ids * _HEADROOM))
+        words = bloom.build(table.added_between(reached, version), ["id"], blocks)
+        commit = self._next_commit(lineage, version, anew=not reached)
+        self._commit(words.withColumns({"blocks": F.lit(blocks), "ids": F.lit(ids)}), *commit)
 
     def screen(self, rows: DataFrame) -> DataFrame:
         """Add `maybe_stored` to rows with a text `id`.
 
         It is true for every id stored up to the last refresh, and for about one other in 1,000.
         """
-        words = self.read().groupBy("block").agg(*(F.bit_or(w).alias(w) for w in bloom.WORDS))
-        located = bloom.locate(rows, ["id"], self._blocks())
+        located = bloom.locate(rows, ["id"], self._extent()[0])
+        needed = probably_among(self.read(), located, ["block"])
+        words = needed.groupBy("block").agg(*(F.bit_or(w).alias(w) for w in bloom.WORDS))
         probed = lookup(located, words, ["block"], "left")
         return probed.select(*rows.columns, bloom.might_contain().alias("maybe_stored"))
 
-    def _blocks(self) -> int:
-        row = self.read().select("blocks").first()
-        return row.blocks if row else 1
+    def _extent(self) -> tuple[int, int]:
+        blocks, ids = self.read().agg(F.max("blocks"), F.max("ids")).first()
+        return blocks or 1, ids or 0

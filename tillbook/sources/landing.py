@@ -1,24 +1,45 @@
-"""The landing area, read as one row per file: `LANDING_SCHEMA`.
+"""The landing area, which can be listed without reading it, and read as rows of `FILE_SCHEMA`.
 
 It is a folder tree of the uploaded CSV files themselves. A location ending in `.parquet` is instead
-a table that holds each file in a row, which spares the store from listing millions of small files.
+a table that holds the files in its rows, which spares the store from listing millions of them.
 """
 
-from collections.abc import Iterator
-from urllib.parse import unquote
-
-import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.schema import LANDING_SCHEMA
+from tillbook.operators.joins import lookup
+from tillbook.operators.records import arrived_alongside, is_first_piece
+from tillbook.schema import FILE_SCHEMA
 from tillbook.sources import filesystem
+from tillbook.sources.folder import LandingFolder
+
+
+class LandingTable:
+    """Uploads that are packed into Parquet files anywhere under one location."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self.spark = spark
+        self.location = str(location)
+
+    def listing(self) -> DataFrame:
+        """Every upload's id, folder, name and time."""
+        return self.read().where(is_first_piece()).drop("file_text", "piece")
+
+    def total_bytes(self, listed: DataFrame) -> int:
+        """The size of the listed uploads."""
+        return self.read(listed).agg(F.sum(F.octet_length("file_text"))).first()[0] or 0
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+    def read(self, listed: DataFrame | None = None) -> DataFrame:
+        """The listed uploads, or all. Parts of the table from other times are skipped unread."""
+        reader = self.spark.read.schema(FILE_SCHEMA).option("recursiveFileLookup", "true")
+        files = reader.parquet(self.location)
+        if listed is None:
+            return files
+        recent = files.where(arrived_alongside(listed))
+        return lookup(recent, listed.select("upload_id"), ["upload_id"], "left_semi")
 
-# By default a file stream ignores files that are a week older than the newest it has seen.
-STREAM_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "365000d"}
+
+LandingArea = LandingFolder | LandingTable
 
 
 def is_packed(location: str) -> bool:
@@ -26,30 +47,16 @@ def is_packed(location: str) -> bool:
     return str(location).rstrip("/").endswith(".parquet")
 
 
-def read_landing(spark: SparkSession, location: str) -> DataFrame:
-    """All files that have landed. In a folder, names starting with `.` or `_` are hidden."""
-    if not filesystem.glob(spark, str(location)):
+def open_landing(spark: SparkSession, location: str) -> LandingArea:
+    """The landing area at that location. Raises `FileNotFoundError` if there is none."""
+    if not filesystem.exists(spark, location):
         raise FileNotFoundError(f"there is no landing area at {location}")
-    if is_packed(location):
-        return spark.read.schema(LANDING_SCHEMA).parquet(str(location))
-    files = spark.read.load(str(location), "binaryFile", recursiveFileLookup=True)
-    return _as_uploads(files.unionByName(_zero_length_files(files)))
-
+    return (LandingTable if is_packed(location) else LandingFolder)(spark, location)
 
-def stream_landing(
-    spark: SparkSession, location: str, bytes_per_batch: int | None = None
-) -> DataFrame:
-    """The files as they land, oldest first, optionally in batches of about `bytes_per_batch`.
 
-    A file stream reads each path once and skips files of zero length, so senders must move a file
-    into place when it is complete and give it a path of its own.
-    """
-    reader = spark.readStream.options(**STREAM_OPTIONS)
-    if bytes_per_batch:
-        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
-    if is_packed(location):
-        return reader.schema(LANDING_SCHEMA).parquet(str(location))
-    return _as_uploads(reader.load(str(location), "binaryFile", _BINARY_FILE_SCHEMA))
+def read_landing(spark: SparkSession, location: str) -> DataFrame:
+    """All files that have landed."""
+    return open_landing(spark, location).read()
 
 
 def pack(spark: SparkSession, folder: str, location: str) -> None:
@@ -57,56 +64,3 @@ def pack(spark: SparkSession, folder: str, location: str) -> None:
     if not is_packed(location):
         raise ValueError(f"{location} must end in .parquet")
     read_landing(spark, folder).hint("rebalance").write.parquet(str(location))
-
-
-def write_files(files: DataFrame, folder: str) -> None:
-    """Let the tasks write each `file_text` as the file `<folder>/<subfolder>/<file_name>`.
-
-    The folder must be new or empty. A task that runs again writes the same bytes again.
-    """
-    spark = files.sparkSession
-    if filesystem.glob(spark, f"{folder}/*"):
-        raise FileExistsError(f"{folder} is not empty")
-    uri = filesystem.make_folder(spark, str(folder)).replace("s3a://", "s3://", 1)
-
-    def write(rows: Iterator[Row]) -> None:
-        store, root = FileSystem.from_uri(uri)
-        for subfolder, file_name, content in rows:
-            store.create_dir(f"{root}/{subfolder}")
-            with store.open_output_stream(f"{root}/{subfolder}/{file_name}") as file:
-                file.write(content)
-
-    # A name comes from the sender, so it must not be able to lead out of the folder.
-    safe_name = F.replace("file_name", F.lit("/"), F.lit("%2F"))
-    files.select("subfolder", safe_name, F.col("file_text").cast("binary")).foreachPartition(write)
-
-
-def _as_uploads(files: DataFrame) -> DataFrame:
-    """An upload is a path written at a certain time, so its id is the same in every run."""
-    since_1970 = F.unix_micros("modificationTime")
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    return files.select(
-        F.xxhash64("path", since_1970, "length").alias("upload_id"),
-        F.regexp_replace("path", r"/[^/]*\z", "").alias("folder"),
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.timestamp_add("MICROSECOND", since_1970, epoch).alias("uploaded_at"),
-        F.col("content").cast("string").alias("file_text"),
-    )
-
-
-def _zero_length_files(files: DataFrame) -> DataFrame:
-    """Spark lists files of zero length but gives no row for them, and they must be reported too.
-
-    Only paths are handled here, out of the listing that Spark has already made.
-    """
-    spark = files.sparkSession
-    listed = [unquote(uri).replace(":///", ":/", 1) for uri in files.inputFiles()]
-    paths = spark.createDataFrame(pa.table({"path": pa.array(listed, pa.string())}))
-    skipped = [row.path for row in paths.subtract(files.select("path")).collect()]
-    times = [filesystem.modified_at_millis(spark, path) for path in skipped]
-    columns = {
-        "path": pa.array(skipped, pa.string()),
-        "modificationTime": pa.array(times, pa.timestamp("ms", "UTC")),
-    }
-    empty = {"length": F.lit(0), "content": F.lit(b"")}
-    return spark.createDataFrame(pa.table(columns)).withColumns(empty)

@@ -1,52 +1,76 @@
-"""Saved summaries of the transactions that are brought up to date rather than recomputed.
-
-A summary's version is that of the last input it took in. The two are saved in the same commit, so
-an input that is offered again, after a restart for instance, is never counted twice.
-"""
+"""Saved summaries of the transactions that are brought up to date rather than recomputed."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import is_sale, total
+from tillbook.operators.joins import probably_among
 from tillbook.reports.balances import balance_changes
 from tillbook.schema import TOTAL
 from tillbook.scratch import checkpoint
-from tillbook.sources.tables import KeyedTable
-from tillbook.sources.transactions import TransactionTable
+from tillbook.sources.tables import Commit, KeyedTable
+from tillbook.sources.transactions import Follower, TransactionTable
 
 
-class Summary(KeyedTable, ABC):
+class Summary(KeyedTable, Follower, ABC):
     """A keyed table that follows one growing source of transactions."""
 
     @abstractmethod
-    def changes(self, added: DataFrame) -> DataFrame:
-        """The rows to insert or replace when these transactions are added."""
+    def changes(self, commits: Sequence[Commit], added: DataFrame) -> DataFrame:
+        """The rows to insert into or replace in those commits when these transactions are added."""
 
-    def add(self, added: DataFrame, version: int) -> DataFrame:
+    def add(self, added: DataFrame, version: int, lineage: str = "stream") -> DataFrame:
         """Take in transactions as that version, unless it has been reached. Return the changes."""
-        if self.is_at(version):
-            return self.changes(added.where("false"))
-        changes = checkpoint(self.changes(added))
-        self.upsert(changes, version)
+        reached = self.reached(lineage, version)
+        if reached == version:
+            return self.changes([], added.where("false"))
+        changes = checkpoint(self.changes(self.commits() if reached else [], added))
+        self.upsert(changes, *self._next_commit(lineage, version, anew=not reached))
         return changes
 
     def refresh(self, table: TransactionTable) -> DataFrame:
-        """Catch up with what the table gained since the last refresh. Return the changes."""
-        version = table.version()
-        return self.add(table.added_between(self.version(), version), version)
+        """Catch up with what the table gained since the last refresh. Return the changes.
+
+        If it is another table than before, or has lost rows since, the summary is built anew.
+        """
+        lineage, version = self._state_of(table)
+        added = table.added_between(self.reached(lineage, version), version)
+        return self.add(added, version, lineage)
 
 
 class BalanceTable(Summary):
-    """Every product's daily and cumulated balance."""
+    """Every product's daily and cumulated balance, divided by a hash of its name."""
 
-    schema = f"name string, transaction_date date, balance {TOTAL}, cumulated_balance {TOTAL}"
+    schema = (
+        f"name string, transaction_date date, balance {TOTAL}, cumulated_balance {TOTAL}, "
+        "division int"
+    )
     keys = ("name", "transaction_date")
+    partition_by = ("division",)
     sort_by = keys
+    divisions = 16
+
+    def read(self) -> DataFrame:
+        """The current balances."""
+        return super().read().drop("division")
+
+    def changes(self, commits: Sequence[Commit], added: DataFrame) -> DataFrame:
+        """Only the divisions of the added products are read, and only their rows shuffled."""
+        saved = self._scan(commits)
+        if commits:
+            names = checkpoint(added.select("name").distinct())
+            (divisions,) = names.agg(F.collect_set(self._division())).first()
+            saved = probably_among(saved.where(F.col("division").isin(divisions)), names, ["name"])
+        return balance_changes(self._current(saved, commits).drop("division"), added)
+
+    def _arrange(self, rows: DataFrame) -> DataFrame:
+        return super()._arrange(rows.withColumn("division", self._division()))
 
-    def changes(self, added: DataFrame) -> DataFrame:
-        return balance_changes(self.read(), added)
+    def _division(self) -> Column:
+        return F.pmod(F.xxhash64("name"), self.divisions).cast("int")
 
 
 class DailyTotalsTable(Summary):
@@ -55,7 +79,7 @@ class DailyTotalsTable(Summary):
     schema = f"transaction_date date, row_count bigint, total_inc_tax {TOTAL}, sell_total {TOTAL}"
     keys = ("transaction_date",)
 
-    def changes(self, added: DataFrame) -> DataFrame:
+    def changes(self, commits: Sequence[Commit], added: DataFrame) -> DataFrame:
         amount = F.col("amount_inc_tax")
         additions = added.select(
             "transaction_date",
@@ -65,7 +89,7 @@ class DailyTotalsTable(Summary):
             F.lit(True).alias("changed"),
         )
         return (
-            additions.unionByName(self.read(), allowMissingColumns=True)
+            additions.unionByName(self._rows_of(commits), allowMissingColumns=True)
             .groupBy("transaction_date")
             .agg(
                 F.sum("row_count").alias("row_count"),

@@ -13,21 +13,24 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillbook.operators.dedup import latest
 from tillbook.operators.joins import unseen
 from tillbook.sources import filesystem
 
-_MARKER = re.compile(r"(?P<path>.*/commit=(?P<version>\d+)-\w+(?P<whole>-whole)?)/_SUCCESS")
+_MARKER = re.compile(r"(.*/commit=(\d+)-\w+(?:-since(\d+))?(?:-of(\w+))?)/_SUCCESS")
 
 
 class Commit(NamedTuple):
-    """A finished write. A `whole` one holds the entire table and supersedes those before it."""
+    """A finished write, which supersedes all others from version `since` up to its own.
+
+    `source` is whatever a kind of table needs to remember about where the rows came from.
+    """
 
     version: int
-    whole: bool
+    since: int
+    source: str
     path: str
 
 
@@ -38,38 +41,31 @@ class Table:
     partition_by: Sequence[str] = ()
     sort_by: Sequence[str] = ()
 
+    # Beyond this many commits, the most recent ones are merged.
+    max_commits = 16
+
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = str(location).rstrip("/")
 
     def commits(self) -> list[Commit]:
-        """The commits that make up the table, oldest first."""
+        """The commits that make up the table, oldest first. All other folders can be expired."""
         markers = filesystem.glob(self.spark, f"{self.location}/commit=*/_SUCCESS")
-        commits = sorted(
-            Commit(int(found["version"]), bool(found["whole"]), found["path"])
-            for found in map(_MARKER.fullmatch, markers)
-            if found
-        )
-        start = max((index for index, commit in enumerate(commits) if commit.whole), default=0)
-        return commits[start:]
+        names = (found.groups() for found in map(_MARKER.fullmatch, markers) if found)
+        written = [Commit(int(v), int(since or v), of or "", path) for path, v, since, of in names]
+        live = []
+        for commit in sorted(written, key=lambda commit: (-commit.version, commit.since)):
+            if not live or commit.version < live[-1].since:
+                live.append(commit)
+        return live[::-1]
 
     def version(self) -> int:
         """The version of the last commit, 0 for a table that doesn't exist yet."""
         return max((commit.version for commit in self.commits()), default=0)
 
-    def is_at(self, version: int) -> bool:
-        """For a table that follows a source: whether it has taken in that version already.
-
-        Raises `ValueError` if it is further on, because then the source is not the one it follows.
-        """
-        reached = self.version()
-        if reached > version:
-            raise ValueError(f"{self.location} is at version {reached}, its source at {version}")
-        return reached == version
-
     def read(self) -> DataFrame:
         """All rows. A table that doesn't exist yet is empty."""
-        return self._scan(self.commits()).drop("commit")
+        return self._rows_of(self.commits())
 
     def append(self, rows: DataFrame) -> None:
         """Add the rows, binding columns by name. Without rows, nothing is written.
@@ -80,22 +76,21 @@ class Table:
             self._commit(rows, self.version() + 1)
 
     def append_unseen(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Add the rows whose key isn't in the table yet, so that a repeat changes nothing.
-
-        A key must always fall into the same division, and not a null one: only the divisions of
-        the given rows are searched.
-        """
+        """Add the rows whose key isn't in the table yet, so that a repeat changes nothing."""
         rows = rows.to(StructType.fromDDL(self.schema))
         if commits := self.commits():
-            saved = self._scan(commits)
-            if self.partition_by:
-                # As text, because a mistyped year such as 0022 can't be passed back as a date.
-                columns = [F.col(name).cast("string") for name in self.partition_by]
-                for column, values in zip(columns, rows.agg(*map(F.collect_set, columns)).first()):
-                    saved = saved.where(column.isin(values))
-            rows = unseen(rows, saved, keys)
+            saved = self._near(self._rows_of(commits), rows)
+            if saved.select().take(1):
+                rows = unseen(rows, saved, keys)
         self.append(rows)
 
+    def _near(self, saved: DataFrame, rows: DataFrame) -> DataFrame:
+        """The part of the saved rows that could have a key in common with the given ones."""
+        return saved
+
+    def _rows_of(self, commits: Sequence[Commit]) -> DataFrame:
+        return self._scan(commits).drop("commit")
+
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
         schema = StructType.fromDDL(f"{self.schema}, commit string")
         if not commits:
@@ -103,14 +98,29 @@ class Table:
         reader = self.spark.read.schema(schema).option("basePath", self.location)
         return reader.parquet(*(commit.path for commit in commits)).select(*schema.names)
 
-    def _commit(self, rows: DataFrame, version: int, whole: bool = False) -> None:
-        folder = f"commit={version:010d}-{uuid.uuid4().hex[:8]}{'-whole' if whole else ''}"
-        # Rebalancing merges small divisions into few files and splits a hot one over many tasks.
-        rows = rows.to(StructType.fromDDL(self.schema)).hint("rebalance", *self.partition_by)
-        if self.sort_by:
-            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.partitionBy(*self.partition_by).parquet(f"{self.location}/{folder}")
+    def _commit(
+        self, rows: DataFrame, version: int, since: int | None = None, source: str = ""
+    ) -> None:
+        name = f"{version:010d}-{uuid.uuid4().hex[:8]}"
+        name += ("" if since is None else f"-since{since}") + (source and f"-of{source}")
+        writer = self._arrange(rows.to(StructType.fromDDL(self.schema))).write
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.partitionBy(*self.partition_by).parquet(f"{self.location}/commit={name}")
+        if version > self.max_commits and len(commits := self.commits()) > self.max_commits:
+            self._merge_recent(commits)
+
+    def _arrange(self, rows: DataFrame) -> DataFrame:
+        """Rebalancing merges small divisions into few files and splits a hot one over tasks."""
+        rows = rows.hint("rebalance", *self.partition_by)
+        order = [*self.partition_by, *self.sort_by]
+        return rows.sortWithinPartitions(*order) if self.sort_by else rows
+
+    def _merge_recent(self, commits: Sequence[Commit]) -> None:
+        """A commit is rewritten once the later ones outweigh it, so a large one is left alone."""
+        sizes = [filesystem.total_bytes(self.spark, commit.path) for commit in commits]
+        outweighed = (n for n, size in enumerate(sizes[:-1]) if size <= sum(sizes[n + 1 :]))
+        merged, last = commits[next(outweighed, -2) :], commits[-1]
+        self._commit(self._rows_of(merged), last.version, merged[0].since, last.source)
 
 
 class KeyedTable(Table):
@@ -118,19 +128,15 @@ class KeyedTable(Table):
 
     keys: Sequence[str]
 
-    # Reading merges all commits, so after this many the merged table is written out whole.
-    max_commits = 16
+    def upsert(
+        self, rows: DataFrame, version: int, since: int | None = None, source: str = ""
+    ) -> None:
+        """Insert or replace `rows`, which hold each key once, as the given version of the table."""
+        self._commit(rows, version, since, source)
 
-    def read(self) -> DataFrame:
-        """The current row of each key."""
-        commits = self.commits()
-        rows = self._scan(commits)
-        if len(commits) > 1:
-            rows = latest(rows, self.keys, order=["commit"])
-        return rows.drop("commit")
+    def _rows_of(self, commits: Sequence[Commit]) -> DataFrame:
+        return self._current(self._scan(commits), commits)
 
-    def upsert(self, rows: DataFrame, version: int) -> None:
-        """Insert or replace `rows`, which hold each key once, as the given version of the table."""
-        self._commit(rows, version)
-        if len(self.commits()) > self.max_commits:
-            self._commit(self.read(), version, whole=True)
+    def _current(self, scanned: DataFrame, commits: Sequence[Commit]) -> DataFrame:
+        rows = latest(scanned, self.keys, order=["commit"]) if len(commits) > 1 else scanned
+        return rows.drop("commit")

@@ -1,66 +1,200 @@
-"""The stored transactions that loads add to and reports read."""
+"""The stored transactions that loads add to and reports read, and tables that follow them."""
 
+import copy
 import datetime
+import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_start
+from tillbook.operators.joins import lookup_saved
 from tillbook.schema import TRANSACTION_COLUMNS, TRANSACTION_SCHEMA
+from tillbook.sources import filesystem
 from tillbook.sources.tables import Table
 
 _HISTORY_VERSION = 1
 
 
+class WithdrawnUploads(Table):
+    """The uploads that a table is never to take rows from again."""
+
+    schema = "upload_id bigint"
+
+    def left_out_of(self, rows: DataFrame) -> DataFrame:
+        """The rows that don't come from one of these uploads."""
+        if not self.commits():
+            return rows
+        return lookup_saved(rows, self.read(), ["upload_id"], "left_anti")
+
+
 class TransactionTable(Table):
     """Transactions divided by month and sorted by date within each file.
 
     `history` is an existing Parquet dataset of transactions that the table starts from. It is read
-    in place and never changed, which makes the table a writable copy of it at no cost.
+    in place and never changed, which makes the table a writable copy of it at no cost. The first
+    load saves its location with the table, so later runs need only the table's own.
     """
 
-    schema = f"{TRANSACTION_SCHEMA}, month_start date"
+    # Each row remembers the upload and the version that brought it, however commits are merged.
+    schema = f"{TRANSACTION_SCHEMA}, upload_id bigint, version bigint, month_start date"
     partition_by = ("month_start",)
     sort_by = ("transaction_date",)
 
     def __init__(self, spark: SparkSession, location: str, history: str | None = None):
         super().__init__(spark, location)
-        self.history = history
+        self.withdrawn = WithdrawnUploads(spark, f"{self.location}/withdrawn")
+        self._given_history = history and filesystem.full_path(spark, history)
+        self._hidden_through = 0
+        if history and self.history != self._given_history:
+            raise ValueError(f"{location} started from {self.history or 'nothing'}, not {history}")
+
+    @property
+    def history(self) -> str | None:
+        """The location of the transactions that the table started from."""
+        return self._description().get("history", self._given_history)
+
+    def exists(self) -> bool:
+        """Whether the table has a history or has ever been loaded into."""
+        return bool(self._given_history or self._description())
+
+    def identity(self) -> str:
+        """What tells this table from any other, even a later one at the same location.
+
+        The first call saves it there, together with the location of the history.
+        """
+        if not (description := self._description()):
+            description = {"identity": uuid.uuid4().hex[:16], "history": self._given_history}
+            filesystem.write_note(self.spark, self._description_path(), json.dumps(description))
+        return description["identity"]
+
+    def lineage(self) -> str:
+        """What stays the same for as long as this table only grows."""
+        commits = self.commits()
+        return commits[-1].source if commits else self.identity()
 
     def version(self) -> int:
         """The history counts as version 1, and each append as one more."""
         return max(super().version(), _HISTORY_VERSION)
 
+    def without_history(self) -> "TransactionTable":
+        """A view of the table that shows only what has been added to its history."""
+        view = copy.copy(self)
+        view._hidden_through = _HISTORY_VERSION
+        return view
+
     def read(self) -> DataFrame:
         """All transactions."""
         return self.added_between(0, self.version())
 
     def added_between(self, after: int, through: int) -> DataFrame:
         """The transactions that came with the versions after one and up to another."""
-        return self._with_months(after, through).select(*TRANSACTION_COLUMNS)
+        return self._between(max(after, self._hidden_through), through).select(*TRANSACTION_COLUMNS)
 
     def read_day(self, day: datetime.date) -> DataFrame:
         """The transactions of one day. Only the files of that month are opened."""
         wanted = (F.col("month_start") == day.replace(day=1)) & (F.col("transaction_date") == day)
-        return self._with_months(0, self.version()).where(wanted).select(*TRANSACTION_COLUMNS)
+        rows = self._between(self._hidden_through, self.version())
+        return rows.where(wanted).select(*TRANSACTION_COLUMNS)
+
+    def read_uploaded(self) -> DataFrame:
+        """The transactions that came from uploads, with their `upload_id` and `version`."""
+        return self._rows_of(self.commits()).where(F.isnotnull("upload_id")).drop("month_start")
 
     def append(self, rows: DataFrame) -> None:
         """Add transactions as they are. The jobs in `tillbook.plans` decide which ones are new."""
-        super().append(rows.select(*TRANSACTION_COLUMNS, month_start()))
+        if rows.select().take(1):
+            version = self.version() + 1
+            self._commit(_as_stored(rows, version), version, source=self.lineage())
+        elif self._given_history:
+            self.identity()
+
+    def compact(self) -> None:
+        """Rewrite the table in place, its history included, with few files per month.
+
+        No row or version changes, so whatever follows the table carries on as before.
+        """
+        commits, version = self.commits(), self.version()
+        reads_history = bool(self.history) and not (commits and commits[0].since == 0)
+        if reads_history or len(commits) > 1:
+            self._commit(self._between(0, version), version, 0, self.lineage())
+
+    def replace_all(self, rows: DataFrame, lineage: str) -> None:
+        """Make these transactions the whole table, which starts the given new lineage."""
+        self.identity()
+        version = self.version() + 1
+        self._commit(_as_stored(rows, version), version, 0, lineage)
+
+    def replace_withdrawn(self, replacements: DataFrame, first_version: int) -> None:
+        """In one commit, drop the rows of withdrawn uploads and add these, in a new lineage.
+
+        Commits that end before `first_version` hold no such rows, and aren't rewritten.
+        """
+        commits = [commit for commit in self.commits() if commit.version >= first_version]
+        version = self.version() + 1
+        kept = self.withdrawn.left_out_of(self._rows_of(commits))
+        rows = kept.unionByName(_as_stored(replacements, version))
+        self._commit(rows, version, commits[0].since, uuid.uuid4().hex[:16])
 
     def create_view(self, name: str = "transactions") -> None:
         """Make the table, as it is now, available to Spark SQL under this name."""
         self.read().createOrReplaceTempView(name)
 
-    def _with_months(self, after: int, through: int) -> DataFrame:
-        commits = [commit for commit in self.commits() if after < commit.version <= through]
-        rows = self._scan(commits).drop("commit")
-        if self.history and after < _HISTORY_VERSION <= through:
-            history = self.spark.read.schema(TRANSACTION_SCHEMA).parquet(str(self.history))
-            rows = history.select(*TRANSACTION_COLUMNS, month_start()).unionByName(rows)
+    def _between(self, after: int, through: int) -> DataFrame:
+        commits = [c for c in self.commits() if after < c.version and c.since <= through]
+        rows = self._rows_of(commits).where(F.col("version").between(after + 1, through))
+        is_compacted = any(commit.since == 0 for commit in commits)
+        if after < _HISTORY_VERSION <= through and not is_compacted and (history := self.history):
+            stored = self.spark.read.schema(TRANSACTION_SCHEMA).parquet(history)
+            rows = _as_stored(stored, _HISTORY_VERSION).unionByName(rows)
         return rows
 
+    def _description_path(self) -> str:
+        return f"{self.location}/_table.json"
+
+    def _description(self) -> dict:
+        return json.loads(filesystem.read_note(self.spark, self._description_path()) or "{}")
+
+
+def _as_stored(rows: DataFrame, version: int) -> DataFrame:
+    upload_id = "upload_id" if "upload_id" in rows.columns else "bigint(NULL) AS upload_id"
+    stored = rows.selectExpr(*TRANSACTION_COLUMNS, upload_id, f"{version}L AS version")
+    return stored.withColumn("month_start", month_start())
+
 
 def as_table(spark: SparkSession, table: TransactionTable | str) -> TransactionTable:
     """The table itself, or the table at that location."""
     return table if isinstance(table, TransactionTable) else TransactionTable(spark, table)
+
+
+class Follower(Table):
+    """A table that is derived from a growing source, and saves how far it has come with its rows.
+
+    So what is offered again, after a restart for instance, is never taken in twice.
+    """
+
+    def reached(self, lineage: str, version: int) -> int:
+        """The version of that lineage that has been taken in; 0 if the work has to start anew.
+
+        Raises `ValueError` if it is beyond the given one, because then the source has gone back.
+        """
+        followed, reached = self._position()
+        if followed == lineage and reached > version:
+            raise ValueError(f"{self.location} is at version {reached}, its source at {version}")
+        return reached if followed == lineage else 0
+
+    def _state_of(self, table: TransactionTable) -> tuple[str, int]:
+        """The table's lineage and version. A mistyped location must not wipe out the work done."""
+        if not table.exists() and (reached := self._position()[1]):
+            raise ValueError(f"{self.location} is at version {reached}; {table.location} is absent")
+        return table.lineage(), table.version()
+
+    def _position(self) -> tuple[str, int]:
+        commits = self.commits()
+        lineage, _, version = (commits[-1].source if commits else "").rpartition("_")
+        return lineage, int(version or 0)
+
+    def _next_commit(self, lineage: str, version: int, anew: bool) -> tuple[int, int | None, str]:
+        """The version, `since` and `source` of the commit that reaches that state of the source."""
+        return self.version() + 1, 0 if anew else None, f"{lineage}_{version}"

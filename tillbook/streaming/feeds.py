@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tillbook.sources.landing import STREAM_OPTIONS
+# By default a file stream ignores files that are a week older than the newest it has seen.
+STREAM_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "365000d"}
 
 
 def stream_folder(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
@@ -15,6 +16,11 @@ def stream_folder(spark: SparkSession, folder: str, schema: StructType | str) ->
     return spark.readStream.options(**STREAM_OPTIONS).schema(schema).parquet(str(folder))
 
 
+def ticks(spark: SparkSession) -> DataFrame:
+    """A stream of one row per trigger, for a job that finds its own input in each micro-batch."""
+    return spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+
+
 def start(
     stream: DataFrame,
     handle: Callable[[DataFrame, int], object],

@@ -1,14 +1,19 @@
 """Load uploads as they land."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillbook.operators.records import csv_files
-from tillbook.plans.ingest import ingest_files
+from tillbook.operators.ranks import with_position
+from tillbook.operators.records import is_csv
+from tillbook.plans.ingest import ingest_listed
+from tillbook.schema import ARRIVAL_ORDER
 from tillbook.sources.archive import Archive
-from tillbook.sources.landing import stream_landing
+from tillbook.sources.landing import LandingArea, open_landing
 from tillbook.sources.transactions import TransactionTable, as_table
-from tillbook.streaming.feeds import start
+from tillbook.streaming.feeds import start, ticks
 
 
 def start_ingest(
@@ -21,15 +26,30 @@ def start_ingest(
     every: str | None = None,
     bytes_per_batch: int | None = None,
 ) -> StreamingQuery:
-    """Run the batch ingest on each micro-batch of newly landed files.
+    """In each micro-batch, list the landing area and ingest the uploads that aren't finished.
 
-    There is no watermark and no state store: the table itself is the memory of ids, so none is
-    ever forgotten, no file is too late, and a replayed batch adds nothing.
+    Spark's file source isn't used, as it would take a path only once and miss a file that is sent
+    again under its name. There is no watermark and no state store: the table itself is the memory
+    of ids, so none is ever forgotten, no file is too late, and a replayed batch adds nothing. With
+    `bytes_per_batch`, a backlog is committed in steps of that size on average, oldest first.
     """
-    kept, table = Archive(spark, archive), as_table(spark, table)
+    area, kept = open_landing(spark, landing), Archive(spark, archive)
+    table = as_table(spark, table)
+
+    def catch_up(_tick: DataFrame, _number: int) -> None:
+        steps = [area.listing().where(is_csv())]
+        if bytes_per_batch:
+            steps = _in_steps(area, kept.finished(table).lacking(steps[0]), bytes_per_batch)
+        for listed in steps:
+            ingest_listed(area, listed, kept, table)
+
+    return start(ticks(spark), catch_up, progress, every)
 
-    def ingest_batch(landed: DataFrame, _number: int) -> None:
-        ingest_files(csv_files(landed), kept, table)
 
-    landed = stream_landing(spark, landing, bytes_per_batch)
-    return start(landed, ingest_batch, progress, every)
+def _in_steps(area: LandingArea, listed: DataFrame, step_bytes: int) -> Iterator[DataFrame]:
+    """Cut in the very order that decides between uploads, so that no cut can change a winner."""
+    ordered = with_position(listed, ARRIVAL_ORDER)
+    count = ordered.count()
+    step = max(count * step_bytes // (area.total_bytes(ordered) or 1), 1)
+    for first in range(0, count, step):
+        yield ordered.where(F.col("position").between(first, first + step - 1)).drop("position")

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillbook.operators.dedup import new_transactions
+from tillbook.operators.dedup import new_transactions, with_upload_arrival
 from tillbook.operators.records import with_file_date
 from tillbook.operators.validation import as_transactions, validate
 from tillbook.scratch import checkpoint
+from tillbook.sources.id_index import StoredIds
 from tillbook.sources.summaries import BalanceTable, DailyTotalsTable
 from tillbook.sources.transactions import TransactionTable
 from tillbook.streaming.feeds import start
@@ -23,16 +24,16 @@ def start_daily_totals(
     """Total the newly arriving transactions per day, each id once however often it is sent.
 
     `upload_rows` is a stream of untyped rows in which no upload is split between micro-batches.
-    New transactions are appended to `table`, which remembers their ids. The totals cover what was
-    appended, and leave out the history that the table started from.
+    An upload has arrived when its first row has. New transactions are appended to `table`, which
+    remembers their ids. The totals cover what was appended, and leave out the table's history.
     """
-    appended = TransactionTable(table.spark, table.location)
+    stored = StoredIds(table)
 
     def count_batch(rows: DataFrame, _number: int) -> None:
-        uploaded = checkpoint(as_transactions(validate(with_file_date(rows))))
+        uploaded = checkpoint(as_transactions(validate(with_file_date(with_upload_arrival(rows)))))
         dated = uploaded.where(F.isnotnull("transaction_date"))
-        table.append(checkpoint(new_transactions(dated, table.read())))
-        totals.refresh(appended)
+        stored.store(checkpoint(new_transactions(dated, stored.relevant_to(dated))))
+        totals.refresh(table.without_history())
 
     return start(upload_rows, count_batch, progress, every)
 
