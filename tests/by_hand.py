@@ -61,20 +61,53 @@ def _typed(fields):
     return (id, category or None, name or None, quantity(units), *map(amount, amounts))
 
 
+def _records(file, extra_columns=False):
+    """The six fields of each well-formed record of a usable file."""
+    header, *records = csv_rows(file.file_text) or [[]]
+    names = [name for name in header if name in UPLOAD_COLUMNS or not extra_columns]
+    is_dated_csv = file.file_name.endswith(".csv") and file_date(file.file_name)
+    if not is_dated_csv or sorted(names) != sorted(UPLOAD_COLUMNS):
+        return []
+    return [[r[header.index(c)] for c in UPLOAD_COLUMNS] for r in records if len(r) == len(header)]
+
+
+def repaired_records(file):
+    """The records that the ingest didn't take, without extra columns and with decimal points."""
+    was_read = bool(_records(file))
+    retried = [r for r in _records(file, extra_columns=True) if not (was_read and _typed(r))]
+    return [[*r[:4], *(amount.replace(",", ".") for amount in r[4:])] for r in retried]
+
+
+def added_rows(files, stored, records_of=_records):
+    """By id, the upload and row that are added when files are loaded one by one as they arrived."""
+    known, added = {row[0] for row in stored}, {}
+    for file in sorted(files, key=lambda file: (file.uploaded_at, file.upload_id)):
+        rows = [(*row, file_date(file.file_name)) for row in map(_typed, records_of(file)) if row]
+        copies = Counter(row[0] for row in rows)
+        for row in rows:
+            if copies[row[0]] == 1 and row[0] not in known:
+                added.setdefault(row[0], (file.upload_id, row))
+    return added
+
+
 def ingest(files, stored):
-    """The table after loading rows of a landing area one file at a time, in order of arrival."""
-    table = list(stored)
-    known = {row[0] for row in table}
-    for _, _, name, _, text in sorted(files, key=lambda file: (file[3], file[0])):
-        header, *records = csv_rows(text) or [[]]
-        if name.endswith(".csv") and file_date(name) and sorted(header) == sorted(UPLOAD_COLUMNS):
-            bound = [[r[header.index(c)] for c in UPLOAD_COLUMNS] for r in records if len(r) == 6]
-            rows = [(*row, file_date(name)) for row in map(_typed, bound) if row]
-            copies = Counter(row[0] for row in rows)
-            new = [row for row in rows if copies[row[0]] == 1 and row[0] not in known]
-            table += new
-            known.update(row[0] for row in new)
-    return table
+    """The table after loading the rows of a landing area."""
+    return [*stored, *(row for _, row in added_rows(files, stored).values())]
+
+
+def never_loaded_ids(rows, stored):
+    """Per id that neither the table has nor an upload loads, its counts and its last row's fate."""
+    fates = {}
+    for row in sorted(rows, key=lambda row: (row.uploaded_at, row.upload_id, row.row_no)):
+        is_valid = _typed([row[column] or "" for column in UPLOAD_COLUMNS])
+        fate = "undated" if not file_date(row.file_name) else "repeated" if is_valid else "invalid"
+        fates.setdefault(row.id, []).append((row.upload_id, row.file_name, fate))
+    known = {None, "", *(row[0] for row in stored)}
+    return [
+        (id, len(sent), len({upload_id for upload_id, _, _ in sent}), *sent[-1])
+        for id, sent in fates.items()
+        if id not in known and 1 not in Counter(s[0] for s in sent if s[2] == "repeated").values()
+    ]
 
 
 def load_batches(rows, stored):

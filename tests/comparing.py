@@ -6,18 +6,20 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from tillbook.sources.datasets import SCHEMAS, dataset_path
-
-_SPARK_TYPES = {"varchar": "string", "integer": "int", "varchar[]": "array<string>"}
+_SPARK_TYPES = {
+    "varchar": "string",
+    "integer": "int",
+    "varchar[]": "array<string>",
+    "integer[]": "array<int>",
+}
 
 
 def connect(data_dir: Path | str) -> duckdb.DuckDBPyConnection:
     """An in-memory database with a view of each table of the data folder."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        path = Path(dataset_path(data_dir, name))
+    for path in Path(data_dir).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
-        connection.read_parquet(str(files)).create_view(name)
+        connection.read_parquet(str(files)).create_view(path.stem)
     return connection
 
 

@@ -28,6 +28,8 @@ def spark():
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the data folders of each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to run the tests on sample data")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -70,8 +72,8 @@ def table(spark, tmp_path) -> TransactionTable:
 
 
 @pytest.fixture(params=["sf0.01", "sf0.1", "awkward", "empty"])
-def any_data_dir(request, data_root) -> str:
+def any_data_dir(request) -> str:
     """Run a test on sample data of two sizes, on awkward rows and on empty tables."""
     if request.param.startswith("sf"):
-        return str(data_root / request.param)
+        return str(request.getfixturevalue("data_root") / request.param)
     return str(request.getfixturevalue(f"{request.param}_dir"))

@@ -50,6 +50,18 @@ def test_the_maintenance_commands(run, tmp_path):
     assert run(*command("rebuild @archive @rebuilt")) == [(1,)]
     assert run(*command("compact @table @compacted")) == [(day(1), 2, 2, day(2), day(15), 15, 18)]
     assert [row[3] for row in run(*command("refresh-balances @table @balances"))] == [-6, 6]
+    assert run(*command("optimize @table")) == run(*command("compact @table @compacted"))
+
+
+def test_a_quarantined_record_is_recovered_and_its_upload_withdrawn(run, tmp_path):
+    landing, archive, table = (tmp_path / name for name in ("landing", "archive", "table"))
+    drop_file(landing / "shop_15_01_2022.csv", csv_text(sent("a", amount='"12,50"')))
+    assert run("ingest", landing, archive, table) == [(0,)]
+    assert run("replay", archive, table, "--decimal-commas") == [(1,)]
+    upload_id = run("rejected", archive)[0][0]
+    assert [row[-3:] for row in run("withdraw", archive, table, upload_id)] == [
+        ("delete", upload_id, None)
+    ]
 
 
 def test_a_ready_made_query_is_shown(spark, empty_dir, capsys):

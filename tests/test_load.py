@@ -1,3 +1,5 @@
+from unittest.mock import Mock
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -14,6 +16,7 @@ from tests.builders import (
     values_of,
 )
 from tests.comparing import assert_same_rows
+from tillbook.operators import batches as batch_rules
 from tillbook.plans.load import LegacyQuarantine, compact, import_legacy, load, load_batches
 from tillbook.queries.loading import load_new_transactions
 from tillbook.sources.datasets import SCHEMAS, read_dataset, read_stored
@@ -63,11 +66,23 @@ def test_an_undated_row_is_excused_only_by_an_earlier_accepted_batch(table):
     assert_same_rows(table.read().collect(), by_hand.load_batches(incoming.collect(), [])[0])
 
 
-def test_a_long_chain_of_dependent_batches_is_followed_to_its_break(table):
+@pytest.mark.usefixtures("any_size")
+def test_a_long_chain_of_dependent_batches_is_followed_in_a_few_passes(table, monkeypatch):
+    settle = Mock(wraps=batch_rules._settle)
+    monkeypatch.setattr(batch_rules, "_settle", settle)
     links = [(n, f"t{n - 1}", None) for n in range(1, 400)]
     incoming = batches(*links, *((n, f"t{n}", DATED) for n in range(400) if n != 300))
     assert values_of(load_batches(incoming, table), "batch_id") == list(range(301, 400))
     assert table.read().count() == 300
+    assert settle.call_count <= 4
+
+
+def test_a_load_takes_few_jobs(spark, data_root):
+    context = spark.sparkContext
+    context.setJobGroup("counted load", "")
+    load_new_transactions(spark, data_root / "sf0.01")
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(context.statusTracker().getJobIdsForGroup("counted load")) < 29
 
 
 @pytest.mark.usefixtures("any_size")
@@ -106,3 +121,12 @@ def test_compaction_keeps_every_row_in_one_sorted_file_per_month(spark, awkward_
     (january,) = tmp_path.glob("*/month_start=2022-01-01/*.parquet")
     dates = pq.ParquetFile(january).read()["transaction_date"].to_pylist()
     assert dates == sorted(dates)
+
+
+def test_a_copy_follows_its_source_but_never_replaces_other_rows(tmp_path):
+    compact(transactions(transaction("a")), tmp_path)
+    copy = compact(transactions(transaction("a"), transaction("b")), tmp_path)
+    assert values_of(copy.read(), "id") == ["a", "b"]
+    copy.append(transactions(transaction("loaded since")))
+    with pytest.raises(ValueError, match="would replace"):
+        compact(transactions(transaction("a")), tmp_path)

@@ -8,9 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import frame, rows_of, values_of
+from tillbook.operators import components
 from tillbook.operators.components import connected_components
 from tillbook.operators.joins import BROADCAST_SETTING, is_small, lookup, match_keys, unseen
 from tillbook.operators.medians import lower_medians
+from tillbook.operators.ranks import with_position
 from tillbook.operators.sampling import sample_per_group
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -74,6 +76,19 @@ def test_components_follow_long_chains_and_wide_stars():
     assert rows_of(connected_components(edges)) == sorted(expected)
 
 
+def test_components_are_found_when_a_task_can_hold_only_a_few_edges(spark, configure, monkeypatch):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "4"})
+    monkeypatch.setattr(components, "_EDGES_IN_MEMORY", 8)
+    chain = spark.range(1, 40).selectExpr("id AS node", "id - 1 AS leader")
+    assert rows_of(connected_components(chain)) == [(node, 0) for node in range(1, 40)]
+
+
+@pytest.mark.usefixtures("any_size")
+def test_positions_run_through_all_partitions_without_a_gap(spark):
+    numbered = with_position(spark.range(1000).repartition(5), [F.desc("id")])
+    assert rows_of(numbered, "position", "id") == list(enumerate(reversed(range(1000))))
+
+
 def test_medians_are_exact_and_take_the_lower_middle():
     chance = random.Random(0)
     groups = {

@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from tests.awkward_data import write_tables
 from tests.builders import (
     csv_text,
     day,
@@ -20,6 +21,8 @@ from tests.builders import (
     upload_rows,
     values_of,
 )
+from tillbook.plans.ingest import ingest
+from tillbook.queries.streams import stream_daily_totals
 from tillbook.sources.archive import Archive
 from tillbook.sources.summaries import BalanceTable, DailyTotalsTable
 from tillbook.streaming import monitors
@@ -78,14 +81,42 @@ def test_the_ingest_loses_and_repeats_nothing(spark, table, tmp_path):
     assert [output.count() for output in outputs] == [2, 3, 1]
 
 
-def test_a_backlog_is_ingested_in_batches_oldest_first(spark, table, tmp_path):
-    for number in (1, 2):
-        drop_file(tmp_path / "in" / f"x_{number}_1_2022.csv", csv_text(sent("a")), minute=-number)
-    locations = (tmp_path / "in", tmp_path / "archive", table, tmp_path / "progress")
-    query = start_ingest(spark, *locations, bytes_per_batch=1)
-    query.awaitTermination()
-    assert query.lastProgress.batchId == 1
-    assert rows_of(table.read(), "id", "transaction_date") == [("a", day(2))]
+def test_rewritten_empty_and_hidden_files_are_all_taken(spark, table, tmp_path):
+    landing, archive = tmp_path / "landing", tmp_path / "archive"
+    deliveries_by_path = [
+        {"x_15_01_2022.csv": csv_text(sent("a")), "_15_01_2022.csv": csv_text(sent("b"))},
+        {"x_15_01_2022.csv": csv_text(sent("c")), "_in/.box/.x_1_1_2022.csv": csv_text(sent("d"))},
+        {"x_15_01_2022.csv": ""},
+    ]
+    for minute, files in enumerate(deliveries_by_path):
+        for path, text in files.items():
+            drop_file(landing / path, text, minute)
+        start_ingest(spark, landing, archive, table, tmp_path / "progress").awaitTermination()
+
+    assert values_of(table.read(), "id") == ["a", "b", "c", "d"]
+    assert Archive(spark, archive).raw.read_all_uploads().count() == 5
+    assert values_of(Archive(spark, archive).quarantine.read(), "reason") == ["empty_file"]
+
+
+def test_a_backlog_in_steps_gives_the_batch_answer_even_if_times_tie(spark, table, tmp_path):
+    for number, ids in enumerate(["abx", "bcy", "acz", "az"], 1):
+        text = csv_text(*map(sent, [*ids, f"own {number}"]))
+        drop_file(tmp_path / "in" / f"x_{number}_1_2022.csv", text, minute=-(number == 4))
+    locations = (tmp_path / "in", tmp_path / "archive")
+    start_ingest(spark, *locations, table, tmp_path / "at", bytes_per_batch=1).awaitTermination()
+
+    assert len(table.commits()) == 4
+    winners = rows_of(table.read(), "id", "transaction_date")
+    assert winners[0] == ("a", day(4))
+    assert winners == rows_of(ingest(spark, *locations, tmp_path / "new"), "id", "transaction_date")
+
+
+@pytest.mark.parametrize("parts", [1, 2, 3])
+def test_an_upload_whose_rows_differ_in_time_wins_at_any_cut(spark, tmp_path, parts):
+    rows = [*upload(1, sent("a"), minute=0), *upload(1, sent("b"), minute=9)]
+    rows += [*upload(2, sent("b", amount="90"), minute=5), *upload(3, sent("c"), minute=7)]
+    totals = stream_daily_totals(spark, write_tables(tmp_path, {"upload_rows": rows}), parts)
+    assert rows_of(totals) == [(day(15), 3, money(36), money(36))]
 
 
 @pytest.mark.parametrize("crash_in_totals", [False, True])

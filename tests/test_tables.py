@@ -19,8 +19,10 @@ from tests.builders import (
 )
 from tillbook.operators.records import csv_files
 from tillbook.operators.validation import validate
+from tillbook.plans.load import compact, load
 from tillbook.reports.balances import running_balances
 from tillbook.scratch import SHARED_FOLDER_SETTING, shared_folder
+from tillbook.sources import id_index
 from tillbook.sources.archive import DailySnapshots, Quarantine, RawFiles
 from tillbook.sources.id_screen import IdScreen
 from tillbook.sources.summaries import BalanceTable
@@ -52,6 +54,26 @@ def test_a_table_starts_from_its_history_and_never_changes_it(spark, tmp_path):
     assert files_under(tmp_path / "history") == before
 
 
+def test_a_reopened_table_knows_its_history_and_refuses_another(spark, tmp_path):
+    transactions(transaction("old")).write.parquet(str(tmp_path / "history"))
+    load(transactions(), TransactionTable(spark, tmp_path / "table", tmp_path / "history"))
+    load(transactions(transaction("old"), transaction("new")), tmp_path / "table")
+    assert values_of(TransactionTable(spark, tmp_path / "table").read(), "id") == ["new", "old"]
+    with pytest.raises(ValueError, match="started from"):
+        TransactionTable(spark, tmp_path / "table", tmp_path / "other history")
+
+
+def test_many_appends_leave_few_commits_and_every_version_readable(table):
+    table.max_commits = 3
+    table.append(transactions(*(transaction(f"large {n}", on=n) for n in range(400))))
+    (large,) = table.commits()
+    for number in range(7):
+        table.append(transactions(transaction(str(number))))
+        assert len(table.commits()) <= 3 and table.commits()[0] == large
+    assert table.read().count() == 407
+    assert values_of(table.added_between(3, 7), "id") == ["1", "2", "3", "4"]
+
+
 def test_a_write_that_fails_or_is_never_marked_stays_invisible(table, tmp_path):
     table.append(transactions(transaction("a")))
     rows = transactions(*(transaction(str(n), on=n * 31) for n in range(6))).repartition(3)
@@ -147,6 +169,42 @@ def test_a_refresh_restates_later_days_and_is_not_applied_twice(spark, table, tm
     assert rows_of(balances.read()) == rows_of(running_balances(table.read()))
 
 
+@pytest.mark.parametrize("in_place", [True, False])
+def test_followers_stay_right_when_their_table_is_compacted(spark, tmp_path, in_place):
+    transactions(transaction("old", on=1)).write.parquet(str(tmp_path / "history"))
+    table = TransactionTable(spark, tmp_path / "table", tmp_path / "history")
+    balances, screen = BalanceTable(spark, tmp_path / "balances"), IdScreen(spark, tmp_path / "ids")
+    for number in (2, 3):
+        balances.refresh(table)
+        screen.refresh(table)
+        table.append(transactions(transaction(str(number), on=number)))
+        if in_place:
+            table.compact()
+        else:
+            table = compact(table.read(), tmp_path / f"copy {number}")
+    balances.refresh(table)
+    screen.refresh(table)
+
+    assert len(table.commits()) == 1 and values_of(table.read(), "id") == ["2", "3", "old"]
+    assert rows_of(balances.read()) == rows_of(running_balances(table.read()))
+    assert values_of(screen.screen(table.read()), "maybe_stored") == [True] * 3
+
+
+def test_loads_come_to_find_stored_ids_by_the_index_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(id_index, "LOADS_PER_REFRESH", 2)
+    monkeypatch.setattr(id_index, "FILTER_KEYS", 2)
+    history = tmp_path / "history"
+    transactions(*map(transaction, [None, *map(str, range(2000))])).write.parquet(str(history))
+    table = TransactionTable(spark, tmp_path / "table", history)
+    load(transactions(transaction("a")), table)
+    for path in history.glob("*.parquet"):
+        path.write_text("made unreadable for the test")
+
+    load(transactions(*map(transaction, [None, "7", "1999", "a", "b"])), table)
+    load(transactions(*map(transaction, ["b", "c"])), table)
+    assert values_of(table.without_history().read(), "id") == ["a", "b", "c"]
+
+
 @pytest.mark.parametrize("kind", [BalanceTable, IdScreen])
 def test_a_summary_refuses_a_table_that_is_behind_it(spark, table, tmp_path, kind):
     summary = kind(spark, tmp_path / "summary")
@@ -170,7 +228,7 @@ def test_the_id_screen_misses_no_stored_id_as_the_table_grows(spark, table, tmp_
         assert len(screen.commits()) == commits
         assert flagged.where(F.col("n") < end).count() == end
         assert flagged.where(F.col("n") >= end).count() < 0.005 * (60_000 - end)
-    saved = (tmp_path / "screen").glob(f"commit=*{table.version()}-*/*.parquet")
+    saved = (tmp_path / "screen").glob(f"commit={screen.version():010d}-*/*.parquet")
     assert sum(path.stat().st_size for path in saved) < 4 * 40_000
 
 

@@ -3,6 +3,7 @@ import pytest
 from tests.builders import frame, money, rows_of, sent, upload, upload_rows, values_of
 from tillbook.operators.dedup import drop_repeated_ids
 from tillbook.operators.validation import rejected_rows, valid_rows, validate
+from tillbook.queries.uploads import clean_typed_rows
 from tillbook.schema import CLEAN_SCHEMA, SENT_SCHEMA, ColumnError
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -12,6 +13,20 @@ def validated(*rows):
     return validate(frame(rows, SENT_SCHEMA))
 
 
+@pytest.mark.parametrize(
+    "change",
+    [
+        lambda rows: rows.drop("amount_inc_tax"),
+        lambda rows: rows.selectExpr("*", "'' AS note"),
+        lambda rows: rows.withColumnRenamed("id", "ID"),
+    ],
+)
+def test_the_columns_of_a_stored_table_of_rows_are_checked_too(spark, tmp_path, change):
+    change(upload_rows(upload(1, sent()))).write.parquet(str(tmp_path / "upload_rows.parquet"))
+    with pytest.raises(ColumnError):
+        clean_typed_rows(spark, tmp_path)
+
+
 @pytest.mark.parametrize(
     "change",
     [
