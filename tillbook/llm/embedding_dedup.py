@@ -11,6 +11,8 @@ each other and need no comparing. Only the others are set against the component,
 
 import math
 from collections.abc import Iterator
+from functools import reduce
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +31,7 @@ from tillbook.scratch import checkpoint
 _CODE_BITS = 64
 _WINDOWS_PER_BLOCK = 4
 _LEAST_PASSES = 4
+_PASSES_AT_ONCE = 3
 _DIGEST = ["digest_0", "digest_1"]
 # Keeps rounding from admitting two vectors to a core that are just too far apart to link.
 _CORE_MARGIN = 1e-9
@@ -108,7 +111,8 @@ def _link_neighbours(
     """Edges that connect the points just as the links within the windows of all passes do.
 
     Only codes are sorted. The order is then cut into blocks that overlap by a window, so that no
-    neighbour is lost at a cut and no task's share depends on the size of a label.
+    neighbour is lost at a cut and no task's share depends on the size of a label. Every pass
+    shuffles the vectors once, so only a few passes take up disk space at a time.
     """
     codes = _sign_codes(F.col("vector"), passes, seed).alias("codes")
     coded = checkpoint(points.select("node", "space", "digest_0", codes))
@@ -116,9 +120,6 @@ def _link_neighbours(
     order = with_position(entries, ["space", "pass", "code", "digest_0"])
     size = window * _WINDOWS_PER_BLOCK
     blocks = f"array_distinct(array(position DIV {size}, (position - {window}) DIV {size}))"
-    placed = order.join(points.select("node", "vector"), "node").selectExpr(
-        "position", "space", "pass", "node", "vector", f"explode({blocks}) AS block"
-    )
 
     def link(block: pa.Table) -> pa.Table:
         block = block.sort_by("position")
@@ -133,7 +134,17 @@ def _link_neighbours(
                 stars.append(as_stars(nodes[first + start + pairs]))
         return pa.table(list(as_stars(np.concatenate(stars)).T), ["node", "leader"])
 
-    return placed.groupBy("block").applyInArrow(link, EDGE_SCHEMA)
+    def edges_of(some_passes: tuple[int, ...]) -> DataFrame:
+        return checkpoint(
+            order.where(F.col("pass").isin(*some_passes))
+            .join(points.select("node", "vector"), "node")
+            .withColumn("block", F.explode(F.expr(blocks)))
+            .drop("code", "digest_0")
+            .groupBy("block")
+            .applyInArrow(link, EDGE_SCHEMA)
+        )
+
+    return reduce(DataFrame.union, map(edges_of, batched(range(passes), _PASSES_AT_ONCE)))
 
 
 def _describe_groups(
