@@ -23,6 +23,8 @@ from tillbook.scratch import checkpoint
 _FURTHEST = 5
 _LEAST_DEVIATION = 0.02
 
+_SAMPLE_ORDER = ("draw", "id", "label")
+
 
 @dataclass(frozen=True)
 class QualityModel:
@@ -85,7 +87,8 @@ def fit_quality_model(
         .where("label IN (0, 1)")
         .distinct()
         .join(texts.select("id").distinct(), "id")
-        .orderBy(F.xxhash64("id", F.lit(seed)), "id", "label")
+        .withColumn("draw", F.xxhash64("id", F.lit(seed)))
+        .orderBy(*_SAMPLE_ORDER)
         .limit(max_training_rows)
     )
 
@@ -97,8 +100,7 @@ def fit_quality_model(
         texts.join(F.broadcast(sample), "id")
         .distinct()
         .select(
-            "id",
-            "label",
+            *_SAMPLE_ORDER,
             F.xxhash64("text", "metadata").alias("variant"),
             features("text", "metadata").alias("features"),
         )
@@ -106,7 +108,7 @@ def fit_quality_model(
     # One example per id and label keeps to the bound even if an id has many texts.
     firsts = examples.groupBy("id", "label").agg(F.min("variant").alias("variant"))
     table = examples.join(F.broadcast(firsts), firsts.columns, "left_semi").toArrow()
-    table = table.sort_by([("id", "ascending"), ("label", "ascending")])
+    table = table.sort_by([(name, "ascending") for name in _SAMPLE_ORDER])
     lists = table["features"].combine_chunks()
     means, deviations = np.zeros(len(STATISTICS)), np.ones(len(STATISTICS))
     if len(lists):
