@@ -20,6 +20,8 @@ _INITIAL_SPREAD = 0.01
 _DECAYS = (0.9, 0.999)
 # Rarely seen features have tiny gradients, and this keeps Adam from scaling them up.
 _DAMPING = 1e-3
+# On the bias, the weights and the factors. Products of features overfit a small sample first.
+_PENALTIES = (1e-3, 1e-3, 2e-2)
 
 
 class SparseRows(NamedTuple):
@@ -79,10 +81,9 @@ def fit_machine(
     features: int,
     rank: int = 8,
     epochs: int = 3,
-    penalty: float = 1e-3,
     seed: int = 0,
 ) -> FactorisationMachine:
-    """Minimise the log loss with an L2 `penalty`, by Adam on small batches at a falling rate.
+    """Minimise the log loss with L2 penalties, by Adam on small batches at a falling rate.
 
     `rows_at` gives the rows with some indices, so that only a batch is ever unpacked. Without any
     labels, all parameters are zero and every probability is a half.
@@ -96,7 +97,8 @@ def fit_machine(
         batch = random.integers(len(labels), size=_BATCH_ROWS)
         gradients = machine.gradients(rows_at(batch), labels[batch])
         rate = _LEARNING_RATE * (1 - (step - 1) / steps) / (1 - _DECAYS[0] ** step)
-        for parameters, gradient, (mean, square) in zip(machine, gradients, moments):
+        for parameters, gradient, penalty, moment in zip(machine, gradients, _PENALTIES, moments):
+            mean, square = moment
             gradient += penalty * parameters
             mean += (1 - _DECAYS[0]) * (gradient - mean)
             square += (1 - _DECAYS[1]) * (np.square(gradient) - square)
