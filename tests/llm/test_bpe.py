@@ -1,4 +1,5 @@
 import random
+import sys
 
 import pytest
 from hypothesis import given, settings
@@ -10,6 +11,7 @@ from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, assert_keeps_clashing_columns, documents, numbered, plan_of
 from tillbook.llm import bpe
 from tillbook.llm.perfect_hash import build_perfect_hash
+from tillbook.llm.pre_tokens import newer_characters, splitter
 from tillbook.llm.queries import VOCABULARY_FILE
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -56,12 +58,31 @@ def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(file_name):
         assert row.decoded == (row.text or "").encode()
 
 
+@pytest.mark.parametrize("character_class", [r"\p{L}", r"\p{N}", r"\s"])
+def test_every_character_is_in_the_same_class_as_for_tiktoken(character_class):
+    text = "".join(chr(n) for n in range(sys.maxunicode + 1) if not 0xD800 <= n <= 0xDFFF)
+    expected = bytes(brute_force.tiktoken_encoder(BYTES, character_class)(text)).decode()
+    assert not set(splitter(character_class, newer_characters())(text)) ^ set(expected)
+
+
+def test_recently_added_characters_are_split_as_tiktoken_splits_them():
+    # These merges happen only inside a pre-token, so the ids show where each text was cut.
+    pairs = [bytes([first, byte]) for first in b"a1!" for byte in range(256)]
+    ranks = BYTES | {pair: 256 + rank for rank, pair in enumerate(pairs)}
+    recent = "\u088f\u1c89\ua7ce\U00010d40\U00011de0\U000323b0"
+    texts = [f"a{c}1{c}!{c} {c}'s é{c}{c}" for c in recent]
+    expected_ids = brute_force.tiktoken_encoder(ranks, bpe.SPLIT_PATTERN)
+    encoded = dict(rows_of(bpe.encode(numbered(texts), ranks), "text", "token_ids"))
+    assert encoded == {text: expected_ids(text) for text in texts}
+
+
 def test_a_whole_token_is_found_even_if_no_merges_lead_to_it():
     encoded = bpe.encode(numbered(["xyz", "xyzz"]), BYTES | {b"xyz": 300})
     assert rows_of(encoded, "token_ids") == [(list(b"xyzz"),), ([300],)]
 
 
 def test_bytes_that_are_not_utf8_survive_the_round_trip(ranks):
+    # The corrupted text is made up for this test.
     corrupted = b"caf\xe9 \xff\xfe"
     given = frame([(corrupted,)], "text binary").select(F.col("text").cast("string"))
     assert rows_of(bpe.decode(bpe.encode(given, ranks), ranks), "decoded") == [(corrupted,)]

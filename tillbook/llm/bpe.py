@@ -16,13 +16,13 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import arrow_function, list_array, objects
 from tillbook.llm.frames import restore, set_aside, utf8
 from tillbook.llm.perfect_hash import PerfectHash, build_perfect_hash
+from tillbook.llm.pre_tokens import newer_characters, splitter
 
 # The pre-tokens that the rank files were made for: contractions, words, numbers, symbols, spaces.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -117,11 +117,12 @@ class _Vocabulary:
         share = spark.sparkContext.broadcast
         self.tables = share((dict(ranks), tuple(build_perfect_hash(ranks))))
         self.tokens = share(pa.array(map(token_of.get, range(max(token_of) + 1)), pa.binary()))
+        self.as_symbols = newer_characters()
 
     def encoder(self, pattern: str) -> Callable[[bytes], bytes]:
         """A function from a text to its packed ids, which remembers recent pre-tokens."""
         ranks, whole_tokens = self.tables.value[0], PerfectHash(*self.tables.value[1])
-        split = regex.compile(pattern).findall
+        split = splitter(pattern, self.as_symbols)
 
         @lru_cache(_REMEMBERED_PRE_TOKENS)
         def of_pre_token(pre_token: str) -> bytes:
@@ -131,8 +132,7 @@ class _Vocabulary:
             return struct.pack(f"<{len(ids)}i", *ids)
 
         def of_text(text: bytes) -> bytes:
-            pre_tokens = split(text.decode(errors="surrogateescape"), concurrent=False)
-            return b"".join(map(of_pre_token, pre_tokens))
+            return b"".join(map(of_pre_token, split(text.decode(errors="surrogateescape"))))
 
         return of_text
 
