@@ -1,4 +1,5 @@
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from tillbook.operators.validation import validate
 from tillbook.plans.load import compact, load
 from tillbook.reports.balances import running_balances
 from tillbook.scratch import SHARED_FOLDER_SETTING, shared_folder
-from tillbook.sources import id_index
+from tillbook.sources import filesystem, id_index
 from tillbook.sources.archive import DailySnapshots, Quarantine, RawFiles
 from tillbook.sources.id_screen import IdScreen
 from tillbook.sources.summaries import BalanceTable
@@ -88,6 +89,28 @@ def test_a_write_that_fails_or_is_never_marked_stays_invisible(table, tmp_path):
     assert values_of(table.read(), "id") == ["a", "b"]
 
 
+def test_superseded_commits_are_never_opened(spark, tmp_path, monkeypatch):
+    marked = [*(f"{version:010d}-a" for version in range(1, 502)), "0000000500-b-since1"]
+    for name in marked:
+        (tmp_path / f"commit={name}").mkdir()
+        (tmp_path / f"commit={name}" / "_SUCCESS").touch()
+    (tmp_path / "commit=0000000501-stopped-since1").mkdir()
+    exists = Mock(wraps=filesystem.exists)
+    monkeypatch.setattr(filesystem, "exists", exists)
+
+    live = Counters(spark, tmp_path).commits()
+    assert [(commit.since, commit.version) for commit in live] == [(1, 500), (501, 501)]
+    assert exists.call_count == 3
+
+
+def test_a_folder_with_brackets_in_its_name_is_not_taken_for_empty(spark, tmp_path):
+    target = tmp_path / "restored [2022]"
+    target.mkdir()
+    (target / ".notes").touch()
+    with pytest.raises(FileExistsError):
+        RawFiles(spark, tmp_path / "raw").restore(target)
+
+
 def test_a_dataframe_does_not_see_later_appends(table):
     table.append(transactions(transaction("a")))
     before = table.read()

@@ -59,7 +59,7 @@ class RawFiles(_OfUploads):
 
     def restore(self, folder: str) -> None:
         """Write the archive out as `<folder>/YYYY/MM/DD/<name>`, into a new or empty folder."""
-        if filesystem.glob(self.spark, f"{folder}/*"):
+        if filesystem.children(self.spark, folder):
             raise FileExistsError(f"{folder} is not empty")
         day = F.format_string("%04d/%02d/%02d", *self.partition_by)
         write_files(self.read().withColumn("subfolder", day), folder)

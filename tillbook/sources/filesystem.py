@@ -10,10 +10,11 @@ def _resolve(spark: SparkSession, location: str):
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match the pattern, including hidden ones."""
-    filesystem, path = _resolve(spark, pattern)
-    return [status.getPath().toString() for status in filesystem.globStatus(path) or ()]
+def children(spark: SparkSession, folder: str) -> list[str]:
+    """The paths directly in a folder, hidden ones included; none if it doesn't exist."""
+    filesystem, path = _resolve(spark, folder)
+    statuses = filesystem.listStatus(path) if filesystem.exists(path) else ()
+    return [status.getPath().toString() for status in statuses]
 
 
 def exists(spark: SparkSession, location: str) -> bool:

@@ -19,7 +19,7 @@ from tillbook.operators.dedup import latest
 from tillbook.operators.joins import unseen
 from tillbook.sources import filesystem
 
-_MARKER = re.compile(r"(.*/commit=(\d+)-\w+(?:-since(\d+))?(?:-of(\w+))?)/_SUCCESS")
+_COMMIT_PATH = re.compile(r"(.*/commit=(\d+)-\w+(?:-since(\d+))?(?:-of(\w+))?)")
 
 
 class Commit(NamedTuple):
@@ -49,13 +49,17 @@ class Table:
         self.location = str(location).rstrip("/")
 
     def commits(self) -> list[Commit]:
-        """The commits that make up the table, oldest first. All other folders can be expired."""
-        markers = filesystem.glob(self.spark, f"{self.location}/commit=*/_SUCCESS")
-        names = (found.groups() for found in map(_MARKER.fullmatch, markers) if found)
+        """The commits that make up the table, oldest first. All other folders can be expired.
+
+        A superseded commit is known by its name, so its folder is never opened.
+        """
+        paths = filesystem.children(self.spark, self.location)
+        names = (found.groups() for found in map(_COMMIT_PATH.fullmatch, paths) if found)
         written = [Commit(int(v), int(since or v), of or "", path) for path, v, since, of in names]
         live = []
         for commit in sorted(written, key=lambda commit: (-commit.version, commit.since)):
-            if not live or commit.version < live[-1].since:
+            is_superseded = live and commit.version >= live[-1].since
+            if not is_superseded and filesystem.exists(self.spark, f"{commit.path}/_SUCCESS"):
                 live.append(commit)
         return live[::-1]
 
