@@ -21,8 +21,10 @@ from tests.builders import (
     upload_rows,
     values_of,
 )
+from tests.comparing import assert_matches_sql
 from tillbook.plans.ingest import ingest
 from tillbook.queries.streams import stream_daily_totals
+from tillbook.queries.streams_sql import STREAM_DAILY_TOTALS
 from tillbook.sources.archive import Archive
 from tillbook.sources.summaries import BalanceTable, DailyTotalsTable
 from tillbook.streaming import monitors
@@ -115,8 +117,10 @@ def test_a_backlog_in_steps_gives_the_batch_answer_even_if_times_tie(spark, tabl
 def test_an_upload_whose_rows_differ_in_time_wins_at_any_cut(spark, tmp_path, parts):
     rows = [*upload(1, sent("a"), minute=0), *upload(1, sent("b"), minute=9)]
     rows += [*upload(2, sent("b", amount="90"), minute=5), *upload(3, sent("c"), minute=7)]
-    totals = stream_daily_totals(spark, write_tables(tmp_path, {"upload_rows": rows}), parts)
+    data_dir = write_tables(tmp_path, {"upload_rows": rows})
+    totals = stream_daily_totals(spark, data_dir, parts)
     assert rows_of(totals) == [(day(15), 3, money(36), money(36))]
+    assert_matches_sql(totals, STREAM_DAILY_TOTALS, data_dir)
 
 
 @pytest.mark.parametrize("crash_in_totals", [False, True])

@@ -4,8 +4,14 @@ from tillbook.queries.common_sql import INGESTED, LOADED, TRANSACTION, running_b
 
 INGEST_UPLOADS_STREAM = f"WITH {INGESTED} SELECT {TRANSACTION} FROM added"
 
+# An upload has arrived when its first row has.
+_WHOLE_UPLOADS = """(
+    SELECT * REPLACE (min(uploaded_at) OVER (PARTITION BY upload_id) AS uploaded_at)
+    FROM upload_rows
+)"""
+
 STREAM_DAILY_TOTALS = f"""
-WITH {validated("upload_rows")}, {LOADED}
+WITH {validated(_WHOLE_UPLOADS)}, {LOADED}
 SELECT transaction_date, count(*) AS row_count, coalesce(sum(amount_inc_tax), 0) AS total_inc_tax,
     coalesce(sum(amount_inc_tax) FILTER (category = 'SELL'), 0) AS sell_total
 FROM added GROUP BY transaction_date
