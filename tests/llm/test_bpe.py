@@ -11,13 +11,19 @@ from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, assert_keeps_clashing_columns, documents, numbered, plan_of
 from tillbook.llm import bpe
 from tillbook.llm.perfect_hash import build_perfect_hash
-from tillbook.llm.pre_tokens import newer_characters, splitter
+from tillbook.llm.pre_tokens import batch_splitter, newer_characters, splitter
 from tillbook.llm.queries import VOCABULARY_FILE
 
 pytestmark = pytest.mark.usefixtures("spark")
 
 BYTES = {bytes([byte]): byte for byte in range(256)}
 
+# Bits of text, some of them broken UTF-8, that are made up for these tests.
+FRAGMENTS = [
+    *(character.encode() for character in "'' stmdlS1½!é語😀  \n\t\x1c\x85\xa0\u3000\u088f"),
+    *(b"'s", b"'re", b"'ve", b"'ll", b"\xff", b"\xc3", b"\xa9", b"\xed\xb2\x80"),
+]
+
 
 @pytest.fixture(scope="module")
 def ranks():
@@ -65,6 +71,30 @@ def test_every_character_is_in_the_same_class_as_for_tiktoken(character_class):
     assert not set(splitter(character_class, newer_characters())(text)) ^ set(expected)
 
 
+def assert_cut_as_by_the_pattern(texts):
+    by_class, by_pattern = map(batch_splitter, [bpe.SPLIT_PATTERN, f"(?:{bpe.SPLIT_PATTERN})"])
+    assert by_class(texts).equals(by_pattern(texts))
+
+
+@settings(max_examples=1000)
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map(b"".join), max_size=6))
+def test_cutting_a_batch_by_class_equals_matching_each_text(texts):
+    assert_cut_as_by_the_pattern(texts)
+
+
+def test_cutting_by_class_knows_every_character_and_stops_at_the_end_of_a_text():
+    characters = [chr(n) for n in range(sys.maxunicode + 1) if not 0xD800 <= n <= 0xDFFF]
+    assert_cut_as_by_the_pattern(["".join(characters).encode(), "!".join(characters).encode()])
+    assert_cut_as_by_the_pattern([b"we'", b"ll", b"we'l", b"l ", b"", b"a  ", b" a", b"'"])
+
+
+def test_another_pattern_gives_the_ids_of_tiktoken_too(ranks):
+    pattern, texts = r"\p{L}+|\p{N}{1,3}|\s+", ["we'll see 12345 cafés", "", "?"]
+    expected_ids = brute_force.tiktoken_encoder(ranks, pattern)
+    encoded = dict(rows_of(bpe.encode(numbered(texts), ranks, pattern), "text", "token_ids"))
+    assert encoded == {text: expected_ids(text) for text in texts}
+
+
 def test_recently_added_characters_are_split_as_tiktoken_splits_them():
     # These merges happen only inside a pre-token, so the ids show where each text was cut.
     pairs = [bytes([first, byte]) for first in b"a1!" for byte in range(256)]

@@ -3,6 +3,7 @@
 A pattern cuts the text into pre-tokens, which are looked up in two tiers. A minimal perfect hash
 resolves those that are in the vocabulary as a whole. The others start as a linked list of bytes,
 whose neighbours a heap merges in order of rank, so that even a very long one takes O(n log n).
+Each distinct pre-token of a batch is looked up once.
 """
 
 import base64
@@ -22,15 +23,12 @@ from pyspark.sql import functions as F
 from tillbook.llm.arrays import arrow_function, list_array, objects
 from tillbook.llm.frames import restore, set_aside, utf8
 from tillbook.llm.perfect_hash import PerfectHash, build_perfect_hash
-from tillbook.llm.pre_tokens import newer_characters, splitter
-
-# The pre-tokens that the rank files were made for: contractions, words, numbers, symbols, spaces.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from tillbook.llm.pre_tokens import SPLIT_PATTERN, batch_splitter
 
 # A vocabulary is broadcast, so its ids must stay below this.
 MAX_VOCABULARY = 2**21
 
-_REMEMBERED_PRE_TOKENS = 2**18
+_REMEMBERED_PRE_TOKENS = 2**19
 _ROUND_TRIP = {"token_ids": "array<int>", "packed_ids": "binary", "decoded": "binary"}
 
 
@@ -53,12 +51,12 @@ def encode(
     Each row is encoded on its own, without a shuffle, so repeated rows stay repeated and no rows
     give no rows. Null and empty texts get no ids. Bytes that aren't UTF-8 are encoded as they are.
     """
-    vocabulary = _Vocabulary(documents.sparkSession, ranks)
+    vocabulary, split = _Vocabulary(documents.sparkSession, ranks), batch_splitter(pattern)
 
     @arrow_function("array<int>")
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        packed_ids = vocabulary.encoder(pattern)
-        return (_as_lists(list(map(packed_ids, objects(texts)))) for texts in batches)
+        packed_ids = vocabulary.encoder()
+        return (_as_lists(packed_ids(split(objects(texts)))) for texts in batches)
 
     return documents.withColumn("token_ids", token_ids(utf8(text_column)))
 
@@ -90,15 +88,15 @@ def round_trip(
 
     Beside `token_ids` and `decoded` come the `packed_ids`, as little-endian 32-bit integers.
     """
-    vocabulary = _Vocabulary(documents.sparkSession, ranks)
+    vocabulary, split = _Vocabulary(documents.sparkSession, ranks), batch_splitter(pattern)
 
     @arrow_function(", ".join(map(" ".join, _ROUND_TRIP.items())))
     def encode_and_decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        packed_ids = vocabulary.encoder(pattern)
+        packed_ids = vocabulary.encoder()
         for texts in batches:
-            packed = list(map(packed_ids, objects(texts)))
+            packed = packed_ids(split(objects(texts)))
             id_lists = _as_lists(packed)
-            columns = [id_lists, pa.array(packed, pa.binary()), vocabulary.decode(id_lists)]
+            columns = [id_lists, packed, vocabulary.decode(id_lists)]
             yield pa.StructArray.from_arrays(columns, list(_ROUND_TRIP))
 
     rows = set_aside(documents, coded=encode_and_decode(utf8(text_column)))
@@ -117,24 +115,24 @@ class _Vocabulary:
         share = spark.sparkContext.broadcast
         self.tables = share((dict(ranks), tuple(build_perfect_hash(ranks))))
         self.tokens = share(pa.array(map(token_of.get, range(max(token_of) + 1)), pa.binary()))
-        self.as_symbols = newer_characters()
 
-    def encoder(self, pattern: str) -> Callable[[bytes], bytes]:
-        """A function from a text to its packed ids, which remembers recent pre-tokens."""
+    def encoder(self) -> Callable[[pa.ListArray], pa.Array]:
+        """A function from lists of pre-tokens to their packed ids, which remembers recent ones."""
         ranks, whole_tokens = self.tables.value[0], PerfectHash(*self.tables.value[1])
-        split = splitter(pattern, self.as_symbols)
 
         @lru_cache(_REMEMBERED_PRE_TOKENS)
-        def of_pre_token(pre_token: str) -> bytes:
-            piece = pre_token.encode(errors="surrogateescape")
+        def of_pre_token(piece: bytes) -> bytes:
             rank = whole_tokens.get(piece)
             ids = merge_bytes(piece, ranks) if rank is None else [rank]
             return struct.pack(f"<{len(ids)}i", *ids)
 
-        def of_text(text: bytes) -> bytes:
-            return b"".join(map(of_pre_token, split(text.decode(errors="surrogateescape"))))
+        def of_lists(pre_tokens: pa.ListArray) -> pa.Array:
+            distinct = pre_tokens.values.dictionary_encode()
+            packed = pa.array(map(of_pre_token, objects(distinct.dictionary)), pa.binary())
+            lists = pa.ListArray.from_arrays(pre_tokens.offsets, packed.take(distinct.indices))
+            return pc.binary_join(lists, b"")
 
-        return of_text
+        return of_lists
 
     def decode(self, id_lists: pa.Array) -> pa.Array:
         ids, tokens = id_lists.flatten(), self.tokens.value
@@ -144,9 +142,9 @@ class _Vocabulary:
         return pc.if_else(id_lists.is_valid(), joined, None)
 
 
-def _as_lists(packed: list[bytes]) -> pa.ListArray:
-    ids = np.frombuffer(b"".join(packed), "<i4")
-    return list_array(ids, [len(row) // ids.itemsize for row in packed])
+def _as_lists(packed: pa.Array) -> pa.ListArray:
+    ids = np.frombuffer(b"".join(objects(packed)), "<i4")
+    return list_array(ids, pc.binary_length(packed).to_numpy() // ids.itemsize)
 
 
 def merge_bytes(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:

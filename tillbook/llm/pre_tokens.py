@@ -7,23 +7,28 @@ Libraries disagree on what a letter or a digit is, since each follows its own ve
 
 import re
 import sys
-from collections.abc import Callable
-from functools import cache
+from collections.abc import Callable, Sequence
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 
+from tillbook.llm.arrays import list_array
+
+# The pre-tokens that the rank files were made for: contractions, words, numbers, symbols, spaces.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+_CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
+_OTHER, _LETTER, _NUMBER, _SPACE = range(4)
 _SYMBOL = "\N{REPLACEMENT CHARACTER}"
 
 
 @cache
 def newer_characters() -> re.Pattern:
     """Matches a letter or digit that Arrow's version of Unicode doesn't have yet."""
-    code_points = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes()
-    every_character = code_points.decode("utf-32-le", errors="surrogatepass")
-    alphanumeric = pa.array(regex.findall(r"[\p{L}\p{N}]", every_character))
+    alphanumeric = pa.array(regex.findall(r"[\p{L}\p{N}]", _every_character()))
     known = pc.or_(pc.utf8_is_alpha(alphanumeric), pc.utf8_is_numeric(alphanumeric))
     newer = np.array([ord(c) for c in alphanumeric.filter(pc.invert(known)).to_pylist()])
     if not len(newer):
@@ -45,3 +50,77 @@ def splitter(pattern: str, as_symbols: re.Pattern) -> Callable[[str], list[str]]
         return [text[match.start() : match.end()] for match in matches]
 
     return split
+
+
+def batch_splitter(pattern: str) -> Callable[[Sequence[bytes]], pa.ListArray]:
+    """A function from texts to the list of each one's pre-tokens, all as bytes.
+
+    The usual pattern needs only the class of each character, so it cuts a whole batch at once.
+    """
+    if pattern == SPLIT_PATTERN:
+        return partial(_split_by_class, _character_classes())
+    split = splitter(pattern, newer_characters())
+
+    def pre_tokens(text: bytes) -> list[bytes]:
+        matches = split(text.decode(errors="surrogateescape"))
+        return [match.encode(errors="surrogateescape") for match in matches]
+
+    return lambda texts: pa.array(map(pre_tokens, texts), pa.list_(pa.binary()))
+
+
+def _every_character() -> str:
+    code_points = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes()
+    return code_points.decode("utf-32-le", errors="surrogatepass")
+
+
+@cache
+def _character_classes() -> np.ndarray:
+    """Whether each code point is a letter, a number, white space or something else."""
+    known = newer_characters().sub(_SYMBOL, _every_character())
+    classes = np.full(len(known), _OTHER, np.uint8)
+    for kind, pattern in {_LETTER: r"\p{L}+", _NUMBER: r"\p{N}+", _SPACE: r"\s+"}.items():
+        for run in regex.finditer(pattern, known):
+            classes[run.start() : run.end()] = kind
+    return classes
+
+
+def _split_by_class(classes: np.ndarray, texts: Sequence[bytes]) -> pa.ListArray:
+    """The matches of `SPLIT_PATTERN` in each text. A byte that isn't UTF-8 counts as a symbol."""
+    decoded = [text.decode(errors="surrogateescape") for text in texts]
+    characters = np.frombuffer("".join(decoded).encode("utf-32-le", "surrogatepass"), "<u4")
+    text_bounds = np.cumsum([0, *map(len, decoded)])
+    cuts = _cuts(characters, classes[characters], text_bounds)
+    buffers = [None, pa.py_buffer(_byte_offsets(characters)[cuts]), pa.py_buffer(b"".join(texts))]
+    pre_tokens = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, buffers)
+    return list_array(pre_tokens, np.diff(np.searchsorted(cuts, text_bounds)))
+
+
+def _cuts(characters: np.ndarray, kinds: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+    """The positions at which a pre-token starts or ends, in texts that lie end to end."""
+    is_bound = np.zeros(len(characters) + 1, bool)
+    is_bound[text_bounds] = True
+    is_cut = is_bound.copy()
+    is_cut[1:-1] |= kinds[1:] != kinds[:-1]
+
+    # White space gives up its last character if the text goes on. A blank then leads what follows.
+    is_last_space = (kinds[:-1] == _SPACE) & (kinds[1:] != _SPACE) & ~is_bound[1:-1]
+    is_cut[:-2] |= is_last_space
+    is_cut[1:-1] &= ~(is_last_space & (characters[:-1] == ord(" ")))
+
+    apostrophes = np.flatnonzero((characters == ord("'")) & is_cut[:-1])
+    to_text_end = text_bounds[np.searchsorted(text_bounds, apostrophes, "right")] - apostrophes
+    for ending in _CONTRACTIONS:
+        found = apostrophes[to_text_end > len(ending)]
+        for distance, letter in enumerate(ending, 1):
+            found = found[characters[found + distance] == ord(letter)]
+        is_cut[found + 1], is_cut[found + 1 + len(ending)] = False, True
+    return np.flatnonzero(is_cut)
+
+
+def _byte_offsets(characters: np.ndarray) -> np.ndarray:
+    """Where each character starts in UTF-8, and where the last ends. An escaped byte takes one."""
+    is_wide = (characters > 0x7F) & ((characters < 0xDC80) | (characters > 0xDCFF))
+    wide = characters[is_wide]
+    widths = np.ones(len(characters) + 1, np.int32)
+    widths[0], widths[1:][is_wide] = 0, 2 + (wide > 0x7FF) + (wide > 0xFFFF)
+    return np.cumsum(widths, dtype=np.int32, out=widths)
