@@ -20,15 +20,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.llm.arrays import arrow_function, list_array, objects
+from tillbook.llm.arrays import arrow_function, list_array, objects, runs_of_size
 from tillbook.llm.frames import restore, set_aside, utf8
 from tillbook.llm.perfect_hash import PerfectHash, build_perfect_hash
-from tillbook.llm.pre_tokens import SPLIT_PATTERN, batch_splitter
+from tillbook.llm.pre_tokens import SPLIT_PATTERN, BatchSplitter, batch_splitter
 
 # A vocabulary is broadcast, so its ids must stay below this.
 MAX_VOCABULARY = 2**21
 
-_REMEMBERED_PRE_TOKENS = 2**19
+_REMEMBERED_PRE_TOKENS = 2**18
+# Splitting takes some 25 bytes for each byte of text.
+_BYTES_AT_ONCE = 2**20
 _ROUND_TRIP = {"token_ids": "array<int>", "packed_ids": "binary", "decoded": "binary"}
 
 
@@ -55,8 +57,8 @@ def encode(
 
     @arrow_function("array<int>")
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        packed_ids = vocabulary.encoder()
-        return (_as_lists(packed_ids(split(objects(texts)))) for texts in batches)
+        packed_ids = vocabulary.encoder(split)
+        return (_as_lists(packed_ids(texts)) for texts in batches)
 
     return documents.withColumn("token_ids", token_ids(utf8(text_column)))
 
@@ -92,9 +94,9 @@ def round_trip(
 
     @arrow_function(", ".join(map(" ".join, _ROUND_TRIP.items())))
     def encode_and_decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        packed_ids = vocabulary.encoder()
+        packed_ids = vocabulary.encoder(split)
         for texts in batches:
-            packed = packed_ids(split(objects(texts)))
+            packed = packed_ids(texts)
             id_lists = _as_lists(packed)
             columns = [id_lists, packed, vocabulary.decode(id_lists)]
             yield pa.StructArray.from_arrays(columns, list(_ROUND_TRIP))
@@ -116,8 +118,8 @@ class _Vocabulary:
         self.tables = share((dict(ranks), tuple(build_perfect_hash(ranks))))
         self.tokens = share(pa.array(map(token_of.get, range(max(token_of) + 1)), pa.binary()))
 
-    def encoder(self) -> Callable[[pa.ListArray], pa.Array]:
-        """A function from lists of pre-tokens to their packed ids, which remembers recent ones."""
+    def encoder(self, split: BatchSplitter) -> Callable[[pa.Array], pa.Array]:
+        """A function from texts to their packed ids, which remembers recent pre-tokens."""
         ranks, whole_tokens = self.tables.value[0], PerfectHash(*self.tables.value[1])
 
         @lru_cache(_REMEMBERED_PRE_TOKENS)
@@ -132,7 +134,12 @@ class _Vocabulary:
             lists = pa.ListArray.from_arrays(pre_tokens.offsets, packed.take(distinct.indices))
             return pc.binary_join(lists, b"")
 
-        return of_lists
+        def of_texts(texts: pa.Array) -> pa.Array:
+            runs = runs_of_size(pc.binary_length(texts).to_numpy(), _BYTES_AT_ONCE)
+            packed = [of_lists(split(objects(texts[run]))) for run in runs]
+            return pa.chunked_array(packed, pa.binary()).combine_chunks()
+
+        return of_texts
 
     def decode(self, id_lists: pa.Array) -> pa.Array:
         ids, tokens = id_lists.flatten(), self.tokens.value

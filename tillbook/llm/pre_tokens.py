@@ -20,6 +20,8 @@ from tillbook.llm.arrays import list_array
 # The pre-tokens that the rank files were made for: contractions, words, numbers, symbols, spaces.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+BatchSplitter = Callable[[Sequence[bytes]], pa.ListArray]
+
 _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
 _SYMBOL = "\N{REPLACEMENT CHARACTER}"
@@ -52,7 +54,7 @@ def splitter(pattern: str, as_symbols: re.Pattern) -> Callable[[str], list[str]]
     return split
 
 
-def batch_splitter(pattern: str) -> Callable[[Sequence[bytes]], pa.ListArray]:
+def batch_splitter(pattern: str) -> BatchSplitter:
     """A function from texts to the list of each one's pre-tokens, all as bytes.
 
     The usual pattern needs only the class of each character, so it cuts a whole batch at once.
