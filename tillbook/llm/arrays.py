@@ -1,6 +1,7 @@
 """NumPy and Arrow helpers that keep the memory of a task bounded."""
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import wraps
 from itertools import pairwise
 
 import numpy as np
@@ -32,7 +33,31 @@ def arrow_function(returns: str) -> Callable[[Callable], Callable[..., Column]]:
     function isn't declared as one.
     """
     use_small_batches()
-    return lambda function: F.arrow_udf(function, returns).asNondeterministic()
+    return lambda function: F.arrow_udf(frugal(function), returns).asNondeterministic()
+
+
+def frugal(function: Callable) -> Callable:
+    """Have a task's function, which returns a batch or yields many, give back the memory it frees.
+
+    Spark keeps its Python workers from one stage to the next, and their allocators keep what was
+    freed. With one allocator for Arrow and NumPy, each also reuses what the other has let go.
+    """
+
+    def to_the_end(batches: Iterator) -> Iterator:
+        yield from batches
+        pa.default_memory_pool().release_unused()
+
+    @wraps(function)
+    def run(*arguments):
+        pa.default_memory_pool().release_unused()
+        pa.set_memory_pool(pa.system_memory_pool())
+        result = function(*arguments)
+        if isinstance(result, Iterator):
+            return to_the_end(result)
+        pa.default_memory_pool().release_unused()
+        return result
+
+    return run
 
 
 def runs_of_size(sizes: np.ndarray, limit: int) -> Iterator[slice]:

@@ -30,7 +30,7 @@ MAX_VOCABULARY = 2**21
 
 _REMEMBERED_PRE_TOKENS = 2**18
 # Splitting takes some 25 bytes for each byte of text.
-_BYTES_AT_ONCE = 2**20
+_BYTES_AT_ONCE = 2**19
 _ROUND_TRIP = {"token_ids": "array<int>", "packed_ids": "binary", "decoded": "binary"}
 
 

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.arrays import list_array, opens_run, places_in_runs, slabs
+from tillbook.llm.arrays import frugal, list_array, opens_run, places_in_runs, slabs
 from tillbook.llm.frames import DOCUMENT
 from tillbook.llm.line_filters import LINE, LONG_LINE, WIDE_BITMAP_WORDS
 from tillbook.llm.words import cut_words, hash_words, split_words
@@ -56,7 +56,7 @@ def distinct_lines(
         frequencies = Frequencies(*shared.value)
         return (_signatures(slab, frequencies, threshold, rare_count) for slab in slabs(batches))
 
-    lines = texts.mapInArrow(sign, _SIGNATURE_SCHEMA)
+    lines = texts.mapInArrow(frugal(sign), _SIGNATURE_SCHEMA)
     return checkpoint(earliest(lines, _SET_HASH, LINE).drop(*_SET_HASH))
 
 
@@ -71,7 +71,7 @@ def count_tokens(texts: DataFrame, limit: int) -> Frequencies:
 
     counts = checkpoint(
         texts.select("text")
-        .mapInArrow(count, "token bigint, count bigint")
+        .mapInArrow(frugal(count), "token bigint, count bigint")
         .groupBy("token")
         .agg(F.sum("count").alias("count"))
         .where("count > 1")

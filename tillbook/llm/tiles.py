@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.llm.arrays import frugal
 from tillbook.operators.joins import lookup
 
 Columns = dict[str, np.ndarray]
@@ -61,7 +62,7 @@ def map_groups(
     columns must be free of nulls, and the caller must bound the size of a group.
     """
     grouped = rows.repartition(key).sortWithinPartitions(key)
-    return grouped.mapInArrow(lambda batches: work(_whole_groups(batches, key)), schema)
+    return grouped.mapInArrow(frugal(lambda batches: work(_whole_groups(batches, key))), schema)
 
 
 def _whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[Columns]:
