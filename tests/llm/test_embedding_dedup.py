@@ -44,6 +44,22 @@ def test_groups_far_larger_than_a_window_have_all_their_links_counted():
     assert found == [(n, count, least, n == least) for n, (count, least) in links.items()]
 
 
+@pytest.mark.usefixtures("any_size")
+def test_thousands_of_copies_just_above_the_threshold_all_join_their_original():
+    random = np.random.default_rng(2)
+    vectors = list(random.standard_normal((6000, 64)))
+    vectors += [turned(random, vectors[0], random.uniform(0.931, 0.94)) for _ in range(3000)]
+    units = np.array(vectors) / np.linalg.norm(vectors, axis=1, keepdims=True)
+    near = [np.flatnonzero(row >= 0.93) for part in np.split(units, 9) for row in part @ units.T]
+    least = np.arange(len(units))
+    while (least != (lower := np.array([least[others].min() for others in near]))).any():
+        least = lower
+
+    found = grouped([(n, vector.tolist(), 0) for n, vector in enumerate(vectors)], tile_rows=512)
+    assert sum(component != 0 for _, _, component, _ in found[6000:]) == 0
+    assert found == [(n, len(near[n]) - 1, least[n], n == least[n]) for n in range(len(units))]
+
+
 def test_pairs_just_above_the_threshold_are_found_and_none_just_below():
     random = np.random.default_rng(1)
     rows = []

@@ -4,6 +4,10 @@ Each pass gives a vector 64 random-hyperplane bits and sorts the vectors by them
 ones close together. A vector is compared, by its true cosine, with a bounded window of those that
 follow it. The links of all passes are united into components.
 
+The vectors that share their leading bits in a pass form a run, and the number of passes counts on
+all pairs of a run being compared. Where vectors crowd together, a run outgrows the window. Such
+runs are finished exactly, tile by tile, in these passes and in further ones sized from the longest.
+
 A window can't hold all the links of a large group, so they are then counted exactly within each
 component. Members within half the linking angle of the component's leader, its core, all link with
 each other and need no comparing. Only the others are set against the component, tile by tile.
@@ -33,6 +37,7 @@ _WINDOWS_PER_BLOCK = 4
 _LEAST_PASSES = 4
 _PASSES_AT_ONCE = 3
 _DIGEST = ["digest_0", "digest_1"]
+_RUN = ["space", "pass", "prefix"]
 # Keeps rounding from admitting two vectors to a core that are just too far apart to link.
 _CORE_MARGIN = 1e-9
 
@@ -53,8 +58,8 @@ def group_similar_vectors(
 
     Two rows can link if their vectors are equally long, their labels are equal, and their cosine in
     double precision is at least `threshold`. No pair below it is ever linked. The number of passes
-    grows with the largest label, so that a lone pair at the threshold, among evenly spread vectors,
-    is found with the chance `recall`. A wider `window` needs fewer passes.
+    grows with the largest label, so that a pair at the threshold ends up in one component with at
+    least the chance `recall`, however the vectors are spread. A wider `window` needs fewer passes.
 
     A row links with nothing if its label is null, or its vector is null, empty, zero or has a null
     or non-finite component. Rows with the same label and vector always link, even under one id. A
@@ -83,7 +88,15 @@ def group_similar_vectors(
     )
     largest = points.groupBy("space").count().agg(F.max("count")).first()[0] or 0
     passes = passes_for(largest, threshold, window, recall)
-    leaders = connected_components(_link_neighbours(points, threshold, window, passes, seed))
+    bits = _prefix_bits(largest, window)
+    entries = _entries(points, passes, bits, seed)
+    leaders = connected_components(_link_neighbours(points, entries, threshold, window, passes))
+    if longest := _long_runs(entries, window).agg(F.max("count")).first()[0]:
+        # Each member of a crowd may hang on a single link, and all of those must be found.
+        passes = passes_for(largest, threshold, window, recall, pairs=longest)
+        entries = _entries(points, passes, bits, seed)
+        crowded = lookup(entries.select("node", *_RUN), _long_runs(entries, window), _RUN)
+        leaders = _finish_runs(points, crowded, leaders, threshold, passes, tile_rows)
     found = lookup(rows, _describe_groups(points, leaders, threshold, tile_rows), _DIGEST, "left")
     results = {
         "n_links": F.coalesce("n_links", F.lit(0)),
@@ -93,20 +106,40 @@ def group_similar_vectors(
     return restore(found, vectors, results)
 
 
-def passes_for(points: int, threshold: float, window: int, recall: float) -> int:
-    """How many passes find a pair at the threshold, among so many points, with that chance.
+def passes_for(points: int, threshold: float, window: int, recall: float, pairs: int = 1) -> int:
+    """How many passes find all of `pairs` at the threshold, among so many points, with that chance.
 
-    A pair is within a window if it agrees in as many leading bits as leave half a window of points.
+    A pass finds a pair if both of its points are in the same run.
     """
     if points <= window + 1:
         return 1
     agreement = 1 - math.acos(threshold) / math.pi
-    chance = min(agreement ** math.log2(2 * points / window), recall)
-    return max(_LEAST_PASSES, math.ceil(math.log1p(-recall) / math.log1p(-chance)))
+    chance = min(agreement ** _prefix_bits(points, window), recall)
+    return max(_LEAST_PASSES, math.ceil(math.log((1 - recall) / pairs) / math.log1p(-chance)))
+
+
+def _prefix_bits(points: int, window: int) -> int:
+    """How many leading bits make a run: enough to leave half a window of evenly spread points."""
+    return math.ceil(math.log2(2 * max(points / window, 1)))
+
+
+def _entries(points: DataFrame, passes: int, bits: int, seed: int) -> DataFrame:
+    """For each point and `pass`, its `code` and the `prefix` of so many bits."""
+    codes = _sign_codes(F.col("vector"), passes, seed).alias("codes")
+    return (
+        checkpoint(points.select("node", "space", "digest_0", codes))
+        .select("node", "space", "digest_0", F.posexplode("codes").alias("pass", "code"))
+        .withColumn("prefix", F.shiftrightunsigned("code", _CODE_BITS - bits))
+    )
+
+
+def _long_runs(entries: DataFrame, window: int) -> DataFrame:
+    """The runs whose ends are more than a window apart, with their `count` of points."""
+    return entries.groupBy(*_RUN).count().where(F.col("count") > window + 1)
 
 
 def _link_neighbours(
-    points: DataFrame, threshold: float, window: int, passes: int, seed: int
+    points: DataFrame, entries: DataFrame, threshold: float, window: int, passes: int
 ) -> DataFrame:
     """Edges that connect the points just as the links within the windows of all passes do.
 
@@ -114,10 +147,7 @@ def _link_neighbours(
     neighbour is lost at a cut and no task's share depends on the size of a label. Every pass
     shuffles the vectors once, so only a few passes take up disk space at a time.
     """
-    codes = _sign_codes(F.col("vector"), passes, seed).alias("codes")
-    coded = checkpoint(points.select("node", "space", "digest_0", codes))
-    entries = coded.select("node", "space", "digest_0", F.posexplode("codes").alias("pass", "code"))
-    order = with_position(entries, ["space", "pass", "code", "digest_0"])
+    order = with_position(entries.drop("prefix"), ["space", "pass", "code", "digest_0"])
     size = window * _WINDOWS_PER_BLOCK
     blocks = f"array_distinct(array(position DIV {size}, (position - {window}) DIV {size}))"
 
@@ -147,6 +177,61 @@ def _link_neighbours(
     return reduce(DataFrame.union, map(edges_of, batched(range(passes), _PASSES_AT_ONCE)))
 
 
+def _finish_runs(
+    points: DataFrame,
+    entries: DataFrame,
+    leaders: DataFrame,
+    threshold: float,
+    passes: int,
+    tile_rows: int,
+) -> DataFrame:
+    """The `leaders` once all links within the runs of these entries are added.
+
+    Only as many passes go at once as hold the vectors of a few whole ones, to bound the disk space.
+    """
+    entries = checkpoint(entries.select("node", *_RUN))
+    at_once = passes * _PASSES_AT_ONCE * points.count() // entries.count()
+    for some_passes in batched(range(passes), min(at_once, passes)):
+        members = checkpoint(
+            entries.where(F.col("pass").isin(*some_passes))
+            .join(leaders, "node", "left")
+            .withColumn("leader", F.coalesce("leader", "node"))
+        )
+        edges = checkpoint(_link_components(points, members, threshold, tile_rows))
+        if not edges.isEmpty():
+            leaders = connected_components(leaders.unionByName(edges))
+    return leaders
+
+
+def _link_components(
+    points: DataFrame, members: DataFrame, threshold: float, tile_rows: int
+) -> DataFrame:
+    """Edges between the leaders of all components that have a link within a run.
+
+    The members of a run's largest component needn't meet each other, so a group that the windows
+    have already united costs no more than its size times the rest of the run.
+    """
+
+    def link(tile: pa.Table) -> pa.Table:
+        leaders, is_left = (tile[name].to_numpy() for name in ("leader", "is_left"))
+        units, left, right = _unit_rows(tile["vector"]), leaders[is_left], leaders[~is_left]
+        linked = (units[is_left] @ units[~is_left].T >= threshold) & (left[:, None] != right)
+        ones, others = np.nonzero(linked)
+        stars = as_stars(np.column_stack([left[ones], right[others]]))
+        return pa.table(list(stars.T), ["node", "leader"])
+
+    sizes = members.groupBy(*_RUN, "leader").count()
+    largest = sizes.groupBy(*_RUN).agg(F.expr("max(struct(count, leader)).leader AS largest"))
+    members = lookup(members, largest, _RUN)
+    return (
+        tiles(members.where("leader != largest"), members, _RUN, F.xxhash64("node"), tile_rows)
+        .join(points.select("node", "vector"), "node")
+        .drop("node", "largest")
+        .groupBy(*_RUN, "tile")
+        .applyInArrow(link, EDGE_SCHEMA)
+    )
+
+
 def _describe_groups(
     points: DataFrame, leaders: DataFrame, threshold: float, tile_rows: int
 ) -> DataFrame:
