@@ -12,8 +12,8 @@ from tillbook.llm.url_filter import ACTIONS, filter_urls, validity_intervals
 pytestmark = pytest.mark.usefixtures("spark")
 
 
-def entries(*rows):
-    return frame(rows, "list_name string, pattern string, action string, listed_on date")
+def entries(*rows, time_type: str = "date"):
+    return frame(rows, f"list_name string, pattern string, action string, listed_on {time_type}")
 
 
 def captures(*rows, time_type: str = "date"):
@@ -95,6 +95,36 @@ def test_days_begin_at_midnight_in_utc_whatever_the_session_zone(configure):
     assert verdicts(fetched, listed) == ["unlisted", "blocked", "undated"]
 
 
+@pytest.mark.parametrize("time_type", ["timestamp", "timestamp_ntz", "string"])
+def test_entries_hold_from_their_very_moment(configure, time_type):
+    # Clocks in this zone skip from 02:00 to 03:00 on the first day.
+    configure({"spark.sql.session.timeZone": "Europe/Berlin"})
+
+    def at(hour: int, microseconds: int = 0, kind: str = time_type):
+        time = datetime.datetime(2022, 3, 27, tzinfo=datetime.timezone.utc)
+        time += datetime.timedelta(hours=hour, microseconds=microseconds)
+        zoned = time.astimezone(datetime.timezone(datetime.timedelta(hours=9)))
+        plain = time.replace(tzinfo=None)
+        text = (zoned if hour % 4 == 0 else plain).isoformat()
+        return {"timestamp": time, "timestamp_ntz": plain, "string": text}[kind]
+
+    history = {2: "block", 3: "remove", 8: "allow", 9: "allow", 18: "block", 30: "block"}
+    history |= {80: "remove", 120: "allow", 150: "block", 151: "remove"}
+    moments = [(hour, microseconds) for hour in range(180) for microseconds in (-1, 0)]
+    names = {None: "unlisted", "remove": "unlisted", "allow": "allowed", "block": "blocked"}
+    latest = [max((h for h in history if (h, 0) <= moment), default=None) for moment in moments]
+
+    said = (("list", "a.test", action, at(hour)) for hour, action in history.items())
+    listed = entries(*said, time_type=time_type)
+    fetched = captures(*(("x.a.test/p", at(*moment)) for moment in moments), time_type=time_type)
+    assert verdicts(fetched, listed) == [names[history.get(hour)] for hour in latest]
+
+    kind = "timestamp_ntz" if time_type == "string" else time_type
+    periods = [(2, 3), (8, 18), (18, 80), (120, 150), (150, 151)]
+    expected = frame([[at(h, 0, kind) for h in ends] for ends in periods], f"a {kind}, b {kind}")
+    assert rows_of(validity_intervals(listed), "valid_from", "valid_to") == rows_of(expected)
+
+
 def test_empty_tables_and_clashing_columns():
     fetched, listed = captures(("a.test", day(1))), entries(("list", "a.test", "block", day(1)))
     assert verdicts(fetched.union(fetched), entries()) == ["unlisted"] * 2

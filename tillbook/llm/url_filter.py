@@ -1,14 +1,14 @@
 """Judge each capture of a web page by the block and allow lists as they stood when it was fetched.
 
-Dated list entries become validity intervals, and an as-of join finds the interval in force for each
-rule and day of fetching. Both sides are first reduced to one row per rule, list and day. The
-calendar thus bounds every window, however many captures a host has. Everything here is a Spark
-expression.
+List entries become validity intervals, and an as-of join finds the interval in force for each rule
+and time of fetching. Days only divide the work: a window holds either one day of a rule or a few
+rows for each of its days. On a day in which a rule doesn't change, all its captures ask as one,
+however many a host has. Everything here is a Spark expression.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampType
+from pyspark.sql.types import DateType, StringType, TimestampType
 
 from tillbook.llm.frames import restore, set_aside
 from tillbook.operators.joins import lookup
@@ -23,40 +23,25 @@ _URL = (
     r"(\[[0-9A-Fa-f:.]++\]|[^\s/?#:@\[\]]++)(?::\d*+)?+(/[^?#\s]*+|(?=[?#]|\s*+$))"
 )
 _IP_ADDRESS = r"^(?:\[.*|[\d.]++)$"
-_CAPTURE = ["host", "path", "day"]
+_ZONE_AFTER_TIME = r":[\d.]++\s*+[A-Za-z+-]"
+_CAPTURE = ["host", "path", "time"]
+_TIMELINE = ["rule", "list_name"]
 
 
 def validity_intervals(entries: DataFrame) -> DataFrame:
     """Turn list entries into the periods in which each list blocked or allowed each `rule`.
 
-    An entry has a `list_name`, a `pattern`, one of the `ACTIONS` and the day it is `listed_on`. It
-    holds from the start of that day until the list says something else about the same rule. The
-    rule is the pattern's host and path, written as for `filter_urls`. A period runs from
-    `valid_from` to just before `valid_to`, which is null while it lasts.
+    An entry has a `list_name`, a `pattern`, one of the `ACTIONS` and the time it is `listed_on`. It
+    holds from that moment until the list says something else about the same rule. The rule is the
+    pattern's host and path, written as for `filter_urls`. A period runs from `valid_from` to just
+    before `valid_to`, which is null while it lasts. Both have the type of `listed_on`, but text
+    gives timestamps without a zone. Those mean UTC, and a date means the start of its day in UTC.
 
-    Entries without a readable pattern, action or day are ignored, and so are repeats. Null is a
+    Entries without a readable pattern, action or time are ignored, and so are repeats. Null is a
     list name like any other.
     """
-    host, path = _host_and_path(F.col("pattern"))
-    daily = (
-        entries.select(
-            F.col("list_name").cast("string"),
-            F.concat(host, path).alias("rule"),
-            _utc_day(entries, "listed_on").alias("valid_from"),
-            F.array_position(F.lit(list(ACTIONS)), F.col("action")).cast("int").alias("rank"),
-        )
-        .where("rule IS NOT NULL AND valid_from IS NOT NULL AND rank > 0")
-        .groupBy("list_name", "rule", "valid_from")
-        .agg(F.element_at(F.lit(list(ACTIONS)), F.max("rank")).alias("action"))
-    )
-    history = Window.partitionBy("list_name", "rule").orderBy("valid_from")
-    return (
-        daily.withColumn("changed", ~F.lag("action").over(history).eqNullSafe(F.col("action")))
-        .where("changed")
-        .withColumn("valid_to", F.lead("valid_from").over(history))
-        .where("action != 'remove'")
-        .select("list_name", "rule", "action", "valid_from", "valid_to")
-    )
+    ends = {name: _as_listed(entries, name) for name in ("valid_from", "valid_to")}
+    return _utc_intervals(entries).withColumns(ends)
 
 
 def filter_urls(
@@ -70,17 +55,18 @@ def filter_urls(
 
     A rule without a path covers its host and all subdomains. One with a path covers that path on
     that very host, and all below it. Hosts compare in lower case and paths exactly; scheme, user,
-    port, query and fragment don't count. Of the rules in force on the day of fetching, in UTC, the
-    longest decides; then a block beats an allowance, and the last list name the others.
+    port, query and fragment don't count. Of the rules in force at the time of fetching, the longest
+    decides; then a block beats an allowance, and the last list name the others. Times are read as
+    for `validity_intervals`.
 
     The verdict is `blocked`, `allowed` or `unlisted`. It is `bad_url` if the URL is null or has no
     host, and else `undated` if the time is null or unreadable. Only allowed and unlisted captures
     are kept. Every row is returned once, repeated rows included. Without entries nothing is listed,
     and no captures give no rows.
     """
-    intervals = checkpoint(validity_intervals(entries))
+    intervals = checkpoint(_utc_intervals(entries))
     host, path = _host_and_path(F.col(url_column))
-    rows = set_aside(captures, host=host, path=path, day=_utc_day(captures, time_column))
+    rows = set_aside(captures, host=host, path=path, time=_utc_time(captures, time_column))
 
     # What is longer than every rule can't matter, which keeps the work on a very long URL small.
     labels = F.size(F.split(F.substring_index("rule", "/", 1), r"\."))
@@ -90,8 +76,9 @@ def filter_urls(
 
     visits = checkpoint(rows.select(*_CAPTURE).distinct()).dropna()
     probes = visits.withColumn("rule", F.explode(_covering_rules(most_labels, most_segments)))
+    probes = _with_moment(probes, intervals)
     decided = (
-        lookup(probes, _in_force(probes, intervals), ["rule", "day"])
+        lookup(probes, _in_force(probes, intervals), ["rule", "moment"])
         .groupBy(*_CAPTURE)
         .agg(F.max(F.struct(F.length("rule"), "entry", "rule")).alias("decision"))
         .select(*_CAPTURE, "decision.rule", "decision.entry.*")
@@ -99,7 +86,7 @@ def filter_urls(
     action = F.col("action")
     verdict = (
         F.when(F.isnull("host"), "bad_url")
-        .when(F.isnull("day"), "undated")
+        .when(F.isnull("time"), "undated")
         .when(action == "block", "blocked")
         .when(action == "allow", "allowed")
         .otherwise("unlisted")
@@ -109,31 +96,94 @@ def filter_urls(
         "keep": verdict.isin("allowed", "unlisted"),
         "list_name": F.col("list_name"),
         "rule": F.col("rule"),
-        "valid_from": F.col("valid_from"),
+        "valid_from": _as_listed(entries, "valid_from"),
     }
     return restore(lookup(rows, decided, _CAPTURE, "left"), captures, results)
 
 
+def _utc_intervals(entries: DataFrame) -> DataFrame:
+    """The validity intervals, with their ends in UTC without a zone."""
+    host, path = _host_and_path(F.col("pattern"))
+    said = (
+        entries.select(
+            F.col("list_name").cast("string"),
+            F.concat(host, path).alias("rule"),
+            _utc_time(entries, "listed_on").alias("valid_from"),
+            F.array_position(F.lit(list(ACTIONS)), F.col("action")).cast("int").alias("rank"),
+        )
+        .where("rule IS NOT NULL AND valid_from IS NOT NULL AND rank > 0")
+        .groupBy(*_TIMELINE, "valid_from")
+        .agg(F.element_at(F.lit(list(ACTIONS)), F.max("rank")).alias("action"))
+    )
+    changes = _with_previous(said, "action", F.asc("valid_from")).where("NOT previous <=> action")
+    return (
+        _with_previous(changes, "valid_from", F.desc("valid_from"))
+        .where("action != 'remove'")
+        .selectExpr("list_name", "rule", "action", "valid_from", "previous AS valid_to")
+    )
+
+
+def _with_previous(rows: DataFrame, column: str, order: Column) -> DataFrame:
+    """Add the column's `previous` value in that order of each timeline.
+
+    Only the first and last row of a day meet those of other days.
+    """
+    day = F.col("valid_from").cast("date")
+    in_day = Window.partitionBy(*_TIMELINE, day).orderBy(order)
+    before, after = F.lag(column).over(in_day), F.lead(column).over(in_day)
+    inner_day = F.when(before.isNotNull() & after.isNotNull(), day)
+    rows = rows.withColumns({"previous": before, "inner_day": inner_day})
+    across_days = Window.partitionBy(*_TIMELINE, "inner_day").orderBy(order)
+    return rows.withColumn("previous", F.coalesce("previous", F.lag(column).over(across_days)))
+
+
+def _with_moment(probes: DataFrame, intervals: DataFrame) -> DataFrame:
+    """Add the `day`, and the `moment` to ask for: midnight if the rule stays the same all day."""
+    changing = (
+        intervals.select("rule", F.explode(F.array("valid_from", "valid_to")).alias("time"))
+        .where("time > CAST(date(time) AS TIMESTAMP_NTZ)")
+        .selectExpr("rule", "date(time) AS day", "true AS changes")
+        .distinct()
+    )
+    probes = lookup(probes.selectExpr("*", "date(time) AS day"), changing, ["rule", "day"], "left")
+    return probes.withColumn("moment", F.expr("if(changes, time, CAST(day AS TIMESTAMP_NTZ))"))
+
+
 def _in_force(probes: DataFrame, intervals: DataFrame) -> DataFrame:
-    """The as-of join: for each rule and day that is asked for, the `entry` that prevails.
+    """The as-of join: for each rule and moment that is asked for, the `entry` that prevails.
 
-    The days are merged into each list's timeline of the rule, and take the last period before them.
+    In each list's timeline of the rule, a day takes over the last period that began before it. Its
+    moments then choose between that one and those that began on the day itself.
     """
-    listed = intervals.select("rule", "list_name").distinct()
-    days = probes.select("rule", "day").distinct().join(listed, "rule")
-    period = F.struct("action", "list_name", "valid_from", "valid_to").alias("period")
-    starts = intervals.select("rule", "list_name", F.col("valid_from").alias("day"), period)
+    asked = checkpoint(probes.select("rule", "day", "moment").distinct())
+    listed = intervals.select(*_TIMELINE).distinct()
+    days = asked.select("rule", "day").distinct().join(listed, "rule")
+    entry = "struct(action, list_name, valid_from, valid_to) AS entry"
+    starts = intervals.selectExpr(*_TIMELINE, "date(valid_from) AS day", entry)
+    lasts = starts.groupBy(*_TIMELINE, "day").agg(F.expr("max_by(entry, entry.valid_from) entry"))
+    midnights = days.withColumn("moment", F.col("day").cast("timestamp_ntz"))
+    periods = starts.unionByName(_as_of(midnights, lasts, _TIMELINE).drop("moment"))
+    return (
+        _as_of(asked.join(days, ["rule", "day"]), periods, [*_TIMELINE, "day"])
+        .groupBy("rule", "moment")
+        .agg(F.max("entry").alias("entry"))
+    )
+
+
+def _as_of(moments: DataFrame, periods: DataFrame, keys: list[str]) -> DataFrame:
+    """Each `moment` at which one of the periods of its keys holds, with that period's `entry`."""
     so_far = (
-        Window.partitionBy("rule", "list_name")
-        .orderBy("day", F.isnull("period"))
+        Window.partitionBy(*keys)
+        .orderBy("moment", "is_asked")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
-        starts.unionByName(days, allowMissingColumns=True)
-        .withColumn("entry", F.last("period", ignorenulls=True).over(so_far))
-        .where("period IS NULL AND entry IS NOT NULL AND (day < entry.valid_to) IS NOT FALSE")
-        .groupBy("rule", "day")
-        .agg(F.max("entry").alias("entry"))
+        periods.withColumn("moment", F.col("entry.valid_from"))
+        .unionByName(moments, allowMissingColumns=True)
+        .withColumn("is_asked", F.isnull("entry"))
+        .withColumn("entry", F.last("entry", ignorenulls=True).over(so_far))
+        .where("is_asked AND entry IS NOT NULL AND (moment < entry.valid_to) IS NOT FALSE")
+        .drop("is_asked")
     )
 
 
@@ -155,8 +205,30 @@ def _host_and_path(url: Column) -> tuple[Column, Column]:
     return host, F.regexp_replace(path, "/(?=/|$)", "")
 
 
-def _utc_day(rows: DataFrame, column: str) -> Column:
-    """The day of a date, timestamp or text, whatever the session's time zone."""
-    if isinstance(rows.select(column).schema[0].dataType, TimestampType):
-        return F.date_from_unix_date(F.floor(F.unix_seconds(column) / 86400).cast("int"))
-    return F.col(column).try_cast("date")
+def _utc_time(rows: DataFrame, column: str) -> Column:
+    """A date, timestamp or text as a time in UTC without a zone, whatever the session's zone.
+
+    Text of which only the day can be read counts as that date.
+    """
+
+    def in_utc(instant: Column) -> Column:
+        elapsed = F.unix_micros(instant) * F.expr("INTERVAL '0.000001' SECOND")
+        return F.expr("TIMESTAMP_NTZ '1970-01-01'") + elapsed
+
+    given, kind = F.col(column), rows.select(column).schema[0].dataType
+    if isinstance(kind, TimestampType):
+        return in_utc(given)
+    plain = given.try_cast("timestamp_ntz")
+    if not isinstance(kind, StringType):
+        return plain
+    has_zone = plain.isNotNull() & given.rlike(_ZONE_AFTER_TIME)
+    zoned = F.when(has_zone, in_utc(given.try_cast(TimestampType())))
+    return F.coalesce(zoned, plain, given.try_cast("date").try_cast("timestamp_ntz"))
+
+
+def _as_listed(entries: DataFrame, column: str) -> Column:
+    """The named time in UTC as a date or a timestamp with a zone, if `listed_on` is one."""
+    kind = entries.select("listed_on").schema[0].dataType
+    if isinstance(kind, TimestampType):
+        return F.concat(F.col(column).cast("string"), F.lit("Z")).cast(kind)
+    return F.col(column).cast(kind) if isinstance(kind, DateType) else F.col(column)
