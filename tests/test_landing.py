@@ -67,7 +67,25 @@ def test_no_step_holds_a_file_whole_yet_the_bytes_come_back(spark, landing, tmp_
     assert restored == {path.name: path.read_bytes() for path in landing.glob("shop_*")}
 
 
-@pytest.mark.parametrize("row", ["x" * 200_000, '"never closed' + "\nmore" * 40_000], ids="ab")
+def test_a_quote_that_never_closes_costs_only_its_record(spark, tmp_path, configure, monkeypatch):
+    def records():
+        judged = validate_files(csv_files(read_landing(spark, tmp_path)))
+        return rows_of(judged, "file_name", "row_no", "id", "raw_text", "reason")
+
+    monkeypatch.setattr(pieces, "MAX_ROW_BYTES", 5000)
+    damaged = ['"never closed' + "\nmore" * 40_000, 'a,"' + "line\n" * 500 + '""never closed']
+    later = [sent(f"later{number}") for number in range(500)]
+    for number, row in enumerate(damaged, 1):
+        text = csv_text(sent(name='"Green\nTea"'), row, *later)
+        drop_file(tmp_path / f"shop_{number}_1_2022.csv", text)
+    of_whole_files = records()
+    configure({PIECE_SETTING: "1000"})
+    of_pieces = records()
+    assert sum(reason is None for *_, reason in of_pieces) == 2 * 501
+    assert of_pieces == of_whole_files
+
+
+@pytest.mark.parametrize("row", ["x" * 200_000, '"closed' + "\nlate" * 40_000 + '"'], ids="ab")
 def test_an_endless_row_costs_only_its_own_file(spark, tmp_path, configure, monkeypatch, row):
     configure({PIECE_SETTING: "1000"})
     monkeypatch.setattr(pieces, "MAX_ROW_BYTES", 5000)

@@ -3,6 +3,9 @@
 A line break ends a row only outside quotes, and whether a stretch of a file starts inside quotes
 depends on all that comes before it. So each stretch is scanned on its own, once for either case,
 and a window over these small reports picks the case that holds.
+
+A quote that never closes is a plain character, as in a file that is read whole. Only a file's last
+quote can be one, so each stretch also reports how it reads if no quote comes after it.
 """
 
 import re
@@ -24,7 +27,9 @@ _LINE_BREAK = re.compile(rb"[\r\n]")
 _LOOKAHEAD_BYTES = 2**16
 
 _SCAN = "struct<rows: bigint, first_start: bigint, first_end: bigint, ends_quoted: boolean>"
-_REPORT = f"upload_id bigint, offset bigint, is_utf8 boolean, unquoted {_SCAN}, quoted {_SCAN}"
+_CASES = {"unquoted": False, "quoted": True}
+_SCANS = ", ".join(f"{case} {_SCAN}, {case}_if_last {_SCAN}" for case in _CASES)
+_REPORT = f"upload_id bigint, offset bigint, is_utf8 boolean, has_quote boolean, {_SCANS}"
 
 
 def read_bytes(store: FileSystem, path: str, start: int, end: int) -> bytes:
@@ -58,6 +63,8 @@ def cut_files(listed: DataFrame, uri: str, piece_bytes: int, tasks: int) -> Data
     file = Window.partitionBy("upload_id")
     in_order = file.orderBy("offset")
     before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    is_last = F.col("offset") == F.max(F.when(F.col("has_quote"), F.col("offset"))).over(file)
+    cases = {c: F.when(is_last, F.col(f"{c}_if_last")).otherwise(F.col(c)) for c in _CASES}
     # A stretch keeps the state, swaps it, or ends in the same one however it began.
     swaps = F.count_if(F.expr("unquoted.ends_quoted > quoted.ends_quoted")).over(before)
     fixed = "if(unquoted.ends_quoted = quoted.ends_quoted, int(quoted.ends_quoted) + swaps, NULL)"
@@ -73,6 +80,7 @@ def cut_files(listed: DataFrame, uri: str, piece_bytes: int, tasks: int) -> Data
     start = F.when(has_no_cuts, F.col("offset")).otherwise(F.expr("if(rows_before > 0, first, 0)"))
     return (
         reports.join(listed.select("upload_id", "size_bytes"), "upload_id")
+        .withColumns(cases)
         .withColumn("swaps", swaps)
         .withColumn("scan", F.when(changes % 2 == 1, F.col("quoted")).otherwise(F.col("unquoted")))
         .withColumn("too_long", F.coalesce(reach > max_row_bytes + piece_bytes, F.lit(True)))
@@ -117,11 +125,13 @@ def _report(store: FileSystem, stretch: dict, piece_bytes: int, max_row_bytes: i
     lines = read_bytes(store, stretch["path"], start, max(start, end))
     if start == 0:
         lines = lines.removeprefix("\N{BYTE ORDER MARK}".encode())
-    return stretch | {
-        "is_utf8": lines.decode(errors="ignore").encode() == lines,
-        "unquoted": _scan(lines, end, starts_quoted=False),
-        "quoted": _scan(lines, end, starts_quoted=True),
-    }
+    found = {"is_utf8": lines.decode(errors="ignore").encode() == lines, "has_quote": b'"' in lines}
+    for case, starts_quoted in _CASES.items():
+        found[case] = found[f"{case}_if_last"] = _scan(lines, end, starts_quoted)
+        if found["has_quote"] and found[case]["ends_quoted"]:
+            without_last_quote = b" ".join(lines.rsplit(b'"', 1))
+            found[f"{case}_if_last"] = _scan(without_last_quote, end, starts_quoted)
+    return stretch | found
 
 
 def _scan(lines: bytes, end: int, starts_quoted: bool) -> dict:
