@@ -3,16 +3,20 @@
 import csv
 import io
 import random
+import tracemalloc
+from datetime import datetime
 
+import pyarrow as pa
 import pytest
 
 from tests.builders import HEADER, csv_text, drop_file, files_under, rows_of, sent, values_of
 from tillbook.operators.records import csv_files, validate_files, whole_files
 from tillbook.plans.ingest import ingest, rebuild
 from tillbook.reports.files import column_check, manifest, rejection_reasons, resent_files
+from tillbook.schema import FILE_SCHEMA
 from tillbook.sources import pieces
 from tillbook.sources.archive import Archive
-from tillbook.sources.folder import PIECE_SETTING
+from tillbook.sources.folder import PIECE_SETTING, write_files
 from tillbook.sources.landing import open_landing, read_landing
 
 
@@ -107,3 +111,52 @@ def test_a_file_that_changes_after_the_listing_waits_for_the_next(spark, tmp_pat
     drop_file(tmp_path / "rewritten.csv", "c", minute=1)
     assert values_of(area.read(listed), "file_text") == ["a"]
     assert values_of(area.read(), "file_text") == ["a", "c"]
+
+
+@pytest.fixture
+def task_peaks(spark, monkeypatch, tmp_path_factory):
+    """Tell the most bytes of Python objects that each Arrow task has held so far."""
+    notes, frame = tmp_path_factory.mktemp("peaks"), type(spark.range(0))
+    map_in_arrow = frame.mapInArrow
+
+    def measuring(rows, function, schema):
+        def measured(batches):
+            tracemalloc.start()
+            yield from function(batches)
+            (notes / str(tracemalloc.get_traced_memory()[1])).touch()
+            tracemalloc.stop()
+
+        def warmed_up(batches):
+            # Arrow imports further modules when it makes its first array.
+            pa.array([0])
+            return measured(batches)
+
+        return map_in_arrow(rows, warmed_up, schema)
+
+    monkeypatch.setattr(frame, "mapInArrow", measuring)
+    return lambda: [int(note.name) for note in notes.iterdir()]
+
+
+def test_a_crowded_folder_is_listed_a_little_at_a_time(spark, tmp_path, task_peaks):
+    names = {f"shop{number}.csv" for number in range(20_000)}
+    for name in names:
+        (tmp_path / name).touch()
+    assert values_of(open_landing(spark, tmp_path).listing(), "file_name") == sorted(names)
+    assert max(task_peaks()) < 3 * 2**20
+
+
+def test_a_large_upload_is_written_a_little_at_a_time(spark, tmp_path, task_peaks, configure):
+    # The text operators leave a batch size in the session, which comes back after this test.
+    configure({(batch_setting := "spark.sql.execution.arrow.maxBytesPerBatch"): "1"})
+    spark.conf.unset(batch_setting)
+    large = "".join(f"{number},\N{HOT PEPPER}\n" for number in range(1_500_000))
+    texts = {"large.csv": large, "even.csv": "x" * 2**21, "empty.csv": "", "small.csv": "a"}
+    uploads = [
+        (number, "inbox", name, datetime(2022, 1, 1), text, None)
+        for number, (name, text) in enumerate(texts.items())
+    ]
+    files = spark.createDataFrame(uploads, FILE_SCHEMA).withColumnRenamed("folder", "subfolder")
+    write_files(files, tmp_path)
+    written = {path.name: content for path, content in files_under(tmp_path).items()}
+    assert written == {name: text.encode() for name, text in texts.items()}
+    assert 0 < max(task_peaks(), default=0) < 8 * 2**20

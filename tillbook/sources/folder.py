@@ -5,17 +5,20 @@ empty file, and read a file either whole or without regard to quoted line breaks
 """
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from contextlib import suppress
 from functools import reduce
-from itertools import groupby
+from itertools import batched, groupby
+from operator import itemgetter
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem, FileType, LocalFileSystem
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType, LocalFileSystem
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import lookup
 from tillbook.scratch import checkpoint
+from tillbook.session import unless_set
 from tillbook.sources import filesystem
 from tillbook.sources.pieces import cut_files, read_bytes
 
@@ -23,7 +26,9 @@ PIECE_SETTING = "spark.tillbook.pieceBytes"
 DEFAULT_PIECE_BYTES = 2**20
 
 _TASK_BYTES = 128 * 2**20
-_BATCH_BYTES = 8 * 2**20
+# What a Python worker holds at once, however many files there are and however large.
+_BATCH_BYTES = 2**20
+_BATCH_ROWS = 2**10
 _ENTRY = pa.schema({"path": pa.string(), "modified_ns": pa.int64(), "size_bytes": pa.int64()})
 
 
@@ -40,15 +45,16 @@ class LandingFolder:
 
         def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             store, root = FileSystem.from_uri(uri)
-            for folder in (path for batch in batches for path in batch["path"].to_pylist()):
-                entries = [
-                    {"path": info.path, "modified_ns": info.mtime_ns, "size_bytes": info.size}
-                    if info.is_file
-                    else {"path": info.path}
-                    for info in store.get_file_info(FileSelector(folder or root, True))
-                    if info.type in (FileType.File, FileType.Directory)
-                ]
-                yield pa.RecordBatch.from_pylist(entries, _ENTRY)
+            entries = (
+                {"path": info.path, "modified_ns": info.mtime_ns, "size_bytes": info.size}
+                if info.is_file
+                else {"path": info.path}
+                for folder in _rows(batches)
+                for info in _children(store, folder["path"] or root)
+                if info.type in (FileType.File, FileType.Directory)
+            )
+            for some in batched(entries, _BATCH_ROWS):
+                yield pa.RecordBatch.from_pylist(some, _ENTRY)
 
         levels, folders = [], self.spark.range(1, numPartitions=1).selectExpr("'' AS path")
         while True:
@@ -116,7 +122,7 @@ class LandingFolder:
             store, _ = FileSystem.from_uri(uri)
             for batch in batches:
                 fetched, held = [], 0
-                for done, part in enumerate(batch.to_pylist(), 1):
+                for done, part in enumerate(_rows([batch]), 1):
                     fetched.append(fetch(store, part))
                     held += sum(len(text or b"") for text in fetched[-1])
                     if held >= _BATCH_BYTES or done == len(batch):
@@ -140,22 +146,54 @@ def write_files(files: DataFrame, folder: str) -> None:
     store, root = FileSystem.from_uri(uri)
     store.create_dir(root)
 
-    def write(rows: Iterator[Row]) -> None:
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = FileSystem.from_uri(uri)
-        for (subfolder, name, arrived_us), pieces in groupby(rows, key=lambda row: row[:3]):
+        upload = itemgetter("subfolder", "name", "arrived_us")
+        for (subfolder, name, arrived_us), chunks in groupby(_rows(batches), upload):
             store.create_dir(f"{root}/{subfolder}")
             with store.open_output_stream(path := f"{root}/{subfolder}/{name}", None) as file:
-                for piece in pieces:
-                    file.write(piece.content)
+                for chunk in chunks:
+                    file.write(chunk["content"])
             if isinstance(store, LocalFileSystem):
                 os.utime(path, ns=(arrived_us * 1000,) * 2)
+        return iter(())
 
-    # A name comes from the sender, so it must not be able to lead out of the folder.
-    files.repartition("subfolder", "file_name").sortWithinPartitions(
+    in_order = files.repartition("subfolder", "file_name").sortWithinPartitions(
         "subfolder", "file_name", "piece.number"
-    ).select(
-        "subfolder",
-        F.replace("file_name", F.lit("/"), F.lit("%2F")),
-        F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', uploaded_at)"),
-        F.col("file_text").cast("binary").alias("content"),
-    ).foreachPartition(write)
+    )
+    arrival = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', uploaded_at)")
+    starts = F.expr(f"sequence(1, greatest(length(content), 1), {_BATCH_BYTES})")
+    chunks = (
+        in_order.select(
+            "subfolder",
+            # A name comes from the sender, so it must not be able to lead out of the folder.
+            F.replace("file_name", F.lit("/"), F.lit("%2F")).alias("name"),
+            arrival.alias("arrived_us"),
+            F.col("file_text").cast("binary").alias("content"),
+        )
+        .withColumn("start", F.explode(starts))
+        .withColumn("content", F.expr(f"substring(content, start, {_BATCH_BYTES})"))
+    )
+    # For `foreachPartition`, each executor would keep a second set of Python workers.
+    small_batches = {"spark.sql.execution.arrow.maxBytesPerBatch": str(_BATCH_BYTES)}
+    with unless_set(files.sparkSession, small_batches):
+        chunks.mapInArrow(write, "nothing int").collect()
+
+
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    """The rows of the batches, of which only a few are Python objects at any time."""
+    for batch in batches:
+        for first in range(0, len(batch), _BATCH_ROWS):
+            yield from batch.slice(first, _BATCH_ROWS).to_pylist()
+
+
+def _children(store: FileSystem, folder: str) -> Iterator[FileInfo]:
+    """What is directly in a folder; nothing if it has gone.
+
+    Arrow lists a folder only whole, so a mounted one is walked entry by entry instead.
+    """
+    if not isinstance(store, LocalFileSystem):
+        yield from store.get_file_info(FileSelector(folder, True))
+        return
+    with suppress(FileNotFoundError), os.scandir(folder) as entries:
+        yield from (store.get_file_info(entry.path) for entry in entries)
