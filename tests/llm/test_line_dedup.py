@@ -1,4 +1,5 @@
 import random
+import uuid
 from fractions import Fraction
 
 import numpy as np
@@ -17,6 +18,7 @@ from tests.llm.corpora import (
 )
 from tillbook.llm import arrays, line_dedup
 from tillbook.llm.line_dedup import remove_similar_lines
+from tillbook.llm.line_filters import are_similar
 from tillbook.llm.line_signatures import count_tokens
 from tillbook.llm.words import hash_words
 
@@ -69,6 +71,34 @@ def test_a_large_family_of_lines_is_not_paired_up(monkeypatch):
     assert sum(verified) < 2 * 4000
 
 
+def rows_shuffled_by(spark, action) -> int:
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", group := uuid.uuid4().hex)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
+    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
+def test_the_shuffled_rows_go_by_lines_and_not_by_tokens(spark):
+    chance = random.Random(0)
+    texts = [prose(chance, 300, vocabulary=10**6) for _ in range(200)]
+    texts.append(edited(chance, texts[0], 3))
+    shuffled = rows_shuffled_by(spark, lambda: assert_equals_brute_force(texts, "0.8"))
+    assert len(texts) < shuffled < 15 * len(texts)
+
+
+def test_pairs_are_verified_on_their_distinct_tokens_right_at_the_threshold():
+    texts = pa.array(["a b c d", "a a\tb\rc  d ", "a b c d", "a b c", "a\N{NO-BREAK SPACE}b", "A"])
+    others = pa.array(["a b c d e", "d c b a e e", "a b c d e f", "a b c d", "a b", "a"])
+    assert are_similar(texts, others, Fraction(4, 5)).tolist() == [True] * 2 + [False] * 4
+
+
 def test_very_long_lines_and_very_many_lines():
     chance = random.Random(0)
     long = prose(chance, 30_000, vocabulary=10**6)

@@ -81,6 +81,31 @@ def opens_run(*columns: np.ndarray) -> np.ndarray:
     return opens
 
 
+def alone_in_run(*columns: np.ndarray) -> np.ndarray:
+    """Whether each row differs from both of its neighbours."""
+    opens = opens_run(*columns)
+    return opens & np.roll(opens, -1)
+
+
+def order_of_hashes(hashes: np.ndarray) -> np.ndarray:
+    """The indices that sort the hashes.
+
+    NumPy sorts values ten times as fast as indices, so the indices ride in the low bits. That
+    leaves next to nothing out of order for the second sort.
+    """
+    low_bits = 2 ** len(hashes).bit_length() - 1
+    order = np.sort(hashes & ~low_bits | np.arange(len(hashes))) & low_bits
+    return order[np.argsort(hashes[order], kind="stable")]
+
+
+def order_of_small(values: np.ndarray) -> np.ndarray:
+    """The indices that sort integers from 0 up, with ties in their order. Fast for small ones."""
+    shift = len(values).bit_length()
+    if int(values.max(initial=0)).bit_length() + shift > 63:
+        return np.argsort(values, kind="stable")
+    return np.sort(values.astype(np.int64) << shift | np.arange(len(values))) & 2**shift - 1
+
+
 def places_in_runs(lengths: np.ndarray) -> np.ndarray:
     """Count from 0 in each of consecutive runs: the lengths 2 and 3 give 0, 1, 0, 1, 2."""
     return np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)

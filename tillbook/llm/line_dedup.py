@@ -10,24 +10,27 @@ paired up. Lines with equal token sets are joined once. Each line then tries onl
 candidate, and the few that this leaves undecided are set against all of theirs.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 from functools import reduce
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm import line_filters
+from tillbook.llm.arrays import alone_in_run, frugal, list_array, opens_run, slabs
 from tillbook.llm.frames import DOCUMENT, identify, restore
-from tillbook.llm.line_filters import CANDIDATE_SCHEMA, EARLIER_LINE, LINE
+from tillbook.llm.line_filters import CANDIDATE_SCHEMA, EARLIER_LINE, LINE, POSTING_FIELDS
 from tillbook.llm.line_signatures import distinct_lines
+from tillbook.llm.parcels import map_buckets
 from tillbook.llm.tiles import Columns, map_groups, tiles
-from tillbook.llm.words import words_of
 from tillbook.operators.joins import lookup, lookup_saved, salted_join
 from tillbook.scratch import checkpoint
 
 _POSTING = [*LINE, "size", "position", "bitmap_0", "bitmap_1", "wide_bitmap"]
+_POSTINGS_PER_BUCKET = 2**16
 
 
 def remove_similar_lines(
@@ -59,17 +62,14 @@ def remove_similar_lines(
     exact_threshold = Fraction(threshold).limit_denominator(10**6)
     rows = identify(documents, id_column, text_column)
     texts = rows.select(*DOCUMENT, "text")
-    lines = distinct_lines(texts, exact_threshold, ranked_tokens, tile_rows)
-    matched = _LineJoin(texts, lines, exact_threshold, tile_rows).later_matches()
-    kept = (
-        lines.join(matched, LINE, "left_anti")
-        .groupBy(*DOCUMENT)
-        .agg(F.collect_list("line").alias("originals"))
-    )
-
-    numbered = "transform(lines, (text, line) -> line)"
-    worded = r"transform(lines, (text, line) -> if(text RLIKE r'[^\x20\x09-\x0D]', line, NULL))"
-    removed = f"array_except(array_compact({worded}), coalesce(originals, array()))"
+    lines, postings = distinct_lines(texts, exact_threshold, ranked_tokens, tile_rows)
+    buckets = postings // _POSTINGS_PER_BUCKET
+    matched = _LineJoin(texts, lines, exact_threshold, tile_rows).later_matches(buckets)
+    kept = _originals(lines, matched, buckets)
+
+    numbered = "sequence(0, array_size(lines) - 1)"
+    others = f"array_except({numbered}, coalesce(originals, array()))"
+    removed = rf"filter({others}, line -> lines[line] RLIKE r'[^\x20\x09-\x0D]')"
     remaining = f"transform(array_except({numbered}, removed), line -> lines[line])"
     judged = (
         rows.join(kept, DOCUMENT, "left")
@@ -94,23 +94,28 @@ class _LineJoin:
         self.threshold = threshold
         self.tile_rows = tile_rows
 
-    def later_matches(self) -> DataFrame:
-        """The lines that match an earlier one."""
-        crowded = self._crowded_tokens(self.lines)
-        guesses = self._likeliest_candidates(self.lines, crowded)
+    def later_matches(self, buckets: int) -> DataFrame:
+        """The lines that match an earlier one. Their postings are dealt into so many `buckets`."""
+        common = _common_postings(checkpoint(self.lines.where("rare < size(prefix)")))
+        crowded = self._crowded_tokens(common)
+        guesses = self._likeliest_candidates(_grouped(self.lines, common, crowded), buckets)
         matches = [self._verified(guesses)]
 
         # Any other line has met all those that share a token of its prefix, and has no candidate.
         doubtful = guesses.select(*LINE)
         if crowded is not None:
-            in_crowds = lookup_saved(_common_tokens(self.lines), crowded, ["token"], "left_semi")
+            in_crowds = lookup_saved(common, crowded, ["token"], "left_semi")
             doubtful = doubtful.unionByName(in_crowds.select(*LINE))
         undecided = checkpoint(lookup(self.lines, doubtful.subtract(matches[0]), LINE, "left_semi"))
 
         # The first line of each part of a crowd is left over, and those may be a crowd again.
         count = undecided.count()
-        while count > self.tile_rows and (crowded := self._crowded_tokens(undecided)) is not None:
-            matches.append(self._verified(self._likeliest_candidates(undecided, crowded)))
+        while count > self.tile_rows:
+            common = _common_postings(undecided)
+            if (crowded := self._crowded_tokens(common)) is None:
+                break
+            guesses = self._likeliest_candidates(_grouped(undecided, common, crowded), buckets)
+            matches.append(self._verified(guesses))
             undecided = checkpoint(undecided.join(matches[-1], LINE, "left_anti"))
             before, count = count, undecided.count()
             if count > before / 2:
@@ -119,22 +124,25 @@ class _LineJoin:
             matches.append(self._verified(self._all_candidates(undecided)))
         return reduce(DataFrame.unionByName, matches)
 
-    def _crowded_tokens(self, lines: DataFrame) -> DataFrame | None:
+    def _crowded_tokens(self, common: DataFrame) -> DataFrame | None:
         """The tokens that are in too many prefixes for one group, if any, and their `parts`."""
         parts = F.ceil(F.count("*") / self.tile_rows).alias("parts")
-        crowded = checkpoint(_common_tokens(lines).groupBy("token").agg(parts).where("parts > 1"))
+        crowded = checkpoint(common.groupBy("token").agg(parts).where("parts > 1"))
         return None if crowded.isEmpty() else crowded
 
-    def _likeliest_candidates(self, lines: DataFrame, crowded: DataFrame | None) -> DataFrame:
-        """At most one candidate per line. Of a crowd, a line meets only its own part."""
-        postings = _postings(lines)
-        if crowded is not None:
-            part = F.pmod(F.xxhash64("token", *LINE), F.col("parts"))
-            postings = lookup_saved(postings, crowded, ["token"], "left")
-            postings = postings.withColumn("token", F.xxhash64("token", part))
-        grouped = postings.select(F.col("token").alias("group"), *_POSTING)
+    def _likeliest_candidates(self, grouped: DataFrame, buckets: int) -> DataFrame:
+        """At most one candidate per line, out of the lines that share one of its groups."""
+        search = self._searching(line_filters.likeliest_candidates)
+        found = map_buckets(
+            grouped,
+            line_filters.postings_of,
+            POSTING_FIELDS,
+            "group",
+            buckets,
+            lambda unsorted: search(map(line_filters.in_groups, unsorted)),
+            CANDIDATE_SCHEMA,
+        )
         best = F.min(F.struct("distance", *EARLIER_LINE)).alias("best")
-        found = self._filter(grouped, line_filters.likeliest_candidates)
         return checkpoint(found.groupBy(*LINE).agg(best).select(*LINE, "best.*"))
 
     def _all_candidates(self, undecided: DataFrame) -> DataFrame:
@@ -156,7 +164,9 @@ class _LineJoin:
             self.tile_rows,
         )
         group = F.xxhash64("token", "lead", "tile").alias("group")
-        found = self._filter(tiled.select(group, "is_left", *_POSTING), line_filters.all_candidates)
+        search = self._searching(line_filters.all_candidates)
+        postings = tiled.select(group, "is_left", *_POSTING)
+        found = map_groups(postings, "group", search, CANDIDATE_SCHEMA)
         return checkpoint(found.select(*LINE, *EARLIER_LINE).distinct())
 
     def _postings_near(self, probes: DataFrame) -> DataFrame:
@@ -175,13 +185,14 @@ class _LineJoin:
             .select(*probes.columns)
         )
 
-    def _filter(self, postings: DataFrame, search: line_filters.Search) -> DataFrame:
+    def _searching(self, search: line_filters.Search) -> Callable:
+        """The function by which a task applies `search` to its groups of postings."""
         threshold = self.threshold
 
         def candidates(groups: Iterator[Columns]) -> Iterator[pa.RecordBatch]:
             return (batch for rows in groups for batch in search(rows, threshold) if len(batch))
 
-        return map_groups(postings, "group", candidates, CANDIDATE_SCHEMA)
+        return candidates
 
     def _verified(self, candidates: DataFrame) -> DataFrame:
         """The lines that do match a candidate of theirs. Only their texts are paired up."""
@@ -191,14 +202,48 @@ class _LineJoin:
         texts = checkpoint(lookup(documents.select(*DOCUMENT, split), wanted, LINE, "left_semi"))
         earlier_texts = texts.toDF(*EARLIER_LINE, "earlier_text")
         pairs = salted_join(candidates, earlier_texts, EARLIER_LINE).join(texts, LINE)
-        tokens = F.struct(words_of("text").alias("own"), words_of("earlier_text").alias("other"))
-        top, bottom = self.threshold.as_integer_ratio()
-        common, either = "size(array_intersect(own, other))", "size(array_union(own, other))"
-        return checkpoint(
-            pairs.select(*LINE, F.inline(F.array(tokens)))
-            .where(f"{common} * {bottom}L >= {either} * {top}L")
-            .select(*LINE)
-        )
+        threshold = self.threshold
+
+        def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for slab in slabs(batches):
+                similar = line_filters.are_similar(slab["text"], slab["earlier_text"], threshold)
+                yield slab.select(LINE).filter(similar)
+
+        pairs = pairs.select(*LINE, "text", "earlier_text")
+        return checkpoint(pairs.mapInArrow(frugal(verify), pairs.select(*LINE).schema))
+
+
+def _originals(lines: DataFrame, matched: DataFrame, buckets: int) -> DataFrame:
+    """For each document that has any, its `originals`: the numbers of its unmatched `lines`."""
+
+    def gather(buckets: Iterator[Columns]) -> Iterator[pa.RecordBatch]:
+        for places in buckets:
+            order = np.lexsort([places[name] for name in reversed(LINE)])
+            # A matched line is there more than once.
+            order = order[alone_in_run(*(places[name][order] for name in LINE))]
+            firsts = np.flatnonzero(opens_run(*(places[name][order] for name in DOCUMENT)))
+            documents = {name: places[name][order[firsts]] for name in DOCUMENT}
+            originals = list_array(places["line"][order], np.diff(firsts, append=len(order)))
+            yield pa.record_batch(documents | {"originals": originals})
+
+    both = lines.select(*LINE).unionByName(matched).withColumn("key", F.xxhash64(*DOCUMENT))
+    fields = {name: POSTING_FIELDS[name] for name in LINE}
+    schema = "doc bigint, variant bigint, originals array<int>"
+    return map_buckets(both, iter, fields, "key", buckets, gather, schema)
+
+
+def _grouped(lines: DataFrame, common: DataFrame, crowded: DataFrame | None) -> DataFrame:
+    """Stretches of the lines' prefixes, from `position` on, as the `groups` in which lines meet.
+
+    A group is a token, or one part of a crowded token. `common` are these lines' common postings.
+    """
+    lines = lines.withColumn("position", F.lit(0))
+    if crowded is None:
+        return lines.selectExpr("prefix AS groups", *_POSTING)
+    rare = lines.selectExpr("slice(prefix, 1, rare) AS groups", *_POSTING)
+    group = F.xxhash64("token", F.pmod(F.xxhash64("token", *LINE), F.col("parts")))
+    parted = lookup_saved(common, crowded, ["token"], "left")
+    return rare.unionByName(parted.select(F.array(group).alias("groups"), *_POSTING))
 
 
 def _postings(lines: DataFrame) -> DataFrame:
@@ -207,6 +252,8 @@ def _postings(lines: DataFrame) -> DataFrame:
     return exploded.select("token", *_POSTING)
 
 
-def _common_tokens(lines: DataFrame) -> DataFrame:
-    """Of each line's prefix, the few tokens that are frequent enough to be crowded."""
-    return lines.selectExpr(*LINE, "explode(slice(prefix, rare + 1, size(prefix))) AS token")
+def _common_postings(lines: DataFrame) -> DataFrame:
+    """The postings of the few tokens that are frequent enough to be crowded."""
+    common = "posexplode(slice(prefix, rare + 1, size(prefix))) AS (place, token)"
+    exploded = lines.selectExpr("*", common).withColumn("position", F.expr("rare + place"))
+    return exploded.select("token", *_POSTING)

@@ -10,9 +10,17 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 
-from tillbook.llm.arrays import opens_run, pairs_in_ranges
+from tillbook.llm.arrays import (
+    alone_in_run,
+    opens_run,
+    order_of_hashes,
+    pairs_in_ranges,
+    places_in_runs,
+    runs_of_size,
+)
 from tillbook.llm.frames import DOCUMENT
 from tillbook.llm.tiles import Columns
+from tillbook.llm.words import cut_words
 
 LINE = [*DOCUMENT, "line"]
 EARLIER_LINE = [f"earlier_{name}" for name in LINE]
@@ -27,7 +35,48 @@ Search = Callable[[Columns, Fraction], Iterator[pa.RecordBatch]]
 LONG_LINE = 150
 WIDE_BITMAP_WORDS = 8
 
+POSTING_FIELDS = {
+    "group": "i8",
+    "position": "i4",
+    "doc": "i8",
+    "variant": "i8",
+    "line": "i4",
+    "size": "i4",
+    "bitmap_0": "i8",
+    "bitmap_1": "i8",
+    "wide_bitmap": f"V{8 * WIDE_BITMAP_WORDS}",
+}
+
 _FIRST_REACH = 32
+_POSTINGS_AT_ONCE = 2**16
+
+
+def postings_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A posting for each of a line's `groups`, which start at `position` in its prefix."""
+    for batch in batches:
+        lengths = batch["groups"].value_lengths().to_numpy()
+        for run in runs_of_size(lengths, _POSTINGS_AT_ONCE):
+            lines = batch[run]
+            copies = lines.drop_columns("groups").take(np.arange(len(lines)).repeat(lengths[run]))
+            columns = dict(zip(copies.column_names, copies.columns)) | {
+                "group": lines["groups"].flatten(),
+                "position": (places_in_runs(lengths[run]) + copies["position"]).astype(np.int32),
+            }
+            yield pa.record_batch(columns)
+
+
+def in_groups(postings: Columns) -> Columns:
+    """Sort postings by group, and leave out those that are alone in theirs.
+
+    They come with the wide bitmaps of the long lines only, and leave with an entry for each.
+    """
+    order = order_of_hashes(postings["group"])
+    order = order[~alone_in_run(postings["group"][order])]
+    grouped = {name: values[order] for name, values in postings.items() if name != "wide_bitmap"}
+    is_long, wide = grouped["size"] >= LONG_LINE, np.empty(len(order), object)
+    places = np.cumsum(postings["size"] >= LONG_LINE) - 1
+    wide[is_long] = postings["wide_bitmap"][places[order[is_long]]].astype(object)
+    return grouped | {"wide_bitmap": wide}
 
 
 def all_candidates(postings: Columns, threshold: Fraction) -> Iterator[pa.RecordBatch]:
@@ -60,6 +109,21 @@ def likeliest_candidates(postings: Columns, threshold: Fraction) -> Iterator[pa.
         reach *= 4
 
 
+def are_similar(texts: pa.Array, others: pa.Array, threshold: Fraction) -> np.ndarray:
+    """Whether each pair of texts reaches the threshold, judged on the tokens themselves."""
+    words, rows = cut_words(pa.concat_arrays([texts, others]))
+    code = words.dictionary_encode().indices.to_numpy().astype(np.int64)
+    side, pair = np.divmod(rows, len(texts))
+    entries = np.sort((pair << 31 | code) << 1 | side)
+    # What remains has each token of a pair once, or twice if it is in both texts.
+    entries = entries[opens_run(entries)] >> 1
+    is_first = opens_run(entries)
+    either = np.bincount(entries[is_first] >> 31, minlength=len(texts))
+    common = np.bincount(entries[~is_first] >> 31, minlength=len(texts))
+    top, bottom = threshold.as_integer_ratio()
+    return common * bottom >= either * top
+
+
 def _length_filter(
     postings: Columns, probes: np.ndarray, targets: np.ndarray, threshold: Fraction
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -11,14 +11,27 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.arrays import frugal, list_array, opens_run, places_in_runs, slabs
+from tillbook.llm.arrays import (
+    frugal,
+    list_array,
+    opens_run,
+    order_of_hashes,
+    order_of_small,
+    places_in_runs,
+    slabs,
+)
 from tillbook.llm.frames import DOCUMENT
 from tillbook.llm.line_filters import LINE, LONG_LINE, WIDE_BITMAP_WORDS
+from tillbook.llm.parcels import map_buckets
+from tillbook.llm.tiles import Columns
 from tillbook.llm.words import cut_words, hash_words, split_words
 from tillbook.operators.dedup import earliest
-from tillbook.scratch import checkpoint
+from tillbook.scratch import checkpoint, checkpoint_with_sum
 
 _SLABS_COUNTED_AT_ONCE = 4
+_TEXT_BYTES_PER_BUCKET = 2**21
+_COUNT_FIELDS = {"token": "i8", "count": "i8"}
+_CLASS_SCHEMA = "digits int, tokens array<bigint>, counts array<bigint>"
 _SET_HASH = ["set_0", "set_1"]
 _SIGNATURE_SCHEMA = (
     "doc bigint, variant bigint, line int, size int, prefix array<bigint>, rare int, "
@@ -43,12 +56,13 @@ class Frequencies(NamedTuple):
 
 def distinct_lines(
     texts: DataFrame, threshold: Fraction, ranked_tokens: int, rare_count: int
-) -> DataFrame:
+) -> tuple[DataFrame, int]:
     """The first line with each non-empty set of tokens, told apart by a 128-bit hash of the set.
 
     Beside its place, a line has the `size` of its set, the hashes of its `prefix` with the rarest
     first, the number of those that are `rare` in that they occur `rare_count` times at most, and a
     bitmap of 128 bits, of which each token has flipped one. A long line has a wide bitmap too.
+    With the lines comes the total length of their prefixes.
     """
     shared = texts.sparkSession.sparkContext.broadcast(tuple(count_tokens(texts, ranked_tokens)))
 
@@ -57,7 +71,7 @@ def distinct_lines(
         return (_signatures(slab, frequencies, threshold, rare_count) for slab in slabs(batches))
 
     lines = texts.mapInArrow(frugal(sign), _SIGNATURE_SCHEMA)
-    return checkpoint(earliest(lines, _SET_HASH, LINE).drop(*_SET_HASH))
+    return checkpoint_with_sum(earliest(lines, _SET_HASH, LINE).drop(*_SET_HASH), F.size("prefix"))
 
 
 def count_tokens(texts: DataFrame, limit: int) -> Frequencies:
@@ -69,22 +83,36 @@ def count_tokens(texts: DataFrame, limit: int) -> Frequencies:
             tokens, counts = np.unique_counts(np.concatenate(some).view(np.int64))
             yield pa.record_batch({"token": tokens, "count": counts})
 
-    counts = checkpoint(
-        texts.select("text")
-        .mapInArrow(frugal(count), "token bigint, count bigint")
-        .groupBy("token")
-        .agg(F.sum("count").alias("count"))
-        .where("count > 1")
+    texts = texts.select("text")
+    buckets = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _TEXT_BYTES_PER_BUCKET
+    classes = checkpoint(
+        map_buckets(texts, count, _COUNT_FIELDS, "token", buckets, _repeated_tokens, _CLASS_SCHEMA)
     )
-    # Counts are classed by their number of binary digits, and whole classes taken from the top.
-    others, taken = 1, 0
-    for digits, tokens in sorted(counts.groupBy(F.length(F.bin("count"))).count().collect())[::-1]:
-        taken += tokens
+    # Whole classes are taken from the top.
+    left_out, taken = 1, 0
+    sizes = classes.groupBy("digits").agg(F.sum(F.size("tokens")))
+    for digits, size in sorted(sizes.collect(), reverse=True):
+        taken += size
         if taken > limit:
-            others = 2**digits - 1
+            left_out = digits
             break
-    frequent = counts.where(F.col("count") > others).toArrow().sort_by("token")
-    return Frequencies(frequent["token"].to_numpy(), frequent["count"].to_numpy(), others)
+    frequent = classes.where(F.col("digits") > left_out).toArrow()
+    tokens, counts = (pc.list_flatten(frequent[name]).to_numpy() for name in ("tokens", "counts"))
+    order = order_of_hashes(tokens)
+    return Frequencies(tokens[order], counts[order], 2**left_out - 1)
+
+
+def _repeated_tokens(buckets: Iterator[Columns]) -> Iterator[pa.RecordBatch]:
+    """Add up each bucket's counts, and class those above 1 by their number of binary digits."""
+    for bucket in buckets:
+        order = order_of_hashes(bucket["token"])
+        firsts = np.flatnonzero(opens_run(bucket["token"][order]))
+        tokens = bucket["token"][order[firsts]]
+        counts = np.add.reduceat(bucket["count"][order], firsts)
+        repeated = order_of_small(counts)[np.count_nonzero(counts == 1) :]
+        digits, sizes = np.unique(np.frexp(counts[repeated])[1], return_counts=True)
+        lists = [list_array(values[repeated], sizes) for values in (tokens, counts)]
+        yield pa.record_batch([digits, *lists], ["digits", "tokens", "counts"])
 
 
 def _signatures(
@@ -96,8 +124,9 @@ def _signatures(
     counts = frequencies.of(tokens)
 
     # One sort puts every line's tokens in order of rarity and its repeats side by side.
-    by_rarity = np.argsort(counts, kind="stable")
-    entries = np.sort(words.row << 32 | np.argsort(by_rarity)[words.code])
+    by_rarity, rank = order_of_small(counts), np.empty(len(counts), np.int64)
+    rank[by_rarity] = np.arange(len(counts))
+    entries = np.sort(words.row << 32 | rank[words.code])
     entries = entries[opens_run(entries)]
     line, code = entries >> 32, by_rarity[entries & 0xFFFFFFFF]
 
@@ -105,14 +134,15 @@ def _signatures(
     sizes = np.diff(firsts, append=len(line))
     top, bottom = threshold.as_integer_ratio()
     prefix_sizes = sizes * (bottom - top) // bottom + 1
-    in_prefix = places_in_runs(sizes) < np.repeat(prefix_sizes, sizes)
+    prefixes = code[np.repeat(firsts, prefix_sizes) + places_in_runs(prefix_sizes)]
+    prefix_starts = np.cumsum(prefix_sizes) - prefix_sizes
 
     rows = pc.list_parent_indices(lines).to_numpy()[line[firsts]]
     columns = {name: slab[name].take(rows) for name in DOCUMENT} | {
         "line": (line[firsts] - lines.offsets.to_numpy()[rows]).astype(np.int32),
         "size": sizes.astype(np.int32),
-        "prefix": list_array(tokens[code[in_prefix]], prefix_sizes),
-        "rare": np.add.reduceat(in_prefix & (counts <= rare_count)[code], firsts, dtype=np.int32),
+        "prefix": list_array(tokens[prefixes], prefix_sizes),
+        "rare": np.add.reduceat(counts[prefixes] <= rare_count, prefix_starts, dtype=np.int32),
     }
     bitmap_half, bit = np.divmod(hashes[1] % np.uint64(128), np.uint64(64))
     for half in range(2):

@@ -6,10 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-from tillbook.llm.arrays import objects, opens_run
+from tillbook.llm.arrays import objects, opens_run, order_of_hashes
 
 # What separates words, unless an operator says otherwise.
 WHITESPACE = b"\t\n\v\f\r "
@@ -21,11 +19,6 @@ _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 _MIXING_STEPS = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1))
 
 
-def words_of(text: Column | str) -> Column:
-    """The words of a text, as an array."""
-    return F.regexp_extract_all(text, F.lit(r"[^\x20\x09-\x0D]+"), 0)
-
-
 class Words(NamedTuple):
     """The words of several texts, in order: each one's `row`, and its `code` in `vocabulary`.
 
@@ -52,7 +45,7 @@ def split_words(texts: pa.Array) -> Words:
     """Cut texts into words, and number the distinct ones."""
     words, rows = cut_words(texts)
     hashes = hash_words(words)
-    order = _order_of(hashes[0].view(np.int64))
+    order = order_of_hashes(hashes[0].view(np.int64))
     is_new = opens_run(hashes[0][order])
     codes, distinct = np.empty(len(words), np.int64), order[is_new]
     codes[order] = np.cumsum(is_new) - 1
@@ -85,17 +78,6 @@ def hash_words(words: pa.Array) -> np.ndarray:
     return hashes
 
 
-def _order_of(hashes: np.ndarray) -> np.ndarray:
-    """The indices that sort the hashes.
-
-    NumPy sorts values ten times as fast as indices, so the indices ride in the low bits. That
-    leaves next to nothing out of order for the second sort.
-    """
-    low_bits = 2 ** len(hashes).bit_length() - 1
-    order = np.sort(hashes & ~low_bits | np.arange(len(hashes))) & low_bits
-    return order[np.argsort(hashes[order], kind="stable")]
-
-
 def _mix(values: np.ndarray) -> np.ndarray:
     for shift, multiplier in _MIXING_STEPS:
         values = (values ^ values >> shift) * np.uint64(multiplier)
