@@ -18,6 +18,8 @@ from tests.builders import (
     upload_rows,
     values_of,
 )
+from tests.measuring import counting_reads
+from tillbook.operators import joins
 from tillbook.operators.records import csv_files
 from tillbook.operators.validation import validate
 from tillbook.plans.load import compact, load
@@ -192,6 +194,31 @@ def test_a_refresh_restates_later_days_and_is_not_applied_twice(spark, table, tm
     assert rows_of(balances.read()) == rows_of(running_balances(table.read()))
 
 
+def test_a_refresh_reads_the_added_transactions_once(spark, tmp_path):
+    balances = BalanceTable(spark, tmp_path)
+    for version in (1, 2):
+        added, rows_read = counting_reads(transactions(*(transaction(name=name) for name in "XYZ")))
+        assert balances.add(added, version).count() == 3
+        assert rows_read.value == 3
+
+
+def test_a_refresh_copes_with_odd_rows_and_leaves_other_products_alone(
+    spark, tmp_path, monkeypatch
+):
+    # So small a filter overfills, and lets the saved rows of all products through.
+    monkeypatch.setattr(joins, "FILTER_KEYS", 1)
+    odd = [transaction(None, name=None), transaction(on=None), transaction(name="", amount=None)]
+    idle = [transaction(name="idle", on=number, amount=number) for number in (None, 1, 2)]
+    many = [transaction(name=str(number)) for number in range(500)]
+    balances, so_far = BalanceTable(spark, tmp_path), []
+    for version, rows in enumerate([odd + idle, odd * 2 + many, [], odd[:1], many], 1):
+        before, so_far = rows_of(balances.read()), so_far + rows
+        changes = balances.add(transactions(*rows), version).drop("change_kind")
+        expected = rows_of(running_balances(transactions(*so_far)))
+        assert rows_of(balances.read()) == expected
+        assert rows_of(changes) == [row for row in expected if row not in before]
+
+
 @pytest.mark.parametrize("in_place", [True, False])
 def test_followers_stay_right_when_their_table_is_compacted(spark, tmp_path, in_place):
     transactions(transaction("old", on=1)).write.parquet(str(tmp_path / "history"))

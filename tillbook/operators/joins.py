@@ -110,14 +110,18 @@ def _salt_hot_keys(
     )
 
 
-def probably_among(history: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def probably_among(
+    history: DataFrame, rows: DataFrame, keys: Sequence[str], key_count: int | None = None
+) -> DataFrame:
     """The rows of `history` whose key `rows` has too, and about one in 700 of the others.
 
     A Bloom filter of the keys discards the rest in the scan, without a shuffle. Given more than
     `FILTER_KEYS`, it grows no further but lets more of the others through. Equal keys hash alike
     only if they are of the same type.
+
+    `key_count` saves counting `rows`. It only sizes the filter, so an estimate will do.
     """
-    blocks = bloom.blocks_for(min(rows.count(), FILTER_KEYS))
+    blocks = bloom.blocks_for(min(rows.count() if key_count is None else key_count, FILTER_KEYS))
     located = bloom.locate(history.select(*keys, F.struct("*").alias("_row")), keys, blocks)
     probed = located.join(F.broadcast(bloom.build(rows, keys, blocks)), "block")
     return probed.where(bloom.might_contain()).select("_row.*")

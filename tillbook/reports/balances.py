@@ -125,14 +125,14 @@ def calendar_balances(transactions: DataFrame) -> DataFrame:
     )
 
 
-def balance_changes(saved: DataFrame, added: DataFrame) -> DataFrame:
-    """The rows of saved `running_balances` that change when transactions are added.
+def balance_changes(saved: DataFrame, additions: DataFrame) -> DataFrame:
+    """The rows of saved `running_balances` that change when these `daily_balances` are added.
 
     `change_kind` is `insert` or `update`. A late transaction changes its own day and restates the
-    product's later ones. The work is done on the saved days; the history isn't read again.
+    product's later ones. The work is done on the saved days; the history isn't read again. A
+    product without additions gives no rows, so it is best left out of `saved`.
     """
-    additions = daily_balances(added)
-    before = saved.join(additions.select("name").distinct(), "name", "left_semi").select(
+    before = saved.select(
         "name",
         "transaction_date",
         "balance",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import is_sale, total
 from tillbook.operators.joins import probably_among
-from tillbook.reports.balances import balance_changes
+from tillbook.reports.balances import balance_changes, daily_balances
 from tillbook.schema import TOTAL
 from tillbook.scratch import checkpoint
 from tillbook.sources.tables import Commit, KeyedTable
@@ -58,13 +58,19 @@ class BalanceTable(Summary):
         return super().read().drop("division")
 
     def changes(self, commits: Sequence[Commit], added: DataFrame) -> DataFrame:
-        """Only the divisions of the added products are read, and only their rows shuffled."""
-        saved = self._scan(commits)
+        """The added transactions are read once, and of the saved rows only their divisions.
+
+        Nearly all rows of other products are discarded before the shuffle.
+        """
+        saved, additions = self._scan(commits), daily_balances(added)
         if commits:
-            names = checkpoint(added.select("name").distinct())
-            (divisions,) = names.agg(F.collect_set(self._division())).first()
-            saved = probably_among(saved.where(F.col("division").isin(divisions)), names, ["name"])
-        return balance_changes(self._current(saved, commits).drop("division"), added)
+            additions = checkpoint(additions)
+            divisions, products = additions.agg(
+                F.collect_set(self._division()), F.approx_count_distinct("name")
+            ).first()
+            saved = saved.where(F.col("division").isin(divisions))
+            saved = probably_among(saved, additions, ["name"], products)
+        return balance_changes(self._current(saved, commits).drop("division"), additions)
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
         return super()._arrange(rows.withColumn("division", self._division()))
