@@ -48,22 +48,27 @@ def drop_repeated_ids(rows: DataFrame) -> DataFrame:
     return lookup(rows, repeated, _COPY_KEYS, "left_anti")
 
 
-def mark_contested_ids(rows: DataFrame, history: DataFrame) -> DataFrame:
+def mark_contested_ids(
+    rows: DataFrame, history: DataFrame, row_count: int | None = None
+) -> DataFrame:
     """Add `stored`: true if the history has the id, false if only other rows do, else null.
 
     Most ids are new and sent once. Their rows need no further comparison, and so no shuffle.
     """
-    contested = match_keys(rows, history, ["id"]).where("stored OR copies > 1").drop("copies")
+    matched = match_keys(rows, history, ["id"], row_count)
+    contested = matched.where("stored OR copies > 1").drop("copies")
     return lookup(rows, contested, ["id"], "left")
 
 
-def new_transactions(uploaded: DataFrame, history: DataFrame) -> DataFrame:
-    """Of the uploaded rows, those to store.
+def new_transactions(
+    uploaded: DataFrame, history: DataFrame, row_count: int | None = None
+) -> DataFrame:
+    """Of the uploaded rows, those to store. A rough `row_count` of them saves counting them.
 
     An id is skipped if the history has it, on any date. An upload that repeats an id loses all its
     copies of it. Among the remaining uploads with that id, the first to arrive wins.
     """
-    marked = mark_contested_ids(uploaded, history)
+    marked = mark_contested_ids(uploaded, history, row_count)
     # The contested rows are few, so they are cheaper to sort once than to read twice.
     sole_copies = (
         marked.where("NOT stored")

@@ -127,15 +127,18 @@ def probably_among(
     return probed.where(bloom.might_contain()).select("_row.*")
 
 
-def match_keys(rows: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
+def match_keys(
+    rows: DataFrame, history: DataFrame, keys: Sequence[str], row_count: int | None = None
+) -> DataFrame:
     """Each distinct key of `rows`, its number of `copies` there, and whether `history` has it.
 
     The last is the column `stored`. The history may be far larger. Only its key columns are read,
-    and nearly all of them are discarded before the shuffle.
+    and nearly all of them are discarded before the shuffle. A rough `row_count` saves counting
+    `rows`.
     """
     history = history.select(*keys)
     rows = rows.select(*(F.col(key).cast(kind) for key, kind in history.dtypes))
-    history = probably_among(history, rows, keys)
+    history = probably_among(history, rows, keys, row_count)
     return (
         rows.selectExpr(*keys, "1 AS copies", "false AS stored")
         .unionByName(history.selectExpr(*keys, "0 AS copies", "true AS stored"))

@@ -17,11 +17,17 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.dedup import drop_repeated_ids, new_transactions
 from tillbook.operators.joins import lookup
-from tillbook.operators.records import csv_files, inspect_files, is_csv, validate_files
+from tillbook.operators.records import (
+    csv_files,
+    inspect_files,
+    is_csv,
+    validate_files,
+    with_file_date,
+)
 from tillbook.operators.validation import as_transactions
 from tillbook.schema import TRANSACTION_SCHEMA
 from tillbook.scratch import checkpoint, checkpoint_with_sum
-from tillbook.sources.archive import Archive
+from tillbook.sources.archive import Archive, Extent
 from tillbook.sources.id_index import StoredIds
 from tillbook.sources.landing import LandingArea, open_landing
 from tillbook.sources.transactions import TransactionTable, as_table
@@ -111,28 +117,34 @@ def ingest_listed(
     pending, count = checkpoint_with_sum(finished.lacking(listed), F.lit(1))
     if not count:
         return table.spark.createDataFrame([], _ADDED_SCHEMA)
-    added = ingest_files(csv_files(area.read(pending)), archive, table)
+    extent = Extent.of(with_file_date(pending))
+    added = ingest_files(csv_files(area.read(pending)), archive, table, extent=extent)
     finished.append(pending)
     return added
 
 
 def ingest_files(
-    files: DataFrame, archive: Archive, table: TransactionTable, archived: bool = False
+    files: DataFrame,
+    archive: Archive,
+    table: TransactionTable,
+    archived: bool = False,
+    extent: Extent | None = None,
 ) -> DataFrame:
     """Archive, validate and load CSV files. Return the added transactions with their upload.
 
     The files are parsed once for all outputs. The table is written last, so whatever it holds can
-    be traced to the archive.
+    be traced to the archive. Given the files' `extent`, no output reads them to measure it.
     """
     stored = StoredIds(table)
     with _in_background(files.sparkSession) as submit:
         if not archived:
-            submit(archive.raw.add, files)
-        validated = checkpoint(validate_files(files))
-        submit(archive.snapshots.add, validated)
-        submit(archive.quarantine.add, validated)
+            submit(archive.raw.add, files, extent)
+        is_valid = F.isnull("reason").cast("int")
+        validated, valid_count = checkpoint_with_sum(validate_files(files), is_valid)
+        submit(archive.snapshots.add, validated, extent)
+        submit(archive.quarantine.add, validated, extent)
         uploaded = table.withdrawn.left_out_of(as_transactions(validated))
-        added = checkpoint(new_transactions(uploaded, stored.relevant_to(uploaded)))
+        added = checkpoint(new_transactions(uploaded, stored.relevant_to(uploaded), valid_count))
     stored.store(added)
     return added
 
@@ -166,6 +178,6 @@ def _in_background(spark: SparkSession) -> Iterator[Callable]:
     writes = []
     with ThreadPoolExecutor() as pool:
         inherit = inheritable_thread_target(spark)
-        yield lambda write, rows: writes.append(pool.submit(inherit(write), rows))
+        yield lambda write, *args: writes.append(pool.submit(inherit(write), *args))
     for write in writes:
         write.result()

@@ -1,7 +1,12 @@
 """What is kept of every upload: the raw file, its valid records and its rejected ones."""
 
-from pyspark.sql import DataFrame, SparkSession
+from abc import ABC, abstractmethod
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillbook.operators.dedup import earliest, replaced_uploads
 from tillbook.operators.joins import lookup
@@ -20,15 +25,51 @@ from tillbook.sources.tables import Table
 from tillbook.sources.transactions import TransactionTable
 
 
-class _OfUploads(Table):
-    """A table whose keys belong to one upload, and so to one division and time of arrival."""
+class Extent(NamedTuple):
+    """The days and times of some uploads, which tell where the archive could hold them already.
+
+    All are text, which no time zone can shift and which can hold a mistyped year such as 0022.
+    """
+
+    file_dates: list[str]
+    arrival_dates: list[str]
+    first_arrival: str | None
+    last_arrival: str | None
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> "Extent":
+        """Measure listed uploads, files or records in one pass. They may lack a `file_date`."""
+        times = rows.to(StructType.fromDDL("file_date date, uploaded_at timestamp_ntz"))
+        measured = times.selectExpr(
+            "cast(collect_set(file_date) AS array<string>)",
+            "cast(collect_set(date(uploaded_at)) AS array<string>)",
+            "string(min(uploaded_at))",
+            "string(max(uploaded_at))",
+        )
+        return cls(*measured.first())
+
+    def covers_arrival(self) -> Column:
+        """Whether `uploaded_at` lies between the first and the last arrival."""
+        times = (self.first_arrival, self.last_arrival)
+        return F.col("uploaded_at").between(*(F.lit(time).cast("timestamp_ntz") for time in times))
+
 
-    def _near(self, saved: DataFrame, rows: DataFrame) -> DataFrame:
-        # As text, because a mistyped year such as 0022 can't be passed back as a date.
-        columns = [F.col(name).cast("string") for name in self.partition_by]
-        for column, values in zip(columns, rows.agg(*map(F.collect_set, columns)).first()):
-            saved = saved.where(column.isin(values))
-        return saved.where(arrived_alongside(rows))
+class _OfUploads(Table, ABC):
+    """A table whose keys belong to one upload, and so to one division and time of arrival.
+
+    Rows may be added with an `Extent` that covers them, which saves reading them to measure it.
+    """
+
+    @abstractmethod
+    def _near(self, extent: Extent) -> Column:
+        """Whether a saved row lies in a division that such uploads go to."""
+
+    def _add(self, rows: DataFrame, keys: Sequence[str], extent: Extent | None) -> None:
+        near = None
+        if self.commits():
+            extent = extent or Extent.of(rows)
+            near = self._near(extent) & extent.covers_arrival()
+        self.append_unseen(rows, keys, near)
 
 
 class RawFiles(_OfUploads):
@@ -37,7 +78,7 @@ class RawFiles(_OfUploads):
     schema = f"{FILE_SCHEMA}, file_year int, file_month int, file_day int"
     partition_by = ("file_year", "file_month", "file_day")
 
-    def add(self, files: DataFrame) -> None:
+    def add(self, files: DataFrame, extent: Extent | None = None) -> None:
         """Archive those of the files that have a `file_date` and aren't archived yet."""
         dated = files.where(F.isnotnull("file_date")).withColumns(
             {
@@ -46,7 +87,7 @@ class RawFiles(_OfUploads):
                 "file_day": F.dayofmonth("file_date"),
             }
         )
-        self.append_unseen(dated, ["upload_id"])
+        self._add(dated, ["upload_id"], extent)
 
     def read(self) -> DataFrame:
         """One file per name: a later upload replaces an earlier one of the same name."""
@@ -64,6 +105,9 @@ class RawFiles(_OfUploads):
         day = F.format_string("%04d/%02d/%02d", *self.partition_by)
         write_files(self.read().withColumn("subfolder", day), folder)
 
+    def _near(self, extent: Extent) -> Column:
+        return F.make_date(*self.partition_by).cast("string").isin(extent.file_dates)
+
 
 class Quarantine(_OfUploads):
     """Rejected records as they were sent, with the reason, divided by their day of arrival.
@@ -77,18 +121,21 @@ class Quarantine(_OfUploads):
     )
     partition_by = ("arrived_on",)
 
-    def add(self, validated: DataFrame) -> None:
+    def add(self, validated: DataFrame, extent: Extent | None = None) -> None:
         """Keep those rejected rows among the validated ones that aren't here yet."""
-        self._keep(rejected_rows(validated))
+        self._keep(rejected_rows(validated), extent)
 
     def add_files(self, files: DataFrame, reason: str) -> None:
         """Keep whole files, unless they are here already."""
         whole = {"row_no": -piece_number(), "reason": F.lit(reason), "raw_text": F.col("file_text")}
         self._keep(files.withColumns(whole))
 
-    def _keep(self, rows: DataFrame) -> None:
+    def _keep(self, rows: DataFrame, extent: Extent | None = None) -> None:
         dated = rows.withColumn("arrived_on", F.to_date("uploaded_at"))
-        self.append_unseen(dated, ["upload_id", "row_no"])
+        self._add(dated, ["upload_id", "row_no"], extent)
+
+    def _near(self, extent: Extent) -> Column:
+        return F.col("arrived_on").cast("string").isin(extent.arrival_dates)
 
 
 class UploadSnapshots(_OfUploads):
@@ -97,16 +144,19 @@ class UploadSnapshots(_OfUploads):
     schema = f"snapshot_date date, upload_id bigint, {CLEAN_SCHEMA}, uploaded_at timestamp_ntz"
     partition_by = ("snapshot_date",)
 
-    def add(self, validated: DataFrame) -> None:
+    def add(self, validated: DataFrame, extent: Extent | None = None) -> None:
         """Save the valid rows of those uploads that have no snapshot yet."""
-        rows = valid_rows(validated).withColumnRenamed("file_date", "snapshot_date")
-        self.append_unseen(rows, ["upload_id"])
+        rows = valid_rows(validated).withColumn("snapshot_date", F.col("file_date"))
+        self._add(rows, ["upload_id"], extent)
 
     def read_transactions(self) -> DataFrame:
         """The saved records under the column names of the transaction table."""
         names = {"description": "name", "snapshot_date": "transaction_date"}
         return self.read().withColumnsRenamed(names)
 
+    def _near(self, extent: Extent) -> Column:
+        return F.col("snapshot_date").cast("string").isin(extent.file_dates)
+
 
 class FinishedUploads(Table):
     """The uploads that have gone all the way into one table, and need never be read again."""

@@ -12,7 +12,7 @@ import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillbook.operators.dedup import latest
@@ -79,19 +79,20 @@ class Table:
         if rows.select().take(1):
             self._commit(rows, self.version() + 1)
 
-    def append_unseen(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Add the rows whose key isn't in the table yet, so that a repeat changes nothing."""
+    def append_unseen(
+        self, rows: DataFrame, keys: Sequence[str], near: Column | None = None
+    ) -> None:
+        """Add the rows whose key isn't in the table yet, so that a repeat changes nothing.
+
+        `near` picks the part of the saved rows that could have a key in common with the given ones.
+        """
         rows = rows.to(StructType.fromDDL(self.schema))
         if commits := self.commits():
-            saved = self._near(self._rows_of(commits), rows)
+            saved = self._rows_of(commits).where("true" if near is None else near)
             if saved.select().take(1):
                 rows = unseen(rows, saved, keys)
         self.append(rows)
 
-    def _near(self, saved: DataFrame, rows: DataFrame) -> DataFrame:
-        """The part of the saved rows that could have a key in common with the given ones."""
-        return saved
-
     def _rows_of(self, commits: Sequence[Commit]) -> DataFrame:
         return self._scan(commits).drop("commit")
 
