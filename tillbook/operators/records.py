Shuffle records once for both parsing and snapshots

Symptom: transform_uploads shuffled 140 MB for 25 MB of landed files.
Evidence: Every record was shuffled whole twice: by upload to spread the parsing (59 MB), then by date to write the snapshots (50 MB).
Fix: Spread the parsing by file date and write the snapshots from those partitions. One more scan measures the dates first, so that a hot date or a very large upload is still dealt over several tasks. Nothing new is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 317 -> 306 s, shuffle 1.40 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.50 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 1003 -> 851 s, shuffle 8.41 -> 5.24 GB, spill 0.00 -> 0.00 GB, read 1.52 -> 3.00 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 334 -> 315 s, shuffle 1.40 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.50 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -7,6 +7,7 @@ from tillbook.functions import csv_text
 from tillbook.functions.dates import file_date
 from tillbook.operators.validation import ORIGIN_COLUMNS, validate
 from tillbook.schema import PIECE, UPLOAD_COLUMNS
+from tillbook.session import advised_task_bytes
 
 # The records of a large file are parsed by many tasks, in runs of this length.
 RECORDS_PER_RUN = 4096
@@ -83,14 +84,35 @@ def inspect_files(files: DataFrame) -> DataFrame:
     return with_header(files).withColumn("problem", problem)
 
 
-def split_records(files: DataFrame) -> DataFrame:
+def _share_of_date(files: DataFrame, run: Column) -> Column:
+    """Which share of a hot `file_date` a run of records goes to; null for any other date.
+
+    Rebalancing splits a large date only between input partitions. So a date is hot if one partition
+    holds over half a task's worth of it, and is then dealt into shares of that size.
+    """
+    # Unlike the date itself, its hash can be passed back whatever the year, and is never null.
+    date = F.hash("file_date").alias("date")
+    needed = F.ceil(2 * F.sum(F.octet_length("file_text")) / advised_task_bytes(files.sparkSession))
+    held = files.groupBy(date, F.spark_partition_id()).agg(needed.alias("shares"))
+    hot, shares = held.where("shares > 1").agg(F.collect_set("date"), F.max("shares")).first()
+    return F.when(date.isin(hot), F.pmod(F.xxhash64("upload_id", run), shares or 1))
+
+
+def split_records(files: DataFrame, by_date: bool = False) -> DataFrame:
     """One row per record of files that have a `header` and a `problem` column.
 
     The six fields are text, bound by the names in each file's own header. A record with too few or
     too many fields has the problem `malformed_record`. A file with a problem gives a single row,
     numbered 0, and any further pieces of it count down from there. Rows with a problem have null
     fields and keep their `raw_text` instead.
+
+    With `by_date`, the records of a `file_date` come out together, as far as they fit into a task.
+    That takes one more scan, to measure the files, and saves shuffling again to write them by date.
     """
+    group, run = "upload_id", F.expr(f"row_no DIV {RECORDS_PER_RUN}")
+    if by_date:
+        group, run = "file_date", _share_of_date(files, run)
+
     readable = F.isnull("problem")
     texts = F.when(readable, rows_of_piece()).otherwise(F.array("file_text"))
     first_row = F.when(readable, F.col("piece.rows_before")).otherwise(-piece_number())
@@ -104,8 +126,8 @@ def split_records(files: DataFrame) -> DataFrame:
         .select(*_FILE_COLUMNS, "problem", *layout, F.posexplode(texts).alias("index", "raw_text"))
         .withColumn("row_no", F.col("first_row") + F.col("index"))
         .where("row_no > 0 OR problem IS NOT NULL")
-        .withColumn("run", F.expr(f"row_no DIV {RECORDS_PER_RUN}"))
-        .hint("rebalance", "upload_id", "run")
+        .withColumn("run", run)
+        .hint("rebalance", group, "run")
     )
 
     malformed = "if(size(fields) = width, NULL, 'malformed_record')"
@@ -128,8 +150,8 @@ def read_records(files: DataFrame) -> DataFrame:
     return records.select("upload_id", *UPLOAD_COLUMNS, F.isnotnull("problem").alias("malformed"))
 
 
-def validate_files(files: DataFrame) -> DataFrame:
+def validate_files(files: DataFrame, by_date: bool = False) -> DataFrame:
     """Read and `validate` all records. Unusable files and malformed records come out rejected."""
-    records = split_records(inspect_files(files))
+    records = split_records(inspect_files(files), by_date)
     validated = validate(records, carry=(*ORIGIN_COLUMNS, "problem", "raw_text"))
     return validated.withColumn("reason", F.coalesce("problem", "reason")).drop("problem")

@@ -163,11 +163,12 @@ def extract(files: DataFrame, archive: Archive) -> DataFrame:
 def transform(files: DataFrame, archive: Archive) -> DataFrame:
     """Only prepare CSV files for loading: typed, dated rows, each id once per upload.
 
-    Valid records go to the snapshots and everything else to the quarantine on the way.
+    Valid records go to the snapshots and everything else to the quarantine on the way. One shuffle
+    of the records both spreads their parsing and brings each snapshot's day together.
     """
-    validated = checkpoint(validate_files(files))
+    validated = checkpoint(validate_files(files, by_date=True))
     with _in_background(files.sparkSession) as submit:
-        submit(archive.snapshots.add, validated)
+        submit(archive.grouped_snapshots.add, validated)
         submit(archive.quarantine.add, validated)
     return drop_repeated_ids(as_transactions(validated))
 

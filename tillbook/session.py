@@ -43,6 +43,12 @@ def local_defaults(context: SparkContext) -> dict[str, str]:
     return {"spark.sql.shuffle.partitions": str(context.defaultParallelism)}
 
 
+def advised_task_bytes(spark: SparkSession) -> int:
+    """How much of a shuffle adaptive execution aims to give to one task."""
+    size = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(size)
+
+
 @contextmanager
 def unless_set(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Within the block, apply those of the settings that the session leaves open.

@@ -21,7 +21,7 @@ from tillbook.schema import ARRIVAL_ORDER, CLEAN_SCHEMA, FILE_SCHEMA, SENT_SCHEM
 from tillbook.scratch import checkpoint
 from tillbook.sources import filesystem
 from tillbook.sources.folder import write_files
-from tillbook.sources.tables import Table
+from tillbook.sources.tables import Commit, Table
 from tillbook.sources.transactions import TransactionTable
 
 
@@ -158,6 +158,17 @@ class UploadSnapshots(_OfUploads):
         return F.col("snapshot_date").cast("string").isin(extent.file_dates)
 
 
+class GroupedSnapshots(UploadSnapshots):
+    """The same table, for adding records that are together by date already and need no shuffle."""
+
+    def _arrange(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def _merge_recent(self, commits: Sequence[Commit]) -> None:
+        """A date's rows from several commits are not together, so merging does shuffle them."""
+        UploadSnapshots(self.spark, self.location)._merge_recent(commits)
+
+
 class FinishedUploads(Table):
     """The uploads that have gone all the way into one table, and need never be read again."""
 
@@ -207,6 +218,7 @@ class Archive:
         self.location = str(location)
         self.raw = RawFiles(spark, f"{location}/raw")
         self.snapshots = UploadSnapshots(spark, f"{location}/snapshots")
+        self.grouped_snapshots = GroupedSnapshots(spark, self.snapshots.location)
         self.quarantine = Quarantine(spark, f"{location}/quarantine")
 
     def finished(self, table: TransactionTable) -> FinishedUploads:
